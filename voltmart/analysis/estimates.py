@@ -7,7 +7,6 @@ from voltmart.bronze.records import flatten
 from voltmart.functions.fields import field
 from voltmart.functions.rules import is_in_state, is_researched
 from voltmart.lake import Lake
-from voltmart.silver.merge import BRONZE_EDITION
 
 # 2^14 registers: a standard error of 0.8%, and next to none below about a thousand values.
 SKETCH_BITS = 14
@@ -26,12 +25,12 @@ def refresh_load_sketches(lake: Lake) -> DataFrame:
 
     A load whose rows are stored late gets a further summary; sketches merge without double counting.
     """
-    table, bronze = lake.table("governance/load_sketches"), lake.bronze.edition()
-    summarised = table.mark(BRONZE_EDITION)
-    if summarised != bronze.number:
-        loads = flatten(lake.bronze.appended_since(summarised or 0, bronze), keep_empty=True).groupBy("ingested_at")
+    table = lake.table("governance/load_sketches")
+    if new := lake.new_documents(table):
+        documents, marks = new
+        loads = flatten(documents, keep_empty=True).groupBy("ingested_at")
         ids = _sketch(field("dol_vehicle_id")).alias("ids")
-        table.append(loads.agg(F.count("record_index").alias("record_count"), ids), **{BRONZE_EDITION: bronze.number})
+        table.append(loads.agg(F.count("record_index").alias("record_count"), ids), **marks)
     return table.read()
 
 

@@ -18,7 +18,9 @@ def _listings(silver: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("vehicles"))
         .select("vehicles", F.array_remove(F.array_distinct(pieces), "").alias("names"))
         .select("vehicles", "names", F.array_min("names").alias("first_name"))
-        .select("vehicles", "first_name", F.explode("names").alias("utility_name"))
+        # A plain explode would have Spark split the text of every silver row, to drop empty lists early.
+        .select("vehicles", "first_name", F.explode_outer("names").alias("utility_name"))
+        .dropna(subset="utility_name")
     )
 
 

@@ -11,7 +11,7 @@ from voltmart.functions.ratios import total
 from voltmart.functions.timestamps import batch_id_at, timestamp
 from voltmart.lake import Lake
 from voltmart.sources.landing import LISTING_COLUMNS, list_files, read_files
-from voltmart.sources.scratch import materialize
+from voltmart.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +45,10 @@ def ingest_folder(lake: Lake, folder: str, run_at: datetime, landed_by: datetime
     if landed_by:
         listing = listing.where(F.col("modified_at") <= timestamp(landed_by))
     # The folder keeps changing, so every later step has to work from this one listing.
-    waiting = materialize(not_yet_seen(listing, lake))
-    count, size = waiting.agg(F.count("*"), total("size_bytes")).first()
-    if count:
-        load_files(lake, read_files(waiting, folder, size), waiting, run_at)
+    with materialized(not_yet_seen(listing, lake)) as waiting:
+        count, size = waiting.agg(F.count("*"), total("size_bytes")).first()
+        if count:
+            load_files(lake, read_files(waiting, folder, size), waiting, run_at)
     return count
 
 
@@ -65,7 +65,7 @@ def load_files(lake: Lake, files: DataFrame, listing: DataFrame, run_at: datetim
         timestamp(run_at).alias("ingested_at"),
         batch_id,
     )
-    loaded = lake.bronze.append(documents.where(is_valid_json(F.col("raw_record"))))
+    loaded = lake.bronze.append(documents.where(is_valid_json("raw_record")))
 
     reason = F.when(F.col("size_bytes") == 0, "empty file").otherwise("not valid JSON").alias("reason")
     rejected = listing.join(loaded, "file_name", "left_anti").select(*LISTING_COLUMNS, batch_id, reason)
@@ -75,7 +75,7 @@ def load_files(lake: Lake, files: DataFrame, listing: DataFrame, run_at: datetim
 
 def loaded_documents(documents: DataFrame) -> DataFrame:
     """Bronze rows with the number of their records in place of their text."""
-    count = record_count(F.col("raw_record")).alias("record_count")
+    count = record_count("raw_record").alias("record_count")
     return documents.select("file_name", "file_row_number", "ingested_at", "batch_id", count)
 
 
@@ -100,7 +100,7 @@ def preview_documents(files: DataFrame, count: int = 5, folder: str | None = Non
     def first_valid(candidates: DataFrame) -> DataFrame:
         if folder:
             candidates = read_files(candidates, folder).withColumn("file_text", file_text())
-        valid = candidates.where(is_valid_json(F.col("file_text")))
+        valid = candidates.where(is_valid_json("file_text"))
         return valid.select("file_name", F.col("file_text").alias("document")).orderBy("file_name").limit(count)
 
     exports = files.where(is_export())
@@ -108,4 +108,4 @@ def preview_documents(files: DataFrame, count: int = 5, folder: str | None = Non
     documents = first_valid(exports.where(F.col("file_name").isin([row["file_name"] for row in first_names])))
     if documents.count() < count:
         documents = first_valid(exports)
-    return documents.withColumn("record_count", record_count(F.col("document")))
+    return documents.withColumn("record_count", record_count("document"))

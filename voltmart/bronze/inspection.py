@@ -27,9 +27,9 @@ def document_verdicts(documents: DataFrame) -> DataFrame:
         return (F.array_size(record) >= RECORD_LENGTH) & ~is_numeric.eqNullSafe(True)
 
     identity = ["file_name", "file_row_number", "ingested_at"]
-    counted = documents.withColumn("records", document_records(F.col("raw_record"))).select(
+    counted = documents.withColumn("records", document_records("raw_record")).select(
         *identity,
-        F.when(records.isNull(), is_valid_json(F.col("raw_record"))).alias("valid_without_data"),
+        F.when(records.isNull(), is_valid_json("raw_record")).alias("valid_without_data"),
         size_of(records).alias("record_count"),
         count_where(lambda record: record.isNull()).alias("non_array_count"),
         count_where(lambda record: F.array_size(record) < RECORD_LENGTH).alias("short_count"),

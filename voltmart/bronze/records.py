@@ -17,7 +17,7 @@ def flatten(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     With ``keep_empty`` a document without records leaves one row, whose ``record_index`` is null.
     """
-    parsed = documents.select(*DOCUMENT_COLUMNS, document_records(F.col("raw_record")).alias("records"))
+    parsed = documents.select(*DOCUMENT_COLUMNS, document_records("raw_record").alias("records"))
     # A plain posexplode makes Spark test each array for emptiness first, which parses the document again.
     records = parsed.select(*DOCUMENT_COLUMNS, F.posexplode_outer("records").alias("record_index", "fields"))
     records = records.withColumn("record_index", F.col("record_index").cast("long"))

@@ -1,6 +1,10 @@
-"""Strict reading of export documents: JSON text whose top-level ``data`` array holds the records."""
+"""Strict reading of export documents: JSON text whose top-level ``data`` array holds the records.
+
+The functions take the name of a text column. Their expressions are large, so each is built once.
+"""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +22,7 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def _parse_with_end_mark(document: Column, value_type: str) -> Column:
+def _parse_with_end_mark(document: str, value_type: str) -> Column:
     """The document and an end mark as a two-element array; null unless both parse without a fault.
 
     ``from_json`` ignores whatever follows the first value and salvages parts of broken text. Only
@@ -29,37 +33,42 @@ def _parse_with_end_mark(document: Column, value_type: str) -> Column:
     return _once(parsed, lambda p: F.when(p["fault"].isNull() & (F.size(p["values"]) == 2), p["values"]))
 
 
-def _data_array(document: Column, element_type: str) -> Column:
+def _data_array(document: str, element_type: str) -> Column:
     values = _parse_with_end_mark(document, f"struct<data:array<{element_type}>,end_of_document:boolean>")
     return _once(values, lambda pair: F.when(F.get(pair, 1)["end_of_document"], F.get(pair, 0)["data"]))
 
 
-def is_valid_json(document: Column) -> Column:
+def _element_fields(text: Column, value: Column) -> Column:
+    """One element's fields. Its ``text`` looks the same for an array and for a string that spells one."""
+    has_items = F.try_variant_get(value, "$[0]", "variant").isNotNull()
+    is_array = value.isNull() | has_items | (F.to_json(value) == "[]")
+    return F.when(is_array, F.from_json(text, "array<string>"))
+
+
+@cache
+def is_valid_json(document: str) -> Column:
     """Whether the whole text is one JSON value; false for null and empty text."""
     return F.get(_parse_with_end_mark(document, "string"), 1).eqNullSafe(_END_MARK)
 
 
-def document_records(document: Column) -> Column:
+@cache
+def document_records(document: str) -> Column:
     """The document's records, each an array of field texts; null without a valid ``data`` array.
 
     An element that is not an array becomes a null record. Such an element fails the one-pass
     parse, so only the documents that have one pay for reading element by element.
     """
-
-    def element_fields(text: Column, value: Column) -> Column:
-        is_text = F.schema_of_variant(value).eqNullSafe("STRING")
-        return F.when(~is_text, F.from_json(text, "array<string>"))
-
     values = F.coalesce(_data_array(document, "variant"), F.array().cast("array<variant>"))
-    one_by_one = F.zip_with(_data_array(document, "string"), values, element_fields)
+    one_by_one = F.zip_with(_data_array(document, "string"), values, _element_fields)
     return F.coalesce(_data_array(document, "array<string>"), one_by_one)
 
 
+@cache
+def record_count(document: str) -> Column:
+    """The number of records, 0 without a valid ``data`` array."""
+    return size_of(_data_array(document, "string"))
+
+
 def size_of(values: Column | str) -> Column:
     """The length of an array, 0 for a null one."""
     return F.coalesce(F.array_size(values), F.lit(0)).cast("long")
-
-
-def record_count(document: Column) -> Column:
-    """The number of records, 0 without a valid ``data`` array."""
-    return size_of(_data_array(document, "string"))

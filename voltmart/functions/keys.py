@@ -1,6 +1,6 @@
 """Hashed keys of the star schema."""
 
-from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,16 +9,18 @@ from pyspark.sql.types import StringType, StructField
 SEPARATOR = "|"
 
 
-def _texts(columns: Sequence[str]) -> list[Column]:
+def _texts(columns: tuple[str, ...]) -> list[Column]:
     return [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns]
 
 
-def hash_key(columns: Sequence[str]) -> Column:
+@cache
+def hash_key(columns: tuple[str, ...]) -> Column:
     """Hex MD5 of the values joined by a bar, null counting as empty text."""
     return F.md5(F.concat_ws(SEPARATOR, *_texts(columns)))
 
 
-def key_split(columns: Sequence[str]) -> Column:
+@cache
+def key_split(columns: tuple[str, ...]) -> Column:
     """What tells apart value combinations that share a hash key because a value holds a bar.
 
     ``('a|b', 'c')`` and ``('a', 'b|c')`` hash alike but split as ``3,1`` and ``1,3``. Without a bar

@@ -1,7 +1,7 @@
 """The three dimensions of the star schema."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,12 @@ from voltmart.sources.keyed_tables import KeyedTable
 log = logging.getLogger(__name__)
 
 
+def _greatest(rows: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
+    if not values:
+        return rows.select(*group).distinct()
+    return rows.groupBy(*group).agg(*(F.max(name).alias(name) for name in values))
+
+
 @dataclass(frozen=True, eq=False)
 class Dimension:
     """One row per combination of ``columns``, described by the greatest of each of its ``attributes``.
@@ -49,18 +55,15 @@ class Dimension:
         return dict(zip(self.join_columns, (hash_key(self.columns), key_split(self.columns)), strict=False))
 
     def build(self, silver: DataFrame) -> DataFrame:
-        """The dimension of ``silver``, or of any rows with the same combinations of its columns.
-
-        Reducing to distinct rows first is a hash aggregation. Taking the greatest of a text column
-        straight away would make Spark sort all of silver.
-        """
+        """The dimension of ``silver``, or of any rows with the same combinations of its columns."""
         shown = {name: blank_as_null(silver.schema[name]) for name in self.columns}
-        values = {name: value() for name, value in self.attributes.items()}
-        rows = silver.select(*self.silver_columns).distinct().withColumns(shown | values)
-        greatest = [F.max(name).alias(name) for name in values]
-        rows = rows.groupBy(*self.columns).agg(*greatest) if greatest else rows.distinct()
+        rows = silver.withColumns(shown | {name: value() for name, value in self.attributes.items()})
+        # The greatest of a text makes Spark sort its input, so silver is first reduced with texts as keys.
+        if texts := [name for name, kind in rows.dtypes if name in self.attributes and kind == "string"]:
+            rows = _greatest(rows, [*self.columns, *texts], [name for name in self.attributes if name not in texts])
+        rows = _greatest(rows, self.columns, list(self.attributes)).withColumns(self.join_values())
         key, *split = self.join_columns
-        return rows.withColumns(self.join_values()).select(key, *self.columns, *self.attributes, *split)
+        return rows.select(key, *self.columns, *self.attributes, *split)
 
     def table(self, lake: Lake) -> KeyedTable:
         return lake.keyed_table(f"gold/{self.name}", self.columns)

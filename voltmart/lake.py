@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from voltmart.sources.filesystem import Journal, SharedPath
 from voltmart.sources.keyed_tables import KeyedTable
 from voltmart.sources.schemas import SCHEMAS
 from voltmart.sources.scratch import new_folder
-from voltmart.sources.tables import Table
+from voltmart.sources.tables import Mark, Table
 
 VEHICLE_ID = ("dol_vehicle_id",)
 
@@ -48,6 +48,16 @@ class Lake:
     def keyed_table(self, name: str, key: Sequence[str], schema: str | None = None) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", key, schema)
 
+    def new_documents(self, follower: Table) -> tuple[DataFrame, dict[str, Mark]] | None:
+        """The bronze rows that ``follower`` has not taken in, and the marks to write with them; None if it is current.
+
+        Rows that were stored late for an old load are among them, as this goes by bronze's files.
+        """
+        bronze, seen = self.bronze.edition(), follower.mark("bronze_edition")
+        if seen == bronze.number:
+            return None
+        return self.bronze.appended_since(seen or 0, bronze, spread=True), {"bronze_edition": bronze.number}
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress. It belongs with the tables: move or copy them together."""
         return f"{self.root}/checkpoints/{stream}"

@@ -17,7 +17,6 @@ from voltmart.lake import VEHICLE_ID, Lake
 from voltmart.operators.joins import union_all
 from voltmart.operators.sequences import fill_gaps
 from voltmart.quality.metrics import FACT, SILVER
-from voltmart.silver.merge import BRONZE_EDITION
 from voltmart.sources.tables import Table
 
 COUNTS = ("bronze_row_count", "bronze_minus_dupes", "silver_row_count", "gold_fact_count")
@@ -36,20 +35,21 @@ def is_issue() -> Column:
 
 
 def refresh_bronze_ids(lake: Lake) -> None:
-    """Count the ids of new bronze documents, so that reconciling never parses old ones again.
+    """Store the id counts of new bronze documents, so that reconciling never parses those again.
 
     This takes nothing from silver, which is what makes it a check on silver.
     """
-    bronze = lake.bronze.edition()
-    counted = lake.bronze_ids.mark(BRONZE_EDITION, 0)
-    if counted != bronze.number:
-        new_ids = id_counts(lake.bronze.appended_since(counted, bronze))
-        lake.bronze_ids.append(new_ids, **{BRONZE_EDITION: bronze.number})
+    if new := lake.new_documents(lake.bronze_ids):
+        documents, marks = new
+        lake.bronze_ids.append(id_counts(documents), **marks)
 
 
 def stored_counts(lake: Lake) -> DataFrame:
-    """One row that counts the lake's tables as they are, bronze as of :func:`refresh_bronze_ids`."""
-    ids = lake.bronze_ids.read().groupBy(*VEHICLE_ID).agg(F.sum("record_count").alias("bronze_row_count"))
+    """One row that counts the lake's tables as they are. Only documents without stored id counts are parsed."""
+    ids = lake.bronze_ids.read()
+    if new := lake.new_documents(lake.bronze_ids):
+        ids = ids.unionByName(id_counts(new[0]).select(ids.columns))
+    ids = ids.groupBy(*VEHICLE_ID).agg(F.sum("record_count").alias("bronze_row_count"))
     layers = [
         ids.select("bronze_row_count", F.lit(1).alias("bronze_minus_dupes")),
         lake.silver.read().select(F.lit(1).alias("silver_row_count")),

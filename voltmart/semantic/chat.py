@@ -14,7 +14,7 @@ from voltmart.operators.sequences import fill_gaps
 from voltmart.semantic.answers import answer_all, unless_open
 from voltmart.semantic.mentions import find_mentions, words_of
 from voltmart.semantic.model import MODEL
-from voltmart.semantic.registers import Register
+from voltmart.semantic.registers import CountedRegister, Register
 from voltmart.semantic.requests import translated
 from voltmart.semantic.routing import Router
 from voltmart.semantic.verified import TOP_COUNTIES
@@ -202,6 +202,8 @@ def answer_questions(questions: DataFrame, router: Router, register: Register) -
     The other columns show how the question was read. ``share_pct`` is the group's part of the whole
     answer, and ``market_share_pct`` the named make's part of the group.
     """
+    needed = {*MODEL.request_groups().values(), *MODEL.measure("avg_range").attributes}
+    register = CountedRegister.of(register, [MODEL.attribute(name) for name in sorted(needed)])
     asked = materialize(
         interpret(questions, router, register).withColumns(
             {"request_id": _identity(*REQUEST), "answer_id": _identity(*REQUEST, *FOCUS)}

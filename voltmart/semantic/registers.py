@@ -1,4 +1,4 @@
-"""The two forms in which the semantic layer can read the register. Both give the same answers.
+"""The forms in which the semantic layer can read the register. All give the same answers.
 
 ``cells(attributes)`` returns the attributes with ``row_count`` and ``id_count``: the fact rows that
 a cell stands for, and those of them that have a vehicle id. Cells may be finer than the attributes.
@@ -16,6 +16,7 @@ from voltmart.gold.dimensions import DIMENSIONS, Dimension
 from voltmart.gold.fact import fact_rows
 from voltmart.lake import Lake
 from voltmart.semantic.model import Attribute
+from voltmart.sources.scratch import materialize
 
 
 class Register(Protocol):
@@ -83,3 +84,18 @@ class SilverRegister:
             return Window.partitionBy(*(blank_as_null(self.silver.schema[name]) for name in dimension.columns))
 
         return cells.withColumns({name: F.max(name).over(group_of(dimension)) for name, dimension in of_groups.items()})
+
+
+@dataclass(frozen=True)
+class CountedRegister:
+    """Cells that were counted once, for several questions to share one pass over the fact."""
+
+    counted: DataFrame
+
+    @classmethod
+    def of(cls, register: Register, attributes: Sequence[Attribute]) -> "CountedRegister":
+        cells = register.cells(attributes).groupBy(*(entry.name for entry in attributes))
+        return cls(materialize(cells.agg(*(F.sum(name).alias(name) for name in ("row_count", "id_count")))))
+
+    def cells(self, attributes: Sequence[Attribute]) -> DataFrame:
+        return self.counted

@@ -21,7 +21,7 @@ def _with_features(questions: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower(F.upper(F.coalesce("question", F.lit("")))), F.lit(r"\p{L}+"), 0)
     spaced = F.concat(F.lit(" "), F.array_join("_words", " "), F.lit(" "))
     runs = F.regexp_extract_all(spaced, F.lit("(?=(.{4}))"), 1)
-    terms = questions.withColumn("_words", words).withColumn("_terms", F.concat("_words", runs))
+    terms = questions.withColumn("_words", F.array_distinct(words)).withColumn("_terms", F.concat("_words", runs))
     return HashingTF(inputCol="_terms", outputCol="features", numFeatures=FEATURES, binary=True).transform(terms)
 
 

@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A bronze row is a whole export of up to megabytes, so 4,096 rows per batch can exhaust the heap.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # A file stream checks its new files in a job of one task per file, up to this many.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Recording the Python line of every column expression costs more than a small micro-batch does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -1,6 +1,8 @@
 """The silver row: how raw records are typed, and which of a vehicle's records counts."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.bronze.records import VERSION_ORDER, flatten
@@ -36,20 +38,34 @@ def with_flags(registrations: DataFrame) -> DataFrame:
     return registrations.withColumns({"range_is_researched": is_researched(), "is_wa_registration": is_in_state()})
 
 
-def typed_records(records: DataFrame) -> DataFrame:
-    """Flattened records as silver rows. A value that cannot be typed becomes null; no record is dropped."""
+@cache
+def _field_texts() -> list[Column]:
+    return [field(name).alias(name) for name in REGISTRATION_COLUMNS]
+
+
+@cache
+def _typed_values() -> dict[str, Column]:
+    values = {name: whole_number(F.col(name)) for name in NUMERIC_FIELDS}
     lon, lat = coordinates(F.col("vehicle_location"))
-    texts = records.select(*(field(name).alias(name) for name in REGISTRATION_COLUMNS), *VERSION_ORDER)
-    numbers = {name: whole_number(F.col(name)) for name in NUMERIC_FIELDS}
-    typed = texts.withColumns(numbers | {"make": clean_make(F.col("make")), "lon": lon, "lat": lat}).withColumns(
+    return values | {"make": clean_make(F.col("make")), "lon": lon, "lat": lat}
+
+
+def _typed(texts: DataFrame) -> DataFrame:
+    typed = texts.withColumns(_typed_values()).withColumns(
         {"base_msrp": F.nullif("base_msrp", F.lit(0)), "vehicle_location": point(F.col("lon"), F.col("lat"))}
     )
     return with_flags(typed).select(*SILVER_COLUMNS)
 
 
+def typed_records(records: DataFrame) -> DataFrame:
+    """Flattened records as silver rows. A value that cannot be typed becomes null; no record is dropped."""
+    return _typed(records.select(*_field_texts(), *VERSION_ORDER))
+
+
 def newest_registrations(documents: DataFrame) -> DataFrame:
-    """Silver as built from bronze ``documents`` alone: each vehicle id's newest record."""
-    return newest_per_key(typed_records(flatten(documents)), VEHICLE_ID, VERSION_ORDER)
+    """Silver as built from bronze ``documents`` alone: each vehicle id's newest record. Only that one is typed."""
+    texts = flatten(documents).select(*_field_texts(), *VERSION_ORDER)
+    return _typed(newest_per_key(texts, VEHICLE_ID, VERSION_ORDER))
 
 
 def adopted_registrations(stored: DataFrame) -> DataFrame:

@@ -36,6 +36,9 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
 

@@ -10,13 +10,20 @@ from pyspark.sql.types import StructType
 from voltmart.sources.filesystem import SharedPath
 from voltmart.sources.schemas import SCHEMAS
 
+# Tables whose rows take far longer to process than to read.
+TEXT_TABLES = ("ev_raw", "analyst_questions")
+SPREAD_BYTES_PER_TASK = 48 * 2**10
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spread_if_small(rows, [path]) if name in TEXT_TABLES else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -26,7 +33,22 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, name)
     # A file stream accepts a folder or a pattern, but not the plain path of a single file.
-    return reader.parquet(path if SharedPath(spark, path).is_folder() else table_path(data_dir, f"{{{name}}}"))
+    if SharedPath(spark, path).is_folder():
+        return reader.parquet(path)
+    rows = reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return spread_if_small(rows, [path]) if name in TEXT_TABLES else rows
+
+
+def spread_if_small(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Deal out ``rows`` read from ``paths`` if those are too small for Spark to split among the cores.
+
+    A few megabytes of compressed text are seconds of parsing. Large inputs are left as they are.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = sum(SharedPath(spark, path).size_bytes() for path in paths)
+    tasks = min(cores, size // SPREAD_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

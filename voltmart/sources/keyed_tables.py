@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from voltmart.operators.joins import all_equal, join_on_values
 from voltmart.operators.ranking import newest_per_key
 from voltmart.sources.filesystem import SharedPath
-from voltmart.sources.scratch import materialize
+from voltmart.sources.scratch import materialized
 from voltmart.sources.tables import Edition, Mark, Table
 
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
@@ -64,13 +64,12 @@ class KeyedTable(Table):
             self.replace(rows, **marks)
             return
         stored = self.read(current)
+        after, before = F.col("after"), F.col("before")
+        kept = F.when(before.isNull(), after).otherwise(resolve(after, before)) if resolve else after
         # With the size of the incoming rows known, a small batch finds its stored rows in a plain scan.
-        rows = materialize(rows.select(stored.columns))
-        pairs = self._pair(rows, join_on_values(stored, rows.select(self.key), self.key, "left_semi"), "left")
-        if resolve:
-            after, before = F.col("after"), F.col("before")
-            pairs = pairs.withColumn("after", F.when(before.isNull(), after).otherwise(resolve(after, before)))
-        self._merge(current, pairs, marks)
+        with materialized(rows.select(stored.columns)) as incoming:
+            matching = join_on_values(stored, incoming.select(self.key), self.key, "left_semi")
+            self._merge(current, self._pair(incoming, matching, "left").withColumn("after", kept), marks)
 
     def sync(self, rows: DataFrame, **marks: Mark) -> None:
         """Make the table equal to ``rows`` by merging the inserts, updates and deletes that differ."""

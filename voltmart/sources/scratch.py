@@ -1,6 +1,8 @@
 """Working space in the cluster's shared folder, so that no result depends on one executor staying alive."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +27,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return SharedPath(spark, f"{shared_folder(spark)}/voltmart/{purpose}-{uuid4().hex}").qualified()
 
 
+def _write_scratch(rows: DataFrame) -> tuple[DataFrame, SharedPath]:
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), SharedPath(spark, folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back, with their lineage cut and their size known to the planner.
 
     The files are this call's own and are removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    SharedPath(spark, folder).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    written, own_folder = _write_scratch(rows)
+    own_folder.remove_at_exit()
+    return written
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a stream leaves no files behind each batch."""
+    written, own_folder = _write_scratch(rows)
+    try:
+        yield written
+    finally:
+        own_folder.remove()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltmart.sources.filesystem import Journal, SharedPath
+from voltmart.sources.inputs import spread_if_small
 
 Mark = int | str
 
@@ -61,11 +62,16 @@ class Table:
         edition = edition or self.edition()
         return self._scan(edition.parts, self._schema(edition))
 
-    def appended_since(self, number: int, edition: Edition | None = None) -> DataFrame:
-        """The rows of ``edition`` that lie in folders which edition ``number`` did not have."""
+    def appended_since(self, number: int, edition: Edition | None = None, spread: bool = False) -> DataFrame:
+        """The rows of ``edition`` that lie in folders which edition ``number`` did not have.
+
+        ``spread`` is for rows that are costly to process; see :func:`~voltmart.sources.inputs.spread_if_small`.
+        """
         edition = edition or self.edition()
         seen = set(self.edition(number).parts)
-        return self._scan([part for part in edition.parts if part not in seen], self._schema(edition))
+        parts = [part for part in edition.parts if part not in seen]
+        rows = self._scan(parts, self._schema(edition))
+        return spread_if_small(rows, [self._location(part) for part in parts]) if spread else rows
 
     def replace(self, rows: DataFrame, **marks: Mark) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""

@@ -13,7 +13,7 @@ from voltmart.functions.fields import field
 from voltmart.functions.timestamps import utc_now
 from voltmart.lake import Lake
 from voltmart.sources.landing import is_skipped_by_spark, list_files, read_files, stream_files
-from voltmart.sources.scratch import materialize
+from voltmart.sources.scratch import materialized
 from voltmart.streaming.batches import start
 
 
@@ -33,9 +33,9 @@ def follow_landing(
     def write_batch(arrived: DataFrame, _: int) -> None:
         skipped = list_files(lake.spark, folder).where(is_export() & is_skipped_by_spark())
         files = arrived.where(is_export()).unionByName(read_files(not_yet_seen(skipped, lake), folder))
-        files = materialize(not_yet_seen(files, lake))
         loaded_at = clock()
-        load_files(lake, files, files.drop("content"), loaded_at)
+        with materialized(not_yet_seen(files, lake)) as new_files:
+            load_files(lake, new_files, new_files.drop("content"), loaded_at)
         if after_load:
             after_load(loaded_at)
 
@@ -46,7 +46,7 @@ def follow_landing(
 def file_statuses(lake: Lake) -> DataFrame:
     """Every file that was taken: ``loaded`` with its records and distinct vehicles, or ``rejected``."""
     bronze = lake.bronze.read()
-    ids = F.transform(document_records(F.col("raw_record")), lambda record: field("dol_vehicle_id", record))
+    ids = F.transform(document_records("raw_record"), lambda record: field("dol_vehicle_id", record))
     loaded = bronze.select("file_name", F.lit("loaded").alias("status"), ids.alias("ids"))
     never_loaded = lake.rejected_files.read().select("file_name").distinct().join(bronze, "file_name", "left_anti")
     files = loaded.unionByName(never_loaded.withColumn("status", F.lit("rejected")), allowMissingColumns=True)
