@@ -99,8 +99,8 @@ def report_shared_keys(lake: Lake, dimension: Dimension) -> None:
         return
     shared = dimension.table(lake).read().groupBy(dimension.key).agg(F.count("*").alias("row_count"))
     report = lake.table(f"governance/shared_keys/{dimension.name}")
-    if count := report.replace(shared.where(F.col("row_count") > 1)).count():
-        log.warning("%d values of %s are not unique; they are listed in %s", count, dimension.key, report.path)
+    if not report.replace(shared.where(F.col("row_count") > 1)).isEmpty():
+        log.warning("%s is not unique; the shared keys are listed in %s", dimension.key, report.path)
 
 
 def key_collisions(silver: DataFrame, dimension: Dimension) -> DataFrame:

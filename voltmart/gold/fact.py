@@ -1,6 +1,8 @@
 """The fact table: one row per silver row."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.gold.dimensions import DIMENSIONS
@@ -19,8 +21,18 @@ FACT_COLUMNS = (
 )
 
 
+@cache
+def _fact_values() -> list[Column]:
+    keys = {name: value for dimension in DIMENSIONS for name, value in dimension.join_values().items()}
+    values = {name: F.col(name) for name in FACT_COLUMNS} | keys | {"registration_key": F.md5("dol_vehicle_id")}
+    return [value.alias(name) for name, value in values.items()]
+
+
+def fact_row() -> Column:
+    """A silver row's fact row, as a struct."""
+    return F.struct(*_fact_values())
+
+
 def fact_rows(silver: DataFrame) -> DataFrame:
     """Silver rows keyed to the dimensions. Keys are hashes of the row's own values, so nothing is joined."""
-    keys = {name: value for dimension in DIMENSIONS for name, value in dimension.join_values().items()}
-    splits = [name for name in keys if name not in FACT_COLUMNS]
-    return silver.withColumns(keys | {"registration_key": F.md5("dol_vehicle_id")}).select(*FACT_COLUMNS, *splits)
+    return silver.select(*_fact_values())

@@ -1,6 +1,7 @@
 """Ready-made jobs that write gold. Each works in a fresh lake and returns what it wrote."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from voltmart.gold.refresh import refresh_aggregate, refresh_dimension, refresh_
 from voltmart.lake import Lake
 from voltmart.operators.joins import union_all
 from voltmart.silver.merge import refresh_silver, take_over
-from voltmart.silver.registrations import with_plain_coordinates
+from voltmart.silver.registrations import SILVER_COLUMNS, with_plain_coordinates
 from voltmart.sources.inputs import read_table
 from voltmart.sources.keyed_tables import DELETED, UPDATED
 
@@ -30,10 +31,12 @@ def _write_aggregate(spark: SparkSession, data_dir: str, aggregate: Aggregate) -
     return aggregate.table(Lake.fresh(spark, aggregate.name)).replace(rows)
 
 
-def _refresh_around_merge(spark: SparkSession, data_dir: str, refresh: Callable[[Lake], None]) -> Lake:
+def _refresh_around_merge(
+    spark: SparkSession, data_dir: str, refresh: Callable[[Lake], None], columns: Sequence[str] = SILVER_COLUMNS
+) -> Lake:
     """Build a gold table from the stored silver as its edition 1, merge bronze, and refresh the table."""
     lake = Lake.fresh(spark, "gold-refresh")
-    take_over(lake, data_dir)
+    take_over(lake, data_dir, columns)
     refresh(lake)
     refresh_silver(lake)
     refresh(lake)
@@ -100,7 +103,7 @@ def refresh_fact_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_dim_vehicle_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the vehicle dimension after a silver merge, and list the groups that came, went or changed range."""
-    lake = _refresh_around_merge(spark, data_dir, lambda lake: refresh_dimension(lake, VEHICLE))
+    lake = _refresh_around_merge(spark, data_dir, partial(refresh_dimension, dimension=VEHICLE), VEHICLE.silver_columns)
     change_type = F.col("change_type")
     changes = VEHICLE.table(lake).changes_since(1).select(
         *VEHICLE.columns,
@@ -113,8 +116,8 @@ def refresh_dim_vehicle_incrementally(spark: SparkSession, data_dir: str) -> Dat
 
 def refresh_aggregates_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the county and type aggregate after a silver merge, and show each group before and after."""
-    lake = _refresh_around_merge(spark, data_dir, lambda lake: refresh_aggregate(lake, BY_COUNTY_TYPE))
-    table = BY_COUNTY_TYPE.table(lake)
+    refresh = partial(refresh_aggregate, aggregate=BY_COUNTY_TYPE)
+    table = BY_COUNTY_TYPE.table(_refresh_around_merge(spark, data_dir, refresh, BY_COUNTY_TYPE.silver_columns))
     before = table.read(table.edition(1)).select("county", "ev_type", F.col("registration_count").alias("count_before"))
     after = table.read().withColumnRenamed("registration_count", "count_after")
     counts = union_all([before, after]).groupBy("county", "ev_type")

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from voltmart.gold.aggregates import ROW_COUNT, Aggregate
 from voltmart.gold.dimensions import Dimension, report_shared_keys
-from voltmart.gold.fact import fact_rows
-from voltmart.lake import VEHICLE_ID, Lake
-from voltmart.operators.ranking import newest_per_key
+from voltmart.gold.fact import fact_row, fact_rows
+from voltmart.lake import Lake
 from voltmart.sources.keyed_tables import KeyedTable, signed_rows
 from voltmart.sources.tables import Edition, Table
 
@@ -61,7 +60,7 @@ def refresh_aggregate(lake: Lake, aggregate: Aggregate, silver: KeyedTable | Non
 
 
 def refresh_fact(lake: Lake) -> None:
-    """Upsert the fact rows of the vehicles that silver inserted or replaced. Silver deletes none."""
+    """Merge the fact rows of the vehicles that changed in silver, without reading the stored rows of either."""
     edition = lake.silver.edition()
     if lake.fact.mark(SILVER_EDITION) == edition.number:
         return
@@ -69,5 +68,4 @@ def refresh_fact(lake: Lake) -> None:
     if changes is None:
         lake.fact.replace(fact_rows(lake.silver.read(edition)), **{SILVER_EDITION: edition.number})
     else:
-        changed = newest_per_key(changes, VEHICLE_ID, ["edition"])
-        lake.fact.upsert(fact_rows(changed), **{SILVER_EDITION: edition.number})
+        lake.fact.mirror(changes, fact_row(), **{SILVER_EDITION: edition.number})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from voltmart.gold.aggregates import AGGREGATES
 from voltmart.lake import Lake
 from voltmart.operators.joins import union_all
-from voltmart.sources.tables import sql_text
+from voltmart.sources.catalog import sql_text
 
 GOLD_DATABASE = "voltmart_gold"
 SHARE_DATABASE = "voltmart_share"

@@ -3,19 +3,24 @@
 A merge stores a *change set*: the new rows with a ``change_type`` and, as ``before``, the rows they
 replace. Reading lays the change sets over the stored rows, and downstream tables refresh from the
 same change sets instead of scanning this table.
+
+A large table is kept in buckets of its key, so neither merging nor reading shuffles the stored rows.
 """
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltmart.operators.joins import all_equal, join_on_values
 from voltmart.operators.ranking import newest_per_key
+from voltmart.sources.catalog import read_buckets, write_buckets
 from voltmart.sources.filesystem import SharedPath
 from voltmart.sources.scratch import materialized
-from voltmart.sources.tables import Edition, Mark, Table
+from voltmart.sources.tables import Edition, Mark, Table, new_part
 
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 
@@ -25,6 +30,10 @@ REWRITE_AT_SHARE = 0.25
 REWRITE_FROM_BYTES = 128 * 2**20
 REWRITE_AT_CHANGE_SETS = 200
 
+# Fewer buckets than this would cost more parallelism than their shuffle costs. The most is Spark's limit.
+BUCKET_BYTES = 256 * 2**20
+FEWEST_BUCKETS, MOST_BUCKETS = 32, 100_000
+
 Resolver = Callable[[Column, Column], Column]
 
 
@@ -35,23 +44,35 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def read(self, edition: Edition | None = None) -> DataFrame:
+    def read(self, edition: Edition | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of an edition; with ``keys``, only those whose key occurs there."""
         edition = edition or self.edition()
-        stored = super().read(edition)
+        wanted = {} if keys is None else {"left_semi": keys}
         if not edition.changes:
-            return stored
-        changes = self._scan_changes(edition.changes, edition)
+            return self._stored(edition, wanted)
+        changes = self._narrowed(self._scan_changes(edition.changes, edition), wanted)
         latest = newest_per_key(changes, self.key, ["edition"]) if len(edition.changes) > 1 else changes
-        untouched = join_on_values(stored, changes.select(self.key), self.key, "left_anti")
-        return untouched.unionByName(latest.where(F.col("change_type") != DELETED).select(stored.columns))
+        untouched = self._stored(edition, wanted | {"left_anti": changes})
+        return untouched.unionByName(latest.where(F.col("change_type") != DELETED).select(untouched.columns))
 
     def changes_since(self, number: int, edition: Edition | None = None) -> DataFrame | None:
-        """The change sets merged after edition ``number``; None if other writes lie in between."""
+        """One change set for all that was merged after edition ``number``; None if other writes lie in between."""
         edition = edition or self.edition()
         later = [self.edition(n) for n in range(number + 1, edition.number + 1)]
         if any(step.action not in ("merge", "compact") for step in later):
             return None
-        return self._scan_changes([step.changes[-1] for step in later if step.action == "merge"], edition)
+        parts = [step.changes[-1] for step in later if step.action == "merge"]
+        changes = self._scan_changes(parts, edition)
+        if len(parts) < 2:
+            return changes.drop("edition")
+
+        history = Window.partitionBy(*self.key).orderBy("edition")
+        pairs = changes.select(
+            _unless(DELETED, F.struct(*self._schema(edition).names)).alias("after"),
+            F.first("before").over(history).alias("before"),
+            F.lead("edition").over(history).alias("next_edition"),
+        )
+        return _change_set(pairs.where(F.col("next_edition").isNull()))
 
     def upsert(self, rows: DataFrame, resolve: Resolver | None = None, **marks: Mark) -> None:
         """Insert or update ``rows``, which must be unique on the key.
@@ -59,32 +80,72 @@ class KeyedTable(Table):
         ``resolve(incoming, stored)`` gets both rows as structs where a key exists already, and
         returns the one to keep. By default that is the incoming row.
         """
-        current = self.edition()
-        if not current.number:
+        if not self.exists():
             self.replace(rows, **marks)
             return
-        stored = self.read(current)
+        current = self._compact_if_due()
         after, before = F.col("after"), F.col("before")
         kept = F.when(before.isNull(), after).otherwise(resolve(after, before)) if resolve else after
         # With the size of the incoming rows known, a small batch finds its stored rows in a plain scan.
-        with materialized(rows.select(stored.columns)) as incoming:
-            matching = join_on_values(stored, incoming.select(self.key), self.key, "left_semi")
-            self._merge(current, self._pair(incoming, matching, "left").withColumn("after", kept), marks)
+        with materialized(rows.select(self._schema(current).names)) as incoming:
+            pairs = self._pair(incoming, self.read(current, keys=incoming), "left")
+            self._merge(current, pairs.withColumn("after", kept), marks)
 
     def sync(self, rows: DataFrame, **marks: Mark) -> None:
         """Make the table equal to ``rows`` by merging the inserts, updates and deletes that differ."""
-        current = self.edition()
-        if not current.number:
+        if not self.exists():
             self.replace(rows, **marks)
             return
+        current = self._compact_if_due()
         stored = self.read(current)
         self._merge(current, self._pair(rows.select(stored.columns), stored, "full"), marks)
 
-    def compact(self) -> None:
-        """Fold the change sets into the stored rows. What the table holds does not change."""
-        current = self.edition()
-        if current.changes:
-            self._commit(current, "compact", {}, parts=[self._write(self.read(current))], changes=[])
+    def mirror(self, changes: DataFrame, row: Column, **marks: Mark) -> None:
+        """Follow the ``changes`` of a table whose every row gives one ``row`` here, a struct. Nothing is joined."""
+        earlier = changes.select(_unless(DELETED, row).alias("after"), "change_type", "before.*")
+        self._merge(self._compact_if_due(), earlier.select("after", _unless(INSERTED, row).alias("before")), marks)
+
+    def compact(self, buckets: int = 0) -> Edition:
+        """Fold the change sets into the stored rows, in so many ``buckets``. What the table holds does not change."""
+        current, part = self.edition(), new_part()
+        if buckets:
+            write_buckets(self.read(current), self.location(part), self.key, buckets)
+        else:
+            self.read(current).write.parquet(self.location(part))
+        return self._commit(current, "compact", {}, parts=[part], changes=[], buckets=buckets)
+
+    def _compact_if_due(self) -> Edition:
+        """The edition to merge into: compacted if it has many changes, or twice the rows that its buckets are for."""
+        edition = self.edition()
+        stored, changed = (
+            sum(SharedPath(self.spark, self.location(part)).size_bytes() for part in parts)
+            for parts in (edition.parts, edition.changes)
+        )
+        buckets = min((stored + changed) // BUCKET_BYTES, MOST_BUCKETS)
+        buckets = buckets if buckets >= FEWEST_BUCKETS else 0
+        is_due = (
+            len(edition.changes) >= REWRITE_AT_CHANGE_SETS
+            or changed >= max(REWRITE_FROM_BYTES, REWRITE_AT_SHARE * stored)
+            or buckets > 2 * edition.buckets
+        )
+        return self.compact(buckets) if is_due else edition
+
+    def _stored(self, edition: Edition, key_filters: Mapping[str, DataFrame]) -> DataFrame:
+        """The rows below the change sets that pass the ``key_filters``."""
+        rows = super().read(edition)
+        if not (edition.buckets and key_filters):
+            return self._narrowed(rows, key_filters)
+        # Buckets serve plain equality only, so the rare keys with a null in them are joined apart.
+        has_null = reduce(operator.or_, map(F.isnull, self.key))
+        bucketed = read_buckets(self.spark, self.location(*edition.parts), rows.schema, self.key, edition.buckets)
+        rare = self._narrowed(rows.where(has_null), {how: keys.where(has_null) for how, keys in key_filters.items()})
+        return rare.unionByName(self._narrowed(bucketed.where(~has_null), key_filters, DataFrame.join))
+
+    def _narrowed(self, rows: DataFrame, key_filters: Mapping[str, DataFrame], join=join_on_values) -> DataFrame:
+        """``rows`` after a semi or an anti join, as named, with the keys of each of ``key_filters``."""
+        for how, keys in key_filters.items():
+            rows = join(rows, keys.select(self.key), self.key, how)
+        return rows
 
     def _pair(self, incoming: DataFrame, stored: DataFrame, how: str) -> DataFrame:
         same_key = all_equal((F.col("after")[name], F.col("before")[name]) for name in self.key)
@@ -92,25 +153,8 @@ class KeyedTable(Table):
         return after.join(stored.select(F.struct(*stored.columns).alias("before")), same_key, how)
 
     def _merge(self, current: Edition, pairs: DataFrame, marks: dict[str, Mark]) -> None:
-        after, before = F.col("after"), F.col("before")
-        changes = pairs.where(~after.eqNullSafe(before)).select(
-            F.coalesce(after, before).alias("row"),
-            F.when(before.isNull(), INSERTED).when(after.isNull(), DELETED).otherwise(UPDATED).alias("change_type"),
-            before,
-        )
-        edition = F.lit(current.number + 1).cast("long").alias("edition")
-        part = self._write(changes.select("row.*", "change_type", "before", edition))
-        if self._needs_rewrite(self._commit(current, "merge", marks, changes=[*current.changes, part])):
-            self.compact()
-
-    def _needs_rewrite(self, edition: Edition) -> bool:
-        def size(parts: list[str]) -> int:
-            return sum(SharedPath(self.spark, self._location(part)).size_bytes() for part in parts)
-
-        if len(edition.changes) >= REWRITE_AT_CHANGE_SETS:
-            return True
-        changed = size(edition.changes)
-        return changed >= REWRITE_FROM_BYTES and changed >= REWRITE_AT_SHARE * size(edition.parts)
+        part = self._write(_change_set(pairs).withColumn("edition", F.lit(current.number + 1).cast("long")))
+        self._commit(current, "merge", marks, changes=[*current.changes, part])
 
     def _scan_changes(self, parts: list[str], edition: Edition) -> DataFrame:
         row = self._schema(edition)
@@ -118,8 +162,20 @@ class KeyedTable(Table):
         return self._scan(parts, schema)
 
 
+def _unless(change_type: str, row: Column) -> Column:
+    return F.when(F.col("change_type") != change_type, row)
+
+
+def _change_set(pairs: DataFrame) -> DataFrame:
+    """From the structs ``after`` and ``before``, either of which may be null: the pairs that differ."""
+    after, before = F.col("after"), F.col("before")
+    change_type = F.when(before.isNull(), INSERTED).when(after.isNull(), DELETED).otherwise(UPDATED)
+    changed = pairs.where(~after.eqNullSafe(before)).withColumn("row", F.coalesce(after, before))
+    return changed.select("row.*", change_type.alias("change_type"), "before")
+
+
 def signed_rows(changes: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
-    """Change sets as rows that enter (``weight`` 1) and rows that leave (-1), ready to be summed."""
+    """A change set as rows that enter (``weight`` 1) and rows that leave (-1), ready to be summed."""
     entering = changes.where(F.col("change_type") != DELETED).select(*columns, F.lit(1).alias(weight))
     leaving = changes.where(F.col("change_type") != INSERTED).select("before.*")
     return entering.unionByName(leaving.select(*columns, F.lit(-1).alias(weight)))

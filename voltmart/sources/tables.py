@@ -12,18 +12,18 @@ from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from voltmart.sources.catalog import point_table
 from voltmart.sources.filesystem import Journal, SharedPath
 from voltmart.sources.inputs import spread_if_small
 
 Mark = int | str
 
 
-def sql_text(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def new_part() -> str:
+    """The name of a folder for one write, within its table's."""
+    return f"data/{uuid4().hex}"
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,7 @@ class Edition:
     schema: dict | None = None
     parts: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
+    buckets: int = 0
     marks: dict[str, Mark] = field(default_factory=dict)
 
 
@@ -71,24 +72,24 @@ class Table:
         seen = set(self.edition(number).parts)
         parts = [part for part in edition.parts if part not in seen]
         rows = self._scan(parts, self._schema(edition))
-        return spread_if_small(rows, [self._location(part) for part in parts]) if spread else rows
+        return spread_if_small(rows, [self.location(part) for part in parts]) if spread else rows
 
     def replace(self, rows: DataFrame, **marks: Mark) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         current = self.edition()
         part = self._write(rows)
-        self._commit(current, "replace", marks, schema=rows.schema.jsonValue(), parts=[part], changes=[])
+        self._commit(current, "replace", marks, schema=rows.schema.jsonValue(), parts=[part], changes=[], buckets=0)
         name = current.marks.get("catalog_table")
         if name and self.spark.catalog.tableExists(name):
-            self._point_catalog_table(name, part)
+            point_table(self.spark, name, self.location(part), rows.schema)
         return self._scan([part], rows.schema)
 
     def append(self, rows: DataFrame, **marks: Mark) -> DataFrame:
         """Add ``rows``, and return them as written."""
         current = self.edition()
         schema = self._schema(current) if current.schema or self._declared_schema else rows.schema
-        part = self._write(rows.select(*(F.col(column.name).cast(column.dataType) for column in schema)))
-        self._commit(current, "append", marks, schema=schema.jsonValue(), parts=[*current.parts, part])
+        part = self._write(rows.select(schema.names).to(schema.toNullable()))
+        self._commit(current, "append", marks, schema=schema.jsonValue(), parts=[*current.parts, part], buckets=0)
         return self._scan([part], schema)
 
     def attach(self, location: str) -> None:
@@ -97,21 +98,20 @@ class Table:
         part = SharedPath(self.spark, location).qualified()
         if part not in current.parts:
             schema = self._schema(current).jsonValue()
-            self._commit(current, "append", {}, schema=schema, parts=[*current.parts, part])
+            self._commit(current, "append", {}, schema=schema, parts=[*current.parts, part], buckets=0)
 
     def register(self, name: str) -> None:
         """Show the table in the catalog as ``name``, now and after every later :meth:`replace`."""
         current = self.edition()
         if len(current.parts) != 1 or current.changes:
             raise ValueError(f"{self.path} is not a single Parquet folder; only replaced tables can be registered")
-        if not self.spark.catalog.tableExists(name):
-            self.spark.catalog.createTable(name, self._location(current.parts[0]), "parquet", self._schema(current))
-        self._point_catalog_table(name, current.parts[0])
+        point_table(self.spark, name, self.location(*current.parts), self._schema(current))
         if current.marks.get("catalog_table") != name:
             self._commit(current, "register", {"catalog_table": name})
 
-    def _point_catalog_table(self, name: str, part: str) -> None:
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(self._location(part))}")
+    def location(self, part: str) -> str:
+        """The full path of a folder that an edition names."""
+        return f"{self.path}/{part}" if part.startswith("data/") else part
 
     def _schema(self, edition: Edition) -> StructType:
         if edition.schema:
@@ -120,17 +120,14 @@ class Table:
             return StructType.fromDDL(self._declared_schema)
         raise FileNotFoundError(f"no table has been written at {self.path}")
 
-    def _location(self, part: str) -> str:
-        return f"{self.path}/{part}" if part.startswith("data/") else part
-
     def _scan(self, parts: list[str], schema: StructType) -> DataFrame:
         if not parts:
-            return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
-        return self.spark.read.schema(schema).parquet(*map(self._location, parts))
+            return self.spark.range(0).select().to(schema.toNullable()).limit(0)
+        return self.spark.read.schema(schema).parquet(*map(self.location, parts))
 
     def _write(self, rows: DataFrame) -> str:
-        part = f"data/{uuid4().hex}"
-        rows.write.parquet(self._location(part))
+        part = new_part()
+        rows.write.parquet(self.location(part))
         return part
 
     def _commit(self, current: Edition, action: str, marks: dict[str, Mark], **content) -> Edition:
