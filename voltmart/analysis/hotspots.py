@@ -1,5 +1,12 @@
-"""Centres of adoption by k-means, started from the biggest counties so that the result is repeatable."""
+"""Centres of adoption by k-means, started from the biggest counties so that the result is repeatable.
 
+Spark's own k-means takes no starting centres through the DataFrame API, so the iterations are written out.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +17,7 @@ from voltmart.sources.inputs import literal_rows
 CENTRES = 12
 ITERATIONS = 10
 
+Batches = Iterator[pa.RecordBatch]
 Place = tuple[float, float]
 
 
@@ -20,20 +28,40 @@ def _usable_points(silver: DataFrame) -> DataFrame:
     return points.where(is_on_earth(lon, lat) & ((lon != 0) | (lat != 0)))
 
 
-def _mean_points(points: DataFrame, group: str) -> DataFrame:
-    return points.groupBy(group).agg(F.avg("lon").alias("lon"), F.avg("lat").alias("lat"), F.count("*").alias("points"))
+def _county_centres(points: DataFrame, count: int) -> list[Place]:
+    counties = points.where(F.col("county").isNotNull()).groupBy("county")
+    means = counties.agg(F.avg("lon").alias("lon"), F.avg("lat").alias("lat"), F.count("*").alias("points"))
+    return [(row.lon, row.lat) for row in means.orderBy(F.desc("points"), "county").take(count)]
+
+
+def _in_blocks(points: DataFrame) -> DataFrame:
+    """Pack each Arrow batch of points into one row of raw doubles, so that no iteration handles single rows."""
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            block = np.concatenate([batch["lon"].to_numpy(), batch["lat"].to_numpy()])
+            yield pa.record_batch({"block": [block.tobytes()]})
+
+    return points.select("lon", "lat").mapInArrow(pack, "block binary")
+
+
+def _cluster_means(blocks: DataFrame, centres: list[Place]) -> DataFrame:
+    """The mean and the number of the points nearest to each centre. Of equally near centres the first wins."""
+    centre_lon, centre_lat = np.array(centres).T[:, :, np.newaxis]
+    count = len(centres)
 
+    def sum_per_centre(batches: Batches) -> Batches:
+        sums = np.zeros((3, count))
+        for batch in batches:
+            for block in batch["block"]:
+                lon, lat = np.frombuffer(block.as_buffer()).reshape(2, -1)
+                nearest = ((lon - centre_lon) ** 2 + (lat - centre_lat) ** 2).argmin(axis=0)
+                sums += [np.bincount(nearest, weights, count) for weights in (lon, lat, None)]
+        yield pa.record_batch([np.arange(count), *sums], ["centre", "lon", "lat", "points"])
 
-def _with_nearest(points: DataFrame, centres: list[Place]) -> DataFrame:
-    """Add the index of the nearest centre, the lowest of equally near ones. Plain arithmetic: no join, no UDF."""
-    distances = {
-        f"distance_{index}": f"(lon - {lon!r}D) * (lon - {lon!r}D) + (lat - {lat!r}D) * (lat - {lat!r}D)"
-        for index, (lon, lat) in enumerate(centres)
-    }
-    measured = points.selectExpr("lon", "lat", *(f"{formula} AS {name}" for name, formula in distances.items()))
-    measured = measured.withColumn("shortest", F.least(*distances, F.lit(float("inf"))))
-    choices = " ".join(f"WHEN {name} THEN {index}" for index, name in enumerate(distances))
-    return measured.selectExpr("lon", "lat", f"CASE shortest {choices} END AS centre")
+    sums = blocks.mapInArrow(sum_per_centre, "centre long, lon double, lat double, points double")
+    means = [(F.sum(name) / F.sum("points")).alias(name) for name in ("lon", "lat")]
+    return sums.where(F.col("points") > 0).groupBy("centre").agg(*means, F.sum("points").cast("long").alias("points"))
 
 
 def hotspots(silver: DataFrame, count: int = CENTRES, iterations: int = ITERATIONS) -> DataFrame:
@@ -41,15 +69,14 @@ def hotspots(silver: DataFrame, count: int = CENTRES, iterations: int = ITERATIO
 
     An iteration is one scan of the cached points that shuffles and collects ``count`` means.
     """
-    points = _usable_points(silver).persist()
+    points = _usable_points(silver)
+    centres, means = _county_centres(points, count), {}
+    blocks = _in_blocks(points).persist()
     try:
-        counties = _mean_points(points.where(F.col("county").isNotNull()), "county")
-        centres = [(row.lon, row.lat) for row in counties.orderBy(F.desc("points"), "county").take(count)]
-        means = {}
         for _ in range(iterations if centres else 0):
-            means = {row.centre: row for row in _mean_points(_with_nearest(points, centres), "centre").collect()}
+            means = {row.centre: row for row in _cluster_means(blocks, centres).collect()}
             centres = [(means[i].lon, means[i].lat) if i in means else place for i, place in enumerate(centres)]
     finally:
-        points.unpersist()
+        blocks.unpersist()
     rows = [(i + 1, *place, means[i].points if i in means else 0) for i, place in enumerate(centres)]
     return literal_rows(silver.sparkSession, rows, "cluster_no long, lon double, lat double, vehicle_count long")

@@ -1,13 +1,15 @@
 """The insights dashboard. Every panel is computed from the three gold aggregates, never from the fact."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.functions.ratios import display_number, display_percent, share_within, total, weighted_mean
 from voltmart.functions.rules import is_battery_only, is_plug_in_hybrid
-from voltmart.gold.aggregates import AGGREGATES, count_in_state
+from voltmart.gold.aggregates import BY_COUNTY, BY_COUNTY_TYPE, BY_YEAR_MAKE, Aggregate, count_in_state
 from voltmart.lake import Lake
 from voltmart.operators.joins import union_all
 from voltmart.operators.ranking import top_per_key
@@ -22,19 +24,31 @@ def _count_where(condition: Column) -> Column:
 
 @dataclass(frozen=True)
 class InsightsDashboard:
-    by_year_make: DataFrame
-    by_county: DataFrame
-    by_county_type: DataFrame
+    """``read`` supplies the rows of an aggregate, when a panel first needs them."""
+
+    read: Callable[[Aggregate], DataFrame]
 
     @classmethod
     def of_lake(cls, lake: Lake) -> "InsightsDashboard":
         """Serve from the stored aggregates."""
-        return cls(*(aggregate.table(lake).read() for aggregate in AGGREGATES))
+        return cls(lambda aggregate: aggregate.table(lake).read())
 
     @classmethod
     def of_silver(cls, silver: DataFrame) -> "InsightsDashboard":
         """Serve from aggregates that are computed as each panel asks for them."""
-        return cls(*(aggregate.build(silver) for aggregate in AGGREGATES))
+        return cls(lambda aggregate: aggregate.build(silver))
+
+    @cached_property
+    def by_year_make(self) -> DataFrame:
+        return self.read(BY_YEAR_MAKE)
+
+    @cached_property
+    def by_county(self) -> DataFrame:
+        return self.read(BY_COUNTY)
+
+    @cached_property
+    def by_county_type(self) -> DataFrame:
+        return self.read(BY_COUNTY_TYPE)
 
     def year_make_table(self) -> DataFrame:
         return self.by_year_make.orderBy(F.asc_nulls_last("model_year"), F.desc(COUNT), "make", "ev_type")

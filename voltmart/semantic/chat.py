@@ -5,19 +5,25 @@ are read by pattern. Follow-ups take what they leave unsaid from earlier turns.
 becomes a request to the semantic model; equal requests are answered once, and all in one pass.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltmart.functions.ratios import growth_percent, percent, share_within
 from voltmart.operators.joins import lookup_join
 from voltmart.operators.sequences import fill_gaps
 from voltmart.semantic.answers import answer_all, unless_open
-from voltmart.semantic.mentions import find_mentions, words_of
+from voltmart.semantic.mentions import with_mentions
 from voltmart.semantic.model import MODEL
 from voltmart.semantic.registers import CountedRegister, Register
 from voltmart.semantic.requests import translated
 from voltmart.semantic.routing import Router
 from voltmart.semantic.verified import TOP_COUNTIES
+from voltmart.semantic.wording import count_wordings, read_wordings, wording_of
+from voltmart.sources.inputs import literal_rows
+from voltmart.sources.schemas import SCHEMAS
 from voltmart.sources.scratch import materialize
 
 # What each topic measures, and by what unless the question says otherwise.
@@ -30,24 +36,15 @@ ANALYSES = {
     "range": ("avg_range", "model_year"),
 }
 
-# Patterns on a question's lower-case words, joined by single spaces.
-_YEAR = r"((?:19|20)[0-9]{2})\b"
-FOLLOW_UP = r"^(?:and|also|now|then|same|only|just|what about|how about)\b"
-SINCE_YEAR = rf"\b(?:since|from|between) {_YEAR}"
-UNTIL_YEAR = rf"\b(?:until|through|to|[0-9]{{4}} and) {_YEAR}"
-ANY_YEAR = rf"\b{_YEAR}"
-BATTERY_ONLY = r"\b(?:bevs?|battery only|pure battery|fully electric)\b"
-HYBRID = r"\b(?:phevs?|hybrids?)\b"
-ALL_STATES = r"\b(?:all states|any state|every state|nationwide|out of state)\b"
-PRICE = r"\b(?:prices?|costs?|msrp|expensive|cheap(?:er|est)?)\b"
-TOP_COUNT = r"\btop ([0-9]{1,6})\b"
-WHERE = r"\bwhere\b"
-
-# Words that only narrow a question. One made of these, names and numbers has no topic of its own.
-NARROWING_WORDS = (
-    "a about all also and any between bev bevs but county every for from how hybrid hybrids in instead just "
-    "nationwide now of only phev phevs please same since state states that the then through to top until what with"
-).split()
+# The questions offered to a new user. They are part of all training, so that each analysis can be reached.
+SUGGESTED_QUESTIONS = {
+    "growth": "What is the trend of growth in registrations from year to year?",
+    "top_counties": "Which counties rank top, with the most registrations?",
+    "type_split": "What is the breakdown by type, BEV vs PHEV?",
+    "make_share": "What market share does each make or brand hold?",
+    "eligibility": "What percentage of vehicles is eligible for the CAFV incentive?",
+    "range": "What is the average electric range in miles of researched vehicles?",
+}
 
 CONTEXT = ("topic", "group_term", "make", "county", "ev_type", "years", "all_states", "top")
 REQUEST = (
@@ -64,55 +61,23 @@ FOCUS = ("only_value", "only_years", "only_top")
 FIGURES = ("group_value", "measure_value", "group_rank", "share_pct", "market_share_pct", "growth_pct")
 
 
-def _captured(pattern: str) -> Column:
-    return F.nullif(F.regexp_extract("text", pattern, 1), F.lit(""))
-
+def train_router(spark: SparkSession, labelled: DataFrame | None = None) -> Router:
+    """A router that has seen the suggested questions and, if given, those of ``labelled`` that have a topic."""
+    examples = literal_rows(spark, list(SUGGESTED_QUESTIONS.items()), "topic string, question string")
+    return Router.train(examples if labelled is None else examples.unionByName(labelled.select(examples.columns)))
 
-def _years() -> Column:
-    """The span of model years that the text names, open at an end that it does not."""
-    since, until, single = (_captured(pattern).cast("long") for pattern in (SINCE_YEAR, UNTIL_YEAR, ANY_YEAR))
-    is_span = F.coalesce(since, until).isNotNull()
-    first, last = F.when(is_span, since).otherwise(single), F.when(is_span, until).otherwise(single)
-    return F.when(single.isNotNull(), F.struct(first.alias("first"), last.alias("last")))
 
-
-def _group_term() -> Column:
-    """The attribute in a phrase such as "by city" or "per zip code"."""
-    meanings = {term.replace("_", " "): name for term, name in MODEL.request_groups().items()}
-    terms = "|".join(sorted(meanings, key=len, reverse=True))
-    return translated(_captured(rf"\b(?:by|per) ({terms})(?= (?:in|for|of|since|among)\b|$)"), meanings)
+def conversation(spark: SparkSession, turns: Sequence[str], asked_at: datetime) -> DataFrame:
+    """One user's questions, in the order asked, as :func:`answer_questions` takes them."""
+    rows = [(number, 1, asked_at, question, None) for number, question in enumerate(turns, 1)]
+    return literal_rows(spark, rows, SCHEMAS["analyst_questions"])
 
 
 def _read_alone(questions: DataFrame, router: Router, register: Register) -> DataFrame:
-    """What each question says by itself, null where it is silent."""
-    questions = questions.withColumn("words", words_of(F.coalesce("question", F.lit(""))))
-    routed = router.route(questions).withColumn("text", F.array_join("words", " "))
-    read = routed.join(find_mentions(questions, register), "question_id", "left")
-
-    text = F.col("text")
-    narrowing = F.concat(F.lit(NARROWING_WORDS), F.coalesce("named_words", F.array()))
-    has_topic = F.exists(F.array_except("words", narrowing), lambda word: word.rlike(r"\p{L}"))
-    is_battery, is_hybrid = text.rlike(BATTERY_ONLY), text.rlike(HYBRID)
-    is_comparison = has_topic & (F.col("predicted_topic") == "type_split")
-    names_one_type = ~is_comparison & (is_battery != is_hybrid)
-    return read.select(
-        "question_id",
-        "conversation_id",
-        "asked_at",
-        (text.rlike(FOLLOW_UP) | ~has_topic).alias("is_follow_up"),
-        F.when(text == "", "not_understood")
-        .when(text.rlike(PRICE), "refused")
-        .when(has_topic & ~F.col("predicted_topic").isin(list(ANALYSES)), "off_topic")
-        .alias("declined"),
-        F.when(has_topic, F.col("predicted_topic")).alias("topic"),
-        F.coalesce(_group_term(), F.when(text.rlike(WHERE), "county")).alias("group_term"),
-        "make",
-        "county",
-        F.when(names_one_type, F.when(is_battery, "BEV").otherwise("PHEV")).alias("ev_type"),
-        _years().alias("years"),
-        F.when(text.rlike(ALL_STATES), True).alias("all_states"),
-        _captured(TOP_COUNT).cast("long").alias("top"),
-    )
+    """What each question says by itself."""
+    wordings = router.route(with_mentions(count_wordings(questions), register))
+    turns = questions.select("question_id", "conversation_id", "asked_at", wording_of("question").alias("wording"))
+    return lookup_join(turns, read_wordings(wordings, list(ANALYSES)), ["wording"]).drop("wording")
 
 
 def _with_context(read: DataFrame) -> DataFrame:
@@ -135,7 +100,7 @@ def interpret(questions: DataFrame, router: Router, register: Register) -> DataF
     Naming a value of the grouped attribute does not filter the request but picks from its answer,
     so that "is King among the biggest counties" gets King's rank among them all.
     """
-    asked = _with_context(materialize(_read_alone(questions, router, register)))
+    asked = _with_context(_read_alone(questions, router, register))
     topic = F.col("topic")
     usual_group = translated(topic, {name: group for name, (_, group) in ANALYSES.items()})
     may_regroup = topic != "growth"
@@ -202,8 +167,8 @@ def answer_questions(questions: DataFrame, router: Router, register: Register) -
     The other columns show how the question was read. ``share_pct`` is the group's part of the whole
     answer, and ``market_share_pct`` the named make's part of the group.
     """
-    needed = {*MODEL.request_groups().values(), *MODEL.measure("avg_range").attributes}
-    register = CountedRegister.of(register, [MODEL.attribute(name) for name in sorted(needed)])
+    usual = {"state", *(group for _, group in ANALYSES.values()), *MODEL.measure("avg_range").attributes}
+    register = CountedRegister.of(register, [MODEL.attribute(name) for name in sorted(usual)])
     asked = materialize(
         interpret(questions, router, register).withColumns(
             {"request_id": _identity(*REQUEST), "answer_id": _identity(*REQUEST, *FOCUS)}

@@ -7,6 +7,7 @@ from voltmart.operators.joins import lookup_join
 from voltmart.operators.ranking import top_per_key
 from voltmart.semantic.answers import semantic_query
 from voltmart.semantic.registers import Register
+from voltmart.semantic.wording import wording_of
 
 NAMED_ATTRIBUTES = ("make", "county")
 WORDS_IN_A_NAME = 4
@@ -15,10 +16,6 @@ WORDS_IN_A_NAME = 4
 SLIPS_FROM_LETTERS, SLIPS_TO_LETTERS = 6, 40
 
 
-def words_of(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
-
-
 def _slips(spelling: Column) -> Column:
     """The spelling with one letter dropped, doubled, or swapped with the next."""
 
@@ -40,7 +37,7 @@ def spellings(register: Register) -> DataFrame:
         .unpivot("vehicles", list(NAMED_ATTRIBUTES), "attribute", "value")
         .groupBy("attribute", "value")
         .agg(F.sum("vehicles").alias("vehicles"))
-        .withColumn("exact", F.array_join(words_of("value"), ""))
+        .withColumn("exact", F.replace(wording_of("value"), F.lit(" ")))
         .where(F.col("exact") != "")
     )
     typed = names.withColumn("spelling", F.explode(F.array_prepend(_slips(F.col("exact")), F.col("exact"))))
@@ -49,24 +46,24 @@ def spellings(register: Register) -> DataFrame:
     return top_per_key(typed, ["spelling"], likeliest, 1, "place").select("spelling", "attribute", "value", "is_exact")
 
 
-def find_mentions(questions: DataFrame, register: Register) -> DataFrame:
-    """For the questions that name anything: their ``make`` and ``county``, and the ``named_words`` that do so.
+def with_mentions(wordings: DataFrame, register: Register) -> DataFrame:
+    """Add the ``make`` and the ``county`` that each distinct ``wording`` names, and the ``named_words`` that do so.
 
-    ``questions`` need a ``question_id`` and their ``words``. Of several names of one kind, an exact
-    one wins over a slip, then the longer, then the earlier.
+    Of several names of one kind, an exact one wins over a slip, then the longer, then the earlier.
     """
-
-    def phrases_at(_: Column, start: Column) -> Column:
-        def phrase(length: int) -> Column:
-            words = F.slice("words", start + 1, length)
-            return F.struct(F.array_join(words, "").alias("spelling"), start.alias("start"), words.alias("phrase"))
-
-        return F.array(*(phrase(length) for length in range(1, WORDS_IN_A_NAME + 1)))
-
-    phrases = questions.select("question_id", F.inline(F.flatten(F.transform("words", phrases_at))))
+    # Phrases carry a digest, so that a long pasted text is not copied once per word.
+    wordings = wordings.withColumn("digest", F.md5("wording"))
+    phrases = (
+        wordings.select("digest", F.split("wording", " ").alias("words"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words"))))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(WORDS_IN_A_NAME))))
+        .select("digest", "start", F.slice("words", "start", "length").alias("phrase"))
+        .withColumn("spelling", F.array_join("phrase", ""))
+    )
     found = lookup_join(phrases, spellings(register), ["spelling"], "inner")
     strength = F.struct("is_exact", F.length("spelling"), -F.col("start"))
-    return found.groupBy("question_id").agg(
+    mentions = found.groupBy("digest").agg(
         *(F.max_by("value", F.when(F.col("attribute") == name, strength)).alias(name) for name in NAMED_ATTRIBUTES),
         F.flatten(F.collect_set("phrase")).alias("named_words"),
     )
+    return wordings.join(mentions, "digest", "left").drop("digest")

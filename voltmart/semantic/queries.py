@@ -91,8 +91,8 @@ def answer_semantic_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every saved request on its own, in one pass over the register. Refusals go to a report table."""
     saved = read_table(spark, data_dir, "semantic_requests")
     report = Lake.fresh(spark, "requests").table("governance/refused_requests")
-    if count := report.replace(requests.refusals(saved)).count():
-        log.warning("%d requests were refused; the reasons are in %s", count, report.path)
+    if not report.replace(requests.refusals(saved)).isEmpty():
+        log.warning("some requests were refused; they are listed with their reasons in %s", report.path)
     return answer_all(_register(spark, data_dir), requests.resolve(saved).where(requests.is_accepted()))
 
 
@@ -116,4 +116,4 @@ def answer_free_text_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every chat question, follow-ups included, from the star schema."""
     questions = read_table(spark, data_dir, "analyst_questions")
     star = StarRegister.of_silver(read_table(spark, data_dir, "ev_registrations"))
-    return chat.answer_questions(questions, routing.Router.train(questions), star)
+    return chat.answer_questions(questions, chat.train_router(spark, questions), star)

@@ -88,14 +88,16 @@ class SilverRegister:
 
 @dataclass(frozen=True)
 class CountedRegister:
-    """Cells that were counted once, for several questions to share one pass over the fact."""
+    """Cells counted once by the usual attributes. Only a question about others goes back to the ``source``."""
 
+    source: Register
     counted: DataFrame
 
     @classmethod
-    def of(cls, register: Register, attributes: Sequence[Attribute]) -> "CountedRegister":
-        cells = register.cells(attributes).groupBy(*(entry.name for entry in attributes))
-        return cls(materialize(cells.agg(*(F.sum(name).alias(name) for name in ("row_count", "id_count")))))
+    def of(cls, source: Register, attributes: Sequence[Attribute]) -> "CountedRegister":
+        cells = source.cells(attributes).groupBy(*(entry.name for entry in attributes))
+        return cls(source, materialize(cells.agg(*(F.sum(name).alias(name) for name in ("row_count", "id_count")))))
 
     def cells(self, attributes: Sequence[Attribute]) -> DataFrame:
-        return self.counted
+        is_covered = all(entry.name in self.counted.columns for entry in attributes)
+        return self.counted if is_covered else self.source.cells(attributes)

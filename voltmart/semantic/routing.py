@@ -7,21 +7,25 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Terms are hashed, so the model's size depends on this number and the topics, not on the questions.
+from voltmart.operators.joins import lookup_join
+from voltmart.semantic.wording import count_wordings, wording_of
+
+# Terms are hashed, so the model holds this many numbers per topic, however many questions there are.
 FEATURES = 2**15
+MOST_TOPICS = 256
 SMOOTHING = 0.05
 HOLD_OUT_EVERY = 5
 
 
-def _with_features(questions: DataFrame) -> DataFrame:
-    """The words of a question, and its runs of four letters, most of which survive a typing slip.
+def _with_features(wordings: DataFrame) -> DataFrame:
+    """The words of a wording, and its runs of four letters, most of which survive a typing slip.
 
     A term counts once and digits do not count, so a pasted table cannot drown the question.
     """
-    words = F.regexp_extract_all(F.lower(F.upper(F.coalesce("question", F.lit("")))), F.lit(r"\p{L}+"), 0)
+    words = F.regexp_extract_all("wording", F.lit(r"\p{L}+"), 0)
     spaced = F.concat(F.lit(" "), F.array_join("_words", " "), F.lit(" "))
     runs = F.regexp_extract_all(spaced, F.lit("(?=(.{4}))"), 1)
-    terms = questions.withColumn("_words", F.array_distinct(words)).withColumn("_terms", F.concat("_words", runs))
+    terms = wordings.withColumn("_words", F.array_distinct(words)).withColumn("_terms", F.concat("_words", runs))
     return HashingTF(inputCol="_terms", outputCol="features", numFeatures=FEATURES, binary=True).transform(terms)
 
 
@@ -34,23 +38,26 @@ class Router:
 
     @classmethod
     def train(cls, labelled: DataFrame) -> "Router":
-        """Learn from the rows that have a ``topic``, one of the handful of analyses on offer."""
+        """Learn from the questions that have a ``topic``, one of the handful of analyses on offer."""
         labelled = labelled.where(F.col("topic").isNotNull())
-        counts = labelled.groupBy("topic").count().collect()
-        topics = [row["topic"] for row in sorted(counts, key=lambda row: (-row["count"], row["topic"]))]
+        counts = labelled.groupBy("topic").count().orderBy(F.desc("count"), "topic")
+        topics = [row["topic"] for row in counts.take(MOST_TOPICS + 1)]
+        if len(topics) > MOST_TOPICS:
+            raise ValueError(f"more than {MOST_TOPICS} topics; a topic must name an analysis, not be free text")
         if not topics:
             return cls([], None)
         label = (F.array_position(F.lit(topics), F.col("topic")) - 1).cast("double")
-        return cls(topics, NaiveBayes(smoothing=SMOOTHING).fit(_with_features(labelled).withColumn("label", label)))
+        examples = _with_features(count_wordings(labelled, "topic")).withColumn("label", label)
+        return cls(topics, NaiveBayes(smoothing=SMOOTHING, weightCol="count").fit(examples))
 
-    def route(self, questions: DataFrame) -> DataFrame:
-        """Add ``predicted_topic``, which depends on the ``question`` text alone."""
+    def route(self, wordings: DataFrame) -> DataFrame:
+        """Add ``predicted_topic``, which depends on the ``wording`` alone."""
         if self.classifier is None:
-            return questions.withColumn("predicted_topic", F.lit(None).cast("string"))
+            return wordings.withColumn("predicted_topic", F.lit(None).cast("string"))
         only_prediction = {self.classifier.rawPredictionCol: "", self.classifier.probabilityCol: ""}
-        scored = self.classifier.transform(_with_features(questions), only_prediction)
+        scored = self.classifier.transform(_with_features(wordings), only_prediction)
         topic = F.get(F.lit(self.topics), F.col("prediction").cast("int"))
-        return scored.select(*questions.columns, topic.alias("predicted_topic"))
+        return scored.select(*wordings.columns, topic.alias("predicted_topic"))
 
 
 def row_role() -> Column:
@@ -63,7 +70,9 @@ def route_with_holdout(questions: DataFrame) -> DataFrame:
     """Train on the training rows only, and route every question."""
     questions = questions.withColumn("row_role", row_role())
     router = Router.train(questions.where(F.col("row_role") == "train"))
-    return router.route(questions).select("question_id", "row_role", "predicted_topic", "topic")
+    routes = router.route(count_wordings(questions).select("wording"))
+    routed = lookup_join(questions.withColumn("wording", wording_of("question")), routes, ["wording"])
+    return routed.select("question_id", "row_role", "predicted_topic", "topic")
 
 
 def holdout_accuracy(routed: DataFrame) -> DataFrame:
