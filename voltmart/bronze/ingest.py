@@ -41,11 +41,16 @@ def ingest_folder(lake: Lake, folder: str, run_at: datetime, landed_by: datetime
 
     With ``landed_by``, files modified after that time are left for a later run.
     """
-    listing = list_files(lake.spark, folder).where(is_export())
+    listing = list_files(lake.spark, folder)
     if landed_by:
         listing = listing.where(F.col("modified_at") <= timestamp(landed_by))
+    return ingest_listed(lake, folder, listing, run_at)
+
+
+def ingest_listed(lake: Lake, folder: str, listing: DataFrame, run_at: datetime) -> int:
+    """:func:`ingest_folder` for just the files in a ``listing`` of the folder."""
     # The folder keeps changing, so every later step has to work from this one listing.
-    with materialized(not_yet_seen(listing, lake)) as waiting:
+    with materialized(not_yet_seen(listing.where(is_export()), lake)) as waiting:
         count, size = waiting.agg(F.count("*"), total("size_bytes")).first()
         if count:
             load_files(lake, read_files(waiting, folder, size), waiting, run_at)
@@ -69,8 +74,8 @@ def load_files(lake: Lake, files: DataFrame, listing: DataFrame, run_at: datetim
 
     reason = F.when(F.col("size_bytes") == 0, "empty file").otherwise("not valid JSON").alias("reason")
     rejected = listing.join(loaded, "file_name", "left_anti").select(*LISTING_COLUMNS, batch_id, reason)
-    if count := lake.rejected_files.append(rejected).count():
-        log.warning("%d files were not loaded; they are listed in %s", count, lake.rejected_files.path)
+    if not lake.rejected_files.append(rejected).isEmpty():
+        log.warning("some files are not valid JSON and were not loaded; see %s", lake.rejected_files.path)
 
 
 def loaded_documents(documents: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from voltmart.functions.timestamps import utc_now
 from voltmart.gold.aggregates import AGGREGATES
 from voltmart.lake import Lake
 from voltmart.plans.attempts import resume_runs
-from voltmart.plans.daily import run_daily
-from voltmart.plans.refresh import refresh_all
+from voltmart.plans.daily import run_daily, run_summary
+from voltmart.plans.refresh import refresh_tables
 from voltmart.publishing.open_tables import publish, published_totals
 from voltmart.publishing.sharing import share_aggregates
 from voltmart.quality.notices import alert, post
@@ -53,7 +53,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _daily(spark: SparkSession, args: Arguments) -> DataFrame:
     """run the daily chain from landing folder to notice"""
-    return run_daily(spark, args.landing, args.lake, args.at)
+    return run_summary(run_daily(spark, args.landing, args.lake, args.at))
 
 
 def _resume(spark: SparkSession, args: Arguments) -> None:
@@ -66,7 +66,7 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
     lake = Lake(spark, args.lake)
 
     def refresh(loaded_at: datetime) -> None:
-        refresh_all(lake, loaded_at, args.every or "on demand")
+        refresh_tables(lake, loaded_at, args.every or "on demand")
 
     follow_landing(lake, args.landing, args.every, after_load=refresh).awaitTermination()
 

@@ -4,7 +4,7 @@ Every step can be repeated without harm, so a stopped run is finished by startin
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,20 +15,22 @@ from voltmart.bronze.ingest import ingest_folder
 from voltmart.functions.ratios import total
 from voltmart.functions.timestamps import batch_id_at
 from voltmart.gold.aggregates import BY_COUNTY
-from voltmart.gold.dimensions import DIMENSIONS, VEHICLE
+from voltmart.gold.dimensions import DIMENSIONS
 from voltmart.lake import Lake
 from voltmart.plans import attempts
-from voltmart.plans.refresh import refresh_all
+from voltmart.plans.refresh import FACT_STAGE, SILVER_STAGE, refresh_tables
 from voltmart.quality import metrics, notices, reconciliation
 from voltmart.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-StepListener = Callable[[str], None]
+TARGET_LAG = "1 day"
 
 
 @dataclass(frozen=True)
-class _Run:
+class Run:
+    """What the steps of one run share."""
+
     lake: Lake
     landing_folder: str
     run_at: datetime
@@ -38,40 +40,52 @@ class _Run:
     def batch_id(self) -> str:
         return batch_id_at(self.run_at)
 
-    def attempt(self, after_step: StepListener | None) -> None:
-        attempts.record_start(self.lake, self.run_at, self.landed_by)
-        for step in (self.ingest, self.refresh, self.measure, self.reconcile, self.notify):
-            log.info("%s: %s", self.batch_id, step.__name__)
-            step()
-            if after_step:
-                after_step(step.__name__)
-        attempts.record_finish(self.lake)
+    def has_written(self, log_table: Table) -> bool:
+        """Whether an earlier attempt at this run got as far as appending to ``log_table``."""
+        return log_table.mark("batch_id") == self.batch_id
+
+
+Step = Callable[[Run], None]
+
+
+def ingest(run: Run) -> None:
+    ingest_folder(run.lake, run.landing_folder, run.run_at, run.landed_by)
+
+
+def refresh(run: Run) -> None:
+    refresh_tables(run.lake, run.run_at, TARGET_LAG)
+
+
+def refresh_silver_and_fact(run: Run) -> None:
+    refresh_tables(run.lake, run.run_at, TARGET_LAG, [SILVER_STAGE, FACT_STAGE])
+
+
+def measure(run: Run) -> None:
+    if not run.has_written(run.lake.metric_results):
+        metrics.measure_lake(run.lake, run.run_at)
+
+
+def reconcile(run: Run) -> None:
+    if not run.has_written(run.lake.audit):
+        reconciliation.reconcile_lake(run.lake, run.batch_id, run.run_at)
 
-    def ingest(self) -> None:
-        ingest_folder(self.lake, self.landing_folder, self.run_at, self.landed_by)
 
-    def refresh(self) -> None:
-        refresh_all(self.lake, self.run_at, target_lag="1 day")
+def notify(run: Run) -> None:
+    if not run.has_written(run.lake.notices):
+        run.lake.notices.append(notices.notice(run.lake.audit.read()), batch_id=run.batch_id)
 
-    def measure(self) -> None:
-        lake = self.lake
-        if self._has_not_written(lake.metric_results):
-            tables = {metrics.SILVER: lake.silver, metrics.FACT: lake.fact, metrics.DIM_VEHICLE: VEHICLE.table(lake)}
-            results = metrics.measure({name: table.read() for name, table in tables.items()}, self.run_at)
-            lake.metric_results.append(results, batch_id=self.batch_id)
 
-    def reconcile(self) -> None:
-        if self._has_not_written(self.lake.audit):
-            reconciliation.refresh_bronze_ids(self.lake)
-            counts = reconciliation.stored_counts(self.lake)
-            reconciliation.append_audit(self.lake.audit, counts, self.batch_id, self.run_at)
+FULL_CHAIN = (ingest, refresh, measure, reconcile, notify)
+# Keeps just the layers that are reconciled current. The other tables catch up in the next full run.
+SHORT_CHAIN = (ingest, refresh_silver_and_fact, reconcile)
 
-    def notify(self) -> None:
-        if self._has_not_written(self.lake.notices):
-            self.lake.notices.append(notices.notice(self.lake.audit.read()), batch_id=self.batch_id)
 
-    def _has_not_written(self, log_table: Table) -> bool:
-        return log_table.mark("batch_id") != self.batch_id
+def _attempt(run: Run, chain: Sequence[Step]) -> None:
+    attempts.record_start(run.lake, run.run_at, run.landed_by)
+    for step in chain:
+        log.info("%s: %s", run.batch_id, step.__name__)
+        step(run)
+    attempts.record_finish(run.lake)
 
 
 def run_daily(
@@ -80,23 +94,23 @@ def run_daily(
     lake_folder: str,
     run_at: datetime,
     landed_by: datetime | None = None,
-    after_step: StepListener | None = None,
-) -> DataFrame:
-    """Run the chain as of ``run_at``, and return one row that describes the tables it leaves.
+    chain: Sequence[Step] = FULL_CHAIN,
+) -> Run:
+    """Run the steps of ``chain`` as of ``run_at``. A step that fails keeps the later ones from running.
 
-    A step that fails keeps the later ones from running. A run that was stopped earlier is finished
-    first, under its own batch id, and a run that has finished is not repeated. With ``landed_by``,
-    files modified later wait for the next run. ``after_step`` is told the name of each finished step.
+    A run that was stopped earlier is finished first, under its own batch id, and a run that has
+    finished is not repeated. With ``landed_by``, files modified later wait for the next run.
+    Raises :class:`~voltmart.plans.attempts.RunsSuspendedError` after three failed attempts in a row.
     """
-    lake = Lake(spark, lake_folder)
-    last = attempts.last_attempt(lake)
+    run = Run(Lake(spark, lake_folder), landing_folder, run_at, landed_by)
+    last = attempts.last_attempt(run.lake)
     if last and run_at < last.run_at:
         raise ValueError(f"runs go forward in time, and there has been one at {last.run_at}")
     if last and not last.is_finished:
-        _Run(lake, landing_folder, last.run_at, last.landed_by).attempt(after_step)
+        _attempt(Run(run.lake, landing_folder, last.run_at, last.landed_by), chain)
     if not last or run_at > last.run_at:
-        _Run(lake, landing_folder, run_at, landed_by).attempt(after_step)
-    return _summary(lake, batch_id_at(run_at))
+        _attempt(run, chain)
+    return run
 
 
 def run_history(lake: Lake) -> DataFrame:
@@ -105,11 +119,13 @@ def run_history(lake: Lake) -> DataFrame:
     return lake.audit.read().join(loads, "batch_id", "left").fillna({"files_loaded": 0})
 
 
-def _summary(lake: Lake, batch_id: str) -> DataFrame:
+def run_summary(run: Run) -> DataFrame:
+    """One row that describes the tables as the latest full run left them."""
+    lake = run.lake
     sizes = [dim.table(lake).read().agg(F.count("*")).scalar().alias(f"{dim.name}_count") for dim in DIMENSIONS]
     in_state = BY_COUNTY.table(lake).read().agg(total("registration_count")).scalar()
-    run = run_history(lake).where(F.col("batch_id") == batch_id)
-    return run.select(
+    audit_row = run_history(lake).where(F.col("batch_id") == run.batch_id)
+    return audit_row.select(
         "batch_id",
         "files_loaded",
         "bronze_row_count",

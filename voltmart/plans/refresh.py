@@ -1,6 +1,6 @@
 """Refreshing every derived table in the order of its dependencies, and logging that it was."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -22,16 +22,15 @@ class Refresh:
     run: Callable[[Lake], None]
 
 
-# A stage starts when the one before has succeeded. The tables of one stage do not depend on each other.
-STAGES = (
-    [Refresh("silver", "ev_registrations", refresh_silver)],
-    [Refresh("gold", dim.name, partial(refresh_dimension, dimension=dim)) for dim in DIMENSIONS],
-    [Refresh("gold", "fact_ev_registration", refresh_fact)],
-    [Refresh("gold", agg.name, partial(refresh_aggregate, aggregate=agg)) for agg in AGGREGATES],
-)
+# The tables of one stage do not depend on each other. A stage starts when the one before has succeeded.
+SILVER_STAGE = [Refresh("silver", "ev_registrations", refresh_silver)]
+DIMENSION_STAGE = [Refresh("gold", dim.name, partial(refresh_dimension, dimension=dim)) for dim in DIMENSIONS]
+FACT_STAGE = [Refresh("gold", "fact_ev_registration", refresh_fact)]
+AGGREGATE_STAGE = [Refresh("gold", agg.name, partial(refresh_aggregate, aggregate=agg)) for agg in AGGREGATES]
+STAGES = (SILVER_STAGE, DIMENSION_STAGE, FACT_STAGE, AGGREGATE_STAGE)
 
 
-def refresh_all(lake: Lake, as_of: datetime, target_lag: str) -> None:
+def refresh_tables(lake: Lake, as_of: datetime, target_lag: str, stages: Sequence[list[Refresh]] = STAGES) -> None:
     """Bring silver and gold up to the loads made until ``as_of``. Failed attempts are logged too."""
     succeeded: dict[Refresh, bool] = {}
 
@@ -41,7 +40,7 @@ def refresh_all(lake: Lake, as_of: datetime, target_lag: str) -> None:
         succeeded[refresh] = True
 
     try:
-        for stage in STAGES:
+        for stage in stages:
             for_each_together(lake.spark, attempt, stage)
     finally:
         _log_attempts(lake, succeeded, as_of, target_lag)

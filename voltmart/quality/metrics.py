@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from voltmart.defaults import DATABASE
 from voltmart.functions.ratios import total
 from voltmart.functions.rules import is_implausible_year
-from voltmart.functions.timestamps import timestamp
+from voltmart.functions.timestamps import batch_id_at, timestamp
+from voltmart.gold.dimensions import VEHICLE
+from voltmart.lake import Lake
 from voltmart.operators.joins import union_all
 from voltmart.quality.profiling import orphan_keys, repeated_values
 
@@ -100,6 +102,12 @@ def measure(tables: Mapping[str, DataFrame], measured_at: datetime, checks: Sequ
     return union_all(results).select(F.inline("results"))
 
 
+def measure_lake(lake: Lake, measured_at: datetime, checks: Sequence[Check] = CHECKS) -> DataFrame:
+    """Measure the lake's stored tables, append the results to its log, and return them as written."""
+    tables = {SILVER: lake.silver.read(), FACT: lake.fact.read(), DIM_VEHICLE: VEHICLE.table(lake).read()}
+    return lake.metric_results.append(measure(tables, measured_at, checks), batch_id=batch_id_at(measured_at))
+
+
 def is_ours() -> Column:
     """Whether a logged result is about this register; the log is shared with other databases."""
     return F.col("table_database") == DATABASE

@@ -149,6 +149,12 @@ def append_audit(audit: Table, counts: DataFrame, batch_id: str, run_at: datetim
     return audit.append(graded(counts).withColumns(run), batch_id=batch_id)
 
 
+def reconcile_lake(lake: Lake, batch_id: str, run_at: datetime) -> DataFrame:
+    """Count the lake's stored layers, append the verdict to its audit log, and return that row."""
+    refresh_bronze_ids(lake)
+    return append_audit(lake.audit, stored_counts(lake), batch_id, run_at)
+
+
 def newest_runs(audit: DataFrame, count: int) -> DataFrame:
     """The latest ``count`` audit rows, newest first."""
     return audit.orderBy(F.desc("run_timestamp"), F.desc("audit_id")).limit(count)

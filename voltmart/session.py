@@ -1,15 +1,21 @@
 """A Spark session with the settings that suit the library's jobs."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A bronze row is a whole export of up to megabytes, so 4,096 rows per batch can exhaust the heap.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # A file stream checks its new files in a job of one task per file, up to this many.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Join by hashing instead of sorting wherever the smaller side's partitions turn out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Late rows may amend any alert, so that state is never dropped and belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     # Recording the Python line of every column expression costs more than a small micro-batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -22,3 +28,14 @@ def build_session(app_name: str = "voltmart", local_cores: int | None = None, **
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=SETTINGS | settings).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, so that one job's tuning does not leak into the caller's."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    inherited = {name: value for name, value in spark.conf.getAll.items() if defaults.get(name) != value}
+    for name, value in {**inherited, **settings}.items():
+        if name.startswith("fs.") or session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session

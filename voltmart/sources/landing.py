@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from voltmart.session import session_with
 from voltmart.sources.filesystem import SharedPath
 
 LISTING_COLUMNS = ("file_name", "size_bytes", "modified_at")
@@ -24,6 +25,7 @@ LISTING_COLUMNS = ("file_name", "size_bytes", "modified_at")
 FAN_OUT_LEVELS = 2
 BYTES_PER_TASK = 256 * 2**20
 BYTES_PER_BATCH = 32 * 2**20
+OPEN_COST_BYTES = 64 * 2**10
 
 _ENTRY_SCHEMA = "file_name string, size_bytes long, modified_at timestamp_ntz, is_folder boolean"
 
@@ -101,9 +103,13 @@ def stream_files(spark: SparkSession, folder: str, pattern: str, files_per_batch
 
     This is Spark's own file stream, so it has no rows for files that :func:`is_skipped_by_spark`.
     """
-    reader = spark.readStream.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter=pattern, maxFileAge="36500d"
-    )
+    # Exports are small. By default Spark starts a task to look at each, and reads only 32 per task.
+    for_small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
+    }
+    reader = session_with(spark, for_small_files).readStream.format("binaryFile")
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     root = SharedPath(spark, folder).qualified().rstrip("/")

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltmart.bronze.ingest import EXPORT_SUFFIX, is_export, load_files, not_yet_seen
+from voltmart.bronze.ingest import EXPORT_SUFFIX, ingest_listed, is_export, load_files, not_yet_seen
 from voltmart.functions.documents import document_records, size_of
 from voltmart.functions.fields import field
 from voltmart.functions.timestamps import utc_now
 from voltmart.lake import Lake
-from voltmart.sources.landing import is_skipped_by_spark, list_files, read_files, stream_files
-from voltmart.sources.scratch import materialized
+from voltmart.sources.landing import is_skipped_by_spark, list_files, stream_files
 from voltmart.streaming.batches import start
 
 
@@ -23,22 +22,27 @@ def follow_landing(
     every: str | None = None,
     files_per_batch: int | None = None,
     clock: Callable[[], datetime] = utc_now,
-    after_load: Callable[[datetime], None] | None = None,
+    after_load: Callable[[datetime], None] = lambda loaded_at: None,
 ) -> StreamingQuery:
     """Load each export below ``folder`` once. A replayed batch finds its names in bronze and adds nothing.
 
-    ``after_load`` is called with the load's time, for example to refresh silver and gold.
+    Files that Spark's stream passes over, such as empty ones, never start a batch. They are looked for
+    at the start, and with every batch of a stream that keeps running. ``after_load`` is called with
+    each load's time, for example to refresh silver and gold.
     """
 
-    def write_batch(arrived: DataFrame, _: int) -> None:
-        skipped = list_files(lake.spark, folder).where(is_export() & is_skipped_by_spark())
-        files = arrived.where(is_export()).unionByName(read_files(not_yet_seen(skipped, lake), folder))
-        loaded_at = clock()
-        with materialized(not_yet_seen(files, lake)) as new_files:
-            load_files(lake, new_files, new_files.drop("content"), loaded_at)
-        if after_load:
-            after_load(loaded_at)
+    def load_skipped_files(loaded_at: datetime) -> int:
+        return ingest_listed(lake, folder, list_files(lake.spark, folder).where(is_skipped_by_spark()), loaded_at)
 
+    def write_batch(arrived: DataFrame, _: int) -> None:
+        loaded_at, new_files = clock(), not_yet_seen(arrived.where(is_export()), lake)
+        load_files(lake, new_files, new_files.drop("content"), loaded_at)
+        if every:
+            load_skipped_files(loaded_at)
+        after_load(loaded_at)
+
+    if load_skipped_files(started_at := clock()):
+        after_load(started_at)
     files = stream_files(lake.spark, folder, f"*{EXPORT_SUFFIX}", files_per_batch)
     return start(files, lake, "landing", write_batch, every)
 
