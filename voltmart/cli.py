@@ -9,20 +9,26 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltmart.bronze.ingest import folder_inventory, preview_documents
 from voltmart.dashboards.panels import PANELS
-from voltmart.functions.timestamps import utc_now
+from voltmart.functions.timestamps import batch_id_at, utc_now, utc_time
 from voltmart.gold.aggregates import AGGREGATES
 from voltmart.lake import Lake
 from voltmart.plans.attempts import resume_runs
-from voltmart.plans.daily import run_daily, run_summary
+from voltmart.plans.daily import FULL_CHAIN, SHORT_CHAIN, run_daily, run_history, run_summary
 from voltmart.plans.refresh import refresh_tables
 from voltmart.publishing.open_tables import publish, published_totals
 from voltmart.publishing.sharing import share_aggregates
+from voltmart.quality.metrics import measure_lake
 from voltmart.quality.notices import alert, post
+from voltmart.quality.reconciliation import newest_runs, reconcile_lake
 from voltmart.semantic.answers import semantic_query
+from voltmart.semantic.chat import SUGGESTED_QUESTIONS, answer_questions, conversation, train_router
 from voltmart.semantic.model import MODEL
 from voltmart.semantic.registers import StarRegister
 from voltmart.session import build_session
+from voltmart.silver.quarantine import dropped_records
+from voltmart.sources.landing import list_files
 from voltmart.streaming.landing import follow_landing
 
 QUERY_PACKAGES = (
@@ -53,7 +59,8 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _daily(spark: SparkSession, args: Arguments) -> DataFrame:
     """run the daily chain from landing folder to notice"""
-    return run_summary(run_daily(spark, args.landing, args.lake, args.at))
+    run = run_daily(spark, args.landing, args.lake, args.at, chain=SHORT_CHAIN if args.short else FULL_CHAIN)
+    return newest_runs(run_history(run.lake), 1) if args.short else run_summary(run)
 
 
 def _resume(spark: SparkSession, args: Arguments) -> None:
@@ -62,15 +69,37 @@ def _resume(spark: SparkSession, args: Arguments) -> None:
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
-    """load exports as they land, and refresh silver and gold after each load"""
+    """load exports as they land, and refresh and measure silver and gold after each load"""
     lake = Lake(spark, args.lake)
 
     def refresh(loaded_at: datetime) -> None:
         refresh_tables(lake, loaded_at, args.every or "on demand")
+        measure_lake(lake, loaded_at)
 
     follow_landing(lake, args.landing, args.every, after_load=refresh).awaitTermination()
 
 
+def _files(spark: SparkSession, args: Arguments) -> DataFrame:
+    """list the landing folder, and show which files wait to be loaded"""
+    return folder_inventory(Lake(spark, args.lake).bronze.read(), args.landing).orderBy("file_name")
+
+
+def _preview(spark: SparkSession, args: Arguments) -> DataFrame:
+    """show the first exports of the landing folder without loading them"""
+    return preview_documents(list_files(spark, args.landing), folder=args.landing)
+
+
+def _quarantine(spark: SparkSession, args: Arguments) -> DataFrame:
+    """write the records that silver drops to the quarantine table"""
+    lake = Lake(spark, args.lake)
+    return lake.quarantine.replace(dropped_records(lake.bronze.read())).drop("fields")
+
+
+def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """compare the row counts of bronze, silver and fact, and log the verdict"""
+    return reconcile_lake(Lake(spark, args.lake), batch_id_at(args.at), args.at)
+
+
 def _alert(spark: SparkSession, args: Arguments) -> DataFrame:
     """put an alert in the outbox if the past hour had a failed or doubtful reconciliation"""
     lake = Lake(spark, args.lake)
@@ -97,6 +126,14 @@ def _ask(spark: SparkSession, args: Arguments) -> DataFrame:
     return answer.orderBy(*answer.columns)
 
 
+def _chat(spark: SparkSession, args: Arguments) -> DataFrame:
+    """answer questions in plain English; later ones may follow up on earlier ones"""
+    router = train_router(spark, spark.read.parquet(args.labelled) if args.labelled else None)
+    questions = conversation(spark, args.questions, utc_now())
+    answers = answer_questions(questions, router, StarRegister.of_lake(Lake(spark, args.lake)))
+    return answers.drop("conversation_id").orderBy("question_id", "group_rank", "group_value")
+
+
 def _panel(spark: SparkSession, args: Arguments) -> DataFrame:
     """show a dashboard panel from the lake"""
     return PANELS[args.name](Lake(spark, args.lake))
@@ -121,8 +158,13 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         return options
 
-    for timed in (command(_daily, "landing", "lake"), command(_alert, "lake")):
-        timed.add_argument("--at", type=datetime.fromisoformat, default=utc_now(), help="UTC time; now by default")
+    daily = command(_daily, "landing", "lake")
+    daily.add_argument("--short", action="store_true", help="only load, refresh silver and fact, and reconcile")
+    for timed in (daily, command(_reconcile, "lake"), command(_alert, "lake")):
+        timed.add_argument("--at", type=utc_time, default=utc_now(), help="ISO time, in UTC if it names no zone")
+    command(_files, "landing", "lake")
+    command(_preview, "landing")
+    command(_quarantine, "lake")
     command(_resume, "lake")
     watch = command(_watch, "landing", "lake")
     watch.add_argument("--every", help='such as "10 minutes"; by default catch up and stop')
@@ -133,6 +175,9 @@ def _parser() -> argparse.ArgumentParser:
     ask.add_argument("--by", nargs="+", default=[], metavar="TERM")
     ask.add_argument("--where", nargs="+", default=[], metavar="TERM=VALUE")
     ask.add_argument("--all-states", action="store_true")
+    chat = command(_chat, "lake")
+    chat.add_argument("questions", nargs="*", default=list(SUGGESTED_QUESTIONS.values()))
+    chat.add_argument("--labelled", metavar="PARQUET", help="earlier questions with their topic, to learn from")
     command(_panel, "lake").add_argument("name", choices=list(PANELS))
     command(_query, "data").add_argument("name", choices=sorted(ready_made_queries()))
     return parser

@@ -5,6 +5,7 @@ The functions take the name of a text column. Their expressions are large, so ea
 
 from collections.abc import Callable
 from functools import cache
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
-_END_MARK = '{"end_of_document":true}'
+# Drawn anew by each application, so that no document can hold it.
+_END_KEY = f"end_{uuid4().hex}"
+_END_MARK = f'{{"{_END_KEY}":true}}'
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -34,8 +37,8 @@ def _parse_with_end_mark(document: str, value_type: str) -> Column:
 
 
 def _data_array(document: str, element_type: str) -> Column:
-    values = _parse_with_end_mark(document, f"struct<data:array<{element_type}>,end_of_document:boolean>")
-    return _once(values, lambda pair: F.when(F.get(pair, 1)["end_of_document"], F.get(pair, 0)["data"]))
+    values = _parse_with_end_mark(document, f"struct<data:array<{element_type}>,{_END_KEY}:boolean>")
+    return _once(values, lambda pair: F.when(F.get(pair, 1)[_END_KEY], F.get(pair, 0)["data"]))
 
 
 def _element_fields(text: Column, value: Column) -> Column:

@@ -10,6 +10,12 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
 
 
+def utc_time(text: str) -> datetime:
+    """An ISO time, moved to UTC if it names a zone."""
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def timestamp(moment: datetime) -> Column:
     """A literal that neither the machine's nor the session's time zone can shift."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -1,4 +1,6 @@
-"""The forms in which the semantic layer can read the register. All give the same answers.
+"""The forms in which the semantic layer can read the register.
+
+All give the same answers, except to a filter on empty text: the star's dimensions hold that as null.
 
 ``cells(attributes)`` returns the attributes with ``row_count`` and ``id_count``: the fact rows that
 a cell stands for, and those of them that have a vehicle id. Cells may be finer than the attributes.

@@ -18,8 +18,11 @@ ALL_STATES = r"\b(?:all states|any state|every state|nationwide|out of state)\b"
 PRICE = r"\b(?:prices?|costs?|msrp|expensive|cheap(?:er|est)?)\b"
 TOP_COUNT = r"\btop ([0-9]{1,6})\b"
 WHERE = r"\bwhere\b"
+# A phrase such as "by city" or "per zip code", and the attributes that such phrases name.
+GROUP_TERMS = {term.replace("_", " "): name for term, name in MODEL.request_groups().items()}
+GROUPING = rf"\b(?:by|per) ({'|'.join(GROUP_TERMS)})(?= (?:in|for|of|since|among|instead|please|[0-9]+)\b|$)"
 
-# Words that only narrow a question. One made of these, names and numbers has no topic of its own.
+# Words that only narrow a question. One made of these, names, numbers and a grouping has no topic of its own.
 NARROWING_WORDS = (
     "a about all also and any between bev bevs but county every for from how hybrid hybrids in instead just "
     "nationwide now of only phev phevs please same since state states that the then through to top until what with"
@@ -50,13 +53,6 @@ def _years() -> Column:
     return span.when(F.col("wording").rlike(ANY_YEAR), F.struct(single.alias("first"), single.alias("last")))
 
 
-def _group_term() -> Column:
-    """The attribute in a phrase such as "by city" or "per zip code"."""
-    meanings = {term.replace("_", " "): name for term, name in MODEL.request_groups().items()}
-    terms = "|".join(sorted(meanings, key=len, reverse=True))
-    return translated(_captured(rf"\b(?:by|per) ({terms})(?= (?:in|for|of|since|among)\b|$)"), meanings)
-
-
 def read_wordings(wordings: DataFrame, topics: list[str]) -> DataFrame:
     """What each wording states, null where it is silent, and why it is ``declined`` if it is.
 
@@ -64,7 +60,9 @@ def read_wordings(wordings: DataFrame, topics: list[str]) -> DataFrame:
     """
     wording, topic = F.col("wording"), F.col("predicted_topic")
     narrowing = F.concat(F.lit(NARROWING_WORDS), F.coalesce("named_words", F.array()))
-    has_topic = F.array_join(F.array_except(F.split(wording, " "), narrowing), "").rlike(r"\p{L}")
+    other_words = F.array_except(F.split(F.regexp_replace(wording, GROUPING, ""), " "), narrowing)
+    has_topic = F.array_join(other_words, "").rlike(r"\p{L}")
+    named_group = translated(_captured(GROUPING), GROUP_TERMS)
     is_battery, is_hybrid = wording.rlike(BATTERY_ONLY), wording.rlike(HYBRID)
     is_comparison = has_topic & (topic == "type_split")
     names_one_type = ~is_comparison & (is_battery != is_hybrid)
@@ -76,7 +74,7 @@ def read_wordings(wordings: DataFrame, topics: list[str]) -> DataFrame:
         .when(has_topic & ~topic.isin(topics), "off_topic")
         .alias("declined"),
         F.when(has_topic, topic).alias("topic"),
-        F.coalesce(_group_term(), F.when(wording.rlike(WHERE), "county")).alias("group_term"),
+        F.coalesce(named_group, F.when(wording.rlike(WHERE), "county")).alias("group_term"),
         "make",
         "county",
         F.when(names_one_type, F.when(is_battery, "BEV").otherwise("PHEV")).alias("ev_type"),

@@ -1,11 +1,19 @@
 """Small-file operations on whatever file system Spark is configured for."""
 
 import json
+import re
+import string
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def as_pattern(path: str) -> str:
+    """A path for Spark's readers, which would take brackets, braces and stars in it for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class SharedPath:
     """A path on a file system that the whole cluster sees."""
 
@@ -19,7 +27,7 @@ class SharedPath:
 
     def uri(self) -> str:
         """The qualified path with special characters escaped."""
-        return self._fs.makeQualified(self._path).toUri().toString()
+        return quote(self._fs.makeQualified(self._path).toUri().toString(), safe=string.punctuation)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

@@ -8,6 +8,7 @@ list and read through Arrow's file systems (mounted folders, HDFS, S3, GCS).
 
 import math
 from collections.abc import Callable, Iterator
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 import pyarrow.fs
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from voltmart.session import session_with
-from voltmart.sources.filesystem import SharedPath
+from voltmart.sources.filesystem import SharedPath, as_pattern
 
 LISTING_COLUMNS = ("file_name", "size_bytes", "modified_at")
 
@@ -28,6 +29,7 @@ BYTES_PER_BATCH = 32 * 2**20
 OPEN_COST_BYTES = 64 * 2**10
 
 _ENTRY_SCHEMA = "file_name string, size_bytes long, modified_at timestamp_ntz, is_folder boolean"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -98,6 +100,12 @@ def read_files(listing: DataFrame, folder: str, total_bytes: int = 0) -> DataFra
     return listing.repartition(tasks, "file_name").mapInArrow(task, schema)
 
 
+def _path_within(folder: SharedPath, full_path: Column) -> Column:
+    """What follows the folder in a path. Scheme and host are cut off apart, as they have several spellings."""
+    prefix = unquote(urlparse(folder.uri()).path).rstrip("/") + "/"
+    return F.substr(F.regexp_replace(full_path, "^[^/]*(//[^/]*)?", ""), F.lit(len(prefix) + 1))
+
+
 def stream_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that match ``pattern``, as they appear, with the columns of :func:`read_files`.
 
@@ -112,14 +120,11 @@ def stream_files(spark: SparkSession, folder: str, pattern: str, files_per_batch
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    root = SharedPath(spark, folder).qualified().rstrip("/")
-    files = reader.schema("path string, modificationTime timestamp, length long, content binary").load(root)
-    prefix = SharedPath(spark, folder).uri().rstrip("/") + "/"
-    # The stream reports URIs. A plus sign stands for itself there, but url_decode would read a space.
-    escaped_name = F.replace(F.substr("path", F.lit(len(prefix) + 1)), F.lit("+"), F.lit("%2B"))
+    root = SharedPath(spark, folder)
+    files = reader.schema(_BINARY_FILE_SCHEMA).load(as_pattern(root.qualified()))
     since_epoch = F.col("modificationTime") - F.timestamp_micros(F.lit(0))
     return files.select(
-        F.url_decode(escaped_name).alias("file_name"),
+        _path_within(root, F.col("path")).alias("file_name"),
         F.col("length").alias("size_bytes"),
         (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("modified_at"),
         "content",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from voltmart.sources.catalog import point_table
-from voltmart.sources.filesystem import Journal, SharedPath
+from voltmart.sources.filesystem import Journal, SharedPath, as_pattern
 from voltmart.sources.inputs import spread_if_small
 
 Mark = int | str
@@ -123,7 +123,7 @@ class Table:
     def _scan(self, parts: list[str], schema: StructType) -> DataFrame:
         if not parts:
             return self.spark.range(0).select().to(schema.toNullable()).limit(0)
-        return self.spark.read.schema(schema).parquet(*map(self.location, parts))
+        return self.spark.read.schema(schema).parquet(*(as_pattern(self.location(part)) for part in parts))
 
     def _write(self, rows: DataFrame) -> str:
         part = new_part()
