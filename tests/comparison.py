@@ -1,6 +1,8 @@
-"""Comparing a DataFrame with plain SQL over the same Parquet tables."""
+"""Looking at a DataFrame: its rows against plain SQL over the same Parquet tables, and its plan."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -17,7 +19,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-    return connection.execute(statement).to_arrow_table()
+    return connection.sql(statement).to_arrow_table()
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
@@ -48,3 +50,11 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table, ordered:
     assert len(got) == len(wanted)
     differences = [(a, b) for a, b in zip(got, wanted, strict=True) if not _is_close(a, b)]
     assert not differences, differences[:3]
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it ran, after Spark has adapted it to the data."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]

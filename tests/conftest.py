@@ -47,7 +47,7 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def lake(spark, tmp_path):
-    return Lake(spark, str(tmp_path / "lake"))
+    return Lake(spark, str(tmp_path / "the lake"))
 
 
 @pytest.fixture

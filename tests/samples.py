@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -111,6 +112,11 @@ def land(folder: Path, files: dict[str, str | bytes]) -> None:
         path.write_bytes(content if isinstance(content, bytes) else content.encode())
 
 
+def failing(rows, column: str):
+    """``rows`` whose tasks die when they compute ``column``."""
+    return rows.withColumn(column, F.raise_error("lost halfway").cast(rows.schema[column].dataType))
+
+
 def values(rows, *columns) -> list:
     """The sorted values of one column, or tuples of several."""
     found = [row[0] if len(columns) == 1 else tuple(row) for row in rows.select(*columns).collect()]
