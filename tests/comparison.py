@@ -57,4 +57,10 @@ def final_plan(rows: DataFrame) -> str:
     rows.collect()
     with redirect_stdout(io.StringIO()) as text:
         rows.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    lines, skipped_depth = [], math.inf
+    for line in text.getvalue().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if depth < skipped_depth:
+            skipped_depth = depth if line.endswith("== Initial Plan ==") else math.inf
+            lines.append(line)
+    return "\n".join(lines)

@@ -21,18 +21,22 @@ from tests.samples import (
 
 MIXED = export(record("31"), "page break", None, 17, {"a": 1}, [], json.dumps(record("32")), record("33")[:16])
 NUMBERS = [" 2021 ", "84.5", "-84.5", "+7", ".5", "5.", "1e3", "n/a", "", "$41,250", "9" * 24, "2021\n", "٣"]
-POINTS = ["point(0 0)", " POINT ( 1.5  -2 ) ", "POINT (181 0)", "POINT (1, 2)", "POINT (1e1 2)", "POINT EMPTY", "", None]
+NUMBER_RECORDS = [record(f"4{i}", model_year=text, base_msrp=text) for i, text in enumerate(NUMBERS)]
+MOVED = [record("stale", electric_range=10, model="RARE"), record("gone", model="NEW")]
+POINTS = ["point(0 0)", " POINT ( 1.5  -2 ) ", "POINT (181 0)"]
+POINTS += ["POINT (1, 2)", "POINT (1e1 2)", "POINT EMPTY", "", None]
 BROKEN = [None, "", "<html>", export(record("34"))[:-9], export(record("35")) + " x", export(record("36")) * 2]
-WITHOUT_RECORDS = ["17", "null", '{"data": "withheld"}', '{"data": {"a": [[1]]}}', '{"data": []}', f"[{export(record('37'))}]"]
+WITHOUT_RECORDS = ["17", "null", '{"data": "withheld"}', '{"data": {"a": [[1]]}}', '{"data": []}']
+WITHOUT_RECORDS += [f"[{export(record('37'))}]"]
 
 EV_RAW = [
     *random_documents(seed=1),
     *[document(MIXED, "mixed.json", day(5))] * 3,
-    document(export(*(record(f"4{i}", model_year=n, base_msrp=n) for i, n in enumerate(NUMBERS))), "numbers.json", day(5)),
+    document(export(*NUMBER_RECORDS), "numbers.json", day(5)),
     document(export(*(record(f"5{i}", vehicle_location=p) for i, p in enumerate(POINTS))), "points.json", day(5), 2),
     document(export(record(" 1"), record(1), record("1", make="  šquish "), record("x1")), "ids.json", day(6)),
     document(export(record("same-time", county="Pine"), record("older", county="Pine")), "ties.json", day(6)),
-    document(export(record("stale", electric_range=10, model="RARE"), record("gone", model="NEW")), "moves.json", day(6)),
+    document(export(*MOVED), "moves.json", day(6)),
     *(document(text, f"broken{i}.json", day(7)) for i, text in enumerate(BROKEN)),
     *(document(text, f"bare{i}.json", day(7) + timedelta(minutes=10)) for i, text in enumerate(WITHOUT_RECORDS)),
 ]
@@ -108,8 +112,9 @@ METRIC_RESULTS = [
     _result("ORPHAN_FACT_COUNT", None),
 ]
 
+_REFRESH_COLUMNS = ("refresh_id", "schema_name", "table_name", "target_lag", "data_timestamp", "logged_at")
 REFRESH_LOG = [
-    dict(zip(("refresh_id", "schema_name", "table_name", "target_lag", "data_timestamp", "logged_at"), entry, strict=True))
+    dict(zip(_REFRESH_COLUMNS, entry, strict=True))
     for entry in [
         (1, "SILVER", "EV_REGISTRATIONS", "10 minutes", day(1), day(1) + timedelta(minutes=10)),
         (2, "SILVER", "EV_REGISTRATIONS", "10 minutes", day(5), day(5)),

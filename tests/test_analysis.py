@@ -55,7 +55,8 @@ def test_county_variety_is_close_to_the_distinct_counts(spark):
         county: (len(own), *(about(row[name] for row in own) for name in ("dol_vehicle_id", "model", "vin_prefix")))
         for county, own in counties.items()
     }
-    assert {row[0]: row[1:] for row in estimates.county_variety(frame(spark, "ev_registrations", rows)).collect()} == expected
+    variety = estimates.county_variety(frame(spark, "ev_registrations", rows))
+    assert {row[0]: row[1:] for row in variety.collect()} == expected
 
 
 def test_range_quantiles_are_within_a_hundredth_of_their_rank(spark):
@@ -82,7 +83,8 @@ def mean_point(points):
 
 def brute_force_hotspots(placed):
     counties = grouped((county, point) for county, point in placed if county is not None)
-    centres = [mean_point(counties[name]) for name in sorted(counties, key=lambda name: (-len(counties[name]), name))[:12]]
+    biggest = sorted(counties, key=lambda name: (-len(counties[name]), name))[:12]
+    centres = [mean_point(counties[name]) for name in biggest]
 
     def nearest(point):
         distances = [(point[0] - lon) ** 2 + (point[1] - lat) ** 2 for lon, lat in centres]
@@ -106,7 +108,8 @@ def test_hotspots_equal_plain_k_means(spark, setting, placed):
     unusable = [("a", point) for point in [(0.0, 0.0), (181.0, 1.0), (1.0, None), (float("nan"), 1.0)]]
     rows = [registration("1", county=name, vehicle_location={"lon": x, "lat": y}) for name, (x, y) in placed + unusable]
     rows += [registration("2", state="OR"), registration("3", vehicle_location=None)]
-    assert [tuple(row) for row in hotspots(frame(spark, "ev_registrations", rows)).collect()] == brute_force_hotspots(placed)
+    found = hotspots(frame(spark, "ev_registrations", rows))
+    assert [tuple(row) for row in found.collect()] == brute_force_hotspots(placed)
 
 
 @pytest.fixture(scope="module")
@@ -117,7 +120,8 @@ def fleet(spark):
     for number in range(3000):
         (make, model, ev_type, miles), year = rng.choice(models), rng.randrange(2015, 2026)
         miles = round(miles * 1.03 ** (year - 2020) * rng.uniform(0.97, 1.03))
-        rows.append(registration(str(number), make=make, model=model, ev_type=ev_type, model_year=year, electric_range=miles))
+        kind = {"make": make, "model": model, "ev_type": ev_type, "model_year": year}
+        rows.append(registration(str(number), electric_range=miles, **kind))
     unseen = [{"make": "NEW"}, {"model_year": 9999}, {"model_year": -(2**63)}, dict.fromkeys(missing_range.KIND)]
     rows += [registration(None, cafv_eligibility=UNRESEARCHED, electric_range=0, **kind) for kind in unseen * 2]
     return frame(spark, "ev_registrations", rows)
@@ -125,7 +129,8 @@ def fleet(spark):
 
 def test_range_estimates_halve_the_error_of_the_type_mean(spark, fleet, sample_dir):
     for silver in (fleet, read_table(spark, sample_dir, "ev_registrations")):
-        roles = grouped((row.row_role, (row.ev_type, row.electric_range)) for row in missing_range.with_roles(silver).collect())
+        rows = missing_range.with_roles(silver).collect()
+        roles = grouped((row.row_role, (row.ev_type, row.electric_range)) for row in rows)
         means = {ev_type: fmean(ranges) for ev_type, ranges in grouped(roles["train"]).items()}
         overall = fmean(miles for _, miles in roles["train"])
         baseline = fmean(abs(means.get(ev_type, overall) - miles) for ev_type, miles in roles["holdout"])

@@ -53,7 +53,8 @@ TURNS = [
 
 
 def question(number, text, topic=None, conversation=0):
-    return {"question_id": number, "conversation_id": conversation, "asked_at": day(0), "question": text, "topic": topic}
+    turn = {"question_id": number, "conversation_id": conversation, "asked_at": day(0)}
+    return turn | {"question": text, "topic": topic}
 
 
 def labelled_questions(count):

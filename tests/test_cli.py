@@ -54,6 +54,11 @@ def test_asking_in_terms(command):
     assert values(answer, "county", "registrations") == [("King", 2)]
 
 
+def test_asking_in_sql(command):
+    statement = "SELECT make, count(*) AS n FROM fact_ev_registration JOIN dim_vehicle USING (vehicle_key) GROUP BY 1"
+    assert values(command("sql", statement), "make", "n") == [("TESLA", 2), ("VOLTA", 1)]
+
+
 def test_chatting_needs_no_labelled_questions(command):
     answers = command("chat", "BEV vs PHEV?", "and in Pine?", "Tesla market share by county", "average range by year")
     assert values(answers, "question_id", "group_value", "measure_value") == [

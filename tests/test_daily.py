@@ -56,7 +56,8 @@ def test_a_stopped_run_is_finished_under_its_own_batch_id_before_the_next(lake,
     run(1, chain=SHORT_CHAIN)
     run(1, {"b.json": export(record("2"))}, chain=[crash])
     run(2, chain=SHORT_CHAIN)
-    assert values(run_history(lake), "audit_id", "run_timestamp", "files_loaded", "gold_fact_count", "overall_status") == [
+    history = run_history(lake)
+    assert values(history, "audit_id", "run_timestamp", "files_loaded", "gold_fact_count", "overall_status") == [
         (1, day(0), 1, 1, "PASS"),
         (2, day(1), 0, 1, "PASS"),
         (3, day(2), 1, 2, "PASS"),

@@ -86,7 +86,8 @@ def test_the_split_tells_apart_values_that_share_a_key(spark):
 @pytest.mark.parametrize(
     ("ratio", "expected"),
     [
-        (ratios.growth_percent, {(2001, 2000): 0.1, (1999, 2000): -0.1, (2023, 2000): 1.2, (5, 0): None, (5, None): None}),
+        (ratios.growth_percent, {(2001, 2000): 0.1, (1999, 2000): -0.1, (2023, 2000): 1.2}),
+        (ratios.growth_percent, {(5, 0): None, (5, None): None}),
         (ratios.display_percent, {(1, 2000): 0.0, (3, 2000): 0.2, (5, 2000): 0.2, (0, 0): None}),
     ],
 )

@@ -53,15 +53,17 @@ def test_a_file_that_landed_after_the_cut_off_waits(lake, folder):
     landed_at = day(1).replace(tzinfo=UTC).timestamp()
     for name in snapshot(folder):
         os.utime(folder / name, (0, landed_at if name == "top.json" else landed_at + 0.001))
-    ingest.ingest_folder(lake, str(folder), day(1), landed_by=day(1))
+    ingest.ingest_folder(lake, str(folder), day(1), only=ingest.has_landed_by(day(1)))
     assert values(lake.bronze.read(), "file_name") == ["top.json"]
 
 
 def test_the_inventory_accounts_for_every_file(lake, folder, monkeypatch):
+    monkeypatch.setattr(landing, "ENTRIES_PER_VISIT", 2)
     monkeypatch.setattr(landing, "BYTES_PER_BATCH", 100)
     ingest.ingest_folder(lake, str(folder), day(1))
     states = dict.fromkeys(GOOD, "loaded") | dict.fromkeys(BROKEN, "pending") | dict.fromkeys(IGNORED, "ignored")
-    expected = {(name, len(data), hashlib.md5(data).hexdigest(), states[name]) for name, data in snapshot(folder).items()}
+    files = snapshot(folder)
+    expected = {(name, len(data), hashlib.md5(data).hexdigest(), states[name]) for name, data in files.items()}
     inventory = ingest.folder_inventory(lake.bronze.read(), str(folder))
     assert set(values(inventory, "file_name", "size_bytes", "checksum", "load_state")) == expected
 

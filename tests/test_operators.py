@@ -1,6 +1,7 @@
 """The general operators against brute force, on skewed and odd rows."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ def test_lookup_join_spreads_a_hot_key_when_the_lookup_is_too_large_to_broadcast
     spark, setting, uncoalesced, monkeypatch, how
 ):
     rows = skewed_rows(spark)
-    lookup = literal_rows(spark, [(None, "hot"), (2, "twice"), *((key, "x") for key in range(90))], "key long, name string")
+    names = [(None, "hot"), (2, "twice"), *((key, "x") for key in range(90))]
+    lookup = literal_rows(spark, names, "key long, name string")
     broadcast = joins.lookup_join(rows, lookup, ["key"], how)
     assert "BroadcastHashJoin" in final_plan(broadcast)
 
@@ -56,11 +58,8 @@ def test_newest_per_key_drops_old_versions_before_the_shuffle(spark):
 @pytest.mark.parametrize("key", [["key"], []])
 def test_fill_gaps_hands_values_over_from_slice_to_slice(spark, setting, uncoalesced, key, backwards):
     setting("spark.sql.shuffle.partitions", "9")
-    rng = random.Random(3)
-    rows = [
-        (rng.choice(["hot", "hot", "hot", "a", "z", None]), i, i if rng.random() < 0.02 else None, rng.choice([i, None]))
-        for i in range(300)
-    ]
+    rng, names = random.Random(3), ["hot", "hot", "hot", "a", "z", None]
+    rows = [(rng.choice(names), i, i if rng.random() < 0.02 else None, rng.choice([i, None])) for i in range(300)]
     known, expected = {}, []
     for name, place, *row in sorted(rows, key=lambda row: row[1], reverse=backwards):
         last = known.setdefault(name if key else "all", [None, None])
@@ -75,7 +74,7 @@ def test_fill_gaps_hands_values_over_from_slice_to_slice(spark, setting, uncoale
 def test_connected_components_follow_long_chains_and_hubs(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
     chain = random.Random(5).sample(range(40), 40)
-    edges = [*zip(chain, chain[1:], strict=False), *((99, leaf) for leaf in range(50, 70)), (80, 80), (81, 82), (82, 81)]
+    edges = [*pairwise(chain), *((99, leaf) for leaf in range(50, 70)), (80, 80), (81, 82), (82, 81)]
     expected = [(node, 0) for node in range(1, 40)] + [(node, 50) for node in [*range(51, 70), 99]] + [(82, 81)]
     components = connected_components(literal_rows(spark, edges, "a long, b long"))
     assert sorted(values(components, "node", "component")) == sorted(expected)

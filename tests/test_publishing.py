@@ -37,7 +37,11 @@ def test_republishing_reports_how_ranks_moved(spark, tmp_path):
     first, second = silver_in(spark, "Ash", "Ash", None), silver_in(spark, "Ash", None, None, "New")
     location = open_tables.publish(spark, {"counties": BY_COUNTY.build(first)}, str(tmp_path))["counties"]
     moves = open_tables.republish_counties(BY_COUNTY.build(second), location)
-    assert set(values(moves, *moves.columns)) == {("Ash", 2, 1, 1, 2, -1), (None, 1, 2, 2, 1, 1), ("New", None, None, 1, 2, None)}
+    assert set(values(moves, *moves.columns)) == {
+        ("Ash", 2, 1, 1, 2, -1),
+        (None, 1, 2, 2, 1, 1),
+        ("New", None, None, 1, 2, None),
+    }
 
 
 def test_shared_views_follow_a_refresh_and_expose_nothing_else(spark, lake):

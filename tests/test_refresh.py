@@ -12,6 +12,7 @@ from voltmart.gold.fact import fact_rows
 from voltmart.gold.refresh import refresh_aggregate, refresh_dimension, refresh_fact
 from voltmart.plans.refresh import refresh_tables
 from voltmart.silver.merge import refresh_silver
+from voltmart.silver.quarantine import dropped_records
 from voltmart.silver.registrations import newest_registrations
 
 
@@ -66,6 +67,14 @@ def test_rows_stored_late_for_an_old_load_are_merged_and_lose_to_newer_ones(lake
     assert values(lake.silver.read(), "dol_vehicle_id", "county") == [("1", "New"), ("2", "Old")]
 
 
+def test_the_quarantine_keeps_dropped_records_whole(spark):
+    text = export(["bookkeeping", *record("1")[1:], "trailer"], record("1"), "page break", {"page": 2}, record(None))
+    dropped = dropped_records(frame(spark, "ev_raw", [document(text, "a.json", day(0))])).orderBy("record_index")
+    first, *strays = dropped.collect()
+    assert (first.fields[0], first.fields[-1], first.stray_text) == ("bookkeeping", "trailer", None)
+    assert [row.stray_text for row in strays] == ["page break", '{"page":2}']
+
+
 def test_gold_is_rebuilt_after_silver_was(lake):
     load(lake, [document(export(record("1"), record("2")), "a.json", day(0))])
     refresh_fact(lake)

@@ -68,7 +68,11 @@ def test_the_rules_of_the_model_apply_to_any_of_its_words(spark):
 
 @pytest.mark.parametrize(
     ("measure", "group", "reason"),
-    [("avg_msrp", "make", "list price"), ("registrations", "ingested_at", "load time"), ("registrations", "hue", "unknown")],
+    [
+        ("avg_msrp", "make", "list price"),
+        ("registrations", "ingested_at", "load time"),
+        ("registrations", "hue", "unknown"),
+    ],
 )
 def test_forbidden_and_unknown_terms_are_refused_with_the_reason(odd_silver, measure, group, reason):
     with pytest.raises(RefusedError, match=reason):

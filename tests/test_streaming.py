@@ -4,7 +4,7 @@ import random
 import threading
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests import odd_tables
@@ -41,7 +41,11 @@ STREAMS = {
         quality.follow_metric_status,
         lambda lake: quality.metric_status_table(lake).read(),
     ),
-    "streaming/stream_quality_alerts": ("run_audit", quality.follow_alerts, lambda lake: quality.alert_table(lake).read()),
+    "streaming/stream_quality_alerts": (
+        "run_audit",
+        quality.follow_alerts,
+        lambda lake: quality.alert_table(lake).read(),
+    ),
 }
 
 
@@ -117,7 +121,13 @@ def test_a_running_stream_picks_up_files_as_they_land(lake, tmp_path):
         assert loaded.wait(120)
     finally:
         stream.stop()
-    assert values(file_statuses(lake), "file_name", "status") == [("day/a.json", "loaded"), ("day/empty.json", "rejected")]
+    statuses = dict(values(file_statuses(lake), "file_name", "status"))
+    assert statuses == {"day/a.json": "loaded", "day/empty.json": "rejected"}
+
+
+def test_a_missing_input_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_table(spark, str(tmp_path), "run_audit")
 
 
 def test_a_lost_checkpoint_is_noticed_instead_of_repeating_rows(spark, lake):

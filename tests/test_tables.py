@@ -6,7 +6,6 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import final_plan
 from tests.samples import failing, values
@@ -55,6 +54,13 @@ def test_a_reader_keeps_its_edition_while_the_table_is_replaced(spark, lake):
     assert content_of(table.appended_since(2)) == {"c": 3}
 
 
+def test_a_journal_of_any_length_is_found_whole(spark, tmp_path):
+    writer = Journal(spark, str(tmp_path / "journal"))
+    for length in range(20):
+        assert len(writer) == len(Journal(spark, str(tmp_path / "journal"))) == length
+        writer.write(length + 1, {})
+
+
 def test_the_second_writer_of_an_edition_is_refused(spark, tmp_path):
     journal = Journal(spark, str(tmp_path / "journal"))
     journal.write(1, {"by": "first"})
@@ -117,7 +123,8 @@ def test_a_large_table_gets_buckets_and_its_stored_rows_are_not_shuffled(spark,
 
 
 def test_scratch_lies_in_the_shared_folder_and_only_for_its_block(spark):
-    with scratch.materialized(spark.range(3)) as rows:
+    with scratch.scratch_scope():
+        rows = scratch.materialize(spark.range(3))
         folder = Path(urlparse(rows.inputFiles()[0]).path).parent
         assert folder.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
         assert values(rows, "id") == [0, 1, 2]
@@ -133,5 +140,6 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_a_tuned_session_inherits_settings_and_leaks_none(spark, setting):
     setting("spark.sql.shuffle.partitions", "7")
     tuned = session_with(spark, {"spark.sql.files.openCostInBytes": 5})
-    assert (tuned.conf.get("spark.sql.shuffle.partitions"), tuned.conf.get("spark.sql.files.openCostInBytes")) == ("7", "5")
+    assert tuned.conf.get("spark.sql.shuffle.partitions") == "7"
+    assert tuned.conf.get("spark.sql.files.openCostInBytes") == "5"
     assert spark.conf.get("spark.sql.files.openCostInBytes") != "5"

@@ -11,7 +11,7 @@ from voltmart.functions.ratios import total
 from voltmart.functions.timestamps import batch_id_at, timestamp
 from voltmart.lake import Lake
 from voltmart.sources.landing import LISTING_COLUMNS, list_files, read_files
-from voltmart.sources.scratch import materialized
+from voltmart.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +25,10 @@ def is_export() -> Column:
     return F.col("file_name").endswith(EXPORT_SUFFIX)
 
 
+def has_landed_by(moment: datetime) -> Column:
+    return F.col("modified_at") <= timestamp(moment)
+
+
 def file_text() -> Column:
     """A file's content as text; null if it is not UTF-8."""
     return F.try_validate_utf8(F.col("content").cast("string"))
@@ -36,24 +40,17 @@ def not_yet_seen(files: DataFrame, lake: Lake) -> DataFrame:
     return unloaded.join(lake.rejected_files.read(), list(LISTING_COLUMNS), "left_anti")
 
 
-def ingest_folder(lake: Lake, folder: str, run_at: datetime, landed_by: datetime | None = None) -> int:
+@scratch_scope()
+def ingest_folder(lake: Lake, folder: str, run_at: datetime, only: Column | None = None) -> int:
     """Load the new exports below ``folder``, and return the number of files that were opened.
 
-    With ``landed_by``, files modified after that time are left for a later run.
+    Files that fail the condition ``only``, on the columns of the listing, are left for a later run.
     """
-    listing = list_files(lake.spark, folder)
-    if landed_by:
-        listing = listing.where(F.col("modified_at") <= timestamp(landed_by))
-    return ingest_listed(lake, folder, listing, run_at)
-
-
-def ingest_listed(lake: Lake, folder: str, listing: DataFrame, run_at: datetime) -> int:
-    """:func:`ingest_folder` for just the files in a ``listing`` of the folder."""
-    # The folder keeps changing, so every later step has to work from this one listing.
-    with materialized(not_yet_seen(listing.where(is_export()), lake)) as waiting:
-        count, size = waiting.agg(F.count("*"), total("size_bytes")).first()
-        if count:
-            load_files(lake, read_files(waiting, folder, size), waiting, run_at)
+    exports = list_files(lake.spark, folder).where(is_export())
+    waiting = materialize(not_yet_seen(exports if only is None else exports.where(only), lake))
+    count, size = waiting.agg(F.count("*"), total("size_bytes")).first()
+    if count:
+        load_files(lake, read_files(waiting, folder, size), waiting, run_at)
     return count
 
 

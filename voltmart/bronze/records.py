@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltmart.functions.documents import document_records
+from voltmart.functions.documents import document_records, element_texts
 from voltmart.functions.fields import field
 
 DOCUMENT_COLUMNS = ("file_name", "file_row_number", "ingested_at", "batch_id")
@@ -12,15 +12,19 @@ DOCUMENT_COLUMNS = ("file_name", "file_row_number", "ingested_at", "batch_id")
 VERSION_ORDER = ("ingested_at", "file_name", "file_row_number", "record_index")
 
 
-def flatten(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
+def flatten(documents: DataFrame, keep_empty: bool = False, keep_strays: bool = False) -> DataFrame:
     """One row per record: its document's lineage, its ``record_index`` and its ``fields`` as text.
 
     With ``keep_empty`` a document without records leaves one row, whose ``record_index`` is null.
+    With ``keep_strays`` an element that is not an array, and so has no fields, shows as ``stray_text``.
     """
-    parsed = documents.select(*DOCUMENT_COLUMNS, document_records("raw_record").alias("records"))
+    parsed = documents.withColumn("records", document_records("raw_record"))
+    shown = [*DOCUMENT_COLUMNS, F.col("pos").cast("long").alias("record_index"), "fields"]
+    if keep_strays:
+        parsed = parsed.withColumn("texts", F.when(F.exists("records", F.isnull), element_texts("raw_record")))
+        shown.append(F.when(F.isnull("fields"), F.get("texts", "pos")).alias("stray_text"))
     # A plain posexplode makes Spark test each array for emptiness first, which parses the document again.
-    records = parsed.select(*DOCUMENT_COLUMNS, F.posexplode_outer("records").alias("record_index", "fields"))
-    records = records.withColumn("record_index", F.col("record_index").cast("long"))
+    records = parsed.select("*", F.posexplode_outer("records").alias("pos", "fields")).select(*shown)
     return records if keep_empty else records.where(is_record())
 
 

@@ -30,6 +30,7 @@ from voltmart.session import build_session
 from voltmart.silver.quarantine import dropped_records
 from voltmart.sources.landing import list_files
 from voltmart.streaming.landing import follow_landing
+from voltmart.views import create_views
 
 QUERY_PACKAGES = (
     "bronze",
@@ -92,7 +93,7 @@ def _preview(spark: SparkSession, args: Arguments) -> DataFrame:
 def _quarantine(spark: SparkSession, args: Arguments) -> DataFrame:
     """write the records that silver drops to the quarantine table"""
     lake = Lake(spark, args.lake)
-    return lake.quarantine.replace(dropped_records(lake.bronze.read())).drop("fields")
+    return lake.quarantine.replace(dropped_records(lake.bronze.read()))
 
 
 def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -139,6 +140,12 @@ def _panel(spark: SparkSession, args: Arguments) -> DataFrame:
     return PANELS[args.name](Lake(spark, args.lake))
 
 
+def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    """run Spark SQL on the lake's tables"""
+    create_views(Lake(spark, args.lake))
+    return spark.sql(args.statement)
+
+
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """run a ready-made query on a folder of input tables"""
     return ready_made_queries()[args.name](spark, args.data)
@@ -179,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     chat.add_argument("questions", nargs="*", default=list(SUGGESTED_QUESTIONS.values()))
     chat.add_argument("--labelled", metavar="PARQUET", help="earlier questions with their topic, to learn from")
     command(_panel, "lake").add_argument("name", choices=list(PANELS))
+    command(_sql, "lake").add_argument("statement")
     command(_query, "data").add_argument("name", choices=sorted(ready_made_queries()))
     return parser
 

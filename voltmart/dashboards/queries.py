@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmart.dashboards import insights, monitoring
+from voltmart.gold.aggregates import write_aggregates
+from voltmart.lake import Lake
 from voltmart.quality.reconciliation import implied_counts
 from voltmart.sources.inputs import read_table
 
@@ -12,8 +14,10 @@ def _insights(spark: SparkSession, data_dir: str) -> insights.InsightsDashboard:
 
 
 def insights_dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The insights dashboard's headline figures. Its three ordered tables are left as ``insights_*`` views."""
-    dashboard = _insights(spark, data_dir)
+    """Write the aggregates, serve them in order as ``insights_*`` views, and return the headline figures."""
+    lake = Lake.fresh(spark, "insights")
+    write_aggregates(lake, read_table(spark, data_dir, "ev_registrations"))
+    dashboard = insights.InsightsDashboard.of_lake(lake)
     dashboard.register_tables()
     return dashboard.headline()
 

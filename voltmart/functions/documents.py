@@ -62,14 +62,19 @@ def document_records(document: str) -> Column:
     parse, so only the documents that have one pay for reading element by element.
     """
     values = F.coalesce(_data_array(document, "variant"), F.array().cast("array<variant>"))
-    one_by_one = F.zip_with(_data_array(document, "string"), values, _element_fields)
+    one_by_one = F.zip_with(element_texts(document), values, _element_fields)
     return F.coalesce(_data_array(document, "array<string>"), one_by_one)
 
 
 @cache
+def element_texts(document: str) -> Column:
+    """The elements of the ``data`` array as text, whatever they are; null without a valid one."""
+    return _data_array(document, "string")
+
+
 def record_count(document: str) -> Column:
     """The number of records, 0 without a valid ``data`` array."""
-    return size_of(_data_array(document, "string"))
+    return size_of(element_texts(document))
 
 
 def size_of(values: Column | str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from voltmart.functions.ratios import share_within, total, weighted_mean
 from voltmart.functions.rules import is_in_state, is_researched
 from voltmart.lake import Lake
+from voltmart.operators.concurrency import for_each_together
 from voltmart.sources.tables import Table
 
 ROW_COUNT = "row_count"
@@ -96,3 +97,8 @@ BY_COUNTY_TYPE = Aggregate("agg_ev_type_share_by_county", ("state", "county", "e
 COUNTY_RANKING = Aggregate("agg_county_ranking", ("state", "county"), county_ranking)
 
 AGGREGATES = (BY_YEAR_MAKE, BY_COUNTY, BY_COUNTY_TYPE)
+
+
+def write_aggregates(lake: Lake, silver: DataFrame) -> None:
+    """Replace the lake's three aggregates by those of ``silver``."""
+    for_each_together(lake.spark, lambda aggregate: aggregate.table(lake).replace(aggregate.build(silver)), AGGREGATES)

@@ -14,6 +14,8 @@ VEHICLE_ID = ("dol_vehicle_id",)
 
 _REJECTED_FILES = "file_name string, size_bytes bigint, modified_at timestamp_ntz, batch_id string, reason string"
 _BRONZE_IDS = "dol_vehicle_id string, record_count bigint"
+# Parquet looks at a row group's size only every hundred rows or more, and a hundred exports can be gigabytes.
+_FOR_LARGE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 
 
 class Lake:
@@ -23,7 +25,7 @@ class Lake:
         self.spark = spark
         self.root = SharedPath(spark, root).qualified()
 
-        self.bronze = self.table("bronze/ev_raw", SCHEMAS["ev_raw"])
+        self.bronze = Table(spark, f"{self.root}/bronze/ev_raw", SCHEMAS["ev_raw"], _FOR_LARGE_ROWS)
         self.rejected_files = self.table("bronze/rejected_files", _REJECTED_FILES)
         self.silver = self.keyed_table("silver/ev_registrations", VEHICLE_ID)
         self.quarantine = self.table("silver/quarantine")

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltmart.bronze.ingest import ingest_folder
+from voltmart.bronze.ingest import has_landed_by, ingest_folder
 from voltmart.functions.ratios import total
 from voltmart.functions.timestamps import batch_id_at
 from voltmart.gold.aggregates import BY_COUNTY
@@ -49,7 +49,7 @@ Step = Callable[[Run], None]
 
 
 def ingest(run: Run) -> None:
-    ingest_folder(run.lake, run.landing_folder, run.run_at, run.landed_by)
+    ingest_folder(run.lake, run.landing_folder, run.run_at, has_landed_by(run.landed_by) if run.landed_by else None)
 
 
 def refresh(run: Run) -> None:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmart.defaults import FEATURED_COUNTY
-from voltmart.gold.aggregates import AGGREGATES, BY_COUNTY, BY_COUNTY_TYPE, Aggregate
+from voltmart.gold.aggregates import AGGREGATES, BY_COUNTY, BY_COUNTY_TYPE, Aggregate, write_aggregates
 from voltmart.lake import Lake
-from voltmart.operators.concurrency import for_each_together
 from voltmart.publishing import open_tables, sharing
 from voltmart.sources.inputs import read_table
 from voltmart.sources.scratch import new_folder
@@ -36,7 +35,7 @@ def published_type_share(spark: SparkSession, data_dir: str, county: str = FEATU
 
 def share_aggregate_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three aggregates, share them as views, and return what a partner reads from those."""
-    lake, silver = Lake.fresh(spark, "share"), read_table(spark, data_dir, "ev_registrations")
-    for_each_together(spark, lambda aggregate: aggregate.table(lake).replace(aggregate.build(silver)), AGGREGATES)
+    lake = Lake.fresh(spark, "share")
+    write_aggregates(lake, read_table(spark, data_dir, "ev_registrations"))
     sharing.share_aggregates(lake)
     return sharing.shared_counts(spark)

@@ -74,4 +74,6 @@ def utility_breakdown(register: Register) -> DataFrame:
         total(F.when(is_battery_only(), F.col("vehicles"))).alias("bev_count"),
         F.count_distinct("county").alias("county_count"),
     )
-    return utilities.withColumn("pct_of_all", share_within("registration_count"))
+    # Combinations of utilities grow with the register, so their total is no window over all of them.
+    in_state = cells.agg(F.sum("vehicles")).scalar()
+    return utilities.withColumn("pct_of_all", percent(F.col("registration_count"), in_state))

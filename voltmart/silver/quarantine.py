@@ -18,7 +18,7 @@ def dropped_records(documents: DataFrame) -> DataFrame:
     """
     # Repeated documents give records that are equal in everything. A stored serial number lets exactly one win.
     records = materialize(
-        flatten(documents).withColumns(
+        flatten(documents, keep_strays=True).withColumns(
             {"dol_vehicle_id": field("dol_vehicle_id"), "serial": F.monotonically_increasing_id()}
         )
     )
@@ -46,5 +46,6 @@ def dropped_records(documents: DataFrame) -> DataFrame:
             reason.alias("reason"),
             "batch_id",
             "fields",
+            "stray_text",
         )
     )

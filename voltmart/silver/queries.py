@@ -33,4 +33,4 @@ def merge_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records that silver drops to the quarantine table, and list them with the reason."""
     dropped = dropped_records(read_table(spark, data_dir, "ev_raw"))
-    return Lake.fresh(spark, "quarantine").quarantine.replace(dropped).drop("batch_id", "fields")
+    return Lake.fresh(spark, "quarantine").quarantine.replace(dropped).drop("batch_id", "fields", "stray_text")

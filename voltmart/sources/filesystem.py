@@ -32,11 +32,8 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._fs.isDirectory(self._path)
-
-    def entry_count(self) -> int:
-        return len(self._fs.listStatus(self._path)) if self.exists() else 0
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
 
     def size_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
@@ -77,9 +74,18 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._last_seen = 0
 
     def __len__(self) -> int:
-        return SharedPath(self._spark, self._folder).entry_count()
+        """Probes on from the last entry seen, in growing steps, which stays fast where listing them all would not."""
+        last, step = self._last_seen, 1
+        while step:
+            if self._entry(last + step).exists():
+                last, step = last + step, step * 2
+            else:
+                step //= 2
+        self._last_seen = last
+        return last
 
     def read(self, number: int) -> dict:
         return json.loads(self._entry(number).read_text())

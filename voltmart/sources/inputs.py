@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from voltmart.sources.filesystem import SharedPath
+from voltmart.sources.filesystem import SharedPath, as_pattern
 from voltmart.sources.schemas import SCHEMAS
 
 # Tables whose rows take far longer to process than to read.
@@ -22,7 +22,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(as_pattern(path))
     return spread_if_small(rows, [path]) if name in TEXT_TABLES else rows
 
 
@@ -33,9 +33,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, name)
     # A file stream accepts a folder or a pattern, but not the plain path of a single file.
-    if SharedPath(spark, path).is_folder():
-        return reader.parquet(path)
-    rows = reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    if not SharedPath(spark, path).is_file():
+        return reader.parquet(as_pattern(path))
+    rows = reader.parquet(table_path(as_pattern(data_dir), f"{{{name}}}"))
     return spread_if_small(rows, [path]) if name in TEXT_TABLES else rows
 
 

@@ -19,7 +19,7 @@ from voltmart.operators.joins import all_equal, join_on_values
 from voltmart.operators.ranking import newest_per_key
 from voltmart.sources.catalog import read_buckets, write_buckets
 from voltmart.sources.filesystem import SharedPath
-from voltmart.sources.scratch import materialized
+from voltmart.sources.scratch import materialize, scratch_scope
 from voltmart.sources.tables import Edition, Mark, Table, new_part
 
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
@@ -74,6 +74,7 @@ class KeyedTable(Table):
         )
         return _change_set(pairs.where(F.col("next_edition").isNull()))
 
+    @scratch_scope()
     def upsert(self, rows: DataFrame, resolve: Resolver | None = None, **marks: Mark) -> None:
         """Insert or update ``rows``, which must be unique on the key.
 
@@ -87,9 +88,9 @@ class KeyedTable(Table):
         after, before = F.col("after"), F.col("before")
         kept = F.when(before.isNull(), after).otherwise(resolve(after, before)) if resolve else after
         # With the size of the incoming rows known, a small batch finds its stored rows in a plain scan.
-        with materialized(rows.select(self._schema(current).names)) as incoming:
-            pairs = self._pair(incoming, self.read(current, keys=incoming), "left")
-            self._merge(current, pairs.withColumn("after", kept), marks)
+        incoming = materialize(rows.select(self._schema(current).names))
+        pairs = self._pair(incoming, self.read(current, keys=incoming), "left")
+        self._merge(current, pairs.withColumn("after", kept), marks)
 
     def sync(self, rows: DataFrame, **marks: Mark) -> None:
         """Make the table equal to ``rows`` by merging the inserts, updates and deletes that differ."""

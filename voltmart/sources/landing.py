@@ -7,6 +7,7 @@ list and read through Arrow's file systems (mounted folders, HDFS, S3, GCS).
 """
 
 import math
+from collections import deque
 from collections.abc import Callable, Iterator
 from urllib.parse import unquote, urlparse
 
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from voltmart.operators.joins import union_all
 from voltmart.session import session_with
 from voltmart.sources.filesystem import SharedPath, as_pattern
+from voltmart.sources.scratch import materialize
 
 LISTING_COLUMNS = ("file_name", "size_bytes", "modified_at")
 
-# Folders found at these first levels are dealt out to tasks, which then list everything below them.
-FAN_OUT_LEVELS = 2
+# A task that has found this many entries below a folder hands back the subfolders it has not opened.
+ENTRIES_PER_VISIT = 20_000
 BYTES_PER_TASK = 256 * 2**20
 BYTES_PER_BATCH = 32 * 2**20
 OPEN_COST_BYTES = 64 * 2**10
@@ -39,43 +42,48 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
     return "s3" + uri.removeprefix("s3a") if uri.startswith("s3a:") else uri
 
 
-def _open_folders(uri: str, recursive: bool) -> Callable[[Batches], Batches]:
-    """A task that passes files on and replaces each folder by its entries."""
+def _visit_folders(uri: str) -> Callable[[Batches], Batches]:
+    """A task that replaces each folder by the files found below it and the subfolders that are left to visit."""
     schema = to_arrow_schema(StructType.fromDDL(_ENTRY_SCHEMA))
 
     def task(batches: Batches) -> Batches:
         filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)
         root = root.rstrip("/") + "/"
-        for batch in batches:
-            is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-            yield batch.filter(~is_folder).cast(schema)
-            for folder in batch.filter(is_folder)["file_name"].to_pylist():
-                found = filesystem.get_file_info(pyarrow.fs.FileSelector(root + folder, recursive=recursive))
-                entries = [e for e in found if e.is_file or (e.type == pyarrow.fs.FileType.Directory and not recursive)]
-                columns = [
-                    [entry.path[len(root) :] for entry in entries],
-                    [entry.size for entry in entries],
-                    [(entry.mtime_ns or 0) // 1000 for entry in entries],
-                    [not entry.is_file for entry in entries],
-                ]
-                yield pa.record_batch(columns, schema=schema)
+
+        def rows(entries: list[pyarrow.fs.FileInfo]) -> pa.RecordBatch:
+            columns = [
+                [entry.path[len(root) :] for entry in entries],
+                [entry.size for entry in entries],
+                [(entry.mtime_ns or 0) // 1000 for entry in entries],
+                [not entry.is_file for entry in entries],
+            ]
+            return pa.record_batch(columns, schema=schema)
+
+        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+            unopened, found = deque([pyarrow.fs.FileInfo(root + name)]), 0
+            while unopened and found < ENTRIES_PER_VISIT:
+                entries = filesystem.get_file_info(pyarrow.fs.FileSelector(unopened.popleft().path))
+                found += len(entries)
+                unopened.extend(entry for entry in entries if entry.type == pyarrow.fs.FileType.Directory)
+                yield rows([entry for entry in entries if entry.is_file])
+            yield rows(list(unopened))
 
     return task
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder``: its path within it, its size and its modification time in UTC."""
-    uri = _arrow_uri(spark, folder)
-    entries = spark.range(1, numPartitions=1).select(
-        F.lit("").alias("file_name"),
-        F.lit(None).cast("long").alias("size_bytes"),
-        F.lit(None).cast("timestamp_ntz").alias("modified_at"),
-        F.lit(True).alias("is_folder"),
-    )
-    for _ in range(FAN_OUT_LEVELS):
-        entries = entries.mapInArrow(_open_folders(uri, recursive=False), _ENTRY_SCHEMA)
-        entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_name")
-    return entries.mapInArrow(_open_folders(uri, recursive=True), _ENTRY_SCHEMA).select(*LISTING_COLUMNS)
+    """Every file that is now below ``folder``: its path within it, its size and its modification time in UTC.
+
+    Subfolders are dealt out anew until none is left, so a large branch is shared among the tasks too.
+    """
+    visit = _visit_folders(_arrow_uri(spark, folder))
+    folders, files = spark.range(1, numPartitions=1).select(F.lit("").alias("file_name")), []
+    while True:
+        entries = materialize(folders.mapInArrow(visit, _ENTRY_SCHEMA))
+        files.append(entries.where(~F.col("is_folder")))
+        if entries.where("is_folder").isEmpty():
+            return union_all(files).select(*LISTING_COLUMNS)
+        folders = entries.where("is_folder").repartition(spark.sparkContext.defaultParallelism, "file_name")
 
 
 def read_files(listing: DataFrame, folder: str, total_bytes: int = 0) -> DataFrame:

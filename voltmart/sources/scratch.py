@@ -2,12 +2,15 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltmart.sources.filesystem import SharedPath
+from voltmart.sources.filesystem import SharedPath, as_pattern
+
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,28 +30,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return SharedPath(spark, f"{shared_folder(spark)}/voltmart/{purpose}-{uuid4().hex}").qualified()
 
 
-def _write_scratch(rows: DataFrame) -> tuple[DataFrame, SharedPath]:
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), SharedPath(spark, folder)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back, with their lineage cut and their size known to the planner.
 
-    The files are this call's own and are removed when the application ends.
+    The files are this call's own. They go when the :func:`scratch_scope` around it ends, or else the application.
     """
-    written, own_folder = _write_scratch(rows)
-    own_folder.remove_at_exit()
-    return written
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    own_folder = SharedPath(spark, folder)
+    if scope := _SCOPE.get():
+        scope.callback(own_folder.remove)
+    else:
+        own_folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(as_pattern(folder))
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """:func:`materialize` for the length of a block, so that a stream leaves no files behind each batch."""
-    written, own_folder = _write_scratch(rows)
-    try:
-        yield written
-    finally:
-        own_folder.remove()
+def scratch_scope() -> Iterator[None]:
+    """What is materialized within lasts only that long, so that a stream leaves no files behind each batch."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield

@@ -42,9 +42,11 @@ class Edition:
 class Table:
     """A table at ``path``. With a declared ``schema`` it reads as empty until it is first written."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, write_options: dict | None = None):
         self.spark = spark
         self.path = path
+        self.name = path.rstrip("/").rpartition("/")[2]
+        self._write_options = write_options or {}
         self._declared_schema = schema
         self._editions = Journal(spark, f"{path}/_editions")
 
@@ -127,7 +129,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         part = new_part()
-        rows.write.parquet(self.location(part))
+        rows.write.options(**self._write_options).parquet(self.location(part))
         return part
 
     def _commit(self, current: Edition, action: str, marks: dict[str, Mark], **content) -> Edition:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltmart.bronze.ingest import EXPORT_SUFFIX, ingest_listed, is_export, load_files, not_yet_seen
+from voltmart.bronze.ingest import EXPORT_SUFFIX, ingest_folder, is_export, load_files, not_yet_seen
 from voltmart.functions.documents import document_records, size_of
 from voltmart.functions.fields import field
 from voltmart.functions.timestamps import utc_now
 from voltmart.lake import Lake
-from voltmart.sources.landing import is_skipped_by_spark, list_files, stream_files
+from voltmart.sources.landing import is_skipped_by_spark, stream_files
 from voltmart.streaming.batches import start
 
 
@@ -31,17 +31,15 @@ def follow_landing(
     each load's time, for example to refresh silver and gold.
     """
 
-    def load_skipped_files(loaded_at: datetime) -> int:
-        return ingest_listed(lake, folder, list_files(lake.spark, folder).where(is_skipped_by_spark()), loaded_at)
-
     def write_batch(arrived: DataFrame, _: int) -> None:
         loaded_at, new_files = clock(), not_yet_seen(arrived.where(is_export()), lake)
         load_files(lake, new_files, new_files.drop("content"), loaded_at)
         if every:
-            load_skipped_files(loaded_at)
+            ingest_folder(lake, folder, loaded_at, only=is_skipped_by_spark())
         after_load(loaded_at)
 
-    if load_skipped_files(started_at := clock()):
+    started_at = clock()
+    if ingest_folder(lake, folder, started_at, only=is_skipped_by_spark()):
         after_load(started_at)
     files = stream_files(lake.spark, folder, f"*{EXPORT_SUFFIX}", files_per_batch)
     return start(files, lake, "landing", write_batch, every)
