@@ -10,7 +10,7 @@ from voltmart.gold.dimensions import VEHICLE
 from voltmart.gold.fact import fact_rows
 from voltmart.gold.refresh import refresh_fact
 from voltmart.quality import metrics, notices, reconciliation
-from voltmart.quality.metrics import DIM_VEHICLE, FACT, SILVER, Check
+from voltmart.quality.metrics import DIMENSION_TABLES, FACT, SILVER, Check
 from voltmart.silver.merge import refresh_silver
 from voltmart.silver.registrations import with_flags
 from voltmart.sources.inputs import literal_rows
@@ -59,7 +59,7 @@ def test_declared_checks_count_the_faults_put_in(spark):
     faulty = [registration(None, make=None, electric_range=0), *[registration("3", model_year=2029, county="")] * 3]
     silver = frame(spark, "ev_registrations", sound + faulty)
     stale_dimension = VEHICLE.build(frame(spark, "ev_registrations", sound))
-    tables = {SILVER: with_flags(silver), FACT: fact_rows(silver), DIM_VEHICLE: stale_dimension}
+    tables = {SILVER: with_flags(silver), FACT: fact_rows(silver), DIMENSION_TABLES[VEHICLE]: stale_dimension}
     checks = [*metrics.CHECKS, Check("NULL_COUNT", FACT, ("registration_key",))]
     results = metrics.measure(tables, day(0) + timedelta(seconds=61.9), checks)
     assert {(row.metric_name, row.column_names[-1]): row.measured_value for row in results.collect()} == {

@@ -37,7 +37,10 @@ def file_text() -> Column:
 def not_yet_seen(files: DataFrame, lake: Lake) -> DataFrame:
     """Leave out files that bronze holds by name, and rejected files that have not changed since."""
     unloaded = files.join(lake.bronze.read().select("file_name").distinct(), "file_name", "left_anti")
-    return unloaded.join(lake.rejected_files.read(), list(LISTING_COLUMNS), "left_anti")
+    # Spark's file stream knows a file's time to the millisecond only.
+    version = F.struct("file_name", "size_bytes", F.date_trunc("millisecond", "modified_at").alias("modified_at"))
+    rejected = lake.rejected_files.read().select(version.alias("rejected_version"))
+    return unloaded.join(rejected, version == F.col("rejected_version"), "left_anti")
 
 
 @scratch_scope()

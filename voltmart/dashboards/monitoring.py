@@ -43,6 +43,13 @@ def recent_results(results: DataFrame) -> DataFrame:
     return named.orderBy(F.desc("measurement_time"), *map(F.asc_nulls_last, ties)).limit(RESULT_ROWS)
 
 
+def recent_totals(results: DataFrame) -> DataFrame:
+    """The chart beside :func:`recent_results`: per metric, how many of those values are not zero, and their sum."""
+    value = F.col("metric_value")
+    metrics = recent_results(results).groupBy("metric_name")
+    return metrics.agg(F.count_if(value > 0).alias("nonzero_count"), total(value).alias("total_value"))
+
+
 def flagged_results(results: DataFrame) -> DataFrame:
     """The measurements that are not zero, or fail their metric's own rule. A healthy row count is only the first."""
     value = F.col("measured_value")

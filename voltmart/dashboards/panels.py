@@ -33,6 +33,7 @@ PANELS: dict[str, Panel] = {
     "quality_headline": lambda lake: monitoring.headline(stored_counts(lake), lake.audit.read()),
     "reconciliation_history": lambda lake: monitoring.reconciliation_history(lake.audit.read()),
     "recent_results": lambda lake: monitoring.recent_results(lake.metric_results.read()),
+    "recent_totals": lambda lake: monitoring.recent_totals(lake.metric_results.read()),
     "flagged_results": lambda lake: monitoring.flagged_results(lake.metric_results.read()),
     "metric_totals": lambda lake: monitoring.metric_totals(lake.metric_results.read()),
     "freshness_history": lambda lake: monitoring.freshness_history(lake.metric_results.read()),

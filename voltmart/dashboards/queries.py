@@ -83,6 +83,11 @@ def recent_metric_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.recent_results(read_table(spark, data_dir, "metric_results"))
 
 
+def recent_metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metric among the hundred newest measurements: the non-zero ones, and the sum of the values."""
+    return monitoring.recent_totals(read_table(spark, data_dir, "metric_results"))
+
+
 def failing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged measurements that need attention, by the non-zero test and by each metric's own rule."""
     return monitoring.flagged_results(read_table(spark, data_dir, "metric_results"))

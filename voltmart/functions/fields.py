@@ -26,9 +26,10 @@ FIELD_POSITIONS = {
 RECORD_LENGTH = max(FIELD_POSITIONS.values()) + 1
 NUMERIC_FIELDS = ("model_year", "electric_range", "base_msrp", "legislative_district")
 
+_FEW_DIGITS = r"\A[0-9]{1,18}\z"
 _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 _NUMBER = rf"\A *{_DECIMAL} *\z"
-_POINT = rf"(?i)\A *POINT *\( *({_DECIMAL}) +({_DECIMAL}) *\) *\z"
+_POINT = rf"(?i)\A *POINT *\( *({_DECIMAL} +{_DECIMAL}) *\) *\z"
 
 
 def field(name: str, record: Column | str = "fields") -> Column:
@@ -38,7 +39,8 @@ def field(name: str, record: Column | str = "fields") -> Column:
 
 def whole_number(text: Column) -> Column:
     """Decimal text rounded half away from zero; null for other text and beyond 64 bits."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("decimal(38,0)").try_cast("long"))
+    rounded = text.try_cast("decimal(38,0)").try_cast("long")
+    return F.when(text.rlike(_FEW_DIGITS), text.cast("long")).when(text.rlike(_NUMBER), rounded)
 
 
 def clean_make(text: Column) -> Column:
@@ -48,7 +50,8 @@ def clean_make(text: Column) -> Column:
 
 def coordinates(text: Column) -> tuple[Column, Column]:
     """The two numbers of ``POINT (lon lat)`` text, not range-checked; null for any other text."""
-    lon, lat = (F.regexp_extract(text, _POINT, group).try_cast("double") for group in (1, 2))
+    pair = F.regexp_extract(text, _POINT, 1)
+    lon, lat = (F.when(pair != "", F.substring_index(pair, " ", end).cast("double")) for end in (1, -1))
     return lon, lat
 
 

@@ -60,7 +60,8 @@ def gold_dim_utility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_fact_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table: every silver row, with keys to the three dimensions."""
-    fact = Lake.fresh(spark, "fact").fact.replace(fact_rows(read_table(spark, data_dir, "ev_registrations")))
+    silver = read_table(spark, data_dir, "ev_registrations", spread=True)
+    fact = Lake.fresh(spark, "fact").fact.replace(fact_rows(silver))
     return with_plain_coordinates(fact.select(*FACT_COLUMNS))
 
 

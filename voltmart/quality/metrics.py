@@ -11,14 +11,14 @@ from voltmart.defaults import DATABASE
 from voltmart.functions.ratios import total
 from voltmart.functions.rules import is_implausible_year
 from voltmart.functions.timestamps import batch_id_at, timestamp
-from voltmart.gold.dimensions import VEHICLE
+from voltmart.gold.dimensions import DIMENSIONS, VEHICLE
 from voltmart.lake import Lake
 from voltmart.operators.joins import union_all
 from voltmart.quality.profiling import orphan_keys, repeated_values
 
 SILVER = "SILVER.EV_REGISTRATIONS"
 FACT = "GOLD.FACT_EV_REGISTRATION"
-DIM_VEHICLE = "GOLD.DIM_VEHICLE"
+DIMENSION_TABLES = {dimension: f"GOLD.{dimension.name.upper()}" for dimension in DIMENSIONS}
 
 METRIC_SCHEMA = "GOVERNANCE"
 STALE_AFTER_SECONDS = 3600
@@ -43,7 +43,14 @@ CHECKS = (
     Check("FRESHNESS", SILVER, ("ingested_at",)),
     Check("INVALID_RANGE_COUNT", SILVER, ("range_is_researched", "electric_range")),
     Check("INVALID_MODEL_YEAR_COUNT", SILVER, ("model_year",)),
-    Check("ORPHAN_FACT_COUNT", FACT, ("vehicle_key",), against=DIM_VEHICLE),
+    Check("ORPHAN_FACT_COUNT", FACT, ("vehicle_key",), against=DIMENSION_TABLES[VEHICLE]),
+)
+
+# What every join on the star relies on: unique keys, and a dimension row for each key of the fact.
+STAR_CHECKS = (
+    Check("DUPLICATE_COUNT", FACT, ("dol_vehicle_id",)),
+    *(Check("DUPLICATE_COUNT", table, (dimension.key,)) for dimension, table in DIMENSION_TABLES.items()),
+    *(Check("ORPHAN_FACT_COUNT", FACT, (dimension.key,), table) for dimension, table in DIMENSION_TABLES.items()),
 )
 
 # Metrics that are one aggregate of (measuring time, *columns). All those of a table share one scan.
@@ -104,7 +111,9 @@ def measure(tables: Mapping[str, DataFrame], measured_at: datetime, checks: Sequ
 
 def measure_lake(lake: Lake, measured_at: datetime, checks: Sequence[Check] = CHECKS) -> DataFrame:
     """Measure the lake's stored tables, append the results to its log, and return them as written."""
-    tables = {SILVER: lake.silver.read(), FACT: lake.fact.read(), DIM_VEHICLE: VEHICLE.table(lake).read()}
+    stored = {SILVER: lake.silver, FACT: lake.fact} | {name: dim.table(lake) for dim, name in DIMENSION_TABLES.items()}
+    needed = {name for check in checks for name in (check.table, check.against) if name}
+    tables = {name: stored[name].read() for name in needed}
     return lake.metric_results.append(measure(tables, measured_at, checks), batch_id=batch_id_at(measured_at))
 
 

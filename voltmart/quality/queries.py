@@ -1,5 +1,6 @@
 """Ready-made quality jobs and reports. Those that write do so in a fresh lake."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,27 +8,33 @@ from pyspark.sql import functions as F
 
 from voltmart.defaults import ALERT_TIME, RUN_TIME
 from voltmart.functions.timestamps import batch_id_at
-from voltmart.gold.dimensions import VEHICLE
 from voltmart.gold.fact import fact_rows
 from voltmart.lake import Lake
 from voltmart.quality import metrics, notices, profiling, reconciliation
+from voltmart.quality.metrics import Check
 from voltmart.silver.registrations import with_flags
 from voltmart.sources.inputs import read_table
 
 
-def run_quality_metrics(spark: SparkSession, data_dir: str, measured_at: datetime = RUN_TIME) -> DataFrame:
-    """Measure the declared checks on silver and the fact, and append them to the results table."""
+def _run_checks(spark: SparkSession, data_dir: str, measured_at: datetime, checks: Sequence[Check]) -> DataFrame:
     silver = read_table(spark, data_dir, "ev_registrations")
-    tables = {
-        metrics.SILVER: with_flags(silver),
-        metrics.FACT: fact_rows(silver),
-        metrics.DIM_VEHICLE: VEHICLE.build(silver),
-    }
-    results = Lake.fresh(spark, "metrics").metric_results.append(metrics.measure(tables, measured_at))
+    tables = {metrics.SILVER: with_flags(silver), metrics.FACT: fact_rows(silver)}
+    tables |= {name: dimension.build(silver) for dimension, name in metrics.DIMENSION_TABLES.items()}
+    results = Lake.fresh(spark, "metrics").metric_results.append(metrics.measure(tables, measured_at, checks))
     value = F.col("measured_value").alias("metric_value")
     return results.select("measurement_time", "table_name", "metric_name", metrics.columns_checked(), value)
 
 
+def run_quality_metrics(spark: SparkSession, data_dir: str, measured_at: datetime = RUN_TIME) -> DataFrame:
+    """Measure the declared checks on silver and the fact, and append them to the results table."""
+    return _run_checks(spark, data_dir, measured_at, metrics.CHECKS)
+
+
+def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated keys and orphaned fact rows in the whole star: whatever would make a join gain or lose rows."""
+    return _run_checks(spark, data_dir, RUN_TIME, metrics.STAR_CHECKS).drop("measurement_time")
+
+
 def column_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and empty texts in every silver column, which shows the columns too empty to use."""
     return profiling.null_counts(read_table(spark, data_dir, "ev_registrations"))

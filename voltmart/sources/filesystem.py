@@ -41,12 +41,6 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
-
-    def remove_at_exit(self) -> None:
-        self._fs.deleteOnExit(self._path)
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -68,6 +62,19 @@ class SharedPath:
             raise FileExistsError(target.qualified())
 
 
+class OwnFolder(SharedPath):
+    """A folder under a name that is made up here. It is the only kind of path that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+
+
 class Journal:
     """JSON entries numbered from 1, a file each. An entry appears whole or not at all, and never changes."""
 

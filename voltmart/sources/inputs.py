@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 from voltmart.sources.filesystem import SharedPath, as_pattern
 from voltmart.sources.schemas import SCHEMAS
 
-# Tables whose rows take far longer to process than to read.
-TEXT_TABLES = ("ev_raw", "analyst_questions")
+# Its rows always take far longer to process than to read.
+DOCUMENT_TABLE = "ev_raw"
 SPREAD_BYTES_PER_TASK = 48 * 2**10
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -20,10 +20,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """The table with its declared schema. ``spread`` is for costly work on each row; see :func:`spread_if_small`."""
     path = table_path(data_dir, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(as_pattern(path))
-    return spread_if_small(rows, [path]) if name in TEXT_TABLES else rows
+    return spread_if_small(rows, [path]) if spread or name == DOCUMENT_TABLE else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -36,7 +37,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if not SharedPath(spark, path).is_file():
         return reader.parquet(as_pattern(path))
     rows = reader.parquet(table_path(as_pattern(data_dir), f"{{{name}}}"))
-    return spread_if_small(rows, [path]) if name in TEXT_TABLES else rows
+    return spread_if_small(rows, [path]) if name == DOCUMENT_TABLE else rows
 
 
 def spread_if_small(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
@@ -48,7 +49,9 @@ def spread_if_small(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     size = sum(SharedPath(spark, path).size_bytes() for path in paths)
     tasks = min(cores, size // SPREAD_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows
+    if tasks < 2 or size >= cores * SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(tasks, "_metadata.file_path", "_metadata.row_index")
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

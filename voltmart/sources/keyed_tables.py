@@ -90,7 +90,7 @@ class KeyedTable(Table):
         # With the size of the incoming rows known, a small batch finds its stored rows in a plain scan.
         incoming = materialize(rows.select(self._schema(current).names))
         pairs = self._pair(incoming, self.read(current, keys=incoming), "left")
-        self._merge(current, pairs.withColumn("after", kept), marks)
+        self._merge(current, _change_set(pairs.withColumn("after", kept)), marks)
 
     def sync(self, rows: DataFrame, **marks: Mark) -> None:
         """Make the table equal to ``rows`` by merging the inserts, updates and deletes that differ."""
@@ -99,12 +99,13 @@ class KeyedTable(Table):
             return
         current = self._compact_if_due()
         stored = self.read(current)
-        self._merge(current, self._pair(rows.select(stored.columns), stored, "full"), marks)
+        self._merge(current, _change_set(self._pair(rows.select(stored.columns), stored, "full")), marks)
 
     def mirror(self, changes: DataFrame, row: Column, **marks: Mark) -> None:
         """Follow the ``changes`` of a table whose every row gives one ``row`` here, a struct. Nothing is joined."""
-        earlier = changes.select(_unless(DELETED, row).alias("after"), "change_type", "before.*")
-        self._merge(self._compact_if_due(), earlier.select("after", _unless(INSERTED, row).alias("before")), marks)
+        earlier = changes.select(row.alias("row"), "change_type", "before.*")
+        mirrored = earlier.select("row.*", "change_type", _unless(INSERTED, row).alias("before"))
+        self._merge(self._compact_if_due(), mirrored, marks)
 
     def compact(self, buckets: int = 0) -> Edition:
         """Fold the change sets into the stored rows, in so many ``buckets``. What the table holds does not change."""
@@ -153,8 +154,8 @@ class KeyedTable(Table):
         after = incoming.select(F.struct(*incoming.columns).alias("after"))
         return after.join(stored.select(F.struct(*stored.columns).alias("before")), same_key, how)
 
-    def _merge(self, current: Edition, pairs: DataFrame, marks: dict[str, Mark]) -> None:
-        part = self._write(_change_set(pairs).withColumn("edition", F.lit(current.number + 1).cast("long")))
+    def _merge(self, current: Edition, changes: DataFrame, marks: dict[str, Mark]) -> None:
+        part = self._write(changes.withColumn("edition", F.lit(current.number + 1).cast("long")))
         self._commit(current, "merge", marks, changes=[*current.changes, part])
 
     def _scan_changes(self, parts: list[str], edition: Edition) -> DataFrame:

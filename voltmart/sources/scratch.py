@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltmart.sources.filesystem import SharedPath, as_pattern
+from voltmart.sources.filesystem import OwnFolder, SharedPath, as_pattern
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -36,14 +36,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     The files are this call's own. They go when the :func:`scratch_scope` around it ends, or else the application.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    own_folder = SharedPath(spark, folder)
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/voltmart")
+    rows.write.parquet(folder.qualified())
     if scope := _SCOPE.get():
-        scope.callback(own_folder.remove)
+        scope.callback(folder.remove)
     else:
-        own_folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(as_pattern(folder))
+        folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(as_pattern(folder.qualified()))
 
 
 @contextmanager

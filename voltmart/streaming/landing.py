@@ -26,20 +26,24 @@ def follow_landing(
 ) -> StreamingQuery:
     """Load each export below ``folder`` once. A replayed batch finds its names in bronze and adds nothing.
 
-    Files that Spark's stream passes over, such as empty ones, never start a batch. They are looked for
-    at the start, and with every batch of a stream that keeps running. ``after_load`` is called with
-    each load's time, for example to refresh silver and gold.
+    Spark's stream passes over empty and hidden files, and over rejected ones that were repaired since.
+    Those are swept up at the start, and with every batch of a stream that keeps running.
+    ``after_load`` is called with each load's time, for example to refresh silver and gold.
     """
 
+    def sweep(loaded_at: datetime) -> int:
+        was_rejected = F.col("file_name").isin(lake.rejected_files.read().select("file_name"))
+        return ingest_folder(lake, folder, loaded_at, only=is_skipped_by_spark() | was_rejected)
+
     def write_batch(arrived: DataFrame, _: int) -> None:
         loaded_at, new_files = clock(), not_yet_seen(arrived.where(is_export()), lake)
         load_files(lake, new_files, new_files.drop("content"), loaded_at)
         if every:
-            ingest_folder(lake, folder, loaded_at, only=is_skipped_by_spark())
+            sweep(loaded_at)
         after_load(loaded_at)
 
     started_at = clock()
-    if ingest_folder(lake, folder, started_at, only=is_skipped_by_spark()):
+    if sweep(started_at):
         after_load(started_at)
     files = stream_files(lake.spark, folder, f"*{EXPORT_SUFFIX}", files_per_batch)
     return start(files, lake, "landing", write_batch, every)
