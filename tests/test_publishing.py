@@ -1,8 +1,5 @@
 """What readers outside get to see."""
 
-import json
-from pathlib import Path
-
 import duckdb
 import pytest
 from pyspark.errors import AnalysisException
@@ -17,20 +14,21 @@ def silver_in(spark, *counties):
     return frame(spark, "ev_registrations", [registration(str(i), county=name) for i, name in enumerate(counties)])
 
 
-def test_another_engine_reads_one_whole_edition_from_the_location_alone(spark, tmp_path):
+def test_another_engine_reads_one_whole_edition_from_the_location_alone(spark, tmp_path, monkeypatch):
     def publish(rows):
         return open_tables.publish(spark, {"counties": rows}, str(tmp_path / "open [1]"))["counties"]
 
     publish(BY_COUNTY.build(silver_in(spark, "Old")))
     current = BY_COUNTY.build(silver_in(spark, "King", "King", None, ""))
-    location = Path(publish(current))
+    location = publish(current)
     with pytest.raises(Exception, match="lost halfway"):
         publish(failing(current, "county_rank"))
 
-    edition = json.loads(max(location.glob("_editions/*.json")).read_text())
-    files = [str(file) for part in edition["parts"] for file in (location / part).glob("*.parquet")]
-    assert_same_rows(current, duckdb.read_parquet(files).to_arrow_table())
-    assert_same_rows(current, open_tables.read_published(spark, str(location)))
+    assert_same_rows(current, open_tables.read_published(spark, location))
+    monkeypatch.chdir(location)
+    outsider = duckdb.connect()
+    outsider.execute("SET VARIABLE part = (SELECT max_by(parts[1], number) FROM '_editions/*.json')")
+    assert_same_rows(current, outsider.sql("FROM read_parquet(getvariable('part') || '/*.parquet')").to_arrow_table())
 
 
 def test_republishing_reports_how_ranks_moved(spark, tmp_path):

@@ -96,7 +96,7 @@ def test_each_landing_file_is_taken_once_even_if_spark_passes_over_it(lake, tmp_
     # The broken files are made up for the test.
     land(folder, {"a b/c+[1]%.json": export(record("1"), record("1"), record(None)), "cut.json": "{", "x.JSON": "{}"})
     stop_after_one_batch(start_stream)
-    land(folder, {"later.json": "17", "repaired.json": "["})
+    land(folder, {"later 6:30.json": "17", "repaired.json": "["})
     start_stream().awaitTermination()
     land(folder, {"empty.json": "", "_hidden/.last.json": export(record("2")), "repaired.json": "[]"})
     start_stream().awaitTermination()
@@ -106,7 +106,7 @@ def test_each_landing_file_is_taken_once_even_if_spark_passes_over_it(lake, tmp_
         ("a b/c+[1]%.json", "loaded", 3, 1),
         ("cut.json", "rejected", 0, 0),
         ("empty.json", "rejected", 0, 0),
-        ("later.json", "loaded", 0, 0),
+        ("later 6:30.json", "loaded", 0, 0),
         ("repaired.json", "loaded", 0, 0),
     ]
     assert values(lake.rejected_files.read(), "file_name") == ["cut.json", "empty.json", "repaired.json"]

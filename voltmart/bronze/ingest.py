@@ -34,7 +34,7 @@ def file_text() -> Column:
     return F.try_validate_utf8(F.col("content").cast("string"))
 
 
-def not_yet_seen(files: DataFrame, lake: Lake) -> DataFrame:
+def _not_yet_seen(files: DataFrame, lake: Lake) -> DataFrame:
     """Leave out files that bronze holds by name, and rejected files that have not changed since."""
     unloaded = files.join(lake.bronze.read().select("file_name").distinct(), "file_name", "left_anti")
     # Spark's file stream knows a file's time to the millisecond only.
@@ -49,15 +49,21 @@ def ingest_folder(lake: Lake, folder: str, run_at: datetime, only: Column | None
 
     Files that fail the condition ``only``, on the columns of the listing, are left for a later run.
     """
-    exports = list_files(lake.spark, folder).where(is_export())
-    waiting = materialize(not_yet_seen(exports if only is None else exports.where(only), lake))
+    listing = list_files(lake.spark, folder)
+    return ingest_listed(lake, folder, listing if only is None else listing.where(only), run_at)
+
+
+@scratch_scope()
+def ingest_listed(lake: Lake, folder: str, listing: DataFrame, run_at: datetime) -> int:
+    """:func:`ingest_folder` for the files of a ``listing``. Only names are joined; no content is ever shuffled."""
+    waiting = materialize(_not_yet_seen(listing.where(is_export()), lake))
     count, size = waiting.agg(F.count("*"), total("size_bytes")).first()
     if count:
-        load_files(lake, read_files(waiting, folder, size), waiting, run_at)
+        _load_files(lake, read_files(waiting, folder, size), waiting, run_at)
     return count
 
 
-def load_files(lake: Lake, files: DataFrame, listing: DataFrame, run_at: datetime) -> None:
+def _load_files(lake: Lake, files: DataFrame, listing: DataFrame, run_at: datetime) -> None:
     """Append the valid JSON among ``files`` to bronze, and the rest of ``listing`` to the rejected files.
 
     A stop between the two writes loses nothing: the rejected files are simply found again.

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.functions.keys import blank_as_null
-from voltmart.functions.rules import is_in_state
 from voltmart.operators.joins import join_on_values
 from voltmart.semantic.model import MODEL, Measure, SemanticModel
 from voltmart.semantic.registers import Register
@@ -48,10 +47,10 @@ def semantic_query(
     groups = [model.attribute(term).name for term in group_by]
     limits = {model.attribute(term): value for term, value in (filters or {}).items()}
 
-    names = [*groups, *(attribute.name for attribute in limits), *([] if all_states else ["state"])]
+    names = [*groups, *(attribute.name for attribute in limits), *([] if all_states else [model.home_attribute])]
     cells = _cells(register, model, names, wanted)
     if not all_states:
-        cells = cells.where(is_in_state())
+        cells = cells.where(model.is_at_home())
     for attribute, value in limits.items():
         cells = cells.where(attribute.passes(attribute.clean_filter(F.lit(value))))
 
@@ -61,43 +60,49 @@ def semantic_query(
     return totals.select(*groups, *(measure.value().alias(measure.name) for measure in wanted))
 
 
+def _offers(
+    register: Register, model: SemanticModel, groups: list[str], filtered: list[str], measures: Sequence[Measure]
+) -> DataFrame:
+    """The measures' parts by the ``filtered`` attributes: as they are, and split by each of ``groups`` in turn."""
+    grain = list(dict.fromkeys([*filtered, *groups]))
+    cells = _cells(register, model, [*grain, model.home_attribute], measures)
+    cells = _sum_parts(cells, [*grain, model.is_at_home().alias("is_at_home")], measures)
+
+    def grouping(name: str | None) -> Column:
+        value = blank_as_null(cells.schema[name]) if name else F.lit(None)
+        return F.struct(F.lit(name).cast("string").alias("group_column"), value.cast("string").alias("group_value"))
+
+    regrouped = cells.select("*", F.inline(F.array(*map(grouping, [None, *groups]))))
+    return _sum_parts(regrouped, ["group_column", "group_value", "is_at_home", *filtered], measures)
+
+
 def answer_all(register: Register, requests: DataFrame, model: SemanticModel = MODEL) -> DataFrame:
     """``request_id``, ``group_value`` and ``measure_value`` for accepted requests, from one read of the register.
 
     Requests have the columns of :func:`voltmart.semantic.requests.resolve`, and optionally the
     inclusive bounds ``year_from`` and ``year_to``. The register is reduced to cells by what the
-    requests group and filter on. Each cell is then offered under its own make and county and under
-    "any", which turns the optional filters into an equality join.
+    requests group and filter on. For an exact filter, each cell is offered under its own value and
+    under null for "any", which turns the optional filter into an equality join.
     """
     # At most one row per pair of a measure and an attribute of the model.
     kinds = requests.select("measure_name", "group_column").distinct().collect()
     measures = list(map(model.measure, sorted({kind.measure_name for kind in kinds} | {model.default_measure})))
     groups = sorted({kind.group_column for kind in kinds} - {None})
-    has_years = "year_from" in requests.columns
-    filtered = ["make", "county", "ev_type", *(["model_year"] if has_years else [])]
-
-    grain = list(dict.fromkeys([*filtered, *groups]))
-    cells = _cells(register, model, [*grain, "state"], measures).withColumn("is_in_state", is_in_state())
-    cells = _sum_parts(cells, [*grain, "is_in_state"], measures)
-
-    def grouping(name: str | None) -> Column:
-        value = blank_as_null(cells.schema[name]) if name else F.lit(None)
-        return F.struct(F.lit(name).cast("string").alias("group_column"), value.cast("string").alias("group_value"))
 
-    regrouped = cells.select("*", F.inline(F.array(*map(grouping, [None, *groups]))))
-    offers = _sum_parts(regrouped, ["group_column", "group_value", "is_in_state", *filtered], measures)
-    for name in ("make", "county"):
-        offers = offers.withColumn(f"{name}_filter", F.explode(F.array_distinct(F.array(name, F.lit(None)))))
-
-    matches = join_on_values(offers, requests, ["group_column", "make_filter", "county_filter"]).where(
-        (F.col("all_states") | F.col("is_in_state"))
-        & unless_open("type_filter", model.attribute("ev_type").passes(F.col("type_filter")))
-    )
-    if has_years:
-        year = F.col("model_year")
-        matches = matches.where(
-            unless_open("year_from", year >= F.col("year_from")) & unless_open("year_to", year <= F.col("year_to"))
-        )
+    filtered, tests = list(model.request_filters.values()), [F.col("all_states") | F.col("is_at_home")]
+    if "year_from" in requests.columns:
+        filtered.append("model_year")
+        tests.append(unless_open("year_from", F.col("model_year") >= F.col("year_from")))
+        tests.append(unless_open("year_to", F.col("model_year") <= F.col("year_to")))
+
+    offers, key = _offers(register, model, groups, filtered, measures), ["group_column"]
+    for column, attribute in model.filtered_attributes().items():
+        if attribute.matches_part:
+            tests.append(unless_open(column, attribute.passes(F.col(column))))
+        else:
+            offers = offers.withColumn(column, F.explode(F.array_distinct(F.array(attribute.name, F.lit(None)))))
+            key.append(column)
+    matches = join_on_values(offers, requests, key).where(reduce(operator.and_, tests))
 
     def of_asked_measure(pick: Callable[[Measure], Column]) -> Column:
         return F.coalesce(*(F.when(F.col("measure_name") == measure.name, pick(measure)) for measure in measures))

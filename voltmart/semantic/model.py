@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from voltmart.functions.fields import clean_make
+from voltmart.functions.rules import HOME_STATE
 from voltmart.gold.dimensions import LOCATION, UTILITY, VEHICLE, Dimension
 
 
@@ -78,11 +79,18 @@ class Measure:
 
 @dataclass(frozen=True)
 class SemanticModel:
-    """``forbidden_*`` map terms to the reason for refusing them. Saved requests see only ``in_requests`` terms."""
+    """The terms and the rules.
+
+    ``home_filter`` is an attribute and its value, and applies unless all states are asked for.
+    ``forbidden_*`` map terms to the reason for refusing them. Saved requests see only ``in_requests``
+    terms, and ``request_filters`` maps their filter columns to attributes.
+    """
 
     attributes: tuple[Attribute, ...]
     measures: tuple[Measure, ...]
     default_measure: str
+    home_filter: tuple[str, str]
+    request_filters: Mapping[str, str]
     forbidden_groups: Mapping[str, str]
     forbidden_measures: Mapping[str, str]
 
@@ -93,6 +101,17 @@ class SemanticModel:
     def measure(self, term: str) -> Measure:
         return _look_up(term, {entry.name: entry for entry in self.measures}, self.forbidden_measures)
 
+    @property
+    def home_attribute(self) -> str:
+        return self.home_filter[0]
+
+    def is_at_home(self) -> Column:
+        name, value = self.home_filter
+        return self.attribute(name).passes(F.lit(value))
+
+    def filtered_attributes(self) -> dict[str, Attribute]:
+        return {column: self.attribute(name) for column, name in self.request_filters.items()}
+
     def request_groups(self) -> dict[str, str]:
         """Every term that a request may group by, with the attribute it names."""
         offered = [entry for entry in self.attributes if entry.in_requests]
@@ -137,6 +156,8 @@ MODEL = SemanticModel(
         Measure("avg_range", counts="row_count", mean_of="electric_range", only_if="range_is_researched"),
     ),
     default_measure="registrations",
+    home_filter=("state", HOME_STATE),
+    request_filters={"make_filter": "make", "type_filter": "ev_type", "county_filter": "county"},
     forbidden_groups={"ingested_at": "the load time says nothing about when a vehicle was registered"},
     forbidden_measures={"avg_msrp": "the list price is missing for nearly all vehicles"},
 )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voltmart.semantic.model import MODEL, SemanticModel
 
-REQUEST_FIELDS = ("measure_term", "group_term", "make_filter", "type_filter", "county_filter", "all_states")
+REQUEST_FIELDS = ("measure_term", "group_term", *MODEL.request_filters, "all_states")
 
 
 def translated(term: Column, meanings: Mapping[str, str]) -> Column:
@@ -41,9 +41,7 @@ def resolve(requests: DataFrame, model: SemanticModel = MODEL, keep: Sequence[st
         "request_id",
         measure.alias("measure_name"),
         column.alias("group_column"),
-        model.attribute("make").clean_filter(F.col("make_filter")).alias("make_filter"),
-        "type_filter",
-        "county_filter",
+        *(entry.clean_filter(F.col(name)).alias(name) for name, entry in model.filtered_attributes().items()),
         F.coalesce("all_states", F.lit(False)).alias("all_states"),
         verdict.alias("verdict"),
         *keep,

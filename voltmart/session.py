@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Late rows may amend any alert, so that state is never dropped and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+    # One refresh of the lake generates more classes than the 100 that Spark keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line of every column expression costs more than a small micro-batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -115,11 +115,11 @@ def _path_within(folder: SharedPath, full_path: Column) -> Column:
 
 
 def stream_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that match ``pattern``, as they appear, with the columns of :func:`read_files`.
+    """The files that match ``pattern``, as they appear, with the columns of :func:`list_files`.
 
     This is Spark's own file stream, so it has no rows for files that :func:`is_skipped_by_spark`.
     """
-    # Exports are small. By default Spark starts a task to look at each, and reads only 32 per task.
+    # Exports are small. By default Spark starts a task to look at each, and then takes only 32 per task.
     for_small_files = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
         "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
@@ -135,7 +135,6 @@ def stream_files(spark: SparkSession, folder: str, pattern: str, files_per_batch
         _path_within(root, F.col("path")).alias("file_name"),
         F.col("length").alias("size_bytes"),
         (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("modified_at"),
-        "content",
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltmart.bronze.ingest import EXPORT_SUFFIX, ingest_folder, is_export, load_files, not_yet_seen
+from voltmart.bronze.ingest import EXPORT_SUFFIX, ingest_folder, ingest_listed
 from voltmart.functions.documents import document_records, size_of
 from voltmart.functions.fields import field
 from voltmart.functions.timestamps import utc_now
@@ -36,8 +36,8 @@ def follow_landing(
         return ingest_folder(lake, folder, loaded_at, only=is_skipped_by_spark() | was_rejected)
 
     def write_batch(arrived: DataFrame, _: int) -> None:
-        loaded_at, new_files = clock(), not_yet_seen(arrived.where(is_export()), lake)
-        load_files(lake, new_files, new_files.drop("content"), loaded_at)
+        loaded_at = clock()
+        ingest_listed(lake, folder, arrived, loaded_at)
         if every:
             sweep(loaded_at)
         after_load(loaded_at)
