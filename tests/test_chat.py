@@ -49,6 +49,9 @@ TURNS = [
     ("average range since 2022" + "\n7\t12" * 2000 + " for tesla", "answered", {"2022": 300}),
     ("and by town?", "answered", {"Alder": 300}),
     ("how many qualify for the incentive in Pine Sound", "answered", {ELIGIBLE: 3, UNRESEARCHED: 1}),
+    ("split those by powertrain", "answered", {BEV: 1, PHEV: 3}),
+    ("and now battery against hybrid", "answered", {BEV: 6, PHEV: 3}),
+    ("market share of Voltar Motors compared to the others", "answered", {"TESLA": 6, "VOLTAR MOTORS": 3, None: 0}),
 ]
 
 

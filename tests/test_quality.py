@@ -36,7 +36,9 @@ def test_an_audit_row_needs_a_batch_id(spark, lake):
     assert not lake.audit.exists()
 
 
-def test_reconciling_a_lake_notices_lagging_and_lost_rows(spark, lake):
+def test_reconciling_a_lake_notices_lagging_and_lost_rows(spark, lake, monkeypatch):
+    monkeypatch.setattr(reconciliation, "SUM_ID_COUNTS_EVERY", 2)
+
     def load(name, *ids):
         lake.bronze.append(frame(spark, "ev_raw", [document(export(*map(record, ids)), name, day(0))]))
 
@@ -52,6 +54,9 @@ def test_reconciling_a_lake_notices_lagging_and_lost_rows(spark, lake):
     assert verdict() == (2, "WARN", 3, 2, 2)
     lake.silver.replace(lake.silver.read().where(F.col("dol_vehicle_id").isNull()))
     assert verdict() == (3, "FAIL", 3, 1, 2)
+    load("c.json", None, "3")
+    assert verdict() == (4, "FAIL", 4, 1, 2)
+    assert values(lake.bronze_ids.read(), "record_count") == [1, 1, 2, 3]
 
 
 def test_declared_checks_count_the_faults_put_in(spark):

@@ -21,6 +21,8 @@ from voltmart.sources.tables import Table
 
 COUNTS = ("bronze_row_count", "bronze_minus_dupes", "silver_row_count", "gold_fact_count")
 TARGET_LAG = timedelta(minutes=10)
+# Loads repeat most ids. Summing their counts this often keeps that table about as large as the register.
+SUM_ID_COUNTS_EVERY = 7
 
 # The notes of the audit log, word for word as its readers know them; %d is a signed gap in rows.
 ALL_PASSED = "All reconciliations passed."
@@ -34,22 +36,31 @@ def is_issue() -> Column:
     return F.coalesce(F.col("overall_status").isin("FAIL", "WARN"), F.lit(False))
 
 
+def _records_per_id(*counts: DataFrame) -> DataFrame:
+    return union_all(counts).groupBy(*VEHICLE_ID).agg(F.sum("record_count").alias("record_count"))
+
+
 def refresh_bronze_ids(lake: Lake) -> None:
     """Store the id counts of new bronze documents, so that reconciling never parses those again.
 
     This takes nothing from silver, which is what makes it a check on silver.
     """
-    if new := lake.new_documents(lake.bronze_ids):
+    table = lake.bronze_ids
+    if new := lake.new_documents(table):
         documents, marks = new
-        lake.bronze_ids.append(id_counts(documents), **marks)
+        if len(table.edition().parts) < SUM_ID_COUNTS_EVERY:
+            table.append(id_counts(documents), **marks)
+        else:
+            table.replace(_records_per_id(table.read(), id_counts(documents)), **marks)
 
 
 def stored_counts(lake: Lake) -> DataFrame:
     """One row that counts the lake's tables as they are. Only documents without stored id counts are parsed."""
-    ids = lake.bronze_ids.read()
+    counts = [lake.bronze_ids.read()]
     if new := lake.new_documents(lake.bronze_ids):
-        ids = ids.unionByName(id_counts(new[0]).select(ids.columns))
-    ids = ids.groupBy(*VEHICLE_ID).agg(F.sum("record_count").alias("bronze_row_count"))
+        documents, _ = new
+        counts.append(id_counts(documents))
+    ids = _records_per_id(*counts).withColumnRenamed("record_count", "bronze_row_count")
     layers = [
         ids.select("bronze_row_count", F.lit(1).alias("bronze_minus_dupes")),
         lake.silver.read().select(F.lit(1).alias("silver_row_count")),

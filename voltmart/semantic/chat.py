@@ -123,7 +123,7 @@ def interpret(questions: DataFrame, router: Router, register: Register) -> DataF
             "year_to": F.when(group != "model_year", F.col("years.last")),
             "only_value": named_value,
             "only_years": F.when(group == "model_year", F.col("years")),
-            "only_top": F.when(named_value.isNull(), F.coalesce("top", F.when(topic == "top_counties", TOP_COUNTIES))),
+            "only_top": F.coalesce("top", F.when(named_value.isNull() & (topic == "top_counties"), TOP_COUNTIES)),
         }
     )
 
@@ -176,13 +176,12 @@ def answer_questions(questions: DataFrame, router: Router, register: Register) -
     )
     accepted = asked.where(F.col("declined").isNull())
 
-    year = F.col("year")
+    year, wants_all = F.col("year"), F.isnull("only_value") & F.isnull("only_top")
     wanted = accepted.select("answer_id", "request_id", *FOCUS).distinct()
     shown = wanted.join(_figures(accepted, register), "request_id").where(
-        unless_open("only_value", F.col("group_value") == F.col("only_value"))
+        (wants_all | (F.col("group_value") == F.col("only_value")) | (F.col("group_rank") <= F.col("only_top")))
         & unless_open("only_years.first", year >= F.col("only_years.first"))
         & unless_open("only_years.last", year <= F.col("only_years.last"))
-        & unless_open("only_top", F.col("group_rank") <= F.col("only_top"))
     )
     answered = lookup_join(asked, shown.select("answer_id", *FIGURES), ["answer_id"])
     status = F.coalesce("declined", F.when(F.col("group_rank").isNull(), "no_data").otherwise("answered"))

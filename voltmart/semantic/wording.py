@@ -8,7 +8,8 @@ from voltmart.semantic.requests import translated
 
 # Patterns on a wording.
 _YEAR = r"((?:19|20)[0-9]{2})\b"
-FOLLOW_UP = r"^(?:and|also|now|then|same|only|just|what about|how about)\b"
+# "And now" changes the subject, so it does not carry earlier filters along as a plain "and" does.
+FOLLOW_UP = r"^(?:and(?! now)|also|same|only|just|what about|how about)\b|\b(?:its|their|them|these|those)\b"
 SINCE_YEAR = rf"\b(?:since|from|between) {_YEAR}"
 UNTIL_YEAR = rf"\b(?:until|through|to|[0-9]{{4}} and) {_YEAR}"
 ANY_YEAR = rf"\b{_YEAR}"
@@ -17,11 +18,15 @@ HYBRID = r"\b(?:phevs?|hybrids?)\b"
 ALL_STATES = r"\b(?:all states|any state|every state|nationwide|out of state)\b"
 PRICE = r"\b(?:prices?|costs?|msrp|expensive|cheap(?:er|est)?)\b"
 TOP_COUNT = r"\btop ([0-9]{1,6})\b"
+AGAINST_OTHERS = r"\b(?:against|versus|vs|compared? (?:to|with)) (?:the )?(?:others?|rest)\b"
 WHERE = r"\bwhere\b"
 # A phrase such as "by city" or "per zip code", and the attributes that such phrases name.
 GROUP_TERMS = {term.replace("_", " "): name for term, name in MODEL.request_groups().items()}
 GROUPING = rf"\b(?:by|per) ({'|'.join(GROUP_TERMS)})(?= (?:in|for|of|since|among|instead|please|[0-9]+)\b|$)"
 
+# "Against the others" asks for this many leading groups beside the named one.
+RIVALS = 10
+
 # Words that only narrow a question. One made of these, names, numbers and a grouping has no topic of its own.
 NARROWING_WORDS = (
     "a about all also and any between bev bevs but county every for from how hybrid hybrids in instead just "
@@ -80,5 +85,7 @@ def read_wordings(wordings: DataFrame, topics: list[str]) -> DataFrame:
         F.when(names_one_type, F.when(is_battery, "BEV").otherwise("PHEV")).alias("ev_type"),
         _years().alias("years"),
         F.when(wording.rlike(ALL_STATES), True).alias("all_states"),
-        F.when(wording.rlike(TOP_COUNT), _captured(TOP_COUNT).cast("long")).alias("top"),
+        F.when(wording.rlike(TOP_COUNT), _captured(TOP_COUNT).cast("long"))
+        .when(wording.rlike(AGAINST_OTHERS), RIVALS)
+        .alias("top"),
     )
