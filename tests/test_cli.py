@@ -83,5 +83,12 @@ def test_watching_fills_and_measures_a_lake(command, home):
     assert command("panel", "recent_results", lake, folders=[]).count() == 9
 
 
+def test_the_help_says_what_each_ready_made_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(query.__doc__ and query.__doc__ in shown for query in cli.ready_made_queries().values())
+
+
 def test_running_a_ready_made_query(command, odd_dir):
     assert command("query", "top_makes", f"--data={odd_dir}", folders=[]).count() == 15

@@ -2,10 +2,13 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 from tests.samples import day, document, export, frame, random_documents, record, values
+from voltmart import plain_sql
+from voltmart.cli import ready_made_queries
 from voltmart.gold.aggregates import AGGREGATES, BY_COUNTY_TYPE
 from voltmart.gold.dimensions import DIMENSIONS, LOCATION, VEHICLE
 from voltmart.gold.fact import fact_rows
@@ -14,6 +17,7 @@ from voltmart.plans.refresh import refresh_tables
 from voltmart.silver.merge import refresh_silver
 from voltmart.silver.quarantine import dropped_records
 from voltmart.silver.registrations import newest_registrations
+from voltmart.sources import keyed_tables
 
 
 def load(lake, documents):
@@ -61,6 +65,14 @@ def test_gold_follows_a_vehicle_that_leaves_its_group_without_reading_silver(lak
     assert values(lake.fact.changes_since(1), "dol_vehicle_id") == ["1", "3"]
 
 
+@pytest.mark.parametrize("name", ["silver/merge_silver_refresh", "gold/refresh_fact_incrementally"])
+def test_tables_in_buckets_give_the_same_results(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(keyed_tables, "BUCKET_BYTES", 2000)
+    monkeypatch.setattr(keyed_tables, "FEWEST_BUCKETS", 1)
+    query = ready_made_queries()[name.split("/")[1]]
+    assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, plain_sql.load(name)))
+
+
 def test_rows_stored_late_for_an_old_load_are_merged_and_lose_to_newer_ones(lake):
     load(lake, [document(export(record("1", county="New")), "new.json", day(5))])
     load(lake, [document(export(record("1", county="Old"), record("2", county="Old")), "old.json", day(1))])

@@ -118,8 +118,10 @@ def test_a_large_table_gets_buckets_and_its_stored_rows_are_not_shuffled(spark,
     assert table.edition().buckets >= 2
     assert content_of(table.read()) == stored | {"7": -7, None: 0}
     # Spark reads buckets as such only where that saves it the shuffle.
-    for rows in (table.read(), table.read(keys=pairs(spark, {"8": 0}))):
-        assert "Bucketed: true" in final_plan(rows)
+    assert "Bucketed: true" in final_plan(table.read())
+    some = table.read(key_filters=[keyed_tables.KeyFilter(pairs(spark, dict.fromkeys(["7", "8", None, "absent"])))])
+    assert "Bucketed: true" in final_plan(some)
+    assert content_of(some) == {"7": -7, "8": 8, None: 0}
 
 
 def test_scratch_lies_in_the_shared_folder_and_only_for_its_block(spark):

@@ -92,7 +92,8 @@ def loaded_documents(documents: DataFrame) -> DataFrame:
 
 def folder_inventory(documents: DataFrame, folder: str) -> DataFrame:
     """Every file below ``folder`` with its checksum, and whether bronze ``documents`` hold it already."""
-    files = read_files(list_files(documents.sparkSession, folder), folder)
+    listing = list_files(documents.sparkSession, folder)
+    files = read_files(listing, folder, listing.agg(total("size_bytes")).first()[0])
     loaded = documents.select("file_name", F.lit(True).alias("is_loaded")).distinct()
     state = F.when(~is_export(), "ignored").when(F.col("is_loaded"), "loaded").otherwise("pending")
     return (

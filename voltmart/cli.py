@@ -187,7 +187,10 @@ def _parser() -> argparse.ArgumentParser:
     chat.add_argument("--labelled", metavar="PARQUET", help="earlier questions with their topic, to learn from")
     command(_panel, "lake").add_argument("name", choices=list(PANELS))
     command(_sql, "lake").add_argument("statement")
-    command(_query, "data").add_argument("name", choices=sorted(ready_made_queries()))
+    query, queries = command(_query, "data"), ready_made_queries()
+    query.add_argument("name", choices=list(queries), metavar="NAME")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in queries.items())
     return parser
 
 

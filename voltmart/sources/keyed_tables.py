@@ -8,8 +8,9 @@ A large table is kept in buckets of its key, so neither merging nor reading shuf
 """
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,13 @@ FEWEST_BUCKETS, MOST_BUCKETS = 32, 100_000
 Resolver = Callable[[Column, Column], Column]
 
 
+class KeyFilter(NamedTuple):
+    """Keep just the rows whose key occurs in ``keys``, or just the others."""
+
+    keys: DataFrame
+    keep: bool = True
+
+
 class KeyedTable(Table):
     """A table that is unique on ``key``, where null is a key value like any other."""
 
@@ -44,15 +52,14 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def read(self, edition: Edition | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The rows of an edition; with ``keys``, only those whose key occurs there."""
+    def read(self, edition: Edition | None = None, key_filters: Sequence[KeyFilter] = ()) -> DataFrame:
+        """The rows of an edition that pass the ``key_filters``. Unlike a join afterwards, those use the buckets."""
         edition = edition or self.edition()
-        wanted = {} if keys is None else {"left_semi": keys}
         if not edition.changes:
-            return self._stored(edition, wanted)
-        changes = self._narrowed(self._scan_changes(edition.changes, edition), wanted)
+            return self._stored(edition, key_filters)
+        changes = self._narrowed(self._scan_changes(edition.changes, edition), key_filters)
         latest = newest_per_key(changes, self.key, ["edition"]) if len(edition.changes) > 1 else changes
-        untouched = self._stored(edition, wanted | {"left_anti": changes})
+        untouched = self._stored(edition, [*key_filters, KeyFilter(changes, keep=False)])
         return untouched.unionByName(latest.where(F.col("change_type") != DELETED).select(untouched.columns))
 
     def changes_since(self, number: int, edition: Edition | None = None) -> DataFrame | None:
@@ -89,7 +96,7 @@ class KeyedTable(Table):
         kept = F.when(before.isNull(), after).otherwise(resolve(after, before)) if resolve else after
         # With the size of the incoming rows known, a small batch finds its stored rows in a plain scan.
         incoming = materialize(rows.select(self._schema(current).names))
-        pairs = self._pair(incoming, self.read(current, keys=incoming), "left")
+        pairs = self._pair(incoming, self.read(current, [KeyFilter(incoming)]), "left")
         self._merge(current, _change_set(pairs.withColumn("after", kept)), marks)
 
     def sync(self, rows: DataFrame, **marks: Mark) -> None:
@@ -132,21 +139,21 @@ class KeyedTable(Table):
         )
         return self.compact(buckets) if is_due else edition
 
-    def _stored(self, edition: Edition, key_filters: Mapping[str, DataFrame]) -> DataFrame:
+    def _stored(self, edition: Edition, key_filters: Sequence[KeyFilter]) -> DataFrame:
         """The rows below the change sets that pass the ``key_filters``."""
         rows = super().read(edition)
         if not (edition.buckets and key_filters):
             return self._narrowed(rows, key_filters)
         # Buckets serve plain equality only, so the rare keys with a null in them are joined apart.
         has_null = reduce(operator.or_, map(F.isnull, self.key))
+        null_filters = [KeyFilter(keys.where(has_null), keep) for keys, keep in key_filters]
         bucketed = read_buckets(self.spark, self.location(*edition.parts), rows.schema, self.key, edition.buckets)
-        rare = self._narrowed(rows.where(has_null), {how: keys.where(has_null) for how, keys in key_filters.items()})
-        return rare.unionByName(self._narrowed(bucketed.where(~has_null), key_filters, DataFrame.join))
+        without_nulls = self._narrowed(bucketed.where(~has_null), key_filters, DataFrame.join)
+        return self._narrowed(rows.where(has_null), null_filters).unionByName(without_nulls)
 
-    def _narrowed(self, rows: DataFrame, key_filters: Mapping[str, DataFrame], join=join_on_values) -> DataFrame:
-        """``rows`` after a semi or an anti join, as named, with the keys of each of ``key_filters``."""
-        for how, keys in key_filters.items():
-            rows = join(rows, keys.select(self.key), self.key, how)
+    def _narrowed(self, rows: DataFrame, key_filters: Sequence[KeyFilter], join=join_on_values) -> DataFrame:
+        for keys, keep in key_filters:
+            rows = join(rows, keys.select(self.key), self.key, "left_semi" if keep else "left_anti")
         return rows
 
     def _pair(self, incoming: DataFrame, stored: DataFrame, how: str) -> DataFrame:
