@@ -52,6 +52,8 @@ def test_looking_after_quality(command):
 def test_asking_in_terms(command):
     answer = command("ask", "--by", "region", "--where", "brand=tesla", "year=2022")
     assert values(answer, "county", "registrations") == [("King", 2)]
+    with pytest.raises(SystemExit, match="list price"):
+        command("ask", "--measure", "avg_msrp")
 
 
 def test_asking_in_sql(command):

@@ -6,6 +6,7 @@ from tests.samples import day, export, land, record, values
 from voltmart.plans import daily, refresh
 from voltmart.plans.attempts import RunsSuspendedError, resume_runs
 from voltmart.plans.daily import FULL_CHAIN, SHORT_CHAIN, run_daily, run_history, run_summary
+from voltmart.quality.reconciliation import reconcile_lake
 
 
 class Crash(Exception):
@@ -64,6 +65,14 @@ def test_a_stopped_run_is_finished_under_its_own_batch_id_before_the_next(lake,
     ]
 
 
+def test_a_reconciliation_by_hand_does_not_make_a_restarted_run_log_twice(lake, run):
+    with pytest.raises(Crash):
+        run(0, {"a.json": export(record("1"))}, chain=[*SHORT_CHAIN, crash])
+    reconcile_lake(lake, "by hand", day(0.5))
+    run(0, chain=[daily.reconcile])
+    assert values(lake.audit.read(), "batch_id") == ["batch_20260101_000000", "by hand"]
+
+
 def test_a_failed_refresh_is_logged_and_stops_what_comes_after_it(lake):
     stages = [[refresh.Refresh("silver", "ev_registrations", crash)], refresh.FACT_STAGE]
     with pytest.raises(Crash):

@@ -3,8 +3,9 @@
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import PHEV, UNRESEARCHED, frame, registration, values
+from tests.samples import PHEV, UNRESEARCHED, day, document, export, frame, record, registration, values
 from voltmart import plain_sql
+from voltmart.plans.refresh import DIMENSION_STAGE, FACT_STAGE, SILVER_STAGE, refresh_tables
 from voltmart.semantic import requests, verified
 from voltmart.semantic.answers import answer_all, semantic_query
 from voltmart.semantic.model import MODEL, RefusedError
@@ -40,14 +41,24 @@ def test_saved_requests_get_the_same_answers_from_the_star_unless_they_filter_on
     assert_same_rows(answers, run_sql(odd_dir, plain_sql.expand(expected)))
 
 
-def test_all_registers_agree_on_every_attribute_and_measure(odd_silver):
-    measures, attributes = ([entry.name for entry in entries] for entries in (MODEL.measures, MODEL.attributes))
+@pytest.mark.parametrize("per_vehicle", [False, True])
+def test_all_registers_agree_on_every_attribute_and_measure(odd_silver, per_vehicle):
+    measures = [entry.name for entry in MODEL.measures]
+    attributes = [entry.name for entry in MODEL.attributes if entry.dimension or per_vehicle]
     star = StarRegister.of_silver(odd_silver)
     expected = semantic_query(SilverRegister(odd_silver), measures, attributes, all_states=True).toArrow()
     for register in (star, CountedRegister.of(star, [MODEL.attribute("make")])):
         assert_same_rows(semantic_query(register, measures, attributes, all_states=True), expected)
 
 
+def test_no_vehicle_is_lost_while_the_dimensions_lag_behind_the_fact(spark, lake):
+    for number, stages in enumerate([[SILVER_STAGE, DIMENSION_STAGE, FACT_STAGE], [SILVER_STAGE, FACT_STAGE]]):
+        text = export(record(str(number), county=f"C{number}"))
+        lake.bronze.append(frame(spark, "ev_raw", [document(text, f"{number}.json", day(number))]))
+        refresh_tables(lake, day(number), "1 day", stages)
+    assert values(verified.leading_counties(StarRegister.of_lake(lake)), "county") == ["C0", "C1"]
+
+
 def test_the_rules_of_the_model_apply_to_any_of_its_words(spark):
     rows = [
         registration("1"),

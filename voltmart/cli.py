@@ -14,7 +14,7 @@ from voltmart.dashboards.panels import PANELS
 from voltmart.functions.timestamps import batch_id_at, utc_now, utc_time
 from voltmart.gold.aggregates import AGGREGATES
 from voltmart.lake import Lake
-from voltmart.plans.attempts import resume_runs
+from voltmart.plans.attempts import RunsSuspendedError, resume_runs
 from voltmart.plans.daily import FULL_CHAIN, SHORT_CHAIN, run_daily, run_history, run_summary
 from voltmart.plans.refresh import refresh_tables
 from voltmart.publishing.open_tables import publish, published_totals
@@ -24,7 +24,7 @@ from voltmart.quality.notices import alert, post
 from voltmart.quality.reconciliation import newest_runs, reconcile_lake
 from voltmart.semantic.answers import semantic_query
 from voltmart.semantic.chat import SUGGESTED_QUESTIONS, answer_questions, conversation, train_router
-from voltmart.semantic.model import MODEL
+from voltmart.semantic.model import MODEL, RefusedError
 from voltmart.semantic.registers import StarRegister
 from voltmart.session import build_session
 from voltmart.silver.quarantine import dropped_records
@@ -198,7 +198,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("voltmart").setLevel(logging.INFO)
-    result = args.action(build_session(local_cores=args.local), args)
+    try:
+        result = args.action(build_session(local_cores=args.local), args)
+    except (RefusedError, RunsSuspendedError, FileNotFoundError) as error:
+        raise SystemExit(f"voltmart: {error}") from error
     if result is not None and args.out:
         result.write.parquet(args.out)
     elif result is not None:

@@ -42,7 +42,7 @@ class Run:
 
     def has_written(self, log_table: Table) -> bool:
         """Whether an earlier attempt at this run got as far as appending to ``log_table``."""
-        return log_table.mark("batch_id") == self.batch_id
+        return log_table.mark("daily_run") == self.batch_id
 
 
 Step = Callable[[Run], None]
@@ -62,17 +62,17 @@ def refresh_silver_and_fact(run: Run) -> None:
 
 def measure(run: Run) -> None:
     if not run.has_written(run.lake.metric_results):
-        metrics.measure_lake(run.lake, run.run_at)
+        metrics.measure_lake(run.lake, run.run_at, daily_run=run.batch_id)
 
 
 def reconcile(run: Run) -> None:
     if not run.has_written(run.lake.audit):
-        reconciliation.reconcile_lake(run.lake, run.batch_id, run.run_at)
+        reconciliation.reconcile_lake(run.lake, run.batch_id, run.run_at, daily_run=run.batch_id)
 
 
 def notify(run: Run) -> None:
     if not run.has_written(run.lake.notices):
-        run.lake.notices.append(notices.notice(run.lake.audit.read()), batch_id=run.batch_id)
+        run.lake.notices.append(notices.notice(run.lake.audit.read()), daily_run=run.batch_id)
 
 
 FULL_CHAIN = (ingest, refresh, measure, reconcile, notify)

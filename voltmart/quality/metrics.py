@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from voltmart.defaults import DATABASE
 from voltmart.functions.ratios import total
 from voltmart.functions.rules import is_implausible_year
-from voltmart.functions.timestamps import batch_id_at, timestamp
+from voltmart.functions.timestamps import timestamp
 from voltmart.gold.dimensions import DIMENSIONS, VEHICLE
 from voltmart.lake import Lake
 from voltmart.operators.joins import union_all
 from voltmart.quality.profiling import orphan_keys, repeated_values
+from voltmart.sources.tables import Mark
 
 SILVER = "SILVER.EV_REGISTRATIONS"
 FACT = "GOLD.FACT_EV_REGISTRATION"
@@ -109,12 +110,12 @@ def measure(tables: Mapping[str, DataFrame], measured_at: datetime, checks: Sequ
     return union_all(results).select(F.inline("results"))
 
 
-def measure_lake(lake: Lake, measured_at: datetime, checks: Sequence[Check] = CHECKS) -> DataFrame:
+def measure_lake(lake: Lake, measured_at: datetime, checks: Sequence[Check] = CHECKS, **marks: Mark) -> DataFrame:
     """Measure the lake's stored tables, append the results to its log, and return them as written."""
     stored = {SILVER: lake.silver, FACT: lake.fact} | {name: dim.table(lake) for dim, name in DIMENSION_TABLES.items()}
     needed = {name for check in checks for name in (check.table, check.against) if name}
     tables = {name: stored[name].read() for name in needed}
-    return lake.metric_results.append(measure(tables, measured_at, checks), batch_id=batch_id_at(measured_at))
+    return lake.metric_results.append(measure(tables, measured_at, checks), **marks)
 
 
 def is_ours() -> Column:

@@ -17,7 +17,7 @@ from voltmart.lake import VEHICLE_ID, Lake
 from voltmart.operators.joins import union_all
 from voltmart.operators.sequences import fill_gaps
 from voltmart.quality.metrics import FACT, SILVER
-from voltmart.sources.tables import Table
+from voltmart.sources.tables import Mark, Table
 
 COUNTS = ("bronze_row_count", "bronze_minus_dupes", "silver_row_count", "gold_fact_count")
 TARGET_LAG = timedelta(minutes=10)
@@ -151,19 +151,19 @@ def graded(counts: DataFrame) -> DataFrame:
     )
 
 
-def append_audit(audit: Table, counts: DataFrame, batch_id: str, run_at: datetime) -> DataFrame:
+def append_audit(audit: Table, counts: DataFrame, batch_id: str, run_at: datetime, **marks: Mark) -> DataFrame:
     """Grade one row of ``counts``, append it to the audit log under the next id, and return it as written."""
     if batch_id is None:
         raise ValueError("an audit row needs a batch id")
     next_id = audit.read().agg(F.coalesce(F.max("audit_id"), F.lit(0)) + 1).scalar()
     run = {"audit_id": next_id, "batch_id": F.lit(batch_id), "run_timestamp": timestamp(run_at)}
-    return audit.append(graded(counts).withColumns(run), batch_id=batch_id)
+    return audit.append(graded(counts).withColumns(run), **marks)
 
 
-def reconcile_lake(lake: Lake, batch_id: str, run_at: datetime) -> DataFrame:
+def reconcile_lake(lake: Lake, batch_id: str, run_at: datetime, **marks: Mark) -> DataFrame:
     """Count the lake's stored layers, append the verdict to its audit log, and return that row."""
     refresh_bronze_ids(lake)
-    return append_audit(lake.audit, stored_counts(lake), batch_id, run_at)
+    return append_audit(lake.audit, stored_counts(lake), batch_id, run_at, **marks)
 
 
 def newest_runs(audit: DataFrame, count: int) -> DataFrame:

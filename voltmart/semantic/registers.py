@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from voltmart.functions.keys import blank_as_null
 from voltmart.gold.dimensions import DIMENSIONS, Dimension
 from voltmart.gold.fact import fact_rows
+from voltmart.gold.refresh import SILVER_EDITION
 from voltmart.lake import Lake
 from voltmart.semantic.model import Attribute
 from voltmart.sources.scratch import materialize
@@ -34,8 +35,12 @@ class StarRegister:
 
     @classmethod
     def of_lake(cls, lake: Lake) -> "StarRegister":
-        written = [dimension for dimension in DIMENSIONS if dimension.table(lake).exists()]
-        return cls(lake.fact.read(), {dimension: dimension.table(lake).read() for dimension in written})
+        """The stored star. While its tables are not equally current, joins would lose rows, so silver stands in."""
+        fact, dimensions = lake.fact.edition(), {dimension: dimension.table(lake).edition() for dimension in DIMENSIONS}
+        if len({edition.marks.get(SILVER_EDITION) for edition in (fact, *dimensions.values())}) > 1:
+            return cls.of_silver(lake.silver.read())
+        written = {part: part.table(lake).read(edition) for part, edition in dimensions.items() if edition.number}
+        return cls(lake.fact.read(fact), written)
 
     @classmethod
     def of_silver(cls, silver: DataFrame) -> "StarRegister":
@@ -68,11 +73,14 @@ class SilverRegister:
         """Silver's rows as they are, unless an attribute describes a whole dimension group.
 
         Such an attribute, like a vehicle group's best range, is spread by a window over counted cells.
+        Cells as fine as single vehicles would overload that window, and come from the star instead.
         """
         has_id = F.col("dol_vehicle_id").isNotNull().cast("long")
         of_groups = {a.name: a.dimension for a in attributes if a.dimension and a.name in a.dimension.attributes}
         if not of_groups:
             return self.silver.withColumns({"row_count": F.lit(1).cast("long"), "id_count": has_id})
+        if any(entry.dimension is None for entry in attributes):
+            return StarRegister.of_silver(self.silver).cells(attributes)
 
         grain = [entry.name for entry in attributes if entry.name not in of_groups]
         grain += [name for dimension in of_groups.values() for name in dimension.columns]

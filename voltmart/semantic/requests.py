@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltmart.operators.sequences import fill_gaps
 from voltmart.semantic.model import MODEL, SemanticModel
 
 REQUEST_FIELDS = ("measure_term", "group_term", *MODEL.request_filters, "all_states")
@@ -16,9 +17,8 @@ def translated(term: Column, meanings: Mapping[str, str]) -> Column:
 
 
 def with_earlier_turns(requests: DataFrame) -> DataFrame:
-    """Complete each request with what earlier turns of its session last said. Saved requests are few."""
-    earlier = Window.partitionBy("session_id").orderBy("turn", "request_id")
-    return requests.withColumns({name: F.last(name, ignorenulls=True).over(earlier) for name in REQUEST_FIELDS})
+    """Complete each request with what earlier turns of its session last said, however long the session is."""
+    return fill_gaps(requests, ["session_id"], ["turn", "request_id"], REQUEST_FIELDS)
 
 
 def _plain(term: Column | str) -> Column:
