@@ -7,6 +7,7 @@ from voltmart.plans import daily, refresh
 from voltmart.plans.attempts import RunsSuspendedError, resume_runs
 from voltmart.plans.daily import FULL_CHAIN, SHORT_CHAIN, run_daily, run_history, run_summary
 from voltmart.quality.reconciliation import reconcile_lake
+from voltmart.sources.filesystem import Journal
 
 
 class Crash(Exception):
@@ -28,10 +29,22 @@ def run(spark, lake, tmp_path):
     return start
 
 
-def test_a_run_that_is_repeated_after_its_last_step_writes_nothing_twice(lake, run):
+def test_a_run_that_is_stopped_after_each_table_in_turn_writes_nothing_twice(lake, run, monkeypatch):
+    write, written, at_the_end = Journal.write, set(), []
+
+    def write_and_crash(journal, number, entry):
+        write(journal, number, entry)
+        if number == 1 and "parts" in entry:
+            written.update(entry["parts"])
+            raise Crash
+
     files = {"a.json": export(record("1"), record("1"), record(None), record("2", state="OR")), "b.json": "{"}
-    with pytest.raises(Crash):
-        run(0, files, chain=[*FULL_CHAIN, crash])
+    monkeypatch.setattr(Journal, "write", write_and_crash)
+    while not at_the_end:
+        with pytest.raises(Crash):
+            run(0, None if written else files, chain=[*FULL_CHAIN, at_the_end.append, crash])
+        resume_runs(lake)
+    assert len(written) > len(FULL_CHAIN)
     assert run_summary(run(0)).first().asDict() == {
         "batch_id": "batch_20260101_000000",
         "files_loaded": 1,

@@ -95,11 +95,12 @@ def report_shared_keys(lake: Lake, dimension: Dimension) -> None:
 
     The library's own joins are safe from them, but a tool that joins on the key alone would count rows twice.
     """
-    if len(dimension.columns) == 1:
+    table, report = dimension.table(lake), lake.table(f"governance/shared_keys/{dimension.name}")
+    edition = table.edition()
+    if len(dimension.columns) == 1 or report.mark("checked_edition") == edition.number:
         return
-    shared = dimension.table(lake).read().groupBy(dimension.key).agg(F.count("*").alias("row_count"))
-    report = lake.table(f"governance/shared_keys/{dimension.name}")
-    if not report.replace(shared.where(F.col("row_count") > 1)).isEmpty():
+    keys = table.read(edition).groupBy(dimension.key).agg(F.count("*").alias("row_count"))
+    if not report.replace(keys.where(F.col("row_count") > 1), checked_edition=edition.number).isEmpty():
         log.warning("%s is not unique; the shared keys are listed in %s", dimension.key, report.path)
 
 
