@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.operators.joins import lookup_join
-from voltmart.sources.scratch import materialize
+from voltmart.sources.scratch import materialize, materialize_measured
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, links_per_task: int = 200_000) -> DataFrame:
     """For edges in two columns of one type: every ``node`` that is not the smallest of its ``component``."""
     first, second = edges.columns
     links = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("parent"))
-    links = _shorten(links)
+    links, count = materialize_measured(links, F.count("*"))
+    tasks = count // links_per_task + 1
+    links = _shorten(links, tasks, links_per_task)
     while not _is_settled(links):
-        links = _shorten(_small_star(materialize(_large_star(links))))
+        links = _shorten(_small_star(materialize(_large_star(links))), tasks, links_per_task)
     return links.withColumnRenamed("parent", "component")
 
 
@@ -42,26 +44,35 @@ def _small_star(links: DataFrame) -> DataFrame:
     return joined.select(moved.alias("node"), F.col("smallest").alias("parent"))
 
 
-def _shorten(links: DataFrame) -> DataFrame:
-    """Collapse whatever is connected within one Arrow batch, which saves whole passes at no shuffle."""
+def _shorten(links: DataFrame, tasks: int, most_nodes: int) -> DataFrame:
+    """Collapse whatever is connected within a task, about ``most_nodes`` at a time, which saves whole passes."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root(parents: dict, node):
+        parents = {}
+
+        def root(node):
             while node in parents:
                 parents[node] = parents.get(parents[node], parents[node])
                 node = parents[node]
             return node
 
+        def stars(schema: pa.Schema) -> pa.RecordBatch:
+            nodes = list(parents)
+            return pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)
+
         for batch in batches:
-            parents = {}
             for node, parent in zip(batch["node"].to_pylist(), batch["parent"].to_pylist(), strict=True):
-                smaller, larger = sorted((root(parents, node), root(parents, parent)))
+                smaller, larger = sorted((root(node), root(parent)))
                 if smaller != larger:
                     parents[larger] = smaller
-            nodes = list(parents)
-            yield pa.record_batch([nodes, [root(parents, node) for node in nodes]], schema=batch.schema)
-
-    return materialize(links.where(F.col("node") != F.col("parent")).distinct().mapInArrow(task, links.schema))
+            if len(parents) >= most_nodes:
+                yield stars(batch.schema)
+                parents.clear()
+        if parents:
+            yield stars(batch.schema)
+
+    distinct = links.where(F.col("node") != F.col("parent")).distinct()
+    return materialize(distinct.coalesce(tasks).mapInArrow(task, links.schema))
 
 
 def _is_settled(links: DataFrame) -> bool:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltmart.sources.scratch import materialize
+from voltmart.sources.scratch import materialize_measured
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -39,8 +39,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     The lookup side is computed and measured first. If it is small it is broadcast. Otherwise the
     rows of the hottest keys are spread over salts, and their lookup rows copied to every salt.
     """
-    lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns))))).first()[0] or 0
+    lookup, size = materialize_measured(lookup, F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns)))))
     if size <= BROADCAST_BYTES:
         return join_on_values(rows, F.broadcast(lookup), key, how)
 
@@ -48,7 +47,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     counts = rows.groupBy(key_hash.alias("hash")).count().where(F.col("count") >= HOT_FROM_ROWS)
     is_hot = key_hash.isin([row["hash"] for row in counts.orderBy(F.desc("count")).take(HOT_KEYS)])
     # The partition id separates exact copies, and unlike a random number it is the same on a retry.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(SALTS))
+    salt = F.pmod(F.hash(F.to_json(F.struct("*")), F.spark_partition_id()), F.lit(SALTS))
     all_salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     return join_on_values(salted, lookup.withColumn("_salt", F.explode(all_salts)), [*key, "_salt"], how).drop("_salt")

@@ -1,8 +1,8 @@
-"""Filling gaps along ordered rows, without sending a whole sequence through one task."""
+"""Filling gaps and summing along ordered rows, without sending a whole sequence through one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.operators.joins import join_on_values
@@ -42,3 +42,27 @@ def fill_gaps(
     joined = join_on_values(sliced, F.broadcast(handed_over), ["_slice", *key], "left")
     completed = {name: F.coalesce(name, F.col("_earlier")[name]) for name in columns}
     return joined.withColumns(completed).select(rows.columns)
+
+
+def with_total_before(rows: DataFrame, key: Sequence[str], order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add the column ``name``: the sum of ``amount`` over the earlier rows of the same key.
+
+    Like :func:`fill_gaps` it sums within even slices and hands one row per slice over to the next.
+    Rows that tie in ``order`` are counted one after the other.
+    """
+
+    def so_far(window: Window, column: str) -> Column:
+        return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    sliced = rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = materialize(sliced.withColumn(name, so_far(Window.partitionBy("_slice", *key).orderBy(*order), amount)))
+
+    totals = sliced.groupBy("_slice", *key).agg(F.sum(amount).alias("_total"))
+    handed_over = top_per_key(totals, ["_slice"], list(map(F.desc, key)), 1, "_place").select(
+        F.lead("_slice").over(Window.orderBy("_slice")).alias("_slice"),
+        *key,
+        so_far(Window.partitionBy(*key).orderBy(totals["_slice"]), "_total").alias("_earlier"),
+    )
+    # One row per partition, so the broadcast does not grow with the rows.
+    joined = join_on_values(sliced, F.broadcast(handed_over), ["_slice", *key], "left")
+    return joined.select(*rows.columns, (F.col(name) - F.col(amount) + F.coalesce("_earlier", F.lit(0))).alias(name))

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit the library's jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,3 +42,14 @@ def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> Spar
         if name.startswith("fs.") or session.conf.isModifiable(name):
             session.conf.set(name, value)
     return session
+
+
+@contextmanager
+def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Holds for the jobs that run within; for DataFrames that already belong to ``spark``."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

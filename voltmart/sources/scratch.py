@@ -1,12 +1,12 @@
 """Working space in the cluster's shared folder, so that no result depends on one executor staying alive."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from voltmart.sources.filesystem import OwnFolder, SharedPath, as_pattern
 
@@ -35,12 +35,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The files are this call's own. They go when the :func:`scratch_scope` around it ends, or else the application.
     """
+    return _write_and_read(rows, _SCOPE.get())
+
+
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and a count or sum over the rows that is taken while they are written; 0 for no rows."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, measure.alias("measure")))
+    return written, observation.get["measure"] or 0
+
+
+def materialize_built(build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove at once whatever it materialized on the way."""
+    outer = _SCOPE.get()
+    with scratch_scope():
+        return _write_and_read(build(), outer)
+
+
+def _write_and_read(rows: DataFrame, scope: ExitStack | None) -> DataFrame:
     spark = rows.sparkSession
     folder = OwnFolder(spark, f"{shared_folder(spark)}/voltmart")
-    rows.write.parquet(folder.qualified())
-    if scope := _SCOPE.get():
+    if scope:
         scope.callback(folder.remove)
-    else:
+    rows.write.parquet(folder.qualified())
+    if not scope:
         folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(as_pattern(folder.qualified()))
 
