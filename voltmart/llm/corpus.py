@@ -30,8 +30,7 @@ def whole_text(name: str = "text") -> Column:
 
 def row_key() -> Column:
     """Tells documents apart even where ids repeat or are null. Rows with one id and one text share a key."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("row_key")
+    return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY_TYPE).alias("row_key")
 
 
 def documents_of(docs: DataFrame, keyed: DataFrame) -> DataFrame:
