@@ -29,6 +29,8 @@ def is_json(text):
 WHOLE = '{"meta": {"a": [1.5e3, true]}, "data": [["x\\u00e9", null], 7]}'
 LENIENT = ["{'data': [[1]]}", '{"data": [[NaN]]}', '{"data": [[01]]}', '{"data": [[1],]}', '{"data": [["a\tb"]]}']
 ESCAPING = ['1,{"end_of_document":true}]}', '{"data":[[1]]},{"end_of_document":true}]} x', "1]}", "1,2", '"open']
+ESCAPING += ['{"data":[["a"]]}],"values":[{"data":[["b"]]}']
+LENIENT += ['{"data": [[01.5]]}', '{"data": [[1., 1.5]]}', '{"data": [[+1.5]]}', '{"data": [[1.5]], 2.5: 1}']
 TEXTS = [None, " ", "null", " 17\n", '"text"', *LENIENT, *ESCAPING, *(WHOLE[:end] for end in range(len(WHOLE) + 1))]
 
 
@@ -52,6 +54,11 @@ def test_no_record_is_salvaged_from_invalid_json(spark):
         ('{"data": [[%s]]}' % ("9" * 24), [["9" * 24]]),
         ('{"data": [["a"]], "end_of_document": "x", "fault": 1}', [["a"]]),
         ('{"data": [["a"], {"k": 1, "k": 2}]}', [["a"], None]),
+        ('{"data": ["[\\"b\\"]", {"k": 1, "k": 2}, "\\u005b]"]}', [None, None, None]),
+        ('{"data": [[84.50, 12345678.5 ,0.0004,1e2,\n-0]]}', [["84.50", "12345678.5", "0.0004", "1e2", "-0"]]),
+        ('{"data": [[-0], [1E+2]]}', [["-0"], ["1E+2"]]),
+        ('{"n": 1.0, "data": [["\\"1.50,", -7, 0, 0.10]]}', [['"1.50,', "-7", "0", "0.10"]]),
+        ('{"data": [[[1.50], {"a":2e-3}]]}', [["[1.50]", '{"a":2e-3}']]),
         ('{"data": []}', []),
         ('{"DATA": [["a"]], "meta": {"data": [["b"]]}}', None),
         ('[{"data": [["a"]]}]', None),
@@ -61,6 +68,12 @@ def test_records_are_the_elements_of_the_top_level_data_array(spark, text, recor
     assert evaluate(spark, documents.document_records("text"), [text]) == [records]
 
 
+def test_bare_numbers_are_typed_by_their_own_digits_in_a_document_of_any_length(spark):
+    text = '{"data": [%s[84.50, 12345678.5, 0.0004, 1e2, -0]]}' % ('["a\\n", 1], ' * 50_000)
+    typed = F.transform(F.element_at(documents.document_records("text"), -1), fields.whole_number)
+    assert evaluate(spark, typed, [text]) == [[85, 12345679, 0, None, 0]]
+
+
 def test_numbers_round_half_away_from_zero_and_fit_64_bits(spark):
     largest = 2**63 - 1
     accepted = {" 2021 ": 2021, "84.5": 85, "-84.5": -85, "+.4": 0, "5.": 5, "0" * 50 + "7": 7, "1." + "4" * 60: 1}

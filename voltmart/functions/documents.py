@@ -15,37 +15,60 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
-# Drawn anew by each application, so that no document can hold it.
-_END_KEY = f"end_{uuid4().hex}"
+# Drawn anew by each application, so that no document can hold them.
+_VALUES_KEY, _END_KEY, _NUMBER_MARK = (f"{name}_{uuid4().hex}" for name in ("values", "end", "number"))
 _END_MARK = f'{{"{_END_KEY}":true}}'
 
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_VALUE_END = r"(?=\s*+[,\]}])"
+# Spark reads a number with a fraction or an exponent, and -0, as a double and prints that. This pattern is
+# quick to search for and matches at least every document with such a number.
+_MAY_BE_RESPELLED = rf"[.eE-](?:(?<=-)0|(?<!-)[+-]?[0-9]++){_VALUE_END}"
+# All up to the next such number outside a string, and the number.
+_UP_TO_RESPELLED = (
+    rf'\G((?:"{_STRING_BODY}"|[^"0-9-]++|(?:-?[1-9][0-9]*+|0){_VALUE_END})*+)'
+    rf"(-?(?:[1-9][0-9]*+|0)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?){_VALUE_END}"
+)
+_KEY_OR_STRING = rf'("{_STRING_BODY}"(?=\s*+:))|("){_STRING_BODY}(")'
+
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often ``use`` mentions it."""
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def _parse_with_end_mark(document: str, value_type: str) -> Column:
+def _parse_with_end_mark(document: Column | str, value_type: str) -> Column:
     """The document and an end mark as a two-element array; null unless both parse without a fault.
 
     ``from_json`` ignores whatever follows the first value and salvages parts of broken text. Only
     a document that is exactly one JSON value leaves the mark standing as the second element.
     """
-    wrapped = F.concat(F.lit('{"values":['), document, F.lit(f",{_END_MARK}]}}"))
-    parsed = F.from_json(wrapped, f"values array<{value_type}>, fault string", _STRICT_JSON)
-    return _once(parsed, lambda p: F.when(p["fault"].isNull() & (F.size(p["values"]) == 2), p["values"]))
+    wrapped = F.concat(F.lit(f'{{"{_VALUES_KEY}":['), document, F.lit(f",{_END_MARK}]}}"))
+    parsed = F.from_json(wrapped, f"{_VALUES_KEY} array<{value_type}>, fault string", _STRICT_JSON)
+    return _once(parsed, lambda p: F.when(p["fault"].isNull() & (F.size(p[_VALUES_KEY]) == 2), p[_VALUES_KEY]))
 
 
-def _data_array(document: str, element_type: str) -> Column:
+def _data_array(document: Column | str, element_type: str) -> Column:
     values = _parse_with_end_mark(document, f"struct<data:array<{element_type}>,{_END_KEY}:boolean>")
     return _once(values, lambda pair: F.when(F.get(pair, 1)[_END_KEY], F.get(pair, 0)["data"]))
 
 
-def _element_fields(text: Column, value: Column) -> Column:
-    """One element's fields. Its ``text`` looks the same for an array and for a string that spells one."""
-    has_items = F.try_variant_get(value, "$[0]", "variant").isNotNull()
-    is_array = value.isNull() | has_items | (F.to_json(value) == "[]")
-    return F.when(is_array, F.from_json(text, "array<string>"))
+def _marked_elements(document: str) -> Column:
+    """The elements as text, with the numbers that Spark would respell as marked strings.
+
+    Only a well-formed number becomes a string, so the document is valid exactly if it was before.
+    """
+    return _data_array(F.regexp_replace(document, _UP_TO_RESPELLED, f'$1"{_NUMBER_MARK}$2"'), "string")
+
+
+def _unmarked(text: Column) -> Column:
+    """Gives back the digits of a marked number, be it the whole text or nested in JSON text."""
+    return F.regexp_replace(text, f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]++)"', "$1")
+
+
+def _element_fields(text: Column, shape: Column) -> Column:
+    """One element's fields. A string may spell an array, but in its ``shape`` all strings are empty."""
+    return F.when(shape.startswith("["), F.transform(F.from_json(text, "array<string>"), _unmarked))
 
 
 @cache
@@ -58,23 +81,25 @@ def is_valid_json(document: str) -> Column:
 def document_records(document: str) -> Column:
     """The document's records, each an array of field texts; null without a valid ``data`` array.
 
-    An element that is not an array becomes a null record. Such an element fails the one-pass
-    parse, so only the documents that have one pay for reading element by element.
+    An element that is not an array becomes a null record, and a number keeps its digits. One pass
+    manages that for most documents. Only those with a stray element, or with a bare number that is
+    no plain integer, pay for reading element by element.
     """
-    values = F.coalesce(_data_array(document, "variant"), F.array().cast("array<variant>"))
-    one_by_one = F.zip_with(element_texts(document), values, _element_fields)
-    return F.coalesce(_data_array(document, "array<string>"), one_by_one)
+    in_one_pass = F.when(~F.col(document).rlike(_MAY_BE_RESPELLED), _data_array(document, "array<string>"))
+    shapes = _data_array(F.regexp_replace(document, _KEY_OR_STRING, "$1$2$3"), "string")
+    return F.coalesce(in_one_pass, F.zip_with(_marked_elements(document), shapes, _element_fields))
 
 
 @cache
 def element_texts(document: str) -> Column:
     """The elements of the ``data`` array as text, whatever they are; null without a valid one."""
-    return _data_array(document, "string")
+    return F.transform(_marked_elements(document), _unmarked)
 
 
+@cache
 def record_count(document: str) -> Column:
     """The number of records, 0 without a valid ``data`` array."""
-    return size_of(element_texts(document))
+    return size_of(_data_array(document, "string"))
 
 
 def size_of(values: Column | str) -> Column:
