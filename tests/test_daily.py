@@ -1,11 +1,15 @@
 """The daily run: its outputs, restarts and suspension."""
 
+from contextlib import suppress
+from functools import wraps
+
 import pytest
 
 from tests.samples import day, export, land, record, values
 from voltmart.plans import daily, refresh
 from voltmart.plans.attempts import RunsSuspendedError, resume_runs
 from voltmart.plans.daily import FULL_CHAIN, SHORT_CHAIN, run_daily, run_history, run_summary
+from voltmart.quality import reconciliation
 from voltmart.quality.reconciliation import reconcile_lake
 from voltmart.sources.filesystem import Journal
 
@@ -18,6 +22,11 @@ def crash(_):
     raise Crash
 
 
+def crashing_in(failing_step, chain):
+    """The chain with that step dying before it does anything."""
+    return [wraps(step)(lambda run: crash(run)) if step is failing_step else step for step in chain]
+
+
 @pytest.fixture
 def run(spark, lake, tmp_path):
     """Lands the given files, and runs the chain on the given day."""
@@ -30,7 +39,7 @@ def run(spark, lake, tmp_path):
 
 
 def test_a_run_that_is_stopped_after_each_table_in_turn_writes_nothing_twice(lake, run, monkeypatch):
-    write, written, at_the_end = Journal.write, set(), []
+    write, written, finished = Journal.write, set(), None
 
     def write_and_crash(journal, number, entry):
         write(journal, number, entry)
@@ -40,9 +49,9 @@ def test_a_run_that_is_stopped_after_each_table_in_turn_writes_nothing_twice(lak
 
     files = {"a.json": export(record("1"), record("1"), record(None), record("2", state="OR")), "b.json": "{"}
     monkeypatch.setattr(Journal, "write", write_and_crash)
-    while not at_the_end:
-        with pytest.raises(Crash):
-            run(0, None if written else files, chain=[*FULL_CHAIN, at_the_end.append, crash])
+    while not finished:
+        with suppress(Crash):
+            finished = run(0, None if written else files)
         resume_runs(lake)
     assert len(written) > len(FULL_CHAIN)
     assert run_summary(run(0)).first().asDict() == {
@@ -66,7 +75,7 @@ def test_a_run_that_is_stopped_after_each_table_in_turn_writes_nothing_twice(lak
 
 def test_a_stopped_run_is_finished_under_its_own_batch_id_before_the_next(lake, run):
     with pytest.raises(Crash):
-        run(0, {"a.json": export(record("1"))}, chain=[daily.ingest, crash])
+        run(0, {"a.json": export(record("1"))}, chain=crashing_in(daily.refresh_silver_and_fact, SHORT_CHAIN))
     run(1, chain=SHORT_CHAIN)
     run(1, {"b.json": export(record("2"))}, chain=[crash])
     run(2, chain=SHORT_CHAIN)
@@ -78,16 +87,32 @@ def test_a_stopped_run_is_finished_under_its_own_batch_id_before_the_next(lake,
     ]
 
 
-def test_a_reconciliation_by_hand_does_not_make_a_restarted_run_log_twice(lake, run):
+def test_a_stopped_run_is_finished_with_its_own_steps_and_its_own_audit_row(lake, run):
     with pytest.raises(Crash):
-        run(0, {"a.json": export(record("1"))}, chain=[*SHORT_CHAIN, crash])
+        run(0, {"a.json": export(record("1"))}, chain=crashing_in(daily.notify, FULL_CHAIN))
     reconcile_lake(lake, "by hand", day(0.5))
-    run(0, chain=[daily.reconcile])
+    run(0, chain=SHORT_CHAIN)
     assert values(lake.audit.read(), "batch_id") == ["batch_20260101_000000", "by hand"]
+    assert values(lake.notices.read(), "subject") == ["Vehicle register: batch_20260101_000000 finished, PASS"]
+
+
+def test_a_stopped_run_is_not_taken_as_finished_without_a_step_of_its_own(run):
+    with pytest.raises(Crash):
+        run(0, chain=[crash])
+    with pytest.raises(ValueError, match="crash"):
+        run(1, chain=[])
+
+
+def test_a_run_flattens_its_new_documents_once(lake, run, monkeypatch):
+    monkeypatch.setattr(reconciliation, "id_counts", None)
+    run(0, {"a.json": export(record("1"), record("1"))}, chain=SHORT_CHAIN)
+    run(1, {"b.json": export(record("1"), record(None))}, chain=SHORT_CHAIN)
+    counts = values(lake.audit.read(), "bronze_row_count", "bronze_minus_dupes", "overall_status")
+    assert counts == [(2, 1, "PASS"), (4, 2, "PASS")]
 
 
 def test_a_failed_refresh_is_logged_and_stops_what_comes_after_it(lake):
-    stages = [[refresh.Refresh("silver", "ev_registrations", crash)], refresh.FACT_STAGE]
+    stages = [[refresh.Refresh(lambda lake: lake.silver, crash)], refresh.FACT_STAGE]
     with pytest.raises(Crash):
         refresh.refresh_tables(lake, day(0), "1 day", stages)
     assert values(lake.refresh_log.read(), "table_name", "data_timestamp") == [("EV_REGISTRATIONS", None)]
@@ -97,18 +122,21 @@ def test_a_failed_refresh_is_logged_and_stops_what_comes_after_it(lake):
 def test_three_failures_in_a_row_suspend_runs_until_they_are_resumed(lake, run):
     done = []
 
+    def note(finished):
+        done.append(finished)
+
     def fail(number, times):
         for _ in range(times):
             with pytest.raises(Crash):
-                run(number, chain=[crash, done.append])
+                run(number, chain=crashing_in(note, [note]))
 
     fail(0, times=2)
-    run(0, chain=[done.append])
+    run(0, chain=[note])
     fail(1, times=3)
     with pytest.raises(RunsSuspendedError):
-        run(2, chain=[done.append])
+        run(2, chain=[note])
     resume_runs(lake)
-    run(2, chain=[done.append])
+    run(2, chain=[note])
     assert [finished.run_at for finished in done] == [day(0), day(1), day(2)]
 
 

@@ -12,7 +12,7 @@ from voltmart.operators import joins
 from voltmart.operators.components import connected_components
 from voltmart.operators.concurrency import for_each_together
 from voltmart.operators.ranking import newest_per_key
-from voltmart.operators.sequences import fill_gaps
+from voltmart.operators.sequences import fill_gaps, with_total_before
 from voltmart.sources.inputs import literal_rows
 
 
@@ -71,12 +71,22 @@ def test_fill_gaps_hands_values_over_from_slice_to_slice(spark, setting, uncoale
     assert values(filled, *frame.columns) == sorted(expected, key=repr)
 
 
+def test_totals_are_handed_over_from_slice_to_slice(spark, setting, uncoalesced):
+    setting("spark.sql.shuffle.partitions", "9")
+    rng = random.Random(3)
+    rows = [(rng.choice(["hot", "hot", "hot", "a", "z", None]), place, rng.randrange(9)) for place in range(300)]
+    expected = [(*row, sum(size for key, _, size in rows[: row[1]] if key == row[0])) for row in rows]
+    frame = literal_rows(spark, rows, "key string, place long, size long")
+    summed = with_total_before(frame, ["key"], ["place"], "size", "before")
+    assert values(summed, *summed.columns) == sorted(expected, key=repr)
+
+
 def test_connected_components_follow_long_chains_and_hubs(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
     chain = random.Random(5).sample(range(40), 40)
     edges = [*pairwise(chain), *((99, leaf) for leaf in range(50, 70)), (80, 80), (81, 82), (82, 81)]
     expected = [(node, 0) for node in range(1, 40)] + [(node, 50) for node in [*range(51, 70), 99]] + [(82, 81)]
-    components = connected_components(literal_rows(spark, edges, "a long, b long"))
+    components = connected_components(literal_rows(spark, edges, "a long, b long"), links_per_task=4)
     assert sorted(values(components, "node", "component")) == sorted(expected)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import audit_row, day, document, export, frame, record, registration, values
 from voltmart.gold.dimensions import VEHICLE
-from voltmart.gold.fact import fact_rows
+from voltmart.gold.fact import fact_rows, write_star
 from voltmart.gold.refresh import refresh_fact
 from voltmart.quality import metrics, notices, reconciliation
 from voltmart.quality.metrics import DIMENSION_TABLES, FACT, SILVER, Check
@@ -36,9 +36,7 @@ def test_an_audit_row_needs_a_batch_id(spark, lake):
     assert not lake.audit.exists()
 
 
-def test_reconciling_a_lake_notices_lagging_and_lost_rows(spark, lake, monkeypatch):
-    monkeypatch.setattr(reconciliation, "SUM_ID_COUNTS_EVERY", 2)
-
+def test_reconciling_a_lake_notices_lagging_and_lost_rows(spark, lake):
     def load(name, *ids):
         lake.bronze.append(frame(spark, "ev_raw", [document(export(*map(record, ids)), name, day(0))]))
 
@@ -56,7 +54,8 @@ def test_reconciling_a_lake_notices_lagging_and_lost_rows(spark, lake, monkeypat
     assert verdict() == (3, "FAIL", 3, 1, 2)
     load("c.json", None, "3")
     assert verdict() == (4, "FAIL", 4, 1, 2)
-    assert values(lake.bronze_ids.read(), "record_count") == [1, 1, 2, 3]
+    load("d.json", "3", "4")
+    assert reconciliation.stored_counts(lake).first() == (9, 5, 1, 2)
 
 
 def test_declared_checks_count_the_faults_put_in(spark):
@@ -81,6 +80,20 @@ def test_declared_checks_count_the_faults_put_in(spark):
     }
 
 
+def test_the_star_checks_catch_stale_dimensions_in_a_written_star(spark, lake):
+    old = [registration("1")]
+    new = [registration("2", city="New"), registration("2", city="New", electric_utility="NEW LIGHT")]
+    write_star(lake, frame(spark, "ev_registrations", old))
+    write_star(lake, frame(spark, "ev_registrations", old + new), [VEHICLE])
+    results = metrics.readings(metrics.measure_lake(lake, day(0), metrics.STAR_CHECKS))
+    assert results.count() == len(metrics.STAR_CHECKS)
+    assert values(results.where("metric_value > 0"), "metric_name", "columns_checked", "metric_value") == [
+        ("DUPLICATE_COUNT", "dol_vehicle_id", 1),
+        ("ORPHAN_FACT_COUNT", "location_key", 2),
+        ("ORPHAN_FACT_COUNT", "utility_key", 1),
+    ]
+
+
 def test_a_check_of_an_unknown_metric_is_refused():
     with pytest.raises(ValueError, match="BLANK_COUNT"):
         metrics.measure({}, day(0), [Check("BLANK_COUNT", SILVER, ("make",))])
@@ -92,3 +105,6 @@ def test_the_outbox_gets_an_alert_only_if_there_is_an_issue(spark, lake):
     assert not lake.alerts.exists()
     notices.post(lake.alerts, notices.alert(audit, day(0) + timedelta(minutes=59)))
     assert values(lake.alerts.read(), "issue_count", "details") == [(1, "FAIL — gap")]
+    (message,) = lake.alerts.read().collect()
+    assert message.subject.endswith("past hour: 1")
+    assert message.body.split("\n\n") == [notices.ALERT_OPENING, "FAIL — gap", notices.ALERT_ACTION]

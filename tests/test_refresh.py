@@ -1,6 +1,7 @@
 """Incremental refresh must always arrive where a full rebuild does."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from voltmart.plans.refresh import refresh_tables
 from voltmart.silver.merge import refresh_silver
 from voltmart.silver.quarantine import dropped_records
 from voltmart.silver.registrations import newest_registrations
-from voltmart.sources import keyed_tables
 
 
 def load(lake, documents):
@@ -45,6 +45,8 @@ def test_loads_in_any_order_and_grouping_give_the_tables_of_a_full_rebuild(spark
     editions = [table.edition() for table in tables]
     refresh_tables(lake, day(7), "1 day")
     assert [table.edition() for table in tables] == editions
+    modes = {(day(5), "FULL"): 7, (day(5), "INCREMENTAL"): 1, (day(6), "INCREMENTAL"): 8, (day(7), "INCREMENTAL"): 8}
+    assert Counter(values(lake.refresh_log.read(), "logged_at", "refresh_mode")) == modes
 
 
 def test_gold_follows_a_vehicle_that_leaves_its_group_without_reading_silver(lake, monkeypatch):
@@ -58,17 +60,17 @@ def test_gold_follows_a_vehicle_that_leaves_its_group_without_reading_silver(lak
     refresh_gold()
     load(lake, [document(export(record("1", model="NEW"), record("3")), "second.json", day(1))])
     monkeypatch.setattr(lake.silver, "read", None)
+    monkeypatch.setattr(lake.silver, "sides", None)
     refresh_gold()
 
     assert values(VEHICLE.table(lake).read(), "model", "electric_range") == [("NEW", 200), ("ONE", 200)]
     assert values(BY_COUNTY_TYPE.table(lake).read(), "county", "registration_count") == [("King", 3)]
-    assert values(lake.fact.changes_since(1), "dol_vehicle_id") == ["1", "3"]
+    assert values(lake.fact.change_sets(lake.fact.merges_since(1)), "dol_vehicle_id") == ["1", "3"]
 
 
 @pytest.mark.parametrize("name", ["silver/merge_silver_refresh", "gold/refresh_fact_incrementally"])
-def test_tables_in_buckets_give_the_same_results(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(keyed_tables, "BUCKET_BYTES", 2000)
-    monkeypatch.setattr(keyed_tables, "FEWEST_BUCKETS", 1)
+def test_joining_bucket_by_bucket_gives_the_same_results(spark, odd_dir, setting, name):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     query = ready_made_queries()[name.split("/")[1]]
     assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, plain_sql.load(name)))
 

@@ -2,6 +2,7 @@
 
 import random
 import threading
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
@@ -9,12 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tests import odd_tables
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import day, export, land, record, values, write_table
+from tests.samples import day, document, export, land, record, registration, values, write_table
 from voltmart import plain_sql
+from voltmart.bronze import ingest
 from voltmart.gold.aggregates import COUNTY_RANKING
+from voltmart.quality import metrics
+from voltmart.silver.merge import copy_silver
 from voltmart.silver.registrations import with_plain_coordinates
 from voltmart.sources.inputs import stream_table
-from voltmart.streaming import quality, register
+from voltmart.streaming import layers, quality, register
 from voltmart.streaming.batches import append_once
 from voltmart.streaming.landing import file_statuses, follow_landing
 
@@ -116,7 +120,7 @@ def test_a_running_stream_picks_up_files_as_they_land(lake, tmp_path):
     folder, loaded = tmp_path / "landing", threading.Event()
     folder.mkdir()
     land(tmp_path / "upload", {"empty.json": "", "a.json": "{}"})
-    stream = follow_landing(lake, str(folder), every="1 second", after_load=lambda _: loaded.set())
+    stream = follow_landing(lake, str(folder), "1 second", sweep_every=timedelta(0), after_load=lambda _: loaded.set())
     try:
         (tmp_path / "upload").rename(folder / "day")
         assert loaded.wait(120)
@@ -126,6 +130,57 @@ def test_a_running_stream_picks_up_files_as_they_land(lake, tmp_path):
     assert statuses == {"day/a.json": "loaded", "day/empty.json": "rejected"}
 
 
+def test_a_backlog_comes_in_bounded_batches_and_the_folder_is_swept_once(lake, tmp_path, monkeypatch):
+    listings, loads, list_files = [], [], ingest.list_files
+    monkeypatch.setattr(ingest, "list_files", lambda *arguments: listings.append(1) or list_files(*arguments))
+    land(tmp_path / "landing", {f"{number}.json": "{}" for number in range(5)})
+    follow_landing(lake, str(tmp_path / "landing"), files_per_batch=2, after_load=loads.append).awaitTermination()
+    assert (len(listings), len(loads)) == (1, 3)
+    assert values(lake.bronze.read(), "file_name") == [f"{number}.json" for number in range(5)]
+
+
+def test_the_layers_are_measured_once_per_change_whatever_is_replayed(spark, lake, tmp_path, monkeypatch):
+    def arrive(name, *records):
+        write_table(tmp_path / "ev_raw.parquet" / name, "ev_raw", [document(export(*records), "a.json", day(1))])
+
+    def start_stream():
+        checks = [metrics.Check("ROW_COUNT", table, ()) for table in (metrics.FACT, "GOLD.AGG_ADOPTION_BY_COUNTY")]
+        return layers.follow_layers(stream_table(spark, str(tmp_path), "ev_raw"), lake, checks=checks)
+
+    stored = [registration("1", county="Lone"), registration("2")]
+    write_table(tmp_path / "ev_registrations.parquet", "ev_registrations", stored)
+    copy_silver(lake, str(tmp_path))
+    arrive("first", record("1"), record("3"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="pop from empty list"):
+        only_once = [metrics.measure_lake]
+        patch.setattr(layers, "measure_lake", lambda *arguments, **marks: only_once.pop()(*arguments, **marks))
+        start_stream().awaitTermination()
+    arrive("copy", record("1"), record("3"))
+    start_stream().awaitTermination()
+    assert values(lake.metric_results.read(), "measured_value") == [1, 2, 2, 3]
+    assert values(metrics.last_measurement(lake), "measured_value") == [1, 3]
+    assert len(set(values(lake.refresh_log.read(), "table_name"))) == 8
+
+
+def test_the_star_stream_measures_each_change_once(spark, lake, tmp_path):
+    def start_stream():
+        checks = [metrics.Check("ROW_COUNT", metrics.FACT, ())]
+        return register.follow_star(stream_table(spark, str(tmp_path), "ev_registrations", 1), lake, checks=checks)
+
+    for name in "ab":
+        write_table(tmp_path / "ev_registrations.parquet" / name, "ev_registrations", [registration(name)])
+    stop_after_one_batch(start_stream)
+    start_stream().awaitTermination()
+    assert values(lake.metric_results.read(), "measured_value") == [1, 2]
+
+
+def test_the_alert_stream_keeps_no_state(spark, lake, odd_dir):
+    stream = quality.follow_alerts(stream_table(spark, odd_dir, "run_audit"), lake)
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators == []
+    assert all(values(quality.alert_table(lake).read(), "subject"))
+
+
 def test_a_missing_input_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         stream_table(spark, str(tmp_path), "run_audit")

@@ -1,18 +1,21 @@
 """Stored tables: whole editions, merges, and the scratch space beside them."""
 
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import final_plan
 from tests.samples import failing, values
 from voltmart.session import session_with
-from voltmart.sources import keyed_tables, scratch
+from voltmart.sources import scratch
 from voltmart.sources.filesystem import Journal
 from voltmart.sources.inputs import literal_rows
+from voltmart.sources.keyed_tables import KeyedTable, Versioning
 
 PAIR = "key string, value long"
 
@@ -36,7 +39,7 @@ def test_an_unwritten_table_is_empty_only_if_its_schema_is_declared(lake):
 
 @pytest.mark.parametrize("write", ["replace", "append", "upsert", "sync"])
 def test_a_write_that_fails_leaves_the_table_and_its_marks_as_they_were(spark, lake, write):
-    table = lake.keyed_table("table", ["key"])
+    table = lake.table("table") if write == "append" else lake.keyed_table("table", ["key"])
     table.replace(pairs(spark, {"a": 1}), step=1)
     with pytest.raises(Exception, match="lost halfway"):
         getattr(table, write)(failing(table.read(), "value"), step=2)
@@ -69,59 +72,72 @@ def test_the_second_writer_of_an_edition_is_refused(spark, tmp_path):
     assert (len(journal), journal.read(1)) == (1, {"by": "first"})
 
 
-@pytest.mark.parametrize("buckets", [0, 3])
-def test_merges_behave_like_a_dictionary(spark, lake, buckets):
-    rng, keys = random.Random(buckets), [None, "", *"abcdefgh"]
-    table, first = lake.keyed_table("table", ["key"]), {None: 0, "": 0, "a": None, "b": 1}
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_merges_behave_like_a_dictionary_and_their_change_sets_replay_them(spark, tmp_path, buckets):
+    rng, keys = random.Random(buckets), [None, "", "null", *"abcdefg"]
+    table, first = KeyedTable(spark, str(tmp_path), ["key"], buckets, fold_every=2), {None: 9, "": 0, "a": None, "b": 1}
     table.replace(pairs(spark, first))
     expected = first
-    for step, action in enumerate(["upsert", "upsert", "sync", "upsert"]):
-        if step == 1:
-            table.compact(buckets)
-        batch = {key: rng.choice([None, 0, 1]) for key in rng.sample(keys, 5)} | {None: step}
+    for step, action in enumerate(["upsert", "upsert", "sync", "insert_new", "upsert"]):
+        batch = {key: rng.choice([None, 0, 1]) for key in rng.sample(keys, 6)} | {None: step}
         getattr(table, action)(pairs(spark, batch))
-        expected = batch if action == "sync" else expected | batch
+        expected = {"upsert": expected | batch, "sync": batch, "insert_new": batch | expected}[action]
         assert content_of(table.read()) == expected
-
-    def change(key):
-        return "inserted" if key not in first else "deleted" if key not in expected else "updated"
-
-    changed = [(key, change(key), first.get(key)) for key in keys if first.get(key, "-") != expected.get(key, "-")]
-    assert values(table.changes_since(1), "key", "change_type", "before.value") == sorted(changed, key=repr)
+        assert len(table.edition().changes) <= 2
+
+    replayed = dict(first)
+    for merge in table.merges_since(1):
+        for change in table.change_sets([merge]).collect():
+            assert (change.key in replayed) == (change.change_type != "inserted")
+            assert replayed.pop(change.key, None) == (change.before and change.before.value)
+            replayed |= {} if change.change_type == "deleted" else {change.key: change.value}
+    assert replayed == expected
     assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
 
 
 def test_changes_are_unknown_across_a_rebuild(spark, lake):
     table = lake.keyed_table("table", ["key"])
     table.replace(pairs(spark, {"a": 1}))
-    assert table.changes_since(1).isEmpty()
+    assert table.merges_since(1) == []
     table.replace(pairs(spark, {"a": 2}))
-    assert table.changes_since(1) is None
+    assert table.merges_since(1) is None
 
 
-def test_many_change_sets_are_folded_in(spark, lake, monkeypatch):
-    monkeypatch.setattr(keyed_tables, "REWRITE_AT_CHANGE_SETS", 2)
-    table = lake.keyed_table("table", ["key"])
-    for number in range(4):
-        table.upsert(pairs(spark, {"last": number, str(number): number}))
-    assert len(table.edition().changes) == 1
-    assert content_of(table.read()) == {"last": 3, "0": 0, "1": 1, "2": 2, "3": 3}
+def test_a_merge_that_changes_nothing_moves_only_the_marks(spark, lake):
+    table, greater = lake.keyed_table("table", ["key"]), Versioning(["value"], lambda a, b: a["value"] > b["value"])
+    table.replace(pairs(spark, {"a": 5, None: 5}))
+    table.upsert(pairs(spark, {"a": 4, None: 5}), greater, step=2)
+    assert (table.edition().rows_edition, table.mark("step")) == (1, 2)
+    table.upsert(pairs(spark, {"a": 4, None: 6, "b": 0}), greater)
+    assert content_of(table.read()) == {"a": 5, None: 6, "b": 0}
 
 
-def test_a_large_table_gets_buckets_and_its_stored_rows_are_not_shuffled(spark, lake, setting, monkeypatch):
-    monkeypatch.setattr(keyed_tables, "BUCKET_BYTES", 8000)
-    monkeypatch.setattr(keyed_tables, "FEWEST_BUCKETS", 2)
+def test_stored_rows_are_scanned_once_and_never_shuffled(spark, tmp_path, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    table, stored = lake.keyed_table("table", ["key"]), {str(number): number for number in range(5000)}
-    table.replace(pairs(spark, stored))
+    table = KeyedTable(spark, str(tmp_path), ["key"], buckets=4)
+    table.replace(pairs(spark, {str(number): number for number in range(500)}))
     table.upsert(pairs(spark, {"7": -7, None: 0}))
-    assert table.edition().buckets >= 2
-    assert content_of(table.read()) == stored | {"7": -7, None: 0}
-    # Spark reads buckets as such only where that saves it the shuffle.
-    assert "Bucketed: true" in final_plan(table.read())
-    some = table.read(key_filters=[keyed_tables.KeyFilter(pairs(spark, dict.fromkeys(["7", "8", None, "absent"])))])
-    assert "Bucketed: true" in final_plan(some)
-    assert content_of(some) == {"7": -7, "8": 8, None: 0}
+    joined = table.absent(pairs(spark, {"7": 0, None: 0, "new": 0}))
+    assert content_of(joined) == {"new": 0}
+    for rows in (table.read(), joined, table.repeated_keys()):
+        lines = [(len(re.match("[ :+-]*", line)[0]), line) for line in final_plan(rows).splitlines()]
+        (place,) = [place for place, (_, line) in enumerate(lines) if "FileScan" in line and "voltmart_buckets" in line]
+        depth = lines[place][0]
+        for own_depth, line in reversed(lines[:place]):
+            assert own_depth >= depth or "Exchange" not in line
+            depth = min(depth, own_depth)
+
+
+def test_what_a_build_needed_on_the_way_is_gone_when_its_result_is_there(spark):
+    needed = []
+
+    def build():
+        rows, count = scratch.materialize_measured(spark.range(3), F.count("*"))
+        needed.extend(rows.inputFiles())
+        return rows.withColumn("id", F.col("id") + count)
+
+    assert values(scratch.materialize_built(build), "id") == [3, 4, 5]
+    assert needed and not any(Path(urlparse(name).path).exists() for name in needed)
 
 
 def test_scratch_lies_in_the_shared_folder_and_only_for_its_block(spark):

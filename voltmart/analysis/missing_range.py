@@ -77,14 +77,14 @@ def learn_ranges(rows: DataFrame, current_year: int) -> DataFrame:
     trained = kinds.where(F.col("vehicles") > 0)
     estimates = kinds.withColumn("level", F.lit(mean_log))
     for columns in REFINEMENTS:
-        # A null or empty value is no group to learn from, and finds no match in the join.
+        # A null or empty value is no group to learn from.
         groups = trained.groupBy(*(blank_as_null(kinds.schema[name]).alias(name) for name in columns)).agg(
             F.sum("vehicles").alias("known"),
             F.sum(F.col("log_sum") - F.col("trend") * F.col("vehicles")).alias("known_sum"),
         )
         refined = (F.col("known_sum") + PRIOR_VEHICLES * F.col("level")) / (F.col("known") + PRIOR_VEHICLES)
-        estimates = estimates.join(groups, list(columns), "left").withColumn("level", F.coalesce(refined, "level"))
-        estimates = estimates.drop("known", "known_sum")
+        estimates = lookup_join(estimates, groups.dropna(subset=list(columns)), columns)
+        estimates = estimates.withColumn("level", F.coalesce(refined, "level")).drop("known", "known_sum")
     miles = F.greatest(F.round(F.exp(F.col("level") + F.col("trend")), 1), F.lit(1.0))
     return estimates.select(*KIND, miles.alias("estimated_range"))
 

@@ -11,7 +11,7 @@ from voltmart.functions.ratios import total
 from voltmart.functions.timestamps import batch_id_at, timestamp
 from voltmart.lake import Lake
 from voltmart.sources.landing import LISTING_COLUMNS, list_files, read_files
-from voltmart.sources.scratch import materialize, scratch_scope
+from voltmart.sources.scratch import materialize_measured, measured, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +34,17 @@ def file_text() -> Column:
     return F.try_validate_utf8(F.col("content").cast("string"))
 
 
+def _loaded_names(lake: Lake) -> DataFrame:
+    """The names in bronze, from a narrow table that follows it, so that no load has to open all its files."""
+    if new := lake.new_documents(lake.loaded_files, spread=False):
+        documents, marks = new
+        lake.loaded_files.append(documents.select("file_name").distinct(), **marks)
+    return lake.loaded_files.read()
+
+
 def _not_yet_seen(files: DataFrame, lake: Lake) -> DataFrame:
     """Leave out files that bronze holds by name, and rejected files that have not changed since."""
-    unloaded = files.join(lake.bronze.read().select("file_name").distinct(), "file_name", "left_anti")
+    unloaded = files.join(_loaded_names(lake), "file_name", "left_anti")
     # Spark's file stream knows a file's time to the millisecond only.
     version = F.struct("file_name", "size_bytes", F.date_trunc("millisecond", "modified_at").alias("modified_at"))
     rejected = lake.rejected_files.read().select(version.alias("rejected_version"))
@@ -56,8 +64,8 @@ def ingest_folder(lake: Lake, folder: str, run_at: datetime, only: Column | None
 @scratch_scope()
 def ingest_listed(lake: Lake, folder: str, listing: DataFrame, run_at: datetime) -> int:
     """:func:`ingest_folder` for the files of a ``listing``. Only names are joined; no content is ever shuffled."""
-    waiting = materialize(_not_yet_seen(listing.where(is_export()), lake))
-    count, size = waiting.agg(F.count("*"), total("size_bytes")).first()
+    unseen = _not_yet_seen(listing.where(is_export()), lake)
+    waiting, (count, size) = materialize_measured(unseen, F.struct(F.count("*"), total("size_bytes")))
     if count:
         _load_files(lake, read_files(waiting, folder, size), waiting, run_at)
     return count
@@ -80,7 +88,8 @@ def _load_files(lake: Lake, files: DataFrame, listing: DataFrame, run_at: dateti
 
     reason = F.when(F.col("size_bytes") == 0, "empty file").otherwise("not valid JSON").alias("reason")
     rejected = listing.join(loaded, "file_name", "left_anti").select(*LISTING_COLUMNS, batch_id, reason)
-    if not lake.rejected_files.append(rejected).isEmpty():
+    _, count = measured(rejected, F.count("*"), lake.rejected_files.append)
+    if count:
         log.warning("some files are not valid JSON and were not loaded; see %s", lake.rejected_files.path)
 
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from voltmart.functions.keys import blank_as_null, hash_key, key_split
 from voltmart.functions.rules import is_in_state, is_researched
 from voltmart.lake import Lake
 from voltmart.sources.keyed_tables import KeyedTable
+from voltmart.sources.scratch import measured
 
 log = logging.getLogger(__name__)
 
@@ -97,10 +99,11 @@ def report_shared_keys(lake: Lake, dimension: Dimension) -> None:
     """
     table, report = dimension.table(lake), lake.table(f"governance/shared_keys/{dimension.name}")
     edition = table.edition()
-    if len(dimension.columns) == 1 or report.mark("checked_edition") == edition.number:
+    if len(dimension.columns) == 1 or report.mark("checked_edition") == edition.rows_edition:
         return
-    keys = table.read(edition).groupBy(dimension.key).agg(F.count("*").alias("row_count"))
-    if not report.replace(keys.where(F.col("row_count") > 1), checked_edition=edition.number).isEmpty():
+    shared = table.read(edition).groupBy(dimension.key).agg(F.count("*").alias("row_count")).where("row_count > 1")
+    _, count = measured(shared, F.count("*"), partial(report.replace, checked_edition=edition.rows_edition))
+    if count:
         log.warning("%s is not unique; the shared keys are listed in %s", dimension.key, report.path)
 
 

@@ -1,11 +1,14 @@
 """The fact table: one row per silver row."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltmart.gold.dimensions import DIMENSIONS
+from voltmart.gold.dimensions import DIMENSIONS, Dimension
+from voltmart.lake import Lake
+from voltmart.operators.concurrency import for_each_together
 
 FACT_COLUMNS = (
     "registration_key",
@@ -36,3 +39,9 @@ def fact_row() -> Column:
 def fact_rows(silver: DataFrame) -> DataFrame:
     """Silver rows keyed to the dimensions. Keys are hashes of the row's own values, so nothing is joined."""
     return silver.select(*_fact_values())
+
+
+def write_star(lake: Lake, silver: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
+    """Replace the lake's fact and ``dimensions`` by those of ``silver``, which may repeat vehicles."""
+    star = {lake.unkeyed_fact: fact_rows(silver)} | {part.table(lake): part.build(silver) for part in dimensions}
+    for_each_together(lake.spark, lambda table: table.replace(star[table]), star)

@@ -1,6 +1,6 @@
 """Ready-made jobs that write gold. Each works in a fresh lake and returns what it wrote."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from voltmart.gold.refresh import refresh_aggregate, refresh_dimension, refresh_
 from voltmart.lake import Lake
 from voltmart.operators.joins import union_all
 from voltmart.silver.merge import refresh_silver, take_over
-from voltmart.silver.registrations import SILVER_COLUMNS, with_plain_coordinates
+from voltmart.silver.registrations import with_plain_coordinates
 from voltmart.sources.inputs import read_table
 from voltmart.sources.keyed_tables import DELETED, UPDATED
 
@@ -31,12 +31,10 @@ def _write_aggregate(spark: SparkSession, data_dir: str, aggregate: Aggregate) -
     return aggregate.table(Lake.fresh(spark, aggregate.name)).replace(rows)
 
 
-def _refresh_around_merge(
-    spark: SparkSession, data_dir: str, refresh: Callable[[Lake], None], columns: Sequence[str] = SILVER_COLUMNS
-) -> Lake:
+def _refresh_around_merge(spark: SparkSession, data_dir: str, refresh: Callable[[Lake], None]) -> Lake:
     """Build a gold table from the stored silver as its edition 1, merge bronze, and refresh the table."""
     lake = Lake.fresh(spark, "gold-refresh")
-    take_over(lake, data_dir, columns)
+    take_over(lake, data_dir)
     refresh(lake)
     refresh_silver(lake)
     refresh(lake)
@@ -61,7 +59,7 @@ def gold_dim_utility(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_fact_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table: every silver row, with keys to the three dimensions."""
     silver = read_table(spark, data_dir, "ev_registrations", spread=True)
-    fact = Lake.fresh(spark, "fact").fact.replace(fact_rows(silver))
+    fact = Lake.fresh(spark, "fact").unkeyed_fact.replace(fact_rows(silver))
     return with_plain_coordinates(fact.select(*FACT_COLUMNS))
 
 
@@ -89,7 +87,7 @@ def dimension_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_fact_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the fact table after a silver merge, and list the rows inserted and replaced."""
     lake = _refresh_around_merge(spark, data_dir, refresh_fact)
-    return lake.fact.changes_since(1).select(
+    return lake.fact.change_sets(lake.fact.merges_since(1)).select(
         "dol_vehicle_id",
         "change_type",
         "registration_key",
@@ -104,9 +102,9 @@ def refresh_fact_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_dim_vehicle_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the vehicle dimension after a silver merge, and list the groups that came, went or changed range."""
-    lake = _refresh_around_merge(spark, data_dir, partial(refresh_dimension, dimension=VEHICLE), VEHICLE.silver_columns)
+    table = VEHICLE.table(_refresh_around_merge(spark, data_dir, partial(refresh_dimension, dimension=VEHICLE)))
     change_type = F.col("change_type")
-    changes = VEHICLE.table(lake).changes_since(1).select(
+    changes = table.change_sets(table.merges_since(1)).select(
         *VEHICLE.columns,
         change_type,
         F.col("before.electric_range").alias("range_before"),
@@ -118,7 +116,7 @@ def refresh_dim_vehicle_incrementally(spark: SparkSession, data_dir: str) -> Dat
 def refresh_aggregates_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the county and type aggregate after a silver merge, and show each group before and after."""
     refresh = partial(refresh_aggregate, aggregate=BY_COUNTY_TYPE)
-    table = BY_COUNTY_TYPE.table(_refresh_around_merge(spark, data_dir, refresh, BY_COUNTY_TYPE.silver_columns))
+    table = BY_COUNTY_TYPE.table(_refresh_around_merge(spark, data_dir, refresh))
     before = table.read(table.edition(1)).select("county", "ev_type", F.col("registration_count").alias("count_before"))
     after = table.read().withColumnRenamed("registration_count", "count_after")
     counts = union_all([before, after]).groupBy("county", "ev_type")

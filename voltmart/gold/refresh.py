@@ -8,11 +8,13 @@ which has a row per group rather than per vehicle.
 Every table is marked with the silver edition that it reflects, so a repeated refresh does nothing.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltmart.gold.aggregates import ROW_COUNT, Aggregate
-from voltmart.gold.dimensions import Dimension, report_shared_keys
+from voltmart.gold.aggregates import AGGREGATES, ROW_COUNT, Aggregate
+from voltmart.gold.dimensions import DIMENSIONS, Dimension, report_shared_keys
 from voltmart.gold.fact import fact_row, fact_rows
 from voltmart.lake import Lake
 from voltmart.sources.keyed_tables import KeyedTable, signed_rows
@@ -20,52 +22,82 @@ from voltmart.sources.tables import Edition, Table
 
 SILVER_EDITION = "silver_edition"
 
+Summary = Dimension | Aggregate
+
 
-def _unseen_changes(table: Table, silver: KeyedTable, edition: Edition) -> DataFrame | None:
-    """What silver merged since ``table`` last followed it; None if ``table`` needs a full build."""
+def unseen_merges(table: Table, silver: KeyedTable, edition: Edition | None = None) -> list[Edition] | None:
+    """Silver's merges since ``table`` last followed it; None if ``table`` needs a full build."""
     seen = table.mark(SILVER_EDITION)
-    return None if seen is None else silver.changes_since(seen, edition)
+    return None if seen is None else silver.merges_since(seen, edition)
+
+
+@dataclass(frozen=True)
+class Tallies:
+    """The tallies of several ``summaries`` in one table, so that one pass over the changes serves them all."""
+
+    name: str
+    summaries: tuple[Summary, ...]
+
+    @classmethod
+    def of(cls, summary: Summary) -> "Tallies":
+        return cls(summary.name, (summary,))
+
+    def refresh(self, lake: Lake, silver: KeyedTable | None = None) -> DataFrame:
+        """Bring the table up to date with silver, and return its rows."""
+        silver, table = silver or lake.silver, lake.table(f"gold/tallies/{self.name}")
+        edition = silver.edition()
+        if table.mark(SILVER_EDITION) == edition.rows_edition:
+            return table.read()
+        columns = list(dict.fromkeys(name for summary in self.summaries for name in summary.silver_columns))
+
+        def group(summary: Summary) -> Column:
+            values = (F.when(F.lit(name in summary.silver_columns), F.col(name)).alias(name) for name in columns)
+            return F.struct(F.lit(summary.name).alias("summary"), *values)
+
+        def in_each_tally(rows: DataFrame) -> DataFrame:
+            return rows.select(F.inline(F.array(*map(group, self.summaries))), ROW_COUNT)
+
+        merges = unseen_merges(table, silver, edition)
+        if merges is None:
+            rows = in_each_tally(silver.read(edition).withColumn(ROW_COUNT, F.lit(1)))
+        else:
+            rows = table.read().unionByName(in_each_tally(signed_rows(silver.change_sets(merges), columns, ROW_COUNT)))
+        counts = rows.groupBy("summary", *columns).agg(F.sum(ROW_COUNT).alias(ROW_COUNT)).where(F.col(ROW_COUNT) > 0)
+        return table.replace(counts, **{SILVER_EDITION: edition.rows_edition})
+
+    def build(self, summary: Summary, lake: Lake, silver: KeyedTable) -> DataFrame:
+        tally = self.refresh(lake, silver).where(F.col("summary") == summary.name)
+        return summary.build(tally.select(*summary.silver_columns, ROW_COUNT))
 
 
-def _current_tally(lake: Lake, summary: Dimension | Aggregate, silver: KeyedTable, edition: Edition) -> DataFrame:
-    tally = lake.table(f"gold/tallies/{summary.name}")
-    if tally.mark(SILVER_EDITION) == edition.number:
-        return tally.read()
-    columns = summary.silver_columns
-    changes = _unseen_changes(tally, silver, edition)
-    if changes is None:
-        rows = silver.read(edition).withColumn(ROW_COUNT, F.lit(1))
-    else:
-        rows = tally.read().unionByName(signed_rows(changes, columns, ROW_COUNT))
-    counts = rows.groupBy(*columns).agg(F.sum(ROW_COUNT).alias(ROW_COUNT)).where(F.col(ROW_COUNT) > 0)
-    return tally.replace(counts, **{SILVER_EDITION: edition.number})
+ALL_TALLIES = Tallies("all", (*DIMENSIONS, *AGGREGATES))
 
 
-def refresh_dimension(lake: Lake, dimension: Dimension) -> None:
+def refresh_dimension(lake: Lake, dimension: Dimension, tallies: Tallies | None = None) -> None:
     """Merge the dimension rows that appeared, changed or lost their last vehicle."""
-    table, edition = dimension.table(lake), lake.silver.edition()
-    if table.mark(SILVER_EDITION) != edition.number:
-        rows = dimension.build(_current_tally(lake, dimension, lake.silver, edition))
-        table.sync(rows, **{SILVER_EDITION: edition.number})
+    table, wanted = dimension.table(lake), lake.silver.edition().rows_edition
+    if table.mark(SILVER_EDITION) != wanted:
+        rows = (tallies or Tallies.of(dimension)).build(dimension, lake, lake.silver)
+        table.sync(rows, **{SILVER_EDITION: wanted})
     report_shared_keys(lake, dimension)
 
 
-def refresh_aggregate(lake: Lake, aggregate: Aggregate, silver: KeyedTable | None = None) -> None:
+def refresh_aggregate(
+    lake: Lake, aggregate: Aggregate, tallies: Tallies | None = None, silver: KeyedTable | None = None
+) -> None:
     """Write the aggregate's next edition. It is replaced whole, as one change moves many shares and ranks."""
     silver = silver or lake.silver
-    table, edition = aggregate.table(lake), silver.edition()
-    if table.mark(SILVER_EDITION) != edition.number:
-        rows = aggregate.build(_current_tally(lake, aggregate, silver, edition))
-        table.replace(rows, **{SILVER_EDITION: edition.number})
+    table, wanted = aggregate.table(lake), silver.edition().rows_edition
+    if table.mark(SILVER_EDITION) != wanted:
+        rows = (tallies or Tallies.of(aggregate)).build(aggregate, lake, silver)
+        table.replace(rows, **{SILVER_EDITION: wanted})
 
 
 def refresh_fact(lake: Lake) -> None:
     """Merge the fact rows of the vehicles that changed in silver, without reading the stored rows of either."""
     edition = lake.silver.edition()
-    if lake.fact.mark(SILVER_EDITION) == edition.number:
-        return
-    changes = _unseen_changes(lake.fact, lake.silver, edition)
-    if changes is None:
-        lake.fact.replace(fact_rows(lake.silver.read(edition)), **{SILVER_EDITION: edition.number})
-    else:
-        lake.fact.mirror(changes, fact_row(), **{SILVER_EDITION: edition.number})
+    merges = unseen_merges(lake.fact, lake.silver, edition)
+    if merges is None:
+        lake.fact.replace(fact_rows(lake.silver.read(edition)), **{SILVER_EDITION: edition.rows_edition})
+    for merge in merges or []:
+        lake.fact.mirror(lake.silver.change_sets([merge]), fact_row(), **{SILVER_EDITION: merge.number})

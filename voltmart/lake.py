@@ -1,5 +1,6 @@
 """The tables of one register, laid out under one root folder."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,27 +12,37 @@ from voltmart.sources.scratch import new_folder
 from voltmart.sources.tables import Mark, Table
 
 VEHICLE_ID = ("dol_vehicle_id",)
+BRONZE_EDITION = "bronze_edition"
+# A table with a row per group or per check gets one bucket for this many of a table with a row per vehicle.
+SUMMARY_BUCKET_RATIO = 64
 
 _REJECTED_FILES = "file_name string, size_bytes bigint, modified_at timestamp_ntz, batch_id string, reason string"
-_BRONZE_IDS = "dol_vehicle_id string, record_count bigint"
 # Parquet looks at a row group's size only every hundred rows or more, and a hundred exports can be gigabytes.
 _FOR_LARGE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 
 
 class Lake:
-    """Names every table once. Creating a lake reads and writes nothing."""
+    """Names every table once. Creating a lake reads and writes nothing.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Tables with a row per vehicle are written in so many ``buckets``, by default one per shuffle partition.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.root = SharedPath(spark, root).qualified()
 
         self.bronze = Table(spark, f"{self.root}/bronze/ev_raw", SCHEMAS["ev_raw"], _FOR_LARGE_ROWS)
+        self.loaded_files = self.table("bronze/loaded_files", "file_name string")
         self.rejected_files = self.table("bronze/rejected_files", _REJECTED_FILES)
         self.silver = self.keyed_table("silver/ev_registrations", VEHICLE_ID)
         self.quarantine = self.table("silver/quarantine")
+        self.vehicle_history = self.table("silver/vehicle_history")
         self.fact = self.keyed_table("gold/fact_ev_registration", VEHICLE_ID)
+        # For writing the fact of a silver kept elsewhere, which may repeat vehicles. Such a fact takes no merges.
+        self.unkeyed_fact = self.table("gold/fact_ev_registration")
 
-        self.bronze_ids = self.table("governance/bronze_ids", _BRONZE_IDS)
+        self.bronze_ids = self.keyed_table("governance/bronze_ids", VEHICLE_ID, "dol_vehicle_id string")
         self.audit = self.table("governance/run_audit", SCHEMAS["run_audit"])
         self.metric_results = self.table("governance/metric_results", SCHEMAS["metric_results"])
         self.refresh_log = self.table("governance/refresh_log", SCHEMAS["refresh_log"])
@@ -48,17 +59,18 @@ class Lake:
         return Table(self.spark, f"{self.root}/{name}", schema)
 
     def keyed_table(self, name: str, key: Sequence[str], schema: str | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", key, schema)
+        buckets = self.buckets if tuple(key) == VEHICLE_ID else math.ceil(self.buckets / SUMMARY_BUCKET_RATIO)
+        return KeyedTable(self.spark, f"{self.root}/{name}", key, buckets, schema)
 
-    def new_documents(self, follower: Table) -> tuple[DataFrame, dict[str, Mark]] | None:
+    def new_documents(self, follower: Table, spread: bool = True) -> tuple[DataFrame, dict[str, Mark]] | None:
         """The bronze rows that ``follower`` has not taken in, and the marks to write with them; None if it is current.
 
         Rows that were stored late for an old load are among them, as this goes by bronze's files.
         """
-        bronze, seen = self.bronze.edition(), follower.mark("bronze_edition")
+        bronze, seen = self.bronze.edition(), follower.mark(BRONZE_EDITION)
         if seen == bronze.number:
             return None
-        return self.bronze.appended_since(seen or 0, bronze, spread=True), {"bronze_edition": bronze.number}
+        return self.bronze.appended_since(seen or 0, bronze, spread), {BRONZE_EDITION: bronze.number}
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress. It belongs with the tables: move or copy them together."""

@@ -18,10 +18,14 @@ class RunsSuspendedError(RuntimeError):
 
 @dataclass(frozen=True)
 class Attempt:
-    """``unfinished`` counts the attempts in a row, this one included, that did not reach the end."""
+    """``steps`` names the run's chain.
+
+    ``unfinished`` counts the attempts in a row, this one included, that did not reach the end.
+    """
 
     run_at: datetime
     landed_by: datetime | None
+    steps: list[str]
     is_finished: bool = False
     unfinished: int = 0
 
@@ -39,12 +43,12 @@ def _record(lake: Lake, attempt: Attempt) -> None:
     lake.runs.write(len(lake.runs) + 1, vars(attempt) | times)
 
 
-def record_start(lake: Lake, run_at: datetime, landed_by: datetime | None) -> None:
+def record_start(lake: Lake, run_at: datetime, landed_by: datetime | None, steps: list[str]) -> None:
     last = last_attempt(lake)
     failures = last.unfinished if last else 0
     if failures >= SUSPEND_AFTER_FAILURES:
         raise RunsSuspendedError(f"the last {failures} attempts in {lake.root} failed; fix the cause and resume runs")
-    _record(lake, Attempt(run_at, landed_by, unfinished=failures + 1))
+    _record(lake, Attempt(run_at, landed_by, steps, unfinished=failures + 1))
 
 
 def record_finish(lake: Lake) -> None:

@@ -72,7 +72,8 @@ def reconcile(run: Run) -> None:
 
 def notify(run: Run) -> None:
     if not run.has_written(run.lake.notices):
-        run.lake.notices.append(notices.notice(run.lake.audit.read()), daily_run=run.batch_id)
+        own_row = run.lake.audit.read().where(F.col("batch_id") == run.batch_id)
+        run.lake.notices.append(notices.notice(own_row), daily_run=run.batch_id)
 
 
 FULL_CHAIN = (ingest, refresh, measure, reconcile, notify)
@@ -81,13 +82,20 @@ SHORT_CHAIN = (ingest, refresh_silver_and_fact, reconcile)
 
 
 def _attempt(run: Run, chain: Sequence[Step]) -> None:
-    attempts.record_start(run.lake, run.run_at, run.landed_by)
+    attempts.record_start(run.lake, run.run_at, run.landed_by, [step.__name__ for step in chain])
     for step in chain:
         log.info("%s: %s", run.batch_id, step.__name__)
         step(run)
     attempts.record_finish(run.lake)
 
 
+def _chain_of(attempt: attempts.Attempt, given: Sequence[Step]) -> list[Step]:
+    known = {step.__name__: step for step in (*FULL_CHAIN, *SHORT_CHAIN, *given)}
+    if missing := [name for name in attempt.steps if name not in known]:
+        raise ValueError(f"the stopped run of {attempt.run_at} has the steps {missing}; pass a chain that holds them")
+    return [known[name] for name in attempt.steps]
+
+
 def run_daily(
     spark: SparkSession,
     landing_folder: str,
@@ -98,8 +106,9 @@ def run_daily(
 ) -> Run:
     """Run the steps of ``chain`` as of ``run_at``. A step that fails keeps the later ones from running.
 
-    A run that was stopped earlier is finished first, under its own batch id, and a run that has
-    finished is not repeated. With ``landed_by``, files modified later wait for the next run.
+    A run that was stopped earlier is finished first, under its own batch id and with its own steps, which
+    are known by their names. A run that has finished is not repeated. With ``landed_by``, files modified
+    later wait for the next run.
     Raises :class:`~voltmart.plans.attempts.RunsSuspendedError` after three failed attempts in a row.
     """
     run = Run(Lake(spark, lake_folder), landing_folder, run_at, landed_by)
@@ -107,7 +116,7 @@ def run_daily(
     if last and run_at < last.run_at:
         raise ValueError(f"runs go forward in time, and there has been one at {last.run_at}")
     if last and not last.is_finished:
-        _attempt(Run(run.lake, landing_folder, last.run_at, last.landed_by), chain)
+        _attempt(Run(run.lake, landing_folder, last.run_at, last.landed_by), _chain_of(last, chain))
     if not last or run_at > last.run_at:
         _attempt(run, chain)
     return run

@@ -4,54 +4,86 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from operator import attrgetter
+
+from pyspark.sql import functions as F
 
 from voltmart.gold.aggregates import AGGREGATES
 from voltmart.gold.dimensions import DIMENSIONS
-from voltmart.gold.refresh import refresh_aggregate, refresh_dimension, refresh_fact
-from voltmart.lake import Lake
+from voltmart.gold.refresh import ALL_TALLIES, refresh_aggregate, refresh_dimension, refresh_fact, unseen_merges
+from voltmart.lake import BRONZE_EDITION, Lake
 from voltmart.operators.concurrency import for_each_together
-from voltmart.silver.merge import refresh_silver
+from voltmart.quality.reconciliation import note_bronze_ids
+from voltmart.silver.merge import merge_newest, refresh_silver
+from voltmart.silver.registrations import newest_of, record_texts
 from voltmart.sources.inputs import literal_rows
 from voltmart.sources.schemas import SCHEMAS
+from voltmart.sources.scratch import materialize_measured, scratch_scope
+from voltmart.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Refresh:
-    schema: str
-    table: str
-    run: Callable[[Lake], None]
+    """``run`` brings ``table`` up to date. Without a table it only prepares later stages, and is not logged."""
+
+    table: Callable[[Lake], Table] | None
+    run: Callable[[Lake], object]
+
+
+@scratch_scope()
+def refresh_silver_and_ids(lake: Lake) -> None:
+    """Flatten the new documents once, for silver and for the ids that the reconciliation compares it with.
+
+    If the two are not equally far, as after a stop, the reconciliation reads its documents itself.
+    """
+    if lake.silver.mark(BRONZE_EDITION) != lake.bronze_ids.mark(BRONZE_EDITION):
+        refresh_silver(lake)
+    elif new := lake.new_documents(lake.silver):
+        documents, marks = new
+        records, count = materialize_measured(record_texts(documents), F.count("*"))
+        writes = (
+            partial(merge_newest, lake.silver, newest_of(records), **marks),
+            partial(note_bronze_ids, lake, records, count, **marks),
+        )
+        for_each_together(lake.spark, lambda write: write(), writes)
 
 
 # The tables of one stage do not depend on each other. A stage starts when the one before has succeeded.
-SILVER_STAGE = [Refresh("silver", "ev_registrations", refresh_silver)]
-DIMENSION_STAGE = [Refresh("gold", dim.name, partial(refresh_dimension, dimension=dim)) for dim in DIMENSIONS]
-FACT_STAGE = [Refresh("gold", "fact_ev_registration", refresh_fact)]
-AGGREGATE_STAGE = [Refresh("gold", agg.name, partial(refresh_aggregate, aggregate=agg)) for agg in AGGREGATES]
-STAGES = (SILVER_STAGE, DIMENSION_STAGE, FACT_STAGE, AGGREGATE_STAGE)
+SILVER_STAGE = [Refresh(attrgetter("silver"), refresh_silver_and_ids)]
+TALLY_STAGE = [Refresh(None, ALL_TALLIES.refresh)]
+DIMENSION_STAGE = [Refresh(d.table, partial(refresh_dimension, dimension=d, tallies=ALL_TALLIES)) for d in DIMENSIONS]
+FACT_STAGE = [Refresh(attrgetter("fact"), refresh_fact)]
+AGGREGATE_STAGE = [Refresh(a.table, partial(refresh_aggregate, aggregate=a, tallies=ALL_TALLIES)) for a in AGGREGATES]
+GOLD_STAGES = (TALLY_STAGE, DIMENSION_STAGE, FACT_STAGE, AGGREGATE_STAGE)
+STAGES = (SILVER_STAGE, *GOLD_STAGES)
 
 
 def refresh_tables(lake: Lake, as_of: datetime, target_lag: str, stages: Sequence[list[Refresh]] = STAGES) -> None:
     """Bring silver and gold up to the loads made until ``as_of``. Failed attempts are logged too."""
-    succeeded: dict[Refresh, bool] = {}
+    entries = []
 
     def attempt(refresh: Refresh) -> None:
-        succeeded[refresh] = False
-        refresh.run(lake)
-        succeeded[refresh] = True
+        if refresh.table is None:
+            refresh.run(lake)
+            return
+        table, data_time = refresh.table(lake), None
+        layer, name = table.path.upper().split("/")[-2:]
+        mode = "INCREMENTAL" if _can_follow_changes(lake, table) else "FULL"
+        try:
+            refresh.run(lake)
+            data_time = as_of
+        finally:
+            entries.append((name, layer, target_lag, mode, "ACTIVE", data_time, as_of))
 
     try:
         for stage in stages:
             for_each_together(lake.spark, attempt, stage)
     finally:
-        _log_attempts(lake, succeeded, as_of, target_lag)
-
-
-def _log_attempts(lake: Lake, succeeded: dict[Refresh, bool], as_of: datetime, target_lag: str) -> None:
-    last_id = lake.refresh_log.mark("refresh_id", 0)
-    settings = (target_lag, "INCREMENTAL", "ACTIVE")
-    entries = [
-        (number, refresh.table.upper(), refresh.schema.upper(), *settings, as_of if is_done else None, as_of)
-        for number, (refresh, is_done) in enumerate(succeeded.items(), last_id + 1)
-    ]
-    rows = literal_rows(lake.spark, entries, SCHEMAS["refresh_log"]).coalesce(1)
-    lake.refresh_log.append(rows, refresh_id=last_id + len(entries))
+        last_id = lake.refresh_log.mark("refresh_id", 0)
+        numbered = [(number, *entry) for number, entry in enumerate(entries, last_id + 1)]
+        rows = literal_rows(lake.spark, numbered, SCHEMAS["refresh_log"]).coalesce(1)
+        lake.refresh_log.append(rows, refresh_id=last_id + len(entries))
+
+
+def _can_follow_changes(lake: Lake, table: Table) -> bool:
+    return table.exists() if table is lake.silver else unseen_merges(table, lake.silver) is not None

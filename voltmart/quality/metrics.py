@@ -11,15 +11,17 @@ from voltmart.defaults import DATABASE
 from voltmart.functions.ratios import total
 from voltmart.functions.rules import is_implausible_year
 from voltmart.functions.timestamps import timestamp
+from voltmart.gold.aggregates import AGGREGATES
 from voltmart.gold.dimensions import DIMENSIONS, VEHICLE
 from voltmart.lake import Lake
 from voltmart.operators.joins import union_all
-from voltmart.quality.profiling import orphan_keys, repeated_values
-from voltmart.sources.tables import Mark
+from voltmart.sources.keyed_tables import KeyedTable
+from voltmart.sources.tables import Mark, Table
 
 SILVER = "SILVER.EV_REGISTRATIONS"
 FACT = "GOLD.FACT_EV_REGISTRATION"
 DIMENSION_TABLES = {dimension: f"GOLD.{dimension.name.upper()}" for dimension in DIMENSIONS}
+AGGREGATE_TABLES = {aggregate: f"GOLD.{aggregate.name.upper()}" for aggregate in AGGREGATES}
 
 METRIC_SCHEMA = "GOVERNANCE"
 STALE_AFTER_SECONDS = 3600
@@ -54,6 +56,8 @@ STAR_CHECKS = (
     *(Check("ORPHAN_FACT_COUNT", FACT, (dimension.key,), table) for dimension, table in DIMENSION_TABLES.items()),
 )
 
+SIZE_CHECKS = tuple(Check("ROW_COUNT", name, ()) for name in (FACT, *(DIMENSION_TABLES | AGGREGATE_TABLES).values()))
+
 # Metrics that are one aggregate of (measuring time, *columns). All those of a table share one scan.
 SCAN_METRICS: dict[str, Callable[..., Column]] = {
     "NULL_COUNT": lambda _, value: F.count_if(value.isNull()),
@@ -64,17 +68,38 @@ SCAN_METRICS: dict[str, Callable[..., Column]] = {
 }
 
 
-def _duplicate_count(tables: Mapping[str, DataFrame], check: Check) -> DataFrame:
-    return repeated_values(tables[check.table], *check.columns).agg(F.count("*").alias("value"))
+Tables = Mapping[str, DataFrame | Table]
+
+
+def _rows(table: DataFrame | Table) -> DataFrame:
+    return table.read() if isinstance(table, Table) else table
+
+
+def _duplicate_counts(tables: Tables, checks: Mapping[int, Check]) -> DataFrame:
+    def repeated(number: int, check: Check) -> DataFrame:
+        table, columns = tables[check.table], list(check.columns)
+        is_own_key = isinstance(table, KeyedTable) and table.key == columns
+        groups = table.repeated_keys() if is_own_key else _rows(table).groupBy(columns).count().where("count > 1")
+        return groups.dropna(subset=columns).select(F.lit(number).alias("check"), F.lit(1).alias("faults"))
+
+    return union_all(repeated(*numbered) for numbered in checks.items())
+
+
+def _orphan_counts(tables: Tables, checks: Mapping[int, Check]) -> DataFrame:
+    """One pass reduces the table to a row per key of every check, so a popular key weighs no more than a rare one."""
 
+    def key(number: int) -> list[Column]:
+        return [F.lit(number).alias("check"), F.col(*checks[number].columns).cast("string").alias("key")]
 
-def _orphan_count(tables: Mapping[str, DataFrame], check: Check) -> DataFrame:
-    orphans = orphan_keys(tables[check.table], tables[check.against], *check.columns)
-    return orphans.agg(total("orphan_rows").alias("value"))
+    (table,) = {check.table for check in checks.values()}
+    keys = _rows(tables[table]).select(F.inline(F.array(*(F.struct(*key(number)) for number in checks))))
+    counts = keys.where("key IS NOT NULL").groupBy("check", "key").agg(F.count("*").alias("faults"))
+    known = union_all(_rows(tables[check.against]).select(key(number)) for number, check in checks.items())
+    return counts.join(known, ["check", "key"], "anti").drop("key")
 
 
-# Metrics that have to group the table, and so run on their own.
-GROUPING_METRICS = {"DUPLICATE_COUNT": _duplicate_count, "ORPHAN_FACT_COUNT": _orphan_count}
+# Metrics that have to group a table. From its checks by number, each gives rows of ``check`` and ``faults``.
+GROUPING_METRICS = {"DUPLICATE_COUNT": _duplicate_counts, "ORPHAN_FACT_COUNT": _orphan_counts}
 
 
 def _result(check: Check, value: Column, measured_at: datetime) -> Column:
@@ -87,35 +112,60 @@ def _result(check: Check, value: Column, measured_at: datetime) -> Column:
         F.lit(DATABASE).alias("table_database"),
         F.lit(schema).alias("table_schema"),
         F.lit(table).alias("table_name"),
-        F.lit(list(check.columns)).alias("column_names"),
+        F.lit(list(check.columns)).cast("array<string>").alias("column_names"),
         value.alias("measured_value"),
     )
 
 
-def measure(tables: Mapping[str, DataFrame], measured_at: datetime, checks: Sequence[Check] = CHECKS) -> DataFrame:
+def measure(tables: Tables, measured_at: datetime, checks: Sequence[Check] = CHECKS) -> DataFrame:
     """One row per check, in the schema of the metric results table. ``tables`` is keyed as the checks name them."""
     if unknown := {check.metric for check in checks} - SCAN_METRICS.keys() - GROUPING_METRICS.keys():
         raise ValueError(f"unknown metrics: {sorted(unknown)}")
 
     scans: dict[str, list[Column]] = {}
-    results = []
-    for check in checks:
+    groupings: dict[tuple[str, str], dict[int, Check]] = {}
+    sums = []
+    for number, check in enumerate(checks):
         if check.metric in SCAN_METRICS:
             value = SCAN_METRICS[check.metric](measured_at, *map(F.col, check.columns))
             scans.setdefault(check.table, []).append(_result(check, value, measured_at))
         else:
-            measured = GROUPING_METRICS[check.metric](tables, check)
-            results.append(measured.select(F.array(_result(check, F.col("value"), measured_at)).alias("results")))
-    results += [tables[table].agg(F.array(*values).alias("results")) for table, values in scans.items()]
+            groupings.setdefault((check.metric, check.table), {})[number] = check
+            sums.append(_result(check, total(F.when(F.col("check") == number, F.col("faults"))), measured_at))
+    results = [_rows(tables[table]).agg(F.array(*values).alias("results")) for table, values in scans.items()]
+    if sums:
+        faults = union_all(GROUPING_METRICS[metric](tables, numbered) for (metric, _), numbered in groupings.items())
+        results.append(faults.agg(F.array(*sums).alias("results")))
     return union_all(results).select(F.inline("results"))
 
 
+def _stored_tables(lake: Lake, checks: Sequence[Check]) -> dict[str, Table]:
+    stored = {name: summary.table(lake) for summary, name in (DIMENSION_TABLES | AGGREGATE_TABLES).items()}
+    stored |= {SILVER: lake.silver, FACT: lake.fact}
+    return {name: stored[name] for check in checks for name in (check.table, check.against) if name}
+
+
 def measure_lake(lake: Lake, measured_at: datetime, checks: Sequence[Check] = CHECKS, **marks: Mark) -> DataFrame:
     """Measure the lake's stored tables, append the results to its log, and return them as written."""
-    stored = {SILVER: lake.silver, FACT: lake.fact} | {name: dim.table(lake) for dim, name in DIMENSION_TABLES.items()}
-    needed = {name for check in checks for name in (check.table, check.against) if name}
-    tables = {name: stored[name].read() for name in needed}
-    return lake.metric_results.append(measure(tables, measured_at, checks), **marks)
+    return lake.metric_results.append(measure(_stored_tables(lake, checks), measured_at, checks), **marks)
+
+
+def measure_if_changed(lake: Lake, measured_at: datetime, checks: Sequence[Check], name: str) -> None:
+    """:func:`measure_lake`, unless the checked tables are as they were when last measured under this ``name``."""
+    state = " ".join(str(table.edition().rows_edition) for table in _stored_tables(lake, checks).values())
+    if checks and lake.metric_results.mark(name) != state:
+        measure_lake(lake, measured_at, checks, **{name: state})
+
+
+def last_measurement(lake: Lake) -> DataFrame:
+    """The results that were appended to the lake's log last."""
+    return lake.metric_results.appended_since(max(lake.metric_results.edition().number - 1, 0))
+
+
+def readings(results: DataFrame) -> DataFrame:
+    """Logged results by the short names of their table, metric and columns."""
+    value = F.col("measured_value").alias("metric_value")
+    return results.select("measurement_time", "table_name", "metric_name", columns_checked(), value)
 
 
 def is_ours() -> Column:

@@ -11,6 +11,9 @@ from voltmart.sources.tables import Mark, Table
 
 ALERT_LOOKBACK = timedelta(hours=1)
 
+ALERT_OPENING = "The layers of the vehicle register did not agree in the past hour:"
+ALERT_ACTION = "Open the reconciliation history and the refresh status to see which layer is behind."
+
 # The labelled lines of a notice, in order.
 NOTICE_LINES = {
     "Status": "overall_status",
@@ -29,18 +32,27 @@ def issue_details() -> Column:
     return F.array_join(F.sort_array(issues)["line"], "\n").alias("details")
 
 
+def with_alert_message(alerts: DataFrame, issue_count: Column) -> DataFrame:
+    """Add the ``subject`` and the ``body`` that a mailer sends for each row with ``details``."""
+    subject = F.format_string("Vehicle register: reconciliation issues in the past hour: %d", issue_count)
+    body = F.concat_ws("\n\n", F.lit(ALERT_OPENING), F.nullif("details", F.lit("")), F.lit(ALERT_ACTION))
+    return alerts.withColumns({"subject": subject, "body": body})
+
+
 def alert(audit: DataFrame, checked_at: datetime) -> DataFrame:
     """One row on the failed and doubtful reconciliations since an hour before the check; none if all is well."""
     recent = audit.where(is_issue() & (F.col("run_timestamp") > timestamp(checked_at - ALERT_LOOKBACK)))
     summary = recent.agg(timestamp(checked_at).alias("checked_at"), F.count("*").alias("issue_count"), issue_details())
-    return summary.where(F.col("issue_count") > 0)
+    return with_alert_message(summary.where(F.col("issue_count") > 0), F.col("issue_count"))
 
 
 def notice(audit: DataFrame) -> DataFrame:
-    """The text that reports the latest reconciliation; null if that lacks its status or a count."""
+    """The message on the latest reconciliation. Its ``body`` is null if that lacks its status or a count."""
     lines = [F.concat(F.lit(f"\n  {label}: "), F.col(name).cast("string")) for label, name in NOTICE_LINES.items()]
     body = F.concat(F.lit("Latest reconciliation:"), *lines).alias("body")
-    return newest_runs(audit, 1).fillna({"notes": "N/A"}).select("audit_id", "batch_id", "run_timestamp", body)
+    subject = F.concat_ws(" ", F.lit("Vehicle register:"), "batch_id", F.lit("finished,"), "overall_status")
+    latest = newest_runs(audit, 1).fillna({"notes": "N/A"})
+    return latest.select("audit_id", "batch_id", "run_timestamp", subject.alias("subject"), body)
 
 
 def post(outbox: Table, message: DataFrame, **marks: Mark) -> DataFrame:

@@ -1,38 +1,32 @@
 """Ready-made quality jobs and reports. Those that write do so in a fresh lake."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voltmart.defaults import ALERT_TIME, RUN_TIME
 from voltmart.functions.timestamps import batch_id_at
-from voltmart.gold.fact import fact_rows
+from voltmart.gold.dimensions import VEHICLE
+from voltmart.gold.fact import fact_rows, write_star
 from voltmart.lake import Lake
 from voltmart.quality import metrics, notices, profiling, reconciliation
-from voltmart.quality.metrics import Check
 from voltmart.silver.registrations import with_flags
 from voltmart.sources.inputs import read_table
 
 
-def _run_checks(spark: SparkSession, data_dir: str, measured_at: datetime, checks: Sequence[Check]) -> DataFrame:
-    silver = read_table(spark, data_dir, "ev_registrations")
-    tables = {metrics.SILVER: with_flags(silver), metrics.FACT: fact_rows(silver)}
-    tables |= {name: dimension.build(silver) for dimension, name in metrics.DIMENSION_TABLES.items()}
-    results = Lake.fresh(spark, "metrics").metric_results.append(metrics.measure(tables, measured_at, checks))
-    value = F.col("measured_value").alias("metric_value")
-    return results.select("measurement_time", "table_name", "metric_name", metrics.columns_checked(), value)
-
-
 def run_quality_metrics(spark: SparkSession, data_dir: str, measured_at: datetime = RUN_TIME) -> DataFrame:
     """Measure the declared checks on silver and the fact, and append them to the results table."""
-    return _run_checks(spark, data_dir, measured_at, metrics.CHECKS)
+    silver = read_table(spark, data_dir, "ev_registrations")
+    tables = {metrics.SILVER: with_flags(silver), metrics.FACT: fact_rows(silver)}
+    tables[metrics.DIMENSION_TABLES[VEHICLE]] = VEHICLE.build(silver)
+    return metrics.readings(Lake.fresh(spark, "metrics").metric_results.append(metrics.measure(tables, measured_at)))
 
 
 def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated keys and orphaned fact rows in the whole star: whatever would make a join gain or lose rows."""
-    return _run_checks(spark, data_dir, RUN_TIME, metrics.STAR_CHECKS).drop("measurement_time")
+    """Write the star, and count the repeated keys and orphaned fact rows that would make a join gain or lose rows."""
+    lake = Lake.fresh(spark, "star-integrity")
+    write_star(lake, read_table(spark, data_dir, "ev_registrations"))
+    return metrics.readings(metrics.measure_lake(lake, RUN_TIME, metrics.STAR_CHECKS)).drop("measurement_time")
 
 
 def column_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +82,10 @@ def reconciliation_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_alert(spark: SparkSession, data_dir: str, checked_at: datetime = ALERT_TIME) -> DataFrame:
     """Put one alert in the outbox if the last hour had failed or doubtful reconciliations."""
     alert = notices.alert(read_table(spark, data_dir, "run_audit"), checked_at)
-    return notices.post(Lake.fresh(spark, "alert").alerts, alert)
+    return notices.post(Lake.fresh(spark, "alert").alerts, alert).drop("subject", "body")
 
 
 def completion_notice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the notice on the latest reconciliation in the outbox."""
-    return notices.post(Lake.fresh(spark, "notice").notices, notices.notice(read_table(spark, data_dir, "run_audit")))
+    notice = notices.notice(read_table(spark, data_dir, "run_audit"))
+    return notices.post(Lake.fresh(spark, "notice").notices, notice).drop("subject")

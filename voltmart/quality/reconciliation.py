@@ -17,12 +17,12 @@ from voltmart.lake import VEHICLE_ID, Lake
 from voltmart.operators.joins import union_all
 from voltmart.operators.sequences import fill_gaps
 from voltmart.quality.metrics import FACT, SILVER
+from voltmart.sources.inputs import literal_rows
+from voltmart.sources.scratch import materialize_measured, scratch_scope
 from voltmart.sources.tables import Mark, Table
 
 COUNTS = ("bronze_row_count", "bronze_minus_dupes", "silver_row_count", "gold_fact_count")
 TARGET_LAG = timedelta(minutes=10)
-# Loads repeat most ids. Summing their counts this often keeps that table about as large as the register.
-SUM_ID_COUNTS_EVERY = 7
 
 # The notes of the audit log, word for word as its readers know them; %d is a signed gap in rows.
 ALL_PASSED = "All reconciliations passed."
@@ -36,33 +36,33 @@ def is_issue() -> Column:
     return F.coalesce(F.col("overall_status").isin("FAIL", "WARN"), F.lit(False))
 
 
-def _records_per_id(*counts: DataFrame) -> DataFrame:
-    return union_all(counts).groupBy(*VEHICLE_ID).agg(F.sum("record_count").alias("record_count"))
+def note_bronze_ids(lake: Lake, records: DataFrame, count: int, **marks: Mark) -> None:
+    """Add the ids of ``count`` new bronze ``records`` to those seen before, which are not shuffled for it."""
+    table = lake.bronze_ids
+    table.insert_new(records.select(*VEHICLE_ID).distinct(), records=table.mark("records", 0) + count, **marks)
 
 
+@scratch_scope()
 def refresh_bronze_ids(lake: Lake) -> None:
-    """Store the id counts of new bronze documents, so that reconciling never parses those again.
+    """Note the ids of new bronze documents, so that reconciling never parses those again.
 
     This takes nothing from silver, which is what makes it a check on silver.
     """
-    table = lake.bronze_ids
-    if new := lake.new_documents(table):
+    if new := lake.new_documents(lake.bronze_ids):
         documents, marks = new
-        if len(table.edition().parts) < SUM_ID_COUNTS_EVERY:
-            table.append(id_counts(documents), **marks)
-        else:
-            table.replace(_records_per_id(table.read(), id_counts(documents)), **marks)
+        note_bronze_ids(lake, *materialize_measured(id_counts(documents), F.sum("record_count")), **marks)
 
 
 def stored_counts(lake: Lake) -> DataFrame:
-    """One row that counts the lake's tables as they are. Only documents without stored id counts are parsed."""
-    counts = [lake.bronze_ids.read()]
+    """One row that counts the lake's tables as they are. Only documents whose ids are not noted yet are parsed."""
+    ids = lake.bronze_ids.read()
+    records = literal_rows(lake.spark, [[lake.bronze_ids.mark("records", 0)]], "record_count bigint")
     if new := lake.new_documents(lake.bronze_ids):
-        documents, _ = new
-        counts.append(id_counts(documents))
-    ids = _records_per_id(*counts).withColumnRenamed("record_count", "bronze_row_count")
+        unnoted = id_counts(new[0])
+        ids, records = union_all([ids, lake.bronze_ids.absent(unnoted)]), union_all([records, unnoted])
     layers = [
-        ids.select("bronze_row_count", F.lit(1).alias("bronze_minus_dupes")),
+        records.select(F.col("record_count").alias("bronze_row_count")),
+        ids.select(F.lit(1).alias("bronze_minus_dupes")),
         lake.silver.read().select(F.lit(1).alias("silver_row_count")),
         lake.fact.read().select(F.lit(1).alias("gold_fact_count")),
     ]

@@ -5,8 +5,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,8 +13,6 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Join by hashing instead of sorting wherever the smaller side's partitions turn out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Late rows may amend any alert, so that state is never dropped and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     # One refresh of the lake generates more classes than the 100 that Spark keeps for the next.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line of every column expression costs more than a small micro-batch does.

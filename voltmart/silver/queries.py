@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmart.lake import Lake
+from voltmart.silver.history import vehicle_versions
 from voltmart.silver.merge import merge_outcomes, refresh_silver, take_over
 from voltmart.silver.quarantine import dropped_records
 from voltmart.silver.registrations import (
@@ -34,3 +35,9 @@ def quarantine_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records that silver drops to the quarantine table, and list them with the reason."""
     dropped = dropped_records(read_table(spark, data_dir, "ev_raw"))
     return Lake.fresh(spark, "quarantine").quarantine.replace(dropped).drop("batch_id", "fields", "stray_text")
+
+
+def vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each vehicle from bronze, with the time during which it held."""
+    history = Lake.fresh(spark, "vehicle-history").vehicle_history
+    return with_plain_coordinates(history.replace(vehicle_versions(read_table(spark, data_dir, "ev_raw"))))

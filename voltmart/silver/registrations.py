@@ -1,5 +1,6 @@
 """The silver row: how raw records are typed, and which of a vehicle's records counts."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -62,10 +63,19 @@ def typed_records(records: DataFrame) -> DataFrame:
     return _typed(records.select(*_field_texts(), *VERSION_ORDER))
 
 
+def record_texts(documents: DataFrame) -> DataFrame:
+    """Every record of bronze ``documents``, with its fields named but still as text."""
+    return flatten(documents).select(*_field_texts(), *VERSION_ORDER)
+
+
+def newest_of(texts: DataFrame, per: Sequence[str] = VEHICLE_ID) -> DataFrame:
+    """The newest of the :func:`record_texts` of each vehicle as a silver row. Only that one is typed."""
+    return _typed(newest_per_key(texts, per, VERSION_ORDER))
+
+
 def newest_registrations(documents: DataFrame) -> DataFrame:
-    """Silver as built from bronze ``documents`` alone: each vehicle id's newest record. Only that one is typed."""
-    texts = flatten(documents).select(*_field_texts(), *VERSION_ORDER)
-    return _typed(newest_per_key(texts, VEHICLE_ID, VERSION_ORDER))
+    """Silver as built from bronze ``documents`` alone."""
+    return newest_of(record_texts(documents))
 
 
 def adopted_registrations(stored: DataFrame) -> DataFrame:

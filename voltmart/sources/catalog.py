@@ -1,6 +1,6 @@
 """Parquet folders as external catalog tables. Dropping or moving such a table leaves its files alone."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -13,12 +13,27 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def point_table(spark: SparkSession, name: str, location: str, schema: StructType) -> None:
-    """Make the catalog table ``name`` show the folder at ``location``. Views over it follow at once."""
+def sql_name(*parts: str) -> str:
+    """The parts as one qualified SQL identifier."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+
+
+def point_table(
+    spark: SparkSession, name: str, location: str, schema: StructType, file_format: str = "parquet"
+) -> None:
+    """Make the external table ``name`` show the folder at ``location``. Views over it follow at once.
+
+    A table of that name whose files belong to the catalog is refused, as replacing it could delete them.
+    """
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
-    else:
-        spark.catalog.createTable(name, location, "parquet", schema)
+        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        if details["Type"] != "EXTERNAL":
+            raise FileExistsError(f"{name} exists and is not an external table")
+        if details["Provider"].lower() == file_format and spark.table(name).schema == schema.toNullable():
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING {file_format} LOCATION {sql_text(location)}")
 
 
 @contextmanager
@@ -31,15 +46,16 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_buckets(rows: DataFrame, location: str, key: Sequence[str], count: int) -> None:
-    """Write a new folder with one file per bucket of ``key``."""
+def write_buckets(rows: DataFrame, location: str, key: str, count: int) -> None:
+    """Write a new folder with one sorted file per bucket of the column ``key``."""
     with _passing_name(rows.sparkSession) as name:
-        rows.repartition(count, *key).write.bucketBy(count, *key).saveAsTable(name, "parquet", path=location)
+        writer = rows.repartition(count, key).write.bucketBy(count, key).sortBy(key)
+        writer.saveAsTable(name, "parquet", path=location)
 
 
-def read_buckets(spark: SparkSession, location: str, schema: StructType, key: Sequence[str], count: int) -> DataFrame:
+def read_buckets(spark: SparkSession, location: str, schema: StructType, key: str, count: int) -> DataFrame:
     """Read what :func:`write_buckets` wrote, such that a join on ``key`` shuffles only its other side."""
-    layout = f"CLUSTERED BY ({', '.join(key)}) INTO {count} BUCKETS LOCATION {sql_text(location)}"
+    layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {count} BUCKETS LOCATION {sql_text(location)}"
     with _passing_name(spark) as name:
         spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout}")
         return spark.table(name)

@@ -14,6 +14,7 @@ from voltmart.sources.schemas import SCHEMAS
 DOCUMENT_TABLE = "ev_raw"
 SPREAD_BYTES_PER_TASK = 48 * 2**10
 SMALLEST_SPLIT_BYTES = 4 * 2**20
+STREAM_BYTES_PER_CORE = 256 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,10 +29,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table as a stream that takes each of its files once, whenever it was written."""
+    """The table as a stream that takes each of its files once, whenever it was written.
+
+    A backlog comes in batches of ``files_per_batch``, or else of ``STREAM_BYTES_PER_CORE`` for each core.
+    """
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     path = table_path(data_dir, name)
     # A file stream accepts a folder or a pattern, but not the plain path of a single file.
     if not SharedPath(spark, path).is_file():

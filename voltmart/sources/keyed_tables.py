@@ -1,182 +1,187 @@
 """Tables with one row per key, updated by writing only the rows that change.
 
-A merge stores a *change set*: the new rows with a ``change_type`` and, as ``before``, the rows they
-replace. Reading lays the change sets over the stored rows, and downstream tables refresh from the
-same change sets instead of scanning this table.
-
-A large table is kept in buckets of its key, so neither merging nor reading shuffles the stored rows.
+The rows lie in sorted Spark buckets of their key from the first write on, so that a merge shuffles
+only its own rows. Each merge writes one *change set*: the new rows with a ``change_type`` and, as
+``before``, the rows they replace. Downstream tables refresh from those instead of scanning this table.
 """
 
-import operator
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from voltmart.operators.joins import all_equal, join_on_values
+from voltmart.operators.joins import union_all
 from voltmart.operators.ranking import newest_per_key
 from voltmart.sources.catalog import read_buckets, write_buckets
-from voltmart.sources.filesystem import SharedPath
-from voltmart.sources.scratch import materialize, scratch_scope
+from voltmart.sources.scratch import materialize_measured, measured, scratch_scope
 from voltmart.sources.tables import Edition, Mark, Table, new_part
 
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
+# The key as one text that is never null, since buckets serve plain equality only.
+MERGE_KEY = "merge_key"
 
-# The table is rewritten once its change sets outgrow a share of it or become slow to list, which
-# keeps the bytes written proportional to the bytes changed.
-REWRITE_AT_SHARE = 0.25
-REWRITE_FROM_BYTES = 128 * 2**20
-REWRITE_AT_CHANGE_SETS = 200
-
-# Fewer buckets than this would cost more parallelism than their shuffle costs. The most is Spark's limit.
-BUCKET_BYTES = 256 * 2**20
-FEWEST_BUCKETS, MOST_BUCKETS = 32, 100_000
-
-Resolver = Callable[[Column, Column], Column]
 
+class Versioning(NamedTuple):
+    """``is_newer(incoming, stored)`` gets structs of the ``columns``, and says whether to replace the stored row."""
 
-class KeyFilter(NamedTuple):
-    """Keep just the rows whose key occurs in ``keys``, or just the others."""
-
-    keys: DataFrame
-    keep: bool = True
+    columns: Sequence[str]
+    is_newer: Callable[[Column, Column], Column]
 
 
 class KeyedTable(Table):
-    """A table that is unique on ``key``, where null is a key value like any other."""
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None):
+    """A table that is unique on ``key``, where null is a key value like any other.
+
+    It is written in so many ``buckets``, and written anew with its changes after ``fold_every`` merges.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        buckets: int,
+        schema: str | None = None,
+        fold_every: int = 30,
+    ):
         super().__init__(spark, path, schema)
-        self.key = list(key)
+        self.key, self.buckets, self.fold_every = list(key), buckets, fold_every
 
-    def read(self, edition: Edition | None = None, key_filters: Sequence[KeyFilter] = ()) -> DataFrame:
-        """The rows of an edition that pass the ``key_filters``. Unlike a join afterwards, those use the buckets."""
+    def read(self, edition: Edition | None = None) -> DataFrame:
         edition = edition or self.edition()
-        if not edition.changes:
-            return self._stored(edition, key_filters)
-        changes = self._narrowed(self._scan_changes(edition.changes, edition), key_filters)
-        latest = newest_per_key(changes, self.key, ["edition"]) if len(edition.changes) > 1 else changes
-        untouched = self._stored(edition, [*key_filters, KeyFilter(changes, keep=False)])
-        return untouched.unionByName(latest.where(F.col("change_type") != DELETED).select(untouched.columns))
-
-    def changes_since(self, number: int, edition: Edition | None = None) -> DataFrame | None:
-        """One change set for all that was merged after edition ``number``; None if other writes lie in between."""
+        return union_all(self.sides(edition)).drop(MERGE_KEY) if edition.changes else super().read(edition)
+
+    def sides(self, edition: Edition | None = None) -> list[DataFrame]:
+        """The unchanged rows, and the changed ones if there are any. No key is on both sides.
+
+        Both have the ``MERGE_KEY``. Joining or grouping each side on it leaves the unchanged rows unshuffled.
+        """
         edition = edition or self.edition()
-        later = [self.edition(n) for n in range(number + 1, edition.number + 1)]
-        if any(step.action not in ("merge", "compact") for step in later):
-            return None
-        parts = [step.changes[-1] for step in later if step.action == "merge"]
-        changes = self._scan_changes(parts, edition)
-        if len(parts) < 2:
-            return changes.drop("edition")
-
-        history = Window.partitionBy(*self.key).orderBy("edition")
-        pairs = changes.select(
-            _unless(DELETED, F.struct(*self._schema(edition).names)).alias("after"),
-            F.first("before").over(history).alias("before"),
-            F.lead("edition").over(history).alias("next_edition"),
-        )
-        return _change_set(pairs.where(F.col("next_edition").isNull()))
+        if not edition.buckets:
+            return [self.with_merge_key(super().read(edition))]
+        schema = self._schema(edition).add(MERGE_KEY, "string")
+        stored = read_buckets(self.spark, self.location(*edition.parts), schema, MERGE_KEY, edition.buckets)
+        if not edition.changes:
+            return [stored]
+        changes = self._scan_changes(edition.changes, edition)
+        latest = newest_per_key(changes, [MERGE_KEY], ["edition"]) if len(edition.changes) > 1 else changes
+        sides = stored.join(changes, MERGE_KEY, "anti"), latest.where(F.col("change_type") != DELETED)
+        return [side.select(schema.names) for side in sides]
+
+    def repeated_keys(self) -> DataFrame:
+        """The keys that break the table's rule, with their ``count``. They are counted within their buckets."""
+        counts = union_all(side.groupBy(MERGE_KEY, *self.key).count() for side in self.sides())
+        return counts.where("count > 1").drop(MERGE_KEY)
+
+    def with_merge_key(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(MERGE_KEY, F.to_json(F.array(*(F.col(name).cast("string") for name in self.key))))
+
+    def merges_since(self, number: int, edition: Edition | None = None) -> list[Edition] | None:
+        """The merges that changed rows after edition ``number``; None if the table was rebuilt since."""
+        later = [self.edition(n) for n in range(number + 1, (edition or self.edition()).number + 1)]
+        changing = [step for step in later if step.rows_edition == step.number]
+        return changing if all(step.action == "merge" for step in changing) else None
+
+    def change_sets(self, merges: Sequence[Edition]) -> DataFrame:
+        """What those merges wrote. A key has a row for each of them that changed it."""
+        return self._scan_changes([merge.changes[-1] for merge in merges], self.edition()).drop("edition", MERGE_KEY)
+
+    def replace(self, rows: DataFrame, **marks: Mark) -> DataFrame:
+        """Make ``rows``, which must be unique on the key, the whole table, and return them as written."""
+        return self.read(self._commit(self.edition(), "replace", marks, **self._write_buckets(rows)))
+
+    def append(self, rows: DataFrame, **marks: Mark) -> DataFrame:
+        raise TypeError(f"{self.path} has one row per key; use upsert")
 
     @scratch_scope()
-    def upsert(self, rows: DataFrame, resolve: Resolver | None = None, **marks: Mark) -> None:
+    def upsert(self, rows: DataFrame, versioning: Versioning | None = None, **marks: Mark) -> None:
         """Insert or update ``rows``, which must be unique on the key.
 
-        ``resolve(incoming, stored)`` gets both rows as structs where a key exists already, and
-        returns the one to keep. By default that is the incoming row.
+        With ``versioning``, only the stored keys and versions are read at first. The other columns
+        are fetched just for the rows that give way, and not at all if none does.
         """
         if not self.exists():
             self.replace(rows, **marks)
             return
-        current = self._compact_if_due()
-        after, before = F.col("after"), F.col("before")
-        kept = F.when(before.isNull(), after).otherwise(resolve(after, before)) if resolve else after
-        # With the size of the incoming rows known, a small batch finds its stored rows in a plain scan.
-        incoming = materialize(rows.select(self._schema(current).names))
-        pairs = self._pair(incoming, self.read(current, [KeyFilter(incoming)]), "left")
-        self._merge(current, _change_set(pairs.withColumn("after", kept)), marks)
+        current = self._ready_to_merge()
+        sides, row = self.sides(current), F.struct(*self._schema(current).names)
+        incoming = self.with_merge_key(rows).select(MERGE_KEY, row.alias("after"))
+        if versioning:
+            probed = _with_stored(incoming, sides, F.struct(*versioning.columns), "version")
+            winners = probed.where(F.isnull("version") | versioning.is_newer(F.col("after"), F.col("version")))
+            incoming, updates = materialize_measured(winners, F.count("version"))
+            sides = sides if updates else [sides[0].limit(0)]
+        self._merge(current, _differing(_with_stored(incoming, sides, row, "before")), marks)
+
+    def insert_new(self, rows: DataFrame, **marks: Mark) -> None:
+        """Insert those of ``rows`` whose key the table lacks. They must be unique on the key."""
+        if not self.exists():
+            self.replace(rows, **marks)
+            return
+        current = self._ready_to_merge()
+        inserts = {"change_type": F.lit(INSERTED), "before": F.lit(None).cast(self._schema(current))}
+        self._merge(current, self.absent(rows).withColumns(inserts), marks)
+
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key the table lacks."""
+        rows = self.with_merge_key(rows)
+        for side in self.sides():
+            rows = rows.join(side, MERGE_KEY, "anti")
+        return rows.drop(MERGE_KEY)
 
     def sync(self, rows: DataFrame, **marks: Mark) -> None:
         """Make the table equal to ``rows`` by merging the inserts, updates and deletes that differ."""
         if not self.exists():
             self.replace(rows, **marks)
             return
-        current = self._compact_if_due()
-        stored = self.read(current)
-        self._merge(current, _change_set(self._pair(rows.select(stored.columns), stored, "full")), marks)
-
-    def mirror(self, changes: DataFrame, row: Column, **marks: Mark) -> None:
-        """Follow the ``changes`` of a table whose every row gives one ``row`` here, a struct. Nothing is joined."""
-        earlier = changes.select(row.alias("row"), "change_type", "before.*")
-        mirrored = earlier.select("row.*", "change_type", _unless(INSERTED, row).alias("before"))
-        self._merge(self._compact_if_due(), mirrored, marks)
-
-    def compact(self, buckets: int = 0) -> Edition:
-        """Fold the change sets into the stored rows, in so many ``buckets``. What the table holds does not change."""
-        current, part = self.edition(), new_part()
-        if buckets:
-            write_buckets(self.read(current), self.location(part), self.key, buckets)
-        else:
-            self.read(current).write.parquet(self.location(part))
-        return self._commit(current, "compact", {}, parts=[part], changes=[], buckets=buckets)
-
-    def _compact_if_due(self) -> Edition:
-        """The edition to merge into: compacted if it has many changes, or twice the rows that its buckets are for."""
-        edition = self.edition()
-        stored, changed = (
-            sum(SharedPath(self.spark, self.location(part)).size_bytes() for part in parts)
-            for parts in (edition.parts, edition.changes)
-        )
-        buckets = min((stored + changed) // BUCKET_BYTES, MOST_BUCKETS)
-        buckets = buckets if buckets >= FEWEST_BUCKETS else 0
-        is_due = (
-            len(edition.changes) >= REWRITE_AT_CHANGE_SETS
-            or changed >= max(REWRITE_FROM_BYTES, REWRITE_AT_SHARE * stored)
-            or buckets > 2 * edition.buckets
-        )
-        return self.compact(buckets) if is_due else edition
-
-    def _stored(self, edition: Edition, key_filters: Sequence[KeyFilter]) -> DataFrame:
-        """The rows below the change sets that pass the ``key_filters``."""
-        rows = super().read(edition)
-        if not (edition.buckets and key_filters):
-            return self._narrowed(rows, key_filters)
-        # Buckets serve plain equality only, so the rare keys with a null in them are joined apart.
-        has_null = reduce(operator.or_, map(F.isnull, self.key))
-        null_filters = [KeyFilter(keys.where(has_null), keep) for keys, keep in key_filters]
-        bucketed = read_buckets(self.spark, self.location(*edition.parts), rows.schema, self.key, edition.buckets)
-        without_nulls = self._narrowed(bucketed.where(~has_null), key_filters, DataFrame.join)
-        return self._narrowed(rows.where(has_null), null_filters).unionByName(without_nulls)
-
-    def _narrowed(self, rows: DataFrame, key_filters: Sequence[KeyFilter], join=join_on_values) -> DataFrame:
-        for keys, keep in key_filters:
-            rows = join(rows, keys.select(self.key), self.key, "left_semi" if keep else "left_anti")
-        return rows
-
-    def _pair(self, incoming: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-        same_key = all_equal((F.col("after")[name], F.col("before")[name]) for name in self.key)
-        after = incoming.select(F.struct(*incoming.columns).alias("after"))
-        return after.join(stored.select(F.struct(*stored.columns).alias("before")), same_key, how)
+        current = self._ready_to_merge()
+        row = F.struct(*self._schema(current).names)
+        after = self.with_merge_key(rows).select(MERGE_KEY, row.alias("after"))
+        before = union_all(self.sides(current)).select(MERGE_KEY, row.alias("before"))
+        self._merge(current, _differing(after.join(before, MERGE_KEY, "full")), marks)
+
+    def mirror(self, change_set: DataFrame, row: Column, **marks: Mark) -> None:
+        """Follow one merge of a table whose every row gives one ``row`` here, a struct. Nothing is joined."""
+        earlier = change_set.select(row.alias("row"), "change_type", "before.*")
+        before = F.when(F.col("change_type") != INSERTED, row).alias("before")
+        self._merge(self._ready_to_merge(), earlier.select("row.*", "change_type", before), marks)
+
+    def _ready_to_merge(self) -> Edition:
+        current = self.edition()
+        if not current.buckets:
+            raise ValueError(f"{self.path} was not written as a keyed table")
+        if len(current.changes) < self.fold_every:
+            return current
+        return self._commit(current, "fold", {}, keeps_rows=True, **self._write_buckets(self.read(current)))
+
+    def _write_buckets(self, rows: DataFrame) -> dict:
+        part = new_part()
+        write_buckets(self.with_merge_key(rows), self.location(part), MERGE_KEY, self.buckets)
+        return {"schema": rows.schema.toNullable().jsonValue(), "parts": [part], "changes": [], "buckets": self.buckets}
 
     def _merge(self, current: Edition, changes: DataFrame, marks: dict[str, Mark]) -> None:
-        part = self._write(changes.withColumn("edition", F.lit(current.number + 1).cast("long")))
-        self._commit(current, "merge", marks, changes=[*current.changes, part])
+        numbered = self.with_merge_key(changes).withColumn("edition", F.lit(current.number + 1).cast("long"))
+        part, count = measured(numbered, F.count("*"), self._write)
+        if count:
+            self._commit(current, "merge", marks, changes=[*current.changes, part])
+        elif marks:
+            self._commit(current, "mark", marks, keeps_rows=True)
 
     def _scan_changes(self, parts: list[str], edition: Edition) -> DataFrame:
-        row = self._schema(edition)
-        schema = StructType(list(row)).add("change_type", "string").add("before", row).add("edition", "long")
-        return self._scan(parts, schema)
+        schema = self._schema(edition).add("change_type", "string").add("before", self._schema(edition))
+        return self._scan(parts, schema.add(MERGE_KEY, "string").add("edition", "long"))
 
 
-def _unless(change_type: str, row: Column) -> Column:
-    return F.when(F.col("change_type") != change_type, row)
+def _with_stored(incoming: DataFrame, sides: list[DataFrame], value: Column, name: str) -> DataFrame:
+    """Add the column ``name``: the ``value`` in the table's row of the same key, or null."""
+    found = [f"{name}_{number}" for number in range(len(sides))]
+    for side, own_name in zip(sides, found, strict=True):
+        incoming = incoming.join(side.select(MERGE_KEY, value.alias(own_name)), MERGE_KEY, "left")
+    return incoming.withColumn(name, F.coalesce(*found)).drop(*found)
 
 
-def _change_set(pairs: DataFrame) -> DataFrame:
-    """From the structs ``after`` and ``before``, either of which may be null: the pairs that differ."""
+def _differing(pairs: DataFrame) -> DataFrame:
+    """From the structs ``after`` and ``before``, either of which may be null: a change set."""
     after, before = F.col("after"), F.col("before")
     change_type = F.when(before.isNull(), INSERTED).when(after.isNull(), DELETED).otherwise(UPDATED)
     changed = pairs.where(~after.eqNullSafe(before)).withColumn("row", F.coalesce(after, before))
@@ -184,7 +189,7 @@ def _change_set(pairs: DataFrame) -> DataFrame:
 
 
 def signed_rows(changes: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
-    """A change set as rows that enter (``weight`` 1) and rows that leave (-1), ready to be summed."""
+    """Change sets as rows that enter (``weight`` 1) and rows that leave (-1), ready to be summed."""
     entering = changes.where(F.col("change_type") != DELETED).select(*columns, F.lit(1).alias(weight))
     leaving = changes.where(F.col("change_type") != INSERTED).select("before.*")
     return entering.unionByName(leaving.select(*columns, F.lit(-1).alias(weight)))

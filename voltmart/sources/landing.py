@@ -9,6 +9,7 @@ list and read through Arrow's file systems (mounted folders, HDFS, S3, GCS).
 import math
 from collections import deque
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 from voltmart.operators.joins import union_all
 from voltmart.session import session_with
 from voltmart.sources.filesystem import SharedPath, as_pattern
-from voltmart.sources.scratch import materialize
+from voltmart.sources.scratch import materialize_measured
 
 LISTING_COLUMNS = ("file_name", "size_bytes", "modified_at")
 
@@ -29,6 +30,7 @@ LISTING_COLUMNS = ("file_name", "size_bytes", "modified_at")
 ENTRIES_PER_VISIT = 20_000
 BYTES_PER_TASK = 256 * 2**20
 BYTES_PER_BATCH = 32 * 2**20
+OPENS_AT_ONCE = 16
 OPEN_COST_BYTES = 64 * 2**10
 
 _ENTRY_SCHEMA = "file_name string, size_bytes long, modified_at timestamp_ntz, is_folder boolean"
@@ -79,9 +81,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     visit = _visit_folders(_arrow_uri(spark, folder))
     folders, files = spark.range(1, numPartitions=1).select(F.lit("").alias("file_name")), []
     while True:
-        entries = materialize(folders.mapInArrow(visit, _ENTRY_SCHEMA))
+        entries, unopened = materialize_measured(folders.mapInArrow(visit, _ENTRY_SCHEMA), F.count_if("is_folder"))
         files.append(entries.where(~F.col("is_folder")))
-        if entries.where("is_folder").isEmpty():
+        if not unopened:
             return union_all(files).select(*LISTING_COLUMNS)
         folders = entries.where("is_folder").repartition(spark.sparkContext.defaultParallelism, "file_name")
 
@@ -93,15 +95,22 @@ def read_files(listing: DataFrame, folder: str, total_bytes: int = 0) -> DataFra
 
     def task(batches: Batches) -> Batches:
         filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            start, held, contents = 0, 0, []
-            for end, name in enumerate(batch["file_name"].to_pylist(), 1):
-                with filesystem.open_input_stream(f"{root.rstrip('/')}/{name}", compression=None) as stream:
-                    contents.append(stream.read())
-                held += len(contents[-1])
-                if held >= BYTES_PER_BATCH or end == batch.num_rows:
-                    yield batch.slice(start, end - start).append_column("content", pa.array(contents, pa.binary()))
-                    start, held, contents = end, 0, []
+
+        def read(name: str) -> bytes:
+            with filesystem.open_input_stream(f"{root.rstrip('/')}/{name}", compression=None) as stream:
+                return stream.read()
+
+        # On an object store a small file takes far longer to open than to read, so several are opened at once.
+        with ThreadPoolExecutor(OPENS_AT_ONCE) as pool:
+            for batch in batches:
+                start, held = 0, 0
+                for end, size in enumerate(batch["size_bytes"].to_pylist(), 1):
+                    held += size
+                    if held >= BYTES_PER_BATCH or end == batch.num_rows:
+                        files = batch.slice(start, end - start)
+                        contents = pool.map(read, files["file_name"].to_pylist())
+                        yield files.append_column("content", pa.array(contents, pa.binary()))
+                        start, held = end, 0
 
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / BYTES_PER_TASK))
     schema = listing.withColumn("content", F.lit(None).cast("binary")).schema
@@ -114,7 +123,7 @@ def _path_within(folder: SharedPath, full_path: Column) -> Column:
     return F.substr(F.regexp_replace(full_path, "^[^/]*(//[^/]*)?", ""), F.lit(len(prefix) + 1))
 
 
-def stream_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
     """The files that match ``pattern``, as they appear, with the columns of :func:`list_files`.
 
     This is Spark's own file stream, so it has no rows for files that :func:`is_skipped_by_spark`.
@@ -126,8 +135,7 @@ def stream_files(spark: SparkSession, folder: str, pattern: str, files_per_batch
     }
     reader = session_with(spark, for_small_files).readStream.format("binaryFile")
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     root = SharedPath(spark, folder)
     files = reader.schema(_BINARY_FILE_SCHEMA).load(as_pattern(root.qualified()))
     since_epoch = F.col("modificationTime") - F.timestamp_micros(F.lit(0))

@@ -4,12 +4,15 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import Any, TypeVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from voltmart.sources.filesystem import OwnFolder, SharedPath, as_pattern
 
+Written = TypeVar("Written")
+
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -38,13 +41,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, _SCOPE.get())
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """:func:`materialize`, and a count or sum over the rows that is taken while they are written; 0 for no rows."""
+def measured(rows: DataFrame, measure: Column, write: Callable[[DataFrame], Written]) -> tuple[Written, Any]:
+    """What ``write(rows)`` returns, and an aggregate that is taken on the way, in no job of its own; 0 for null."""
     observation = Observation()
-    written = materialize(rows.observe(observation, measure.alias("measure")))
+    written = write(rows.observe(observation, measure.alias("measure")))
     return written, observation.get["measure"] or 0
 
 
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    return measured(rows, measure, materialize)
+
+
 def materialize_built(build: Callable[[], DataFrame]) -> DataFrame:
     """:func:`materialize` what ``build`` returns, and remove at once whatever it materialized on the way."""
     outer = _SCOPE.get()

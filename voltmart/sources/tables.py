@@ -28,9 +28,13 @@ def new_part() -> str:
 
 @dataclass(frozen=True)
 class Edition:
-    """A table after one write. Edition 0 is the table before its first."""
+    """A table after one write. Edition 0 is the table before its first.
+
+    ``rows_edition`` is the number of the last edition that changed the rows, and not only marks or files.
+    """
 
     number: int = 0
+    rows_edition: int = 0
     action: str = ""
     schema: dict | None = None
     parts: list[str] = field(default_factory=list)
@@ -109,7 +113,7 @@ class Table:
             raise ValueError(f"{self.path} is not a single Parquet folder; only replaced tables can be registered")
         point_table(self.spark, name, self.location(*current.parts), self._schema(current))
         if current.marks.get("catalog_table") != name:
-            self._commit(current, "register", {"catalog_table": name})
+            self._commit(current, "register", {"catalog_table": name}, keeps_rows=True)
 
     def location(self, part: str) -> str:
         """The full path of a folder that an edition names."""
@@ -132,7 +136,11 @@ class Table:
         rows.write.options(**self._write_options).parquet(self.location(part))
         return part
 
-    def _commit(self, current: Edition, action: str, marks: dict[str, Mark], **content) -> Edition:
-        edition = replace(current, number=current.number + 1, action=action, marks=current.marks | marks, **content)
-        self._editions.write(edition.number, asdict(edition))
+    def _commit(
+        self, current: Edition, action: str, marks: dict[str, Mark], keeps_rows: bool = False, **content
+    ) -> Edition:
+        number = current.number + 1
+        numbers = {"number": number, "rows_edition": current.rows_edition if keeps_rows else number}
+        edition = replace(current, action=action, marks=current.marks | marks, **numbers, **content)
+        self._editions.write(number, asdict(edition))
         return edition

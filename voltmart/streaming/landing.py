@@ -1,7 +1,7 @@
 """Loading exports into bronze as they land."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +20,16 @@ def follow_landing(
     lake: Lake,
     folder: str,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = 100_000,
+    sweep_every: timedelta = timedelta(hours=6),
     clock: Callable[[], datetime] = utc_now,
     after_load: Callable[[datetime], None] = lambda loaded_at: None,
 ) -> StreamingQuery:
     """Load each export below ``folder`` once. A replayed batch finds its names in bronze and adds nothing.
 
-    Spark's stream passes over empty and hidden files, and over rejected ones that were repaired since.
-    Those are swept up at the start, and with every batch of a stream that keeps running.
+    A backlog is taken ``files_per_batch`` at a time. Spark's stream passes over empty and hidden files, and
+    over rejected ones that were repaired since. Finding those takes a listing of its own, which is made
+    at the start, and then with the first batch that comes ``sweep_every`` after the last one.
     ``after_load`` is called with each load's time, for example to refresh silver and gold.
     """
 
@@ -36,15 +38,17 @@ def follow_landing(
         return ingest_folder(lake, folder, loaded_at, only=is_skipped_by_spark() | was_rejected)
 
     def write_batch(arrived: DataFrame, _: int) -> None:
+        nonlocal swept_at
         loaded_at = clock()
         ingest_listed(lake, folder, arrived, loaded_at)
-        if every:
+        if loaded_at - swept_at >= sweep_every:
             sweep(loaded_at)
+            swept_at = loaded_at
         after_load(loaded_at)
 
-    started_at = clock()
-    if sweep(started_at):
-        after_load(started_at)
+    swept_at = clock()
+    if sweep(swept_at):
+        after_load(swept_at)
     files = stream_files(lake.spark, folder, f"*{EXPORT_SUFFIX}", files_per_batch)
     return start(files, lake, "landing", write_batch, every)
 

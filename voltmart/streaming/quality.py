@@ -1,5 +1,6 @@
 """Streams that measure loads, track the checks' verdicts and raise alerts."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,10 +13,11 @@ from voltmart.functions.rules import has_invalid_range, is_implausible_year
 from voltmart.functions.timestamps import timestamp
 from voltmart.lake import Lake
 from voltmart.quality.metrics import columns_checked, is_failing, is_ours
-from voltmart.quality.notices import ALERT_LOOKBACK, issue_details
+from voltmart.quality.notices import ALERT_LOOKBACK, issue_details, with_alert_message
 from voltmart.quality.reconciliation import is_issue
 from voltmart.silver.registrations import typed_records
 from voltmart.sources.keyed_tables import KeyedTable
+from voltmart.sources.tables import Table
 from voltmart.streaming.batches import append_once, start
 
 ALERT_INTERVAL = timedelta(minutes=30)
@@ -28,7 +30,7 @@ _LOAD_QUALITY = """
 _METRIC_STATUS = """
     table_schema string, table_name string, metric_name string, columns_checked string,
     measurement_time timestamp_ntz, metric_value bigint, is_failing boolean"""
-_ALERTS = "checked_at timestamp_ntz, fail_count bigint, warn_count bigint, details string"
+_ALERTS = "checked_at timestamp_ntz, fail_count bigint, warn_count bigint, details string, subject string, body string"
 
 
 def load_quality_table(lake: Lake) -> KeyedTable:
@@ -43,6 +45,18 @@ def alert_table(lake: Lake) -> KeyedTable:
     return lake.keyed_table("outbox/alerts_by_check", ["checked_at"], _ALERTS)
 
 
+def _redo_touched(details: Table, results: KeyedTable, time: str, summarise: Callable[[DataFrame], DataFrame]) -> None:
+    """Summarise again all ``details`` of each ``time`` that has gained rows since ``results`` was last written."""
+    edition = details.edition()
+    times = details.appended_since(results.mark("details_edition", 0), edition).select(time).distinct()
+    first, last = times.agg(F.min(time), F.max(time)).first()
+    if first is not None:
+        # The bounds let Parquet skip the files of other times unread.
+        nearby = details.read(edition).where(F.col(time).between(timestamp(first), timestamp(last)))
+        touched = summarise(nearby.join(times, time, "left_semi"))
+        results.upsert(touched.select(results.read().columns), details_edition=edition.number)
+
+
 def _faults_per_id(documents: DataFrame, current_year: int) -> DataFrame:
     faults = {
         "row_count": F.lit(True),
@@ -75,14 +89,7 @@ def follow_load_quality(
 
     def write_batch(batch: DataFrame, number: int) -> None:
         append_once(per_id, _faults_per_id(batch, current_year), "load_quality", number)
-        edition = per_id.edition()
-        loads = per_id.appended_since(results.mark("counts_edition", 0), edition).select("ingested_at").distinct()
-        first, last = loads.agg(F.min("ingested_at"), F.max("ingested_at")).first()
-        if first is not None:
-            # The bounds let Parquet skip the files of other loads unread.
-            nearby = per_id.read(edition).where(F.col("ingested_at").between(timestamp(first), timestamp(last)))
-            touched = _faults_per_load(nearby.join(loads, "ingested_at", "left_semi"))
-            results.upsert(touched.select(results.read().columns), counts_edition=edition.number)
+        _redo_touched(per_id, results, "ingested_at", _faults_per_load)
 
     return start(documents, lake, "load_quality", write_batch, every)
 
@@ -98,16 +105,26 @@ def follow_metric_status(results: DataFrame, lake: Lake, every: str | None = Non
 
 
 def follow_alerts(audit: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep one alert per half-hourly check whose past hour has issues. A late row amends its two alerts."""
+    """Keep one alert per half-hourly check whose past hour has issues. A late row amends its two alerts.
+
+    The stream itself keeps no state. Issues are stored by check, and only the checks that a batch touches
+    are put together again.
+    """
     # A check sees rows up to and including its own time, but a window excludes its end.
     just_before = F.col("run_timestamp") - F.lit(timedelta(microseconds=1))
     length, step = (f"{span.total_seconds():.0f} seconds" for span in (ALERT_LOOKBACK, ALERT_INTERVAL))
-    fails, warnings = (F.count_if(F.col("overall_status") == status) for status in ("FAIL", "WARN"))
-    alerts = (
-        audit.where(is_issue())
-        .groupBy(F.window(just_before, length, step))
-        .agg(fails.alias("fail_count"), warnings.alias("warn_count"), issue_details())
-        .select(F.col("window.end").alias("checked_at"), "fail_count", "warn_count", "details")
-    )
-    table = alert_table(lake)
-    return start(alerts, lake, "alerts", lambda changed, _: table.upsert(changed), every, mode="update")
+    issues, alerts = lake.table("governance/issues_by_check"), alert_table(lake)
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        fails, warnings = (F.count_if(F.col("overall_status") == status) for status in ("FAIL", "WARN"))
+        counts = fails.alias("fail_count"), warnings.alias("warn_count")
+        checks = rows.groupBy("checked_at").agg(*counts, issue_details())
+        return with_alert_message(checks, F.col("fail_count") + F.col("warn_count"))
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        columns = ["run_timestamp", "audit_id", "overall_status", "notes"]
+        seen = batch.where(is_issue()).select(*columns, F.window(just_before, length, step))
+        append_once(issues, seen.select(*columns, F.col("window.end").alias("checked_at")), "alerts", number)
+        _redo_touched(issues, alerts, "checked_at", summarise)
+
+    return start(audit, lake, "alerts", write_batch, every)

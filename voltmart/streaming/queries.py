@@ -6,8 +6,10 @@ from voltmart.defaults import RUN_TIME
 from voltmart.gold.aggregates import COUNTY_RANKING
 from voltmart.gold.dimensions import LOCATION
 from voltmart.lake import Lake
+from voltmart.quality.metrics import last_measurement, readings
+from voltmart.silver.merge import copy_silver
 from voltmart.sources.inputs import stream_table
-from voltmart.streaming import quality, register
+from voltmart.streaming import layers, quality, register
 
 
 def stream_silver_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +36,14 @@ def stream_gold_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.select(LOCATION.key, *LOCATION.columns, "legislative_district", "census_tract", "fact_rows")
 
 
+def stream_layers_with_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a copy of silver and all of gold current from bronze documents; gives each check's last measurement."""
+    lake = Lake.fresh(spark, "stream-layers")
+    copy_silver(lake, data_dir)
+    layers.follow_layers(stream_table(spark, data_dir, "ev_raw"), lake, clock=lambda: RUN_TIME).awaitTermination()
+    return readings(last_measurement(lake)).drop("measurement_time")
+
+
 def stream_quality_metrics(spark: SparkSession, data_dir: str, current_year: int = RUN_TIME.year) -> DataFrame:
     """Measure the quality of each load as its documents arrive, before duplicates are removed."""
     lake = Lake.fresh(spark, "stream-load-quality")
@@ -52,4 +62,4 @@ def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an alert in the outbox for every half hour whose past hour had failed or doubtful reconciliations."""
     lake = Lake.fresh(spark, "stream-alerts")
     quality.follow_alerts(stream_table(spark, data_dir, "run_audit"), lake).awaitTermination()
-    return quality.alert_table(lake).read()
+    return quality.alert_table(lake).read().drop("subject", "body")

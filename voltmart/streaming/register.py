@@ -4,26 +4,39 @@ What is known about each vehicle lives in the lake's keyed tables, not in Spark'
 is as large as the register, and batch jobs and readers need it too.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltmart.bronze.records import VERSION_ORDER
+from voltmart.functions.timestamps import utc_now
 from voltmart.gold.aggregates import COUNTY_RANKING
 from voltmart.gold.dimensions import LOCATION
 from voltmart.gold.fact import fact_rows
 from voltmart.gold.refresh import refresh_aggregate
 from voltmart.lake import VEHICLE_ID, Lake
+from voltmart.operators.joins import union_all
+from voltmart.quality.metrics import Check, measure_if_changed
 from voltmart.silver.merge import merge_newest
 from voltmart.silver.registrations import newest_registrations
 from voltmart.streaming.batches import append_once, start
 
 
-def follow_silver(documents: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Upsert each vehicle's newest record from a stream of bronze documents into silver."""
+def follow_silver(
+    documents: DataFrame,
+    lake: Lake,
+    every: str | None = None,
+    checks: Sequence[Check] = (),
+    clock: Callable[[], datetime] = utc_now,
+) -> StreamingQuery:
+    """Upsert each vehicle's newest record from a stream of bronze documents; measure ``checks`` after each change."""
 
     def write_batch(batch: DataFrame, _: int) -> None:
         merge_newest(lake.silver, newest_registrations(batch))
+        measure_if_changed(lake, clock(), checks, "silver_stream")
 
     return start(documents, lake, "silver", write_batch, every)
 
@@ -35,22 +48,29 @@ def follow_county_ranking(documents: DataFrame, lake: Lake, every: str | None =
     def write_batch(batch: DataFrame, _: int) -> None:
         newest = newest_registrations(batch)
         merge_newest(homes, newest.select(*VEHICLE_ID, *COUNTY_RANKING.silver_columns, *VERSION_ORDER))
-        refresh_aggregate(lake, COUNTY_RANKING, homes)
+        refresh_aggregate(lake, COUNTY_RANKING, silver=homes)
 
     return start(documents, lake, "county_ranking", write_batch, every)
 
 
-def follow_star(registrations: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Append a fact row for every arriving silver row. Its location is merged first, so it is never an orphan."""
+def follow_star(
+    registrations: DataFrame,
+    lake: Lake,
+    every: str | None = None,
+    checks: Sequence[Check] = (),
+    clock: Callable[[], datetime] = utc_now,
+) -> StreamingQuery:
+    """Append a fact row for every arriving silver row, and measure ``checks`` after each change.
 
-    def widened(incoming: Column, stored: Column) -> Column:
-        for name in LOCATION.attributes:
-            stored = stored.withField(name, F.greatest(incoming[name], stored[name]))
-        return stored
+    A row's location is merged first, so it is never an orphan.
+    """
+    locations = LOCATION.table(lake)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        LOCATION.table(lake).upsert(LOCATION.build(batch), widened)
-        append_once(lake.fact, fact_rows(batch), "star", number)
+        rows = [batch, locations.read()] if locations.exists() else [batch]
+        locations.upsert(LOCATION.build(union_all(part.select(*LOCATION.silver_columns) for part in rows)))
+        append_once(lake.unkeyed_fact, fact_rows(batch), "star", number)
+        measure_if_changed(lake, clock(), checks, "star_stream")
 
     return start(registrations, lake, "star", write_batch, every)
 

@@ -9,7 +9,8 @@ def create_views(lake: Lake) -> list[str]:
     """Show the current edition of every written table as a view of this session, and return the names."""
     layers = [lake.bronze, lake.silver, lake.fact, *(summary.table(lake) for summary in (*DIMENSIONS, *AGGREGATES))]
     reports = [lake.rejected_files, lake.quarantine, lake.audit, lake.metric_results, lake.refresh_log]
-    written = [table for table in (*layers, *reports, lake.alerts, lake.notices) if table.exists()]
+    others = [lake.vehicle_history, lake.alerts, lake.notices]
+    written = [table for table in (*layers, *reports, *others) if table.exists()]
     for table in written:
         table.read().createOrReplaceTempView(table.name)
     return [table.name for table in written]
