@@ -1,5 +1,7 @@
 """What readers outside get to see."""
 
+from dataclasses import replace
+
 import duckdb
 import pytest
 from pyspark.errors import AnalysisException
@@ -7,34 +9,51 @@ from pyspark.errors import AnalysisException
 from tests.comparison import assert_same_rows
 from tests.samples import failing, frame, registration, values
 from voltmart.gold.aggregates import AGGREGATES, BY_COUNTY
-from voltmart.publishing import open_tables, sharing
+from voltmart.publishing import open_tables, releases, sharing
 
 
 def silver_in(spark, *counties):
     return frame(spark, "ev_registrations", [registration(str(i), county=name) for i, name in enumerate(counties)])
 
 
-def test_another_engine_reads_one_whole_edition_from_the_location_alone(spark, tmp_path, monkeypatch):
-    def publish(rows):
-        return open_tables.publish(spark, {"counties": rows}, str(tmp_path / "open [1]"))["counties"]
-
-    publish(BY_COUNTY.build(silver_in(spark, "Old")))
+def test_stock_readers_get_one_whole_edition_from_the_location_alone(spark, tmp_path):
+    folder = str(tmp_path / "open copies")
+    open_tables.publish(spark, {"counties": BY_COUNTY.build(silver_in(spark, "Old"))}, folder)
     current = BY_COUNTY.build(silver_in(spark, "King", "King", None, ""))
-    location = publish(current)
+    location = open_tables.publish(spark, {"counties": current}, folder)["counties"]
     with pytest.raises(Exception, match="lost halfway"):
-        publish(failing(current, "county_rank"))
+        open_tables.publish(spark, {"counties": failing(current, "county_rank")}, folder)
+
+    assert open_tables.current_location(spark, folder, "counties") == location
+    assert_same_rows(current, spark.read.parquet(location))
+    assert_same_rows(current, duckdb.connect().read_parquet(f"{location}/**/*.parquet").to_arrow_table())
+
+
+def test_a_released_name_shows_one_whole_edition_in_the_chosen_format(spark, tmp_path):
+    as_parquet = releases.Destination(str(tmp_path / "it's open"), namespace="test_open")
+    as_orc = replace(as_parquet, table_format="ORC")
+    old, new = (BY_COUNTY.build(silver_in(spark, *counties)) for counties in (["Old"], ["King", None, ""]))
+    for rows, destination in ((old, as_parquet), (new, as_parquet), (old, as_orc)):
+        releases.release_table(rows, "counties", destination)
+        with pytest.raises(Exception, match="lost halfway"):
+            releases.release_table(failing(rows, "county_rank"), "counties", destination)
+        seen = spark.newSession().table("test_open.counties")
+        assert_same_rows(seen, rows)
+        assert all(name.endswith(destination.table_format.lower()) for name in seen.inputFiles())
+
 
-    assert_same_rows(current, open_tables.read_published(spark, location))
-    monkeypatch.chdir(location)
-    outsider = duckdb.connect()
-    outsider.execute("SET VARIABLE part = (SELECT max_by(parts[1], number) FROM '_editions/*.json')")
-    assert_same_rows(current, outsider.sql("FROM read_parquet(getvariable('part') || '/*.parquet')").to_arrow_table())
+def test_a_table_whose_files_belong_to_the_catalog_is_not_replaced(spark, tmp_path):
+    spark.sql("CREATE DATABASE test_own")
+    spark.range(1).write.saveAsTable("test_own.counties")
+    with pytest.raises(FileExistsError):
+        releases.release_table(spark.range(2), "counties", releases.Destination(str(tmp_path), namespace="test_own"))
+    assert spark.table("test_own.counties").count() == 1
 
 
 def test_republishing_reports_how_ranks_moved(spark, tmp_path):
     first, second = silver_in(spark, "Ash", "Ash", None), silver_in(spark, "Ash", None, None, "New")
-    location = open_tables.publish(spark, {"counties": BY_COUNTY.build(first)}, str(tmp_path))["counties"]
-    moves = open_tables.republish_counties(BY_COUNTY.build(second), location)
+    open_tables.publish(spark, {"counties": BY_COUNTY.build(first)}, str(tmp_path))
+    moves = open_tables.republish_counties(BY_COUNTY.build(second), str(tmp_path), "counties")
     assert set(values(moves, *moves.columns)) == {
         ("Ash", 2, 1, 1, 2, -1),
         (None, 1, 2, 2, 1, 1),

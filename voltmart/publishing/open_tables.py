@@ -1,8 +1,8 @@
 """Open-format copies of the aggregates.
 
-A published table is plain Parquet. The last JSON file in its ``_editions`` folder gives the schema
-and the folder of the current edition, so any engine can read it from its location alone, and a
-replacement shows either whole or not at all.
+Every edition of a copy is a plain Parquet folder of its own, which any engine reads without this
+library. Its location is handed out only once it is complete, and never changes afterwards, so a reader
+sees one whole edition whatever happens to a later one. For a lasting name, see :mod:`voltmart.publishing.releases`.
 """
 
 from collections.abc import Mapping
@@ -13,39 +13,45 @@ from pyspark.sql import functions as F
 from voltmart.functions.ratios import total
 from voltmart.operators.concurrency import for_each_together
 from voltmart.operators.joins import join_on_values, union_all
+from voltmart.sources.filesystem import as_pattern
 from voltmart.sources.tables import Table
 
 TOP_COUNTIES = 10
 
 
 def publish(spark: SparkSession, aggregates: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
-    """Replace the copy of each named aggregate under ``folder``, and return the locations by name."""
-    locations = {name: f"{folder}/{name}" for name in aggregates}
-    for_each_together(spark, lambda name: Table(spark, locations[name]).replace(aggregates[name]), aggregates)
-    return locations
+    """Replace the copy of each named aggregate under ``folder``, and return the new editions' locations by name."""
+    for_each_together(spark, lambda name: Table(spark, f"{folder}/{name}").replace(aggregates[name]), aggregates)
+    return {name: current_location(spark, folder, name) for name in aggregates}
 
 
-def read_published(spark: SparkSession, location: str, edition: int | None = None) -> DataFrame:
-    """A published table's current edition, or an earlier one by its number."""
-    table = Table(spark, location)
-    return table.read(table.edition(edition))
+def current_location(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the last complete edition of a copy lies."""
+    table = Table(spark, f"{folder}/{name}")
+    if not table.exists():
+        raise FileNotFoundError(f"nothing has been published at {table.path}")
+    return table.location(*table.edition().parts)
+
+
+def read_published(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.parquet(as_pattern(location))
 
 
 def register_published(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Make a published table available to this session's SQL as ``name``. Nothing is written to it."""
+    """Make a published edition available to this session's SQL as ``name``. Nothing is written to it."""
     read_published(spark, location).createOrReplaceTempView(name)
     return spark.table(name)
 
 
-def published_totals(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
-    """The rows and the registrations of each copy, read back. All copies must show the same registrations."""
+def published_totals(copies: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows and the registrations of each copy as read back. All copies must show the same registrations."""
     return union_all(
-        read_published(spark, location).agg(
+        copy.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             total("registration_count").alias("registration_total"),
         )
-        for name, location in locations.items()
+        for name, copy in copies.items()
     )
 
 
@@ -58,15 +64,15 @@ def type_split(by_county_type: DataFrame, county: str) -> DataFrame:
     return by_county_type.where(F.col("county") == county).orderBy(F.desc("pct_of_county"), "ev_type")
 
 
-def republish_counties(by_county: DataFrame, location: str) -> DataFrame:
+def republish_counties(by_county: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the published county table, and report how each county moved from the edition before."""
-    table = Table(by_county.sparkSession, location)
+    spark = by_county.sparkSession
 
-    def figures(edition: DataFrame, age: str) -> DataFrame:
+    def figures(location: str, age: str) -> DataFrame:
         count, rank = F.col("registration_count").alias(f"{age}_count"), F.col("county_rank").alias(f"{age}_rank")
-        return edition.select("county", count, rank)
+        return read_published(spark, location).select("county", count, rank)
 
-    old = figures(table.read(), "old")
-    new = figures(table.replace(by_county), "new")
+    old = figures(current_location(spark, folder, name), "old")
+    new = figures(publish(spark, {name: by_county}, folder)[name], "new")
     gain = (F.col("old_rank") - F.col("new_rank")).alias("rank_gain")
     return join_on_values(new, old, ["county"], "left").select(*old.columns, "new_count", "new_rank", gain)

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from voltmart.defaults import FEATURED_COUNTY
 from voltmart.gold.aggregates import AGGREGATES, BY_COUNTY, BY_COUNTY_TYPE, Aggregate, write_aggregates
 from voltmart.lake import Lake
-from voltmart.publishing import open_tables, sharing
+from voltmart.publishing import open_tables, releases, sharing
+from voltmart.silver.merge import take_over
 from voltmart.sources.inputs import read_table
 from voltmart.sources.scratch import new_folder
 
@@ -18,7 +19,8 @@ def _publish(spark: SparkSession, data_dir: str, *aggregates: Aggregate) -> dict
 
 def publish_open_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three aggregates, and count the rows and registrations of each copy."""
-    return open_tables.published_totals(spark, _publish(spark, data_dir, *AGGREGATES))
+    locations = _publish(spark, data_dir, *AGGREGATES)
+    return open_tables.published_totals({name: open_tables.read_published(spark, at) for name, at in locations.items()})
 
 
 def published_top_counties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +35,15 @@ def published_type_share(spark: SparkSession, data_dir: str, county: str = FEATU
     return open_tables.type_split(open_tables.read_published(spark, location), county)
 
 
+def release_loads_to_catalog(spark: SparkSession, data_dir: str, **destination: str) -> DataFrame:
+    """Merge bronze into a copy of silver, release the three aggregates to a catalog, and read them back by name."""
+    lake = Lake.fresh(spark, "release")
+    target = releases.Destination(**{"location": f"{lake.root}/released"} | destination)
+    take_over(lake, data_dir)
+    releases.release_loads(lake, target)
+    return releases.released_rows(spark, target)
+
+
 def share_aggregate_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three aggregates, share them as views, and return what a partner reads from those."""
     lake = Lake.fresh(spark, "share")
