@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.samples import BEV, ELIGIBLE, PHEV, UNRESEARCHED, day, frame, registration, values
 from voltmart.semantic import chat, routing
+from voltmart.semantic.names import link_names
 from voltmart.semantic.registers import StarRegister
 from voltmart.sources.inputs import read_table
 
@@ -22,12 +24,16 @@ PHRASES = {
     "other": ["why is this page slow", "thanks and goodbye"],
 }
 
+LONG_NAME = "Far Side of the Llanfairpwllgwyngyllgogerychwyrndrobwllllantysiliogogogoch River"
+VOLTAR = {"make": "VOLTAR MOTORS", "model": "O'HARE", "ev_type": PHEV, "electric_range": 50}
+IN_BAY = {"county": "Pine Sound", "city": "Bay", "postal_code": "98002", "electric_utility": "NORTH LIGHT | TIDE POWER"}
+
 REGISTER = [
     *(registration(f"a{i}", model_year=2021) for i in range(2)),
     *(registration(f"b{i}", model_year=2022, electric_range=300) for i in range(3)),
     registration("c", model_year=2022, cafv_eligibility=UNRESEARCHED, electric_range=0, county="Pine Sound"),
-    *[registration("d", make="VOLTAR MOTORS", ev_type=PHEV, electric_range=50, county="Pine Sound", city="Bay")] * 3,
-    registration("e", state="OR", county="Far"),
+    *[registration("d", **VOLTAR, **IN_BAY, legislative_district=12)] * 3,
+    registration("e", state="OR", county=LONG_NAME),
     registration(None, county="KING", make=None, model_year=None, cafv_eligibility=None),
 ]
 
@@ -45,7 +51,7 @@ TURNS = [
     ("split by powertrain, all states", "answered", {BEV: 7, PHEV: 3}),
     ("why is this page slow", "off_topic", {}),
     ("market share of the brand Votlar Motors", "answered", {"VOLTAR MOTORS": 3}),
-    ("which share does Tesla hold per county?", "answered", {"King": 5, "Pine Sound": 1}),
+    ("which share does Tesla hold per county?", "answered", {("TESLA", "King"): 5, ("TESLA", "Pine Sound"): 1}),
     ("average range since 2022" + "\n7\t12" * 2000 + " for tesla", "answered", {"2022": 300}),
     ("and by town?", "answered", {"Alder": 300}),
     ("how many qualify for the incentive in Pine Sound", "answered", {ELIGIBLE: 3, UNRESEARCHED: 1}),
@@ -54,6 +60,50 @@ TURNS = [
     ("market share of Voltar Motors compared to the others", "answered", {"TESLA": 6, "VOLTAR MOTORS": 3, None: 0}),
 ]
 
+# Questions that stand alone, each with its answer worked out by hand, or a part of the reason for declining it.
+ALONE = {
+    "BEV vs PHEV excluding Tesla": {BEV: 0, PHEV: 3},
+    "BEV vs PHEV outside King": {BEV: 1, PHEV: 3},
+    "BEV vs PHEV excluding Voltar Motors in Pine Sound": {BEV: 1},
+    "BEV vs PHEV for cars that aren't in King or Pine Sound": {BEV: 0},
+    "BEV vs PHEV before 2022": {BEV: 2},
+    "BEV vs PHEV after 2021": {BEV: 4, PHEV: 3},
+    "BEV vs PHEV 2019-2021": {BEV: 2},
+    "BEV vs PHEV between 2021 and 2023": {BEV: 6, PHEV: 3},
+    "BEV vs PHEV in 2021 and 2023": {BEV: 2},
+    "BEV vs PHEV inKing for myreport": {BEV: 5},
+    "BEV vs PHEV in Bay": {PHEV: 3},
+    "BEV vs PHEV in 98002": {PHEV: 3},
+    "BEV vs PHEV in district 12": {PHEV: 3},
+    "BEV vs PHEV for Tide Power": {PHEV: 3},
+    "BEV vs PHEV for North Light": {BEV: 6, PHEV: 3},
+    "BEV vs PHEV in King and Pine Sound": {BEV: 6, PHEV: 3},
+    "BEV vs PHEV for out of state vehicles": {BEV: 1},
+    "BEV vs PHEV in OR": {BEV: 1},
+    f"BEV vs PHEV in {LONG_NAME.replace('drobw', 'dorbw')}, all states": {BEV: 1},
+    "BEV vs PHEV by city": {(BEV, "Alder"): 6, (PHEV, "Bay"): 3},
+    "Average range of the O'Hare": {"2022": 50},
+    "Quick one, average range of Teslas": {"2021": 200, "2022": 300},
+    "Average range of Tesla vs Voltar Motors": {"TESLA": 260, "VOLTAR MOTORS": 50},
+    "Average range of the model ONE by county": {"King": 260},
+    "Market share of Tesla and Voltar Motors": {"TESLA": 6, "VOLTAR MOTORS": 3},
+    "Which two counties have the fewest EVs?": {"KING": 0, "Pine Sound": 4},
+    "Top two counties": {"King": 5, "Pine Sound": 4},
+    "Which cities have the most EVs?": {"Alder": 6, "Bay": 3},
+    "Which counties have the most hybrids?": {"Pine Sound": 3},
+    "Which utilities serve the most EVs?": {"NORTH LIGHT": 6, "NORTH LIGHT | TIDE POWER": 3},
+    "Top 1 make per county since 2021": {("TESLA", "King"): 5, ("VOLTAR MOTORS", "Pine Sound"): 3},
+    "Did 2022 beat the year before?": {"2022": 7},
+    "BEV vs PHEV in Narnia": "narnia",
+    "Market share of Tesla and Zorblax": "zorblax",
+    "Which counties have more than 100 EVs?": "than",
+    "BEV vs PHEV last year": "last year",
+    "BEV vs PHEV before 2015 or after 2020": "span",
+    "Average range of eligible vehicles": "eligible",
+    "BEV vs PHEV by city and make": "two groupings",
+    "Top 3 counties by growth": "ranked",
+}
+
 
 def question(number, text, topic=None, conversation=0):
     turn = {"question_id": number, "conversation_id": conversation, "asked_at": day(0)}
@@ -72,32 +122,92 @@ def labelled_questions(count):
 
 
 @pytest.fixture(scope="module")
-def star(spark):
-    return StarRegister.of_silver(frame(spark, "ev_registrations", REGISTER))
+def chat_inputs(spark):
+    router = chat.train_router(spark, frame(spark, "analyst_questions", labelled_questions(200)))
+    turns = [question(number, text) for number, (text, _, _) in enumerate(TURNS)]
+    turns += [question(number, text, conversation=number) for number, text in enumerate(["just hybrids", *ALONE], 99)]
+    star = StarRegister.of_silver(frame(spark, "ev_registrations", REGISTER))
+    return frame(spark, "analyst_questions", turns[::-1]), router, star
 
 
 @pytest.fixture(scope="module")
-def answers(spark, star):
-    router = chat.train_router(spark, frame(spark, "analyst_questions", labelled_questions(200)))
-    turns = [question(number, text) for number, (text, _, _) in enumerate(TURNS)]
-    questions = frame(spark, "analyst_questions", [*turns, question(99, "just hybrids", conversation=1)][::-1])
+def answers(chat_inputs):
     by_question = defaultdict(list)
-    for row in chat.answer_questions(questions, router, star).collect():
+    for row in chat.answer_questions(*chat_inputs).collect():
         by_question[row.question_id].append(row)
     return by_question
 
 
+def figures_of(rows):
+    return {(r.group_value, r.within_value) if r.within_value else r.group_value: r.measure_value for r in rows}
+
+
 @pytest.mark.parametrize("number", range(len(TURNS)))
 def test_each_turn_gets_its_answer(answers, number):
     _, status, figures = TURNS[number]
     assert [row.status for row in answers[number]] == [status] * max(len(figures), 1)
-    assert {row.group_value: row.measure_value for row in answers[number] if row.status == "answered"} == figures
+    assert figures_of(row for row in answers[number] if row.status == "answered") == figures
+
+
+@pytest.mark.parametrize(("number", "text"), list(enumerate(ALONE, 100)))
+def test_a_question_is_answered_as_it_was_asked_or_declined_with_a_reason(answers, number, text):
+    first = answers[number][0]
+    if isinstance(ALONE[text], str):
+        assert first.status == "not_understood" and ALONE[text] in first.reason, first.reading
+    else:
+        assert figures_of(answers[number]) == ALONE[text], first.reason or first.reading
 
 
 def test_answers_carry_growth_rank_and_shares(answers):
     assert {row.group_value: row.growth_pct for row in answers[3]} == {"2021": None, "2022": 250.0, None: None}
     assert [(row.group_rank, row.share_pct) for row in answers[11]] == [(2, pytest.approx(100 / 3))]
-    assert {row.group_value: row.market_share_pct for row in answers[12]} == {"King": 100.0, "Pine Sound": 25.0}
+    assert {row.within_value: row.share_pct for row in answers[12]} == {"King": 100.0, "Pine Sound": 25.0}
+    assert [(row.rank_limit, row.group_count) for row in answers[2]] == [(1, 3)]
+
+
+def test_every_reply_comes_with_a_query_that_gives_its_answer(spark, chat_inputs, answers):
+    frame(spark, "ev_registrations", REGISTER).coalesce(1).createOrReplaceTempView("ev_registrations")
+    replies = {row.question_id: row for row in chat.reply_to_questions(*chat_inputs).collect()}
+    assert replies.keys() == answers.keys()
+    for number, reply in replies.items():
+        rows = [row for row in answers[number] if row.status == "answered"]
+        assert (reply.status, reply.answer_rows) == (answers[number][0].status, len(rows))
+        if reason := answers[number][0].reason:
+            assert reason in reply.reply and reply.query is None
+        else:
+            ranked = {(row.group_value, row.within_value, row.measure_value, row.group_rank) for row in rows}
+            assert set(map(tuple, spark.sql(reply.query).collect())) == ranked, reply.query
+    assert replies[2].reply == "Registrations by county, in WA, ranks 1 to 1. King: 5 (rank 1 of 3, 55.6%)."
+
+
+def test_a_ranking_has_every_group(spark):
+    rows = [registration(f"{city}-{copy}", city=f"Town {city}") for city in range(30) for copy in range(city + 1)]
+    star = StarRegister.of_silver(frame(spark, "ev_registrations", rows))
+    questions = chat.conversation(spark, ["Which counties have the most registrations?", "and by city?"], day(0))
+    ranking = chat.answer_questions(questions, chat.train_router(spark), star).where("question_id = 2")
+    assert set(values(ranking, "group_rank", "rank_limit")) == {(rank, None) for rank in range(1, 31)}
+
+
+def test_names_are_linked_wherever_no_longer_name_covers_them(spark):
+    silver = [*REGISTER, registration("f", city="Pine", model="Sound Bay", electric_utility="KING|KING | ")]
+    texts = [question(1, "pine-sound BAY, King; District 12"), question(2, None), question(3, f"{LONG_NAME}!")]
+    links = link_names(frame(spark, "analyst_questions", texts), frame(spark, "ev_registrations", silver))
+    assert values(links, *links.columns) == [
+        (1, 1, 2, "county", "Pine Sound", 4),
+        (1, 2, 2, "model", "Sound Bay", 1),
+        (1, 4, 1, "county", "KING", 1),
+        (1, 4, 1, "county", "King", 6),
+        (1, 4, 1, "electric_utility", "KING", 1),
+        (1, 5, 2, "legislative_district", "district 12", 3),
+        (3, 1, 6, "county", LONG_NAME, 1),
+    ]
+
+
+def test_any_number_of_topics_can_be_routed_to(spark):
+    topics = ["".join(letters) * 2 for letters in product("abcdefg", repeat=3)][:300]
+    rows = [question(5 * number + role, topic, topic) for number, topic in enumerate(topics) for role in (0, 1)]
+    routed = routing.route_with_holdout(frame(spark, "analyst_questions", rows))
+    assert values(routed.where("row_role = 'holdout' AND predicted_topic = topic"), "topic") == topics
 
 
 def test_context_stays_within_its_conversation(answers):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.functions.keys import blank_as_null
-from voltmart.operators.joins import join_on_values
+from voltmart.operators.joins import lookup_join
 from voltmart.semantic.model import MODEL, Measure, SemanticModel
 from voltmart.semantic.registers import Register
 
@@ -22,11 +22,15 @@ def _parts(measures: Sequence[Measure]) -> dict[str, Column]:
     return {name: part for measure in measures for name, part in measure.parts().items()}
 
 
-def _sum_parts(rows: DataFrame, group: Sequence[Column | str], measures: Sequence[Measure]) -> DataFrame:
+def sum_parts(rows: DataFrame, group: Sequence[Column | str], measures: Sequence[Measure]) -> DataFrame:
+    """One more step in summing the parts that :func:`measure_cells` gives."""
     return rows.groupBy(*group).agg(*(F.sum(name).alias(name) for name in _parts(measures)))
 
 
-def _cells(register: Register, model: SemanticModel, names: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+def measure_cells(
+    register: Register, model: SemanticModel, names: Sequence[str], measures: Sequence[Measure]
+) -> DataFrame:
+    """The register's cells by the attributes ``names``, with their parts of the ``measures``."""
     needed = dict.fromkeys([*names, *(name for measure in measures for name in measure.attributes)])
     return register.cells([model.attribute(name) for name in needed]).withColumns(_parts(measures))
 
@@ -48,13 +52,13 @@ def semantic_query(
     limits = {model.attribute(term): value for term, value in (filters or {}).items()}
 
     names = [*groups, *(attribute.name for attribute in limits), *([] if all_states else [model.home_attribute])]
-    cells = _cells(register, model, names, wanted)
+    cells = measure_cells(register, model, names, wanted)
     if not all_states:
         cells = cells.where(model.is_at_home())
     for attribute, value in limits.items():
         cells = cells.where(attribute.passes(attribute.clean_filter(F.lit(value))))
 
-    totals = _sum_parts(cells, [blank_as_null(cells.schema[name]).alias(name) for name in groups], wanted)
+    totals = sum_parts(cells, [blank_as_null(cells.schema[name]).alias(name) for name in groups], wanted)
     if groups:
         totals = totals.where(reduce(operator.or_, (measure.has_rows() for measure in wanted)))
     return totals.select(*groups, *(measure.value().alias(measure.name) for measure in wanted))
@@ -65,24 +69,23 @@ def _offers(
 ) -> DataFrame:
     """The measures' parts by the ``filtered`` attributes: as they are, and split by each of ``groups`` in turn."""
     grain = list(dict.fromkeys([*filtered, *groups]))
-    cells = _cells(register, model, [*grain, model.home_attribute], measures)
-    cells = _sum_parts(cells, [*grain, model.is_at_home().alias("is_at_home")], measures)
+    cells = measure_cells(register, model, [*grain, model.home_attribute], measures)
+    cells = sum_parts(cells, [*grain, model.is_at_home().alias("is_at_home")], measures)
 
     def grouping(name: str | None) -> Column:
         value = blank_as_null(cells.schema[name]) if name else F.lit(None)
         return F.struct(F.lit(name).cast("string").alias("group_column"), value.cast("string").alias("group_value"))
 
     regrouped = cells.select("*", F.inline(F.array(*map(grouping, [None, *groups]))))
-    return _sum_parts(regrouped, ["group_column", "group_value", "is_at_home", *filtered], measures)
+    return sum_parts(regrouped, ["group_column", "group_value", "is_at_home", *filtered], measures)
 
 
 def answer_all(register: Register, requests: DataFrame, model: SemanticModel = MODEL) -> DataFrame:
     """``request_id``, ``group_value`` and ``measure_value`` for accepted requests, from one read of the register.
 
-    Requests have the columns of :func:`voltmart.semantic.requests.resolve`, and optionally the
-    inclusive bounds ``year_from`` and ``year_to``. The register is reduced to cells by what the
-    requests group and filter on. For an exact filter, each cell is offered under its own value and
-    under null for "any", which turns the optional filter into an equality join.
+    Requests have the columns of :func:`voltmart.semantic.requests.resolve`. The register is reduced to
+    cells by what the requests group and filter on. For an exact filter, each cell is offered under its
+    own value and under null for "any", which turns the optional filter into an equality join.
     """
     # At most one row per pair of a measure and an attribute of the model.
     kinds = requests.select("measure_name", "group_column").distinct().collect()
@@ -90,10 +93,6 @@ def answer_all(register: Register, requests: DataFrame, model: SemanticModel = M
     groups = sorted({kind.group_column for kind in kinds} - {None})
 
     filtered, tests = list(model.request_filters.values()), [F.col("all_states") | F.col("is_at_home")]
-    if "year_from" in requests.columns:
-        filtered.append("model_year")
-        tests.append(unless_open("year_from", F.col("model_year") >= F.col("year_from")))
-        tests.append(unless_open("year_to", F.col("model_year") <= F.col("year_to")))
 
     offers, key = _offers(register, model, groups, filtered, measures), ["group_column"]
     for column, attribute in model.filtered_attributes().items():
@@ -102,11 +101,11 @@ def answer_all(register: Register, requests: DataFrame, model: SemanticModel = M
         else:
             offers = offers.withColumn(column, F.explode(F.array_distinct(F.array(attribute.name, F.lit(None)))))
             key.append(column)
-    matches = join_on_values(offers, requests, key).where(reduce(operator.and_, tests))
+    matches = lookup_join(offers, requests, key, "inner").where(reduce(operator.and_, tests))
 
     def of_asked_measure(pick: Callable[[Measure], Column]) -> Column:
         return F.coalesce(*(F.when(F.col("measure_name") == measure.name, pick(measure)) for measure in measures))
 
-    totals = _sum_parts(matches, ["request_id", "measure_name", "group_value"], measures)
+    totals = sum_parts(matches, ["request_id", "measure_name", "group_value"], measures)
     value = of_asked_measure(Measure.value).cast("double").alias("measure_value")
     return totals.where(of_asked_measure(Measure.has_rows)).select("request_id", "group_value", value)

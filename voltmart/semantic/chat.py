@@ -3,39 +3,30 @@
 A trained router picks the analysis, names are looked up in the register, and years and qualifiers
 are read by pattern. Follow-ups take what they leave unsaid from earlier turns. Each question then
 becomes a request to the semantic model; equal requests are answered once, and all in one pass.
+A question that says more than its request would honour is declined, with the reason.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltmart.functions.ratios import growth_percent, percent, share_within
 from voltmart.operators.joins import lookup_join
 from voltmart.operators.sequences import fill_gaps
-from voltmart.semantic.answers import answer_all, unless_open
+from voltmart.semantic.figures import REQUEST, count_cells, figures_for, has_name, is_within
 from voltmart.semantic.mentions import with_mentions
-from voltmart.semantic.model import MODEL
-from voltmart.semantic.registers import CountedRegister, Register
+from voltmart.semantic.phrases import ANALYSES, ATTRIBUTES, RANKING
+from voltmart.semantic.registers import Register
+from voltmart.semantic.replies import reading, statement, summaries
 from voltmart.semantic.requests import translated
 from voltmart.semantic.routing import Router
-from voltmart.semantic.verified import TOP_COUNTIES
-from voltmart.semantic.wording import count_wordings, read_wordings, wording_of
+from voltmart.semantic.wording import NOT_UNDERSTOOD, count_wordings, decline, read_wordings, usual_group, wording_of
 from voltmart.sources.inputs import literal_rows
 from voltmart.sources.schemas import SCHEMAS
 from voltmart.sources.scratch import materialize
 
-# What each topic measures, and by what unless the question says otherwise.
-ANALYSES = {
-    "growth": ("registrations", "model_year"),
-    "top_counties": ("registrations", "county"),
-    "type_split": ("registrations", "ev_type"),
-    "make_share": ("registrations", "make"),
-    "eligibility": ("registrations", "cafv_eligibility"),
-    "range": ("avg_range", "model_year"),
-}
-
 # The questions offered to a new user. They are part of all training, so that each analysis can be reached.
 SUGGESTED_QUESTIONS = {
     "growth": "What is the trend of growth in registrations from year to year?",
@@ -46,19 +37,19 @@ SUGGESTED_QUESTIONS = {
     "range": "What is the average electric range in miles of researched vehicles?",
 }
 
-CONTEXT = ("topic", "group_term", "make", "county", "ev_type", "years", "all_states", "top")
-REQUEST = (
-    "measure_name",
-    "group_column",
-    "make_filter",
-    "county_filter",
-    "type_filter",
-    "year_from",
-    "year_to",
-    "all_states",
-)
-FOCUS = ("only_value", "only_years", "only_top")
-FIGURES = ("group_value", "measure_value", "group_rank", "share_pct", "market_share_pct", "growth_pct")
+# What a new topic resets, and what only a fresh question resets.
+OF_THE_TOPIC = ("topic", "grouping", "top", "is_ascending", "shows_others")
+OF_THE_SUBJECT = ("scope", "years", *ATTRIBUTES)
+# Which of a request's groups a question is after.
+FOCUS = ("only_names", "only_years", "rank_limit")
+FIGURES = ("group_value", "within_value", "measure_value", "group_rank", "group_count", "share_pct", "growth_pct")
+
+
+class _Answers(NamedTuple):
+    """A row per question, and the rows ``shown`` for each distinct ``answer_id`` among those."""
+
+    asked: DataFrame
+    shown: DataFrame
 
 
 def train_router(spark: SparkSession, labelled: DataFrame | None = None) -> Router:
@@ -73,131 +64,146 @@ def conversation(spark: SparkSession, turns: Sequence[str], asked_at: datetime)
     return literal_rows(spark, rows, SCHEMAS["analyst_questions"])
 
 
-def _read_alone(questions: DataFrame, router: Router, register: Register) -> DataFrame:
-    """What each question says by itself."""
-    wordings = router.route(with_mentions(count_wordings(questions), register))
-    turns = questions.select("question_id", "conversation_id", "asked_at", wording_of("question").alias("wording"))
-    return lookup_join(turns, read_wordings(wordings, list(ANALYSES)), ["wording"]).drop("wording")
+def answer_questions(questions: DataFrame, router: Router, register: Register) -> DataFrame:
+    """One row per question and group of its answer; one row without figures if it has no answer.
 
+    ``status`` is ``answered``, ``no_data``, or with a ``reason`` ``refused``, ``off_topic`` or ``not_understood``.
+    ``reading`` says how the question was read, and ``ignored_words`` what played no part in that. Ranks and
+    shares compare the ``group_count`` groups of one ``within_value``. All groups are shown, unless the
+    question names some or gives a number, which is then the ``rank_limit``.
+    """
+    asked, shown = _answer(questions, router, register)
+    return lookup_join(asked, shown, ["answer_id"]).select(
+        "question_id",
+        "conversation_id",
+        _status("group_rank"),
+        "declined.reason",
+        "is_follow_up",
+        "topic",
+        F.when(F.isnull("declined"), reading()).alias("reading"),
+        "ignored_words",
+        "measure_name",
+        "group_column",
+        "within_column",
+        "rank_limit",
+        *FIGURES,
+    )
 
-def _with_context(read: DataFrame) -> DataFrame:
-    """Let follow-ups inherit what they leave unsaid. A fresh question starts anew; a declined one is passed over."""
-    takes_part = F.col("declined").isNull()
 
-    def statement(name: str) -> Column:
-        # Wrapped, so that "no filter" can be handed on like any other value.
-        starts_anew = F.col("topic").isNotNull() if name in ("group_term", "top") else ~F.col("is_follow_up")
-        return F.when(takes_part & (starts_anew | F.col(name).isNotNull()), F.struct(F.col(name).alias("value")))
+def reply_to_questions(questions: DataFrame, router: Router, register: Register) -> DataFrame:
+    """One row per question: its ``status``, a ``reply`` in words, and the ``query`` behind that unless it is declined.
 
-    stated = read.withColumns({name: statement(name) for name in CONTEXT})
-    carried = fill_gaps(stated, ["conversation_id"], ["asked_at", "question_id"], CONTEXT)
-    return carried.withColumns({name: F.when(takes_part, F.col(name)["value"]) for name in CONTEXT})
+    The reply states the first few of the answer's ``answer_rows``, and how many more there are. The
+    query is Spark SQL on the table ``ev_registrations``, and returns them all.
+    """
+    asked, shown = _answer(questions, router, register)
+    reply = F.concat(reading(), F.lit(". "), F.coalesce("summary", F.lit("No registration matches")), F.lit("."))
+    ignored = F.when(F.col("ignored_words") != "", F.format_string('Not taken into account: "%s".', "ignored_words"))
+    apology = F.format_string("There is no answer to that: %s.", "declined.reason")
+    return lookup_join(asked, summaries(shown), ["answer_id"]).select(
+        "question_id",
+        "conversation_id",
+        _status("summary"),
+        F.when(F.isnull("declined"), F.concat_ws(" ", reply, ignored)).otherwise(apology).alias("reply"),
+        F.coalesce("answer_rows", F.lit(0)).alias("answer_rows"),
+        F.when(F.isnull("declined"), statement()).alias("query"),
+    )
 
 
-def interpret(questions: DataFrame, router: Router, register: Register) -> DataFrame:
-    """Each question as a request, with the part of the request's answer that it is after.
+def _status(figure: str) -> Column:
+    return F.coalesce("declined.status", F.when(F.isnull(figure), "no_data").otherwise("answered")).alias("status")
 
-    Naming a value of the grouped attribute does not filter the request but picks from its answer,
-    so that "is King among the biggest counties" gets King's rank among them all.
-    """
-    asked = _with_context(_read_alone(questions, router, register))
-    topic = F.col("topic")
-    usual_group = translated(topic, {name: group for name, (_, group) in ANALYSES.items()})
-    may_regroup = topic != "growth"
-    asked = asked.withColumns(
-        {
-            "declined": F.coalesce("declined", F.when(topic.isNull(), "not_understood")),
-            "measure_name": translated(topic, {name: measure for name, (measure, _) in ANALYSES.items()}),
-            "group_column": F.coalesce(F.when(may_regroup, F.col("group_term")), usual_group),
-            "all_states": F.coalesce("all_states", F.lit(False)),
-        }
-    )
-    group = F.col("group_column")
-    named_value = F.when(group == "make", F.col("make")).when(group == "county", F.col("county"))
-    return asked.withColumns(
-        {
-            "make_filter": F.when(group != "make", F.col("make")),
-            "county_filter": F.when(group != "county", F.col("county")),
-            "type_filter": F.col("ev_type"),
-            "year_from": F.when(group != "model_year", F.col("years.first")),
-            "year_to": F.when(group != "model_year", F.col("years.last")),
-            "only_value": named_value,
-            "only_years": F.when(group == "model_year", F.col("years")),
-            "only_top": F.coalesce("top", F.when(named_value.isNull() & (topic == "top_counties"), TOP_COUNTIES)),
-        }
+
+def _answer(questions: DataFrame, router: Router, register: Register) -> _Answers:
+    cells = count_cells(register)
+    ids = {"request_id": REQUEST, "answer_id": (*REQUEST, *FOCUS)}
+    asked = _as_requests(_with_context(_read_alone(questions, router, cells)))
+    asked = materialize(asked.withColumns({name: F.md5(F.to_json(F.struct(*parts))) for name, parts in ids.items()}))
+    accepted = asked.where(F.isnull("declined"))
+
+    figures = figures_for(accepted.select("request_id", *REQUEST).distinct(), cells)
+    wanted = accepted.select("answer_id", "request_id", "group_column", *FOCUS).distinct()
+    value = F.col("group_value")
+    is_named = has_name(F.col("group_column"), value, F.col("only_names"))
+    wants_all = F.isnull("only_names") & F.isnull("rank_limit")
+    shown = lookup_join(figures, wanted, ["request_id"], "inner").where(
+        (wants_all | is_named | (F.col("group_rank") <= F.col("rank_limit"))) & is_within(value, F.col("only_years"))
     )
+    return _Answers(asked, shown.select("answer_id", *FIGURES))
+
+
+def _read_alone(questions: DataFrame, router: Router, cells: DataFrame) -> DataFrame:
+    """What each question says by itself."""
+    wordings = materialize(count_wordings(questions).drop("count"))
+    read = read_wordings(materialize(with_mentions(wordings, cells).join(router.route(wordings), "wording")))
+    turns = questions.select("question_id", "conversation_id", "asked_at", wording_of("question").alias("wording"))
+    return lookup_join(turns, read, ["wording"]).drop("wording")
+
 
+def _with_context(read: DataFrame) -> DataFrame:
+    """Let follow-ups inherit what they leave unsaid. A fresh question starts anew; a declined one is passed over."""
+    takes_part, context = F.isnull("declined"), (*OF_THE_TOPIC, *OF_THE_SUBJECT)
 
-def _identity(*columns: str) -> Column:
-    return F.md5(F.to_json(F.struct(*columns)))
-
-
-def _figures(asked: DataFrame, register: Register) -> DataFrame:
-    """The answer to each distinct request, with every group's rank, share and growth."""
-    wanted = asked.select(*REQUEST)
-    # A make's share of a group needs the same request for all makes.
-    all_makes = wanted.where(F.col("make_filter").isNotNull()).withColumn("make_filter", F.lit(None))
-    market = [name for name in REQUEST if name != "make_filter"]
-    requests = wanted.union(all_makes).distinct()
-    requests = materialize(requests.withColumns({"request_id": _identity(*REQUEST), "market_id": _identity(*market)}))
-
-    value = F.col("measure_value")
-    is_count = F.col("measure_name") == "registrations"
-    year = F.when(F.col("group_column") == "model_year", F.col("group_value").try_cast("long"))
-    answers = answer_all(register, requests).join(requests, "request_id").withColumn("year", year)
-    of_request, of_market = Window.partitionBy("request_id"), Window.partitionBy("market_id", "group_value")
-    of_all_makes = F.max(F.when(F.col("make_filter").isNull(), value)).over(of_market)
-    previous = F.lag(value).over(of_request.orderBy(F.asc_nulls_last("year")))
-    return answers.select(
-        "request_id",
-        "year",
-        "group_value",
-        value,
-        F.rank().over(of_request.orderBy(F.desc_nulls_last(value))).cast("long").alias("group_rank"),
-        F.when(is_count, share_within("measure_value", "request_id")).alias("share_pct"),
-        F.when(is_count & F.col("make_filter").isNotNull(), percent(value, of_all_makes)).alias("market_share_pct"),
-        F.when(is_count & F.col("year").isNotNull(), growth_percent(value, previous)).alias("growth_pct"),
+    def statement_on(name: str) -> Column:
+        starts_anew = F.col("topic").isNotNull() if name in OF_THE_TOPIC else ~F.col("is_follow_up")
+        # A single year replaces a span, and a span a single year.
+        rival = {"years": "model_year", "model_year": "years"}.get(name, name)
+        is_stated = starts_anew | F.col(name).isNotNull() | F.col(rival).isNotNull()
+        # Wrapped, so that "no filter" can be handed on like any other value.
+        return F.when(takes_part & is_stated, F.struct(F.col(name).alias("value")))
+
+    stated = read.withColumns({name: statement_on(name) for name in context})
+    carried = fill_gaps(stated, ["conversation_id"], ["asked_at", "question_id"], context)
+    return carried.withColumns({name: F.when(takes_part, F.col(name)["value"]) for name in context})
+
+
+def _with_groups(asked: DataFrame) -> DataFrame:
+    """The ``groups`` to answer by. Growth and splits always keep their own; a ranking or a range takes any."""
+    topic, usual = F.col("topic"), F.array(usual_group(F.col("topic")))
+    ranked, by = (F.coalesce(F.col("grouping")[name], F.array()) for name in ("ranked", "by"))
+    named = F.array_union(ranked, by)
+    groups = F.when(topic.isin(RANKING, "range") & (F.size(named) > 0), named).otherwise(F.array_union(usual, named))
+
+    is_cut = F.col("top").isNotNull() | F.col("is_ascending").isNotNull()
+    ranks_something_else = (topic == "growth") | (F.get(ranked, 0) != F.get(groups, 0))
+    problem = (
+        F.when(topic.isNull(), decline(NOT_UNDERSTOOD, "there is no earlier question that this follows up on"))
+        .when(F.size(groups) > 2, decline(NOT_UNDERSTOOD, "an answer can have two groupings at most"))
+        .when(is_cut & ranks_something_else, decline(NOT_UNDERSTOOD, "only counts and ranges can be ranked"))
     )
+    return asked.withColumns({"groups": groups, "declined": F.coalesce("declined", problem)})
 
 
-def answer_questions(questions: DataFrame, router: Router, register: Register) -> DataFrame:
-    """One row per question and group of its answer; one row without figures if it has no answer.
+def _as_requests(asked: DataFrame) -> DataFrame:
+    """Each question as a request, with the part of the request's answer that it is after.
 
-    ``status`` is ``answered``, ``no_data``, ``refused`` (prices), ``off_topic`` or ``not_understood``.
-    The other columns show how the question was read. ``share_pct`` is the group's part of the whole
-    answer, and ``market_share_pct`` the named make's part of the group.
+    Naming a value of the grouped attribute does not filter the request but picks from its answer,
+    so that "is King among the biggest counties" gets King's rank among them all.
     """
-    usual = {"state", *(group for _, group in ANALYSES.values()), *MODEL.measure("avg_range").attributes}
-    register = CountedRegister.of(register, [MODEL.attribute(name) for name in sorted(usual)])
-    asked = materialize(
-        interpret(questions, router, register).withColumns(
-            {"request_id": _identity(*REQUEST), "answer_id": _identity(*REQUEST, *FOCUS)}
-        )
-    )
-    accepted = asked.where(F.col("declined").isNull())
-
-    year, wants_all = F.col("year"), F.isnull("only_value") & F.isnull("only_top")
-    wanted = accepted.select("answer_id", "request_id", *FOCUS).distinct()
-    shown = wanted.join(_figures(accepted, register), "request_id").where(
-        (wants_all | (F.col("group_value") == F.col("only_value")) | (F.col("group_rank") <= F.col("only_top")))
-        & unless_open("only_years.first", year >= F.col("only_years.first"))
-        & unless_open("only_years.last", year <= F.col("only_years.last"))
-    )
-    answered = lookup_join(asked, shown.select("answer_id", *FIGURES), ["answer_id"])
-    status = F.coalesce("declined", F.when(F.col("group_rank").isNull(), "no_data").otherwise("answered"))
-    return answered.select(
-        "question_id",
-        "conversation_id",
-        status.alias("status"),
-        "is_follow_up",
-        "topic",
-        "measure_name",
-        "group_column",
-        "make",
-        "county",
-        "ev_type",
-        F.col("years.first").alias("first_year"),
-        F.col("years.last").alias("last_year"),
-        "all_states",
-        *FIGURES,
-    )
+    group = F.get("groups", 0)
+
+    def named(attribute: str, side: str) -> Column:
+        names, is_excluded = F.col(attribute)[side], F.lit(side == "without")
+        return F.struct(F.lit(attribute).alias("attribute"), is_excluded.alias("is_excluded"), names.alias("names"))
+
+    def is_pick(one: Column) -> Column:
+        return (one["attribute"] == group) & ~one["is_excluded"]
+
+    stated = F.array(*(named(attribute, side) for attribute in ATTRIBUTES for side in ("only", "without")))
+    asked = _with_groups(asked).withColumn("stated", F.filter(stated, lambda one: F.size(one["names"]) > 0))
+    is_about_states = F.col("state").isNotNull() | F.array_contains("groups", "state")
+    request = {
+        "measure_name": translated(F.col("topic"), {name: measure for name, (measure, _) in ANALYSES.items()}),
+        "group_column": group,
+        "within_column": F.get("groups", 1),
+        "filters": F.filter("stated", lambda one: ~is_pick(one)),
+        "years": F.when(group != "model_year", F.col("years")),
+        "scope": F.coalesce("scope", F.when(is_about_states, "all").otherwise("home")),
+        "is_ascending": F.col("is_ascending").isNotNull(),
+        "only_names": F.when(F.isnull("shows_others"), F.get(F.filter("stated", is_pick), 0)["names"]),
+        "only_years": F.when(group == "model_year", F.col("years")),
+        "rank_limit": F.col("top"),
+    }
+    accepted = (F.when(F.isnull("declined"), value).alias(name) for name, value in request.items())
+    carried = ("question_id", "conversation_id", "declined", "is_follow_up", "topic", "ignored_words")
+    return asked.select(*carried, *accepted)

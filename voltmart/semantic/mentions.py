@@ -1,69 +1,105 @@
-"""Finding the makes and counties that a question names, by joining its phrases to the register's own names."""
+"""Which of the register's names a question means, however it spells them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.operators.joins import lookup_join
 from voltmart.operators.ranking import top_per_key
-from voltmart.semantic.answers import semantic_query
-from voltmart.semantic.registers import Register
-from voltmart.semantic.wording import wording_of
+from voltmart.semantic.names import DISTRICT, DISTRICT_PREFIX, occurrences, register_names
+from voltmart.semantic.phrases import ATTRIBUTES, EVERYDAY_WORDS, NAME_CUES, TYPE_NAMES
+from voltmart.semantic.wording import word_list, wording_of
+from voltmart.sources.inputs import literal_rows
+from voltmart.sources.scratch import materialize
 
-NAMED_ATTRIBUTES = ("make", "county")
-WORDS_IN_A_NAME = 4
+# With fewer letters, a slip makes another word.
+SLIPS_FROM_LETTERS = 4
+# Text that could be anything: a small number, a year, or one or two letters.
+_AMBIGUOUS = r"^(?:[0-9]{1,4}|.{0,2})$"
 
-# Below this length a slip turns names into everyday words; above it the text is not a name.
-SLIPS_FROM_LETTERS, SLIPS_TO_LETTERS = 6, 40
 
+def with_mentions(wordings: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add the stored ``names`` that each distinct ``wording`` mentions, and its ``skeleton``.
 
-def _slips(spelling: Column) -> Column:
-    """The spelling with one letter dropped, doubled, or swapped with the next."""
+    That is the wording with a token in place of each name, made of the attribute's and the name's number.
+    ``cells`` hold the attributes with a ``row_count``. Of names that are written alike, the commonest is meant.
+    """
+    phrases = materialize(_phrases(cells))
+    wordings = wordings.withColumn("text_id", F.md5("wording"))
+    found = occurrences(materialize(_without_slips(wordings, phrases)), phrases)
+    in_order = F.sort_array(F.collect_list(F.struct("first_word", "word_count", "attribute", "name")))
+    mentioned = wordings.join(found.groupBy("text_id").agg(in_order.alias("mentions")), "text_id", "left")
 
-    def at(place: Column) -> Column:
-        letter, following = F.substr(spelling, place, F.lit(1)), F.substr(spelling, place + 1, F.lit(1))
-        head, tail = F.left(spelling, place - 1), F.substr(spelling, place + 2)
-        changed = (following, F.concat(letter, letter, following), F.concat(following, letter))
-        return F.array(*(F.concat(head, middle, tail) for middle in changed))
-
-    length = F.length(spelling)
-    slips = F.flatten(F.transform(F.sequence(F.lit(1), length), at))
-    return F.when(length.between(SLIPS_FROM_LETTERS, SLIPS_TO_LETTERS), slips).otherwise(F.array())
-
-
-def spellings(register: Register) -> DataFrame:
-    """Each way to type a name, without case, spaces or punctuation, and the stored value that it most likely means."""
-    names = (
-        semantic_query(register, ["vehicles"], NAMED_ATTRIBUTES, all_states=True)
-        .unpivot("vehicles", list(NAMED_ATTRIBUTES), "attribute", "value")
-        .groupBy("attribute", "value")
-        .agg(F.sum("vehicles").alias("vehicles"))
-        .withColumn("exact", F.replace(wording_of("value"), F.lit(" ")))
-        .where(F.col("exact") != "")
+    def with_token(words: Column, number: Column) -> Column:
+        mention = F.col("mentions")[number]
+        first, end = mention["first_word"].cast("int"), (mention["first_word"] + mention["word_count"]).cast("int")
+        token = F.format_string("N%d_%d", F.array_position(word_list(ATTRIBUTES), mention["attribute"]) - 1, number)
+        blanks = F.array_repeat(F.lit(None), end - first - 1)
+        return F.concat(F.slice(words, 1, first - 1), F.array(token), blanks, F.slice(words, end, F.size(words)))
+
+    skeleton = F.aggregate(F.sequence(F.lit(0), F.array_size("mentions") - 1), F.split("wording", " "), with_token)
+    results = {"names": F.col("mentions.name"), "skeleton": F.coalesce(F.array_join(skeleton, " "), "wording")}
+    return mentioned.withColumns(results).drop("text_id", "mentions")
+
+
+def _phrases(cells: DataFrame) -> DataFrame:
+    """The ``words`` of each way to name something, with the ``attribute`` and the stored ``name`` most likely meant."""
+    stored = register_names(cells, F.col("row_count"), [name for name in ATTRIBUTES if name != "model_year"])
+    attribute, plain = F.col("column_name"), F.col("plain")
+    stored = stored.withColumn("plain", wording_of("matched_name")).where(plain != "")
+
+    is_telling = ~plain.rlike(_AMBIGUOUS) & (F.size(F.array_except(F.split(plain, " "), word_list(EVERYDAY_WORDS))) > 0)
+    plural = F.when(is_telling & attribute.isin("make", "model"), F.concat(plain, F.lit("s")))
+    cued = (F.when(attribute == name, F.format_string(cue, plain)) for name, cues in NAME_CUES.items() for cue in cues)
+    name = F.col("matched_name")
+    named = stored.select(
+        F.explode(F.array_compact(F.array(F.when(is_telling, plain), plural, *cued))).alias("phrase"),
+        attribute.alias("attribute"),
+        F.when(attribute == DISTRICT, F.replace(name, F.lit(DISTRICT_PREFIX))).otherwise(name).alias("name"),
+        "register_rows",
     )
-    typed = names.withColumn("spelling", F.explode(F.array_prepend(_slips(F.col("exact")), F.col("exact"))))
-    typed = typed.withColumn("is_exact", F.col("spelling") == F.col("exact"))
-    likeliest = [F.desc("is_exact"), F.desc("vehicles"), F.asc("attribute"), F.asc("value")]
-    return top_per_key(typed, ["spelling"], likeliest, 1, "place").select("spelling", "attribute", "value", "is_exact")
+    types = [(phrase, "ev_type", name, None) for name, phrases in TYPE_NAMES.items() for phrase in phrases]
+    named = named.union(literal_rows(cells.sparkSession, types, named.schema.toNullable().toDDL()))
+    likeliest = top_per_key(named, ["phrase"], [F.desc_nulls_first("register_rows"), "attribute", "name"], 1, "place")
+    return likeliest.select(F.split("phrase", " ").alias("words"), "attribute", "name")
 
 
-def with_mentions(wordings: DataFrame, register: Register) -> DataFrame:
-    """Add the ``make`` and the ``county`` that each distinct ``wording`` names, and the ``named_words`` that do so.
+def _without_slips(wordings: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Each wording's ``words``, with the words of names restored.
 
-    Of several names of one kind, an exact one wins over a slip, then the longer, then the earlier.
+    One letter may have been dropped, doubled or swapped with the next, or the space beside an everyday word lost.
     """
-    # Phrases carry a digest, so that a long pasted text is not copied once per word.
-    wordings = wordings.withColumn("digest", F.md5("wording"))
-    phrases = (
-        wordings.select("digest", F.split("wording", " ").alias("words"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(WORDS_IN_A_NAME))))
-        .select("digest", "start", F.slice("words", "start", "length").alias("phrase"))
-        .withColumn("spelling", F.array_join("phrase", ""))
-    )
-    found = lookup_join(phrases, spellings(register), ["spelling"], "inner")
-    strength = F.struct("is_exact", F.length("spelling"), -F.col("start"))
-    mentions = found.groupBy("digest").agg(
-        *(F.max_by("value", F.when(F.col("attribute") == name, strength)).alias(name) for name in NAMED_ATTRIBUTES),
-        F.flatten(F.collect_set("phrase")).alias("named_words"),
-    )
-    return wordings.join(mentions, "digest", "left").drop("digest")
+    word, everyday = F.col("meant"), word_list(EVERYDAY_WORDS)
+
+    def slips_at(place: Column) -> Column:
+        letter, following = F.substr(word, place, F.lit(1)), F.substr(word, place + 1, F.lit(1))
+        head, tail = F.left(word, place - 1), F.substr(word, place + 2)
+        changed = (following, F.concat(letter, letter, following), F.concat(following, letter))
+        return F.array(*(F.xxhash64(F.concat(head, middle, tail)) for middle in changed))
+
+    may_slip = (F.length(word) >= SLIPS_FROM_LETTERS) & ~word.rlike("[0-9]") & ~F.array_contains(everyday, word)
+    slips = F.when(may_slip, F.flatten(F.transform(F.sequence(F.lit(1), F.length(word)), slips_at)))
+    spellings = F.array_append(slips.otherwise(F.array().cast("array<long>")), F.xxhash64(word))
+    typed = phrases.select(F.explode("words").alias("meant")).distinct().withColumn("typed", F.explode(spellings))
+    closest = F.min(F.struct(F.col("typed") != F.xxhash64(word), word))["meant"]
+    corrections = typed.groupBy("typed").agg(closest.alias("meant"))
+
+    words = wordings.select("text_id", F.posexplode(F.split("wording", " ")).alias("at", "word"))
+    words = words.select("*", F.posexplode_outer(_readings(F.col("word"))).alias("choice", "typed"))
+    first_found = F.min_by("meant", F.when(F.col("meant").isNotNull(), F.col("choice")))
+    corrected = lookup_join(words, corrections, ["typed"]).repartition("text_id").groupBy("text_id", "at", "word")
+    corrected = corrected.agg(F.coalesce(first_found, "word").alias("meant"))
+    in_order = F.sort_array(F.collect_list(F.struct("at", "meant")))["meant"]
+    return corrected.groupBy("text_id").agg(in_order.alias("words"))
+
+
+def _readings(word: Column) -> Column:
+    """Hashes of a word that may belong to a name: as it is, and then without an everyday word at either end."""
+    everyday, length = word_list(EVERYDAY_WORDS), F.length(word)
+
+    def without(known: Column) -> Column:
+        rest = length - F.length(known)
+        cut = F.when(word.startswith(known), F.right(word, rest)).when(word.endswith(known), F.left(word, rest))
+        return F.when(rest >= SLIPS_FROM_LETTERS, cut)
+
+    spellings = F.array_prepend(F.array_compact(F.transform(everyday, without)), word)
+    return F.when(~F.array_contains(everyday, word), F.transform(spellings, lambda spelling: F.xxhash64(spelling)))

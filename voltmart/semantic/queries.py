@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltmart.defaults import FEATURED_MAKE
 from voltmart.gold.dimensions import LOCATION, VEHICLE
-from voltmart.gold.fact import fact_rows
+from voltmart.gold.fact import write_star
 from voltmart.lake import Lake
-from voltmart.operators.concurrency import for_each_together
-from voltmart.semantic import chat, requests, routing, verified
+from voltmart.semantic import chat, names, requests, routing, verified
 from voltmart.semantic.answers import answer_all
+from voltmart.semantic.cross_tabs import cross_tabs
 from voltmart.semantic.registers import SilverRegister, StarRegister
 from voltmart.silver.registrations import newest_registrations
 from voltmart.sources.inputs import read_table
@@ -22,6 +22,10 @@ def _register(spark: SparkSession, data_dir: str) -> SilverRegister:
     return SilverRegister(read_table(spark, data_dir, "ev_registrations"))
 
 
+def _star(spark: SparkSession, data_dir: str) -> StarRegister:
+    return StarRegister.of_silver(read_table(spark, data_dir, "ev_registrations"))
+
+
 def registrations_by_model_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many in-state registrations are there per model year?"""
     return verified.registrations_by_year(_register(spark, data_dir))
@@ -72,11 +76,15 @@ def raw_to_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole way: write silver from bronze, the star from silver, and ask the star for yearly growth."""
     lake = Lake.fresh(spark, "star")
     silver = lake.silver.replace(newest_registrations(read_table(spark, data_dir, "ev_raw")))
-    star = {lake.fact: fact_rows(silver)} | {part.table(lake): part.build(silver) for part in (VEHICLE, LOCATION)}
-    for_each_together(spark, lambda table: table.replace(star[table]), star)
+    write_star(lake, silver, [VEHICLE, LOCATION])
     return verified.yearly_growth(StarRegister.of_lake(lake))
 
 
+def semantic_cross_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-state registrations and average range by each grouping of the star schema, and by every two."""
+    return cross_tabs(_star(spark, data_dir))
+
+
 def resolve_followup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete each saved request from earlier turns of its session, and check it against the model."""
     return requests.resolve(requests.with_earlier_turns(read_table(spark, data_dir, "semantic_requests")))
@@ -115,5 +123,16 @@ def question_routing_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_free_text_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every chat question, follow-ups included, from the star schema."""
     questions = read_table(spark, data_dir, "analyst_questions")
-    star = StarRegister.of_silver(read_table(spark, data_dir, "ev_registrations"))
-    return chat.answer_questions(questions, chat.train_router(spark, questions), star)
+    return chat.answer_questions(questions, chat.train_router(spark, questions), _star(spark, data_dir))
+
+
+def reply_to_chat_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reply to every chat question in words, with the SQL behind the answer or the reason for declining it."""
+    questions = read_table(spark, data_dir, "analyst_questions")
+    return chat.reply_to_questions(questions, chat.train_router(spark, questions), _star(spark, data_dir))
+
+
+def link_question_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place, vehicle and utility name of the register that occurs in a chat question, and where."""
+    questions = read_table(spark, data_dir, "analyst_questions")
+    return names.link_names(questions, read_table(spark, data_dir, "ev_registrations"))

@@ -19,7 +19,6 @@ from voltmart.gold.fact import fact_rows
 from voltmart.gold.refresh import SILVER_EDITION
 from voltmart.lake import Lake
 from voltmart.semantic.model import Attribute
-from voltmart.sources.scratch import materialize
 
 
 class Register(Protocol):
@@ -94,20 +93,3 @@ class SilverRegister:
             return Window.partitionBy(*(blank_as_null(self.silver.schema[name]) for name in dimension.columns))
 
         return cells.withColumns({name: F.max(name).over(group_of(dimension)) for name, dimension in of_groups.items()})
-
-
-@dataclass(frozen=True)
-class CountedRegister:
-    """Cells counted once by the usual attributes. Only a question about others goes back to the ``source``."""
-
-    source: Register
-    counted: DataFrame
-
-    @classmethod
-    def of(cls, source: Register, attributes: Sequence[Attribute]) -> "CountedRegister":
-        cells = source.cells(attributes).groupBy(*(entry.name for entry in attributes))
-        return cls(source, materialize(cells.agg(*(F.sum(name).alias(name) for name in ("row_count", "id_count")))))
-
-    def cells(self, attributes: Sequence[Attribute]) -> DataFrame:
-        is_covered = all(entry.name in self.counted.columns for entry in attributes)
-        return self.counted if is_covered else self.source.cells(attributes)

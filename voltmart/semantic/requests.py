@@ -11,9 +11,10 @@ from voltmart.semantic.model import MODEL, SemanticModel
 REQUEST_FIELDS = ("measure_term", "group_term", *MODEL.request_filters, "all_states")
 
 
-def translated(term: Column, meanings: Mapping[str, str]) -> Column:
-    """What ``term`` stands for; null if it is not among the ``meanings``."""
-    return F.try_element_at(F.map_from_arrays(F.lit(list(meanings)), F.lit(list(meanings.values()))), term)
+def translated(term: Column, meanings: Mapping[str, str | int]) -> Column:
+    """What ``term`` stands for, as text; null if it is not among the ``meanings``."""
+    keys, values = (F.split(F.lit("\n".join(map(str, texts))), "\n") for texts in (meanings, meanings.values()))
+    return F.try_element_at(F.map_from_arrays(keys, values), F.when(F.lit(bool(meanings)), term))
 
 
 def with_earlier_turns(requests: DataFrame) -> DataFrame:

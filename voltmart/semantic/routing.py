@@ -2,62 +2,69 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.operators.joins import lookup_join
 from voltmart.semantic.wording import count_wordings, wording_of
+from voltmart.sources.scratch import materialize, materialize_measured
 
-# Terms are hashed, so the model holds this many numbers per topic, however many questions there are.
-FEATURES = 2**15
-MOST_TOPICS = 256
-SMOOTHING = 0.05
+# Each topic is credited with this count of every term, as if the language had so many terms.
+SMOOTHING, TERMS_IN_THE_LANGUAGE = 0.05, 2**15
 HOLD_OUT_EVERY = 5
 
 
-def _with_features(wordings: DataFrame) -> DataFrame:
-    """The words of a wording, and its runs of four letters, most of which survive a typing slip.
+def _with_terms(wordings: DataFrame) -> DataFrame:
+    """The ``terms`` of a wording are its words and its runs of four letters, most of which survive a typing slip.
 
     A term counts once and digits do not count, so a pasted table cannot drown the question.
     """
-    words = F.regexp_extract_all("wording", F.lit(r"\p{L}+"), 0)
-    spaced = F.concat(F.lit(" "), F.array_join("_words", " "), F.lit(" "))
-    runs = F.regexp_extract_all(spaced, F.lit("(?=(.{4}))"), 1)
-    terms = wordings.withColumn("_words", F.array_distinct(words)).withColumn("_terms", F.concat("_words", runs))
-    return HashingTF(inputCol="_terms", outputCol="features", numFeatures=FEATURES, binary=True).transform(terms)
+    words = wordings.withColumn("terms", F.array_distinct(F.regexp_extract_all("wording", F.lit(r"\p{L}+"), 0)))
+    spaced = F.concat(F.lit(" "), F.array_join("terms", " "), F.lit(" "))
+    return words.withColumn("terms", F.array_union("terms", F.regexp_extract_all(spaced, F.lit("(?=(.{4}))"), 1)))
 
 
 @dataclass(frozen=True)
 class Router:
-    """A naive Bayes classifier. ``topics`` are ordered by frequency, so text without words gets the commonest."""
+    """A naive Bayes classifier whose ``model`` is a table, with a row per term and topic that has it.
 
-    topics: list[str]
-    classifier: NaiveBayesModel | None
+    It is applied by a join, so there may be any number of topics and terms.
+    """
+
+    model: DataFrame
+    commonest_topic: str | None
 
     @classmethod
     def train(cls, labelled: DataFrame) -> "Router":
-        """Learn from the questions that have a ``topic``, one of the handful of analyses on offer."""
-        labelled = labelled.where(F.col("topic").isNotNull())
-        counts = labelled.groupBy("topic").count().orderBy(F.desc("count"), "topic")
-        topics = [row["topic"] for row in counts.take(MOST_TOPICS + 1)]
-        if len(topics) > MOST_TOPICS:
-            raise ValueError(f"more than {MOST_TOPICS} topics; a topic must name an analysis, not be free text")
-        if not topics:
-            return cls([], None)
-        label = (F.array_position(F.lit(topics), F.col("topic")) - 1).cast("double")
-        examples = _with_features(count_wordings(labelled, "topic")).withColumn("label", label)
-        return cls(topics, NaiveBayes(smoothing=SMOOTHING, weightCol="count").fit(examples))
+        """Learn from all the questions that have a ``topic``."""
+        examples = materialize(_with_terms(count_wordings(labelled.where(F.col("topic").isNotNull()), "topic")))
+        sizes = F.sum("count").alias("questions"), F.sum(F.col("count") * F.size("terms")).alias("all_terms")
+        standing = F.min(F.struct(-F.col("questions"), "topic"))
+        topics, commonest = materialize_measured(examples.groupBy("topic").agg(*sizes), standing)
+        terms = examples.select("topic", "count", F.explode("terms").alias("term"))
+        counts = terms.groupBy("term", "topic").agg(F.sum("count").alias("count"))
+        model = lookup_join(counts, topics, ["topic"]).select(
+            "term",
+            "topic",
+            F.log("questions").alias("prior"),
+            F.log(SMOOTHING / (F.col("all_terms") + SMOOTHING * TERMS_IN_THE_LANGUAGE)).alias("if_unseen"),
+            F.log1p(F.col("count") / SMOOTHING).alias("gain"),
+        )
+        return cls(model, commonest["topic"] if commonest else None)
 
     def route(self, wordings: DataFrame) -> DataFrame:
-        """Add ``predicted_topic``, which depends on the ``wording`` alone."""
-        if self.classifier is None:
-            return wordings.withColumn("predicted_topic", F.lit(None).cast("string"))
-        only_prediction = {self.classifier.rawPredictionCol: "", self.classifier.probabilityCol: ""}
-        scored = self.classifier.transform(_with_features(wordings), only_prediction)
-        topic = F.get(F.lit(self.topics), F.col("prediction").cast("int"))
-        return scored.select(*wordings.columns, topic.alias("predicted_topic"))
+        """Add ``predicted_topic`` to distinct wordings: the likeliest that shares a term, or else the commonest."""
+        wordings = wordings.withColumn("digest", F.md5("wording"))
+        terms = _with_terms(wordings).select("digest", F.explode_outer("terms").alias("term"))
+        evidence = lookup_join(terms, self.model, ["term"], "inner").groupBy("digest", "topic", "prior", "if_unseen")
+        evidence = evidence.agg(F.sum("gain").alias("gain"), F.count("*").alias("shared_terms"))
+        # Terms that no topic explains, such as new names, would only favour the smallest topic.
+        known_terms = F.max("shared_terms").over(Window.partitionBy("digest"))
+        score = F.round(F.col("prior") + known_terms * F.col("if_unseen") + F.col("gain"), 9)
+        scored = evidence.withColumn("standing", F.struct(-score, "topic"))
+        best = scored.groupBy("digest").agg(F.min("standing")["topic"].alias("predicted_topic"))
+        routed = wordings.join(best, "digest", "left").drop("digest")
+        return routed.withColumn("predicted_topic", F.coalesce("predicted_topic", F.lit(self.commonest_topic)))
 
 
 def row_role() -> Column:

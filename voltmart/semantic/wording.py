@@ -1,42 +1,30 @@
-"""What the wording of a question says by itself. Many questions share a wording, so each is read once."""
+"""What the wording of a question says by itself. Many questions share a wording, so each is read once.
+
+The patterns of :mod:`voltmart.semantic.phrases` take their phrases out of the wording one after the other.
+What is left in the end shows whether all of it was understood.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltmart.semantic import phrases
 from voltmart.semantic.model import MODEL
+from voltmart.semantic.phrases import ANALYSES, ATTRIBUTES, RANKING
 from voltmart.semantic.requests import translated
 
-# Patterns on a wording.
-_YEAR = r"((?:19|20)[0-9]{2})\b"
-# "And now" changes the subject, so it does not carry earlier filters along as a plain "and" does.
-FOLLOW_UP = r"^(?:and(?! now)|also|same|only|just|what about|how about)\b|\b(?:its|their|them|these|those)\b"
-SINCE_YEAR = rf"\b(?:since|from|between) {_YEAR}"
-UNTIL_YEAR = rf"\b(?:until|through|to|[0-9]{{4}} and) {_YEAR}"
-ANY_YEAR = rf"\b{_YEAR}"
-BATTERY_ONLY = r"\b(?:bevs?|battery only|pure battery|fully electric)\b"
-HYBRID = r"\b(?:phevs?|hybrids?)\b"
-ALL_STATES = r"\b(?:all states|any state|every state|nationwide|out of state)\b"
-PRICE = r"\b(?:prices?|costs?|msrp|expensive|cheap(?:er|est)?)\b"
-TOP_COUNT = r"\btop ([0-9]{1,6})\b"
-AGAINST_OTHERS = r"\b(?:against|versus|vs|compared? (?:to|with)) (?:the )?(?:others?|rest)\b"
-WHERE = r"\bwhere\b"
-# A phrase such as "by city" or "per zip code", and the attributes that such phrases name.
-GROUP_TERMS = {term.replace("_", " "): name for term, name in MODEL.request_groups().items()}
-GROUPING = rf"\b(?:by|per) ({'|'.join(GROUP_TERMS)})(?= (?:in|for|of|since|among|instead|please|[0-9]+)\b|$)"
-
-# "Against the others" asks for this many leading groups beside the named one.
-RIVALS = 10
-
-# Words that only narrow a question. One made of these, names, numbers and a grouping has no topic of its own.
-NARROWING_WORDS = (
-    "a about all also and any between bev bevs but county every for from how hybrid hybrids in instead just "
-    "nationwide now of only phev phevs please same since state states that the then through to top until what with"
-).split()
-
-
-def wording_of(text: str) -> Column:
-    """The words and numbers of a text column in lower case, joined by single spaces; empty for null."""
+NOT_UNDERSTOOD = "not_understood"
+
+# Signs that carry meaning, as words: a dash between years, comparisons and the short form of "not".
+_SIGNS = {r"(?<=\b[0-9]{4})\s*[-–]\s*(?=[0-9]{4}\b)": " to ", "[<>≤≥]": " than ", r"n['’]t\b|!=": " not "}
+
+
+def wording_of(text: Column | str) -> Column:
+    """The words and numbers of a text in lower case, joined by single spaces; empty for null."""
     folded = F.lower(F.upper(F.coalesce(text, F.lit(""))))
+    for sign, word in _SIGNS.items():
+        folded = F.regexp_replace(folded, sign, word)
     return F.trim(F.regexp_replace(folded, r"[^\p{L}\p{N}]+", " "))
 
 
@@ -46,46 +34,163 @@ def count_wordings(questions: DataFrame, *by: str) -> DataFrame:
     return counts.repartition(questions.sparkSession.sparkContext.defaultParallelism)
 
 
-def _captured(pattern: str) -> Column:
-    return F.regexp_extract("wording", pattern, 1)
+def word_list(words: list[str]) -> Column:
+    return F.split(F.lit(" ".join(words)), " ")
 
 
-def _years() -> Column:
-    """The span of model years that the wording names, open at an end that it does not."""
-    since, until, single = (_captured(pattern).try_cast("long") for pattern in (SINCE_YEAR, UNTIL_YEAR, ANY_YEAR))
-    is_span = F.col("wording").rlike(f"{SINCE_YEAR}|{UNTIL_YEAR}")
-    span = F.when(is_span, F.struct(since.alias("first"), until.alias("last")))
-    return span.when(F.col("wording").rlike(ANY_YEAR), F.struct(single.alias("first"), single.alias("last")))
+def usual_group(topic: Column) -> Column:
+    return translated(topic, {name: group for name, (_, group) in ANALYSES.items()})
 
 
-def read_wordings(wordings: DataFrame, topics: list[str]) -> DataFrame:
-    """What each wording states, null where it is silent, and why it is ``declined`` if it is.
+def decline(status: str, reason: str, *values: Column) -> Column:
+    return F.struct(F.lit(status).alias("status"), F.format_string(reason, *values).alias("reason"))
 
-    ``wordings`` come with their ``predicted_topic`` and their mentions. Only ``topics`` can be answered.
+
+def read_wordings(wordings: DataFrame) -> DataFrame:
+    """What each wording states, null where it is silent, and a struct ``declined`` if it gets no answer.
+
+    ``wordings`` come with their ``predicted_topic``, ``names`` and ``skeleton``.
+    Each attribute's column holds the names that the question wants ``only``, and those it wants ``without``.
     """
-    wording, topic = F.col("wording"), F.col("predicted_topic")
-    narrowing = F.concat(F.lit(NARROWING_WORDS), F.coalesce("named_words", F.array()))
-    other_words = F.array_except(F.split(F.regexp_replace(wording, GROUPING, ""), " "), narrowing)
-    has_topic = F.array_join(other_words, "").rlike(r"\p{L}")
-    named_group = translated(_captured(GROUPING), GROUP_TERMS)
-    is_battery, is_hybrid = wording.rlike(BATTERY_ONLY), wording.rlike(HYBRID)
-    is_comparison = has_topic & (topic == "type_split")
-    names_one_type = ~is_comparison & (is_battery != is_hybrid)
-    return wordings.select(
-        wording,
-        (wording.rlike(FOLLOW_UP) | ~has_topic).alias("is_follow_up"),
-        F.when(wording == "", "not_understood")
-        .when(wording.rlike(PRICE), "refused")
-        .when(has_topic & ~topic.isin(topics), "off_topic")
-        .alias("declined"),
-        F.when(has_topic, topic).alias("topic"),
-        F.coalesce(named_group, F.when(wording.rlike(WHERE), "county")).alias("group_term"),
-        "make",
-        "county",
-        F.when(names_one_type, F.when(is_battery, "BEV").otherwise("PHEV")).alias("ev_type"),
-        _years().alias("years"),
-        F.when(wording.rlike(ALL_STATES), True).alias("all_states"),
-        F.when(wording.rlike(TOP_COUNT), _captured(TOP_COUNT).cast("long"))
-        .when(wording.rlike(AGAINST_OTHERS), RIVALS)
-        .alias("top"),
+    read = wordings.withColumn("rest", F.col("skeleton"))
+    read = _take(read, phrases.IDIOMS, keyword_topic=_first_match(phrases.TOPIC_WORDS))
+    read = _take(read, "|".join(phrases.SCOPES.values()), scope=_first_match(phrases.SCOPES))
+    read = _read_years(read)
+    count = F.concat(*(F.regexp_extract("rest", phrases.TOP_COUNT, group) for group in (1, 2)))
+    top = F.coalesce(translated(count, phrases.NUMBERS), count).try_cast("long")
+    read = _take(read, phrases.TOP_COUNT, "top", top=top, is_ascending=F.when(_has(phrases.LOWEST_FIRST), True))
+    read = _read_topic(_read_groupings(_read_names(read)))
+    return read.select(
+        "wording",
+        (F.col("wording").rlike(phrases.FOLLOW_UP) | F.isnull("topic")).alias("is_follow_up"),
+        _verdict().alias("declined"),
+        F.when(F.col("wording").rlike(phrases.AGAINST_OTHERS), True).alias("shows_others"),
+        *("topic", "grouping", "top", "is_ascending", "scope", "years"),
+        *(_names_for(attribute).alias(attribute) for attribute in ATTRIBUTES),
+        F.array_join(_unknown(F.col("other_words")), " ").alias("ignored_words"),
+    )
+
+
+def _has(pattern: str) -> Column:
+    return F.col("rest").rlike(pattern)
+
+
+def _all(pattern: str, group: int = 0, text: Column | str = "rest") -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), group)
+
+
+def _first_match(patterns: Mapping[str, str]) -> Column:
+    return F.coalesce(*(F.when(_has(pattern), name) for name, pattern in patterns.items()))
+
+
+def _take(read: DataFrame, pattern: str, leave: str = "", **columns: Column) -> DataFrame:
+    """Add ``columns`` that are read from the ``rest`` of the wording, and take the pattern's matches out of it."""
+    rest = F.trim(F.regexp_replace(F.regexp_replace("rest", pattern, leave), "  +", " "))
+    return read.withColumns({**columns, "rest": rest})
+
+
+def _read_years(read: DataFrame) -> DataFrame:
+    """``years`` is the span that the wording gives, if any. Years that stand alone become names."""
+
+    def shifted(pattern: str, shift: int) -> Column:
+        return F.transform(_all(pattern, 1), lambda year: year.cast("long") + shift)
+
+    read = read.withColumns(dict.fromkeys(("firsts", "lasts"), F.array().cast("array<long>")))
+    for name, patterns, leave in (("firsts", phrases.FIRST_YEAR, "FIRST"), ("lasts", phrases.LAST_YEAR, "")):
+        for pattern, shift in patterns.items():
+            read = _take(read, pattern, leave, **{name: F.concat(name, shifted(pattern, shift))})
+    span = F.struct(F.get("firsts", 0).alias("first"), F.get("lasts", 0).alias("last"))
+    read = _take(read, "FIRST", years=F.when(F.size("firsts") + F.size("lasts") > 0, span))
+    return _take(read, phrases.SINGLE_YEAR, f"N{ATTRIBUTES.index('model_year')}_$1")
+
+
+def _attribute(number: Column) -> Column:
+    return F.get(word_list(ATTRIBUTES), number.cast("int"))
+
+
+def _read_names(read: DataFrame) -> DataFrame:
+    """The names that are ``wanted`` and ``unwanted``, the attributes ``compared``, and the words ``meant_as_names``."""
+
+    def resolved(token: Column) -> Column:
+        attribute, number = (F.regexp_extract(token, phrases.NAME, group) for group in (1, 2))
+        name = F.when(_attribute(attribute) == "model_year", number).otherwise(F.get("names", number.cast("int")))
+        return F.struct(_attribute(attribute).alias("attribute"), name.alias("name"))
+
+    read = _take(
+        read,
+        phrases.EXCLUDED_NAMES,
+        unwanted=F.transform(_all(phrases.NAME, text=F.array_join(_all(phrases.EXCLUDED_NAMES), " ")), resolved),
+        compared=F.transform(_all(phrases.COMPARED, 1), _attribute),
+        meant_as_names=F.concat(*(_all(pattern, 1) for pattern in phrases.MEANT_AS_NAME)),
+    )
+    return read.withColumn("wanted", F.transform(_all(phrases.NAME), resolved))
+
+
+def _read_groupings(read: DataFrame) -> DataFrame:
+    """``by`` holds the attributes of "by city" or "where", and ``ranked`` that of "which cities"."""
+    grouped = F.replace(F.array_join(_all(phrases.GROUPED), " "), F.lit("where"), F.lit("county"))
+    by = F.transform(_all(phrases.TERM, text=grouped), lambda term: translated(term, phrases.TERMS))
+    read = _take(read, phrases.GROUPED, by=F.array_union(F.col("compared"), by))
+    ranked = F.transform(_all(phrases.RANKED, 1), lambda term: translated(term, phrases.TERMS))
+    read = _take(read, phrases.RANKED, ranked=ranked)
+    is_named = F.size("ranked") + F.size("by") > 0
+    return read.withColumn("grouping", F.when(is_named, F.struct("ranked", "by")))
+
+
+def _read_topic(read: DataFrame) -> DataFrame:
+    """The router's topic, unless a telling word says otherwise, or the wording only narrows, counts or ranks."""
+    others = F.array_except(_all(r"(?<!\S)\p{Ll}+(?!\S)|\p{Lo}+"), word_list(phrases.NARROWING_WORDS))
+    read = read.withColumn("other_words", others)
+    predicted, is_ranked, types = F.col("predicted_topic"), F.size("ranked") > 0, F.size(_named("wanted", "ev_type"))
+    only_counts = F.size(F.array_except("other_words", word_list(phrases.COUNTING_WORDS))) == 0
+    topic = (
+        F.when(F.col("keyword_topic").isNotNull(), F.col("keyword_topic"))
+        .when((F.size("other_words") == 0) & ~is_ranked, None)
+        .when(_has(phrases.SHARE) & (F.size(_named("wanted", "make")) > 0), "make_share")
+        .when((types > 1) | (_has(phrases.SHARE) & (types > 0)), "type_split")
+        .when(F.array_contains(F.concat("ranked", "by"), usual_group(predicted)), predicted)
+        .when(only_counts | is_ranked, RANKING)
+        .otherwise(predicted)
+    )
+    return read.withColumn("topic", topic)
+
+
+def _named(column: str, attribute: str) -> Column:
+    return F.sort_array(F.array_distinct(F.filter(column, lambda one: one["attribute"] == attribute)["name"]))
+
+
+def _names_for(attribute: str) -> Column:
+    only, without = _named("wanted", attribute), _named("unwanted", attribute)
+    if attribute == "ev_type":
+        # "BEV vs PHEV" asks for the whole split, and is no filter for later turns to inherit.
+        only = F.when(F.col("topic") == "type_split", F.array()).otherwise(only)
+    return F.when(F.size(only) + F.size(without) > 0, F.struct(only.alias("only"), without.alias("without")))
+
+
+def _unknown(words: Column) -> Column:
+    """Those of ``words`` that are no everyday word, nor one with a slip, nor two run together."""
+    everyday = word_list(phrases.EVERYDAY_WORDS)
+
+    def is_slip(word: Column) -> Column:
+        def explains(known: Column) -> Column:
+            is_pair = word.startswith(known) & F.array_contains(everyday, F.substr(word, F.length(known) + 1))
+            return is_pair | ((F.length(known) > 1) & (F.levenshtein(known, word, 1) >= 0))
+
+        return F.exists(everyday, explains)
+
+    return F.filter(F.array_except(words, everyday), lambda word: ~is_slip(word))
+
+
+def _verdict() -> Column:
+    topic, unknown_name = F.col("topic"), F.get(_unknown(F.col("meant_as_names")), 0)
+    unused = F.get(_all(phrases.UNUSED_QUALIFIER), 0)
+    unused = F.coalesce(unused, F.when(topic != "eligibility", F.get(_all(phrases.TOPIC_WORDS["eligibility"]), 0)))
+    is_no_span = (F.greatest(F.size("firsts"), F.size("lasts")) > 1) | (F.col("years.first") > F.col("years.last"))
+    return (
+        F.when(F.col("wording") == "", decline(NOT_UNDERSTOOD, "the question has no words"))
+        .when(_has(phrases.PRICE), decline("refused", MODEL.forbidden_measures["avg_msrp"]))
+        .when(~topic.isin(list(ANALYSES)), decline("off_topic", "the question is not about the register's figures"))
+        .when(unknown_name.isNotNull(), decline(NOT_UNDERSTOOD, 'the register has no name "%s"', unknown_name))
+        .when(unused.isNotNull(), decline(NOT_UNDERSTOOD, 'no filter can be made of "%s" here', unused))
+        .when(is_no_span, decline(NOT_UNDERSTOOD, "the years are not one span"))
     )
