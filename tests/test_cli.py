@@ -47,6 +47,8 @@ def test_looking_after_quality(command):
     assert values(command("reconcile", "--at=2026-01-02"), "run_timestamp", "overall_status") == [(day(1), "PASS")]
     assert command("alert", "--at=2026-01-02").isEmpty()
     assert command("resume") is None
+    assert command("measure", "--at=2026-01-02").count() == 15
+    assert values(command("history"), "dol_vehicle_id", "version_no") == [("1", 1), ("2", 1), ("3", 1)]
 
 
 def test_asking_in_terms(command):
@@ -63,17 +65,25 @@ def test_asking_in_sql(command):
 
 def test_chatting_needs_no_labelled_questions(command):
     answers = command("chat", "BEV vs PHEV?", "and in Pine?", "Tesla market share by county", "average range by year")
-    assert values(answers, "question_id", "group_value", "measure_value") == [
-        (1, BEV, 2),
-        (1, PHEV, 1),
-        (2, PHEV, 1),
-        (3, "King", 2),
-        (4, "2022", 200),
+    assert values(answers, "question_id", "group_value", "within_value", "measure_value") == [
+        (1, BEV, None, 2),
+        (1, PHEV, None, 1),
+        (2, PHEV, None, 1),
+        (3, "TESLA", "King", 2),
+        (4, "2022", None, 200),
     ]
 
 
+def test_every_suggested_question_gets_a_reply_in_words(command):
+    replies = command("chat", "--in-words").orderBy("question_id").collect()
+    groups = ["model year", "county", "ev type", "make", "cafv eligibility", "model year"]
+    assert [row.status for row in replies] == ["answered"] * len(groups)
+    assert [row.reply.split(",")[0].split(" by ")[1] for row in replies] == groups
+
+
 def test_publishing_and_sharing(spark, command):
     assert values(command("publish", folders=["lake", "to"]), "registration_total") == [3, 3, 3]
+    assert values(command("release", "--format=orc", folders=["lake", "to"]), "registration_total") == [3, 3, 3]
     command("share")
     assert values(spark.table("voltmart_share.sv_agg_adoption_by_county"), "county") == ["King", "Pine"]
 

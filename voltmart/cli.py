@@ -17,17 +17,20 @@ from voltmart.lake import Lake
 from voltmart.plans.attempts import RunsSuspendedError, resume_runs
 from voltmart.plans.daily import FULL_CHAIN, SHORT_CHAIN, run_daily, run_history, run_summary
 from voltmart.plans.refresh import refresh_tables
-from voltmart.publishing.open_tables import publish, published_totals
+from voltmart.publishing.open_tables import publish, published_totals, read_published
+from voltmart.publishing.releases import Destination, release_aggregates, released_tables
 from voltmart.publishing.sharing import share_aggregates
-from voltmart.quality.metrics import measure_lake
+from voltmart.quality.metrics import CHECKS, STAR_CHECKS, measure_if_changed, measure_lake, readings
 from voltmart.quality.notices import alert, post
 from voltmart.quality.reconciliation import newest_runs, reconcile_lake
 from voltmart.semantic.answers import semantic_query
-from voltmart.semantic.chat import SUGGESTED_QUESTIONS, answer_questions, conversation, train_router
+from voltmart.semantic.chat import SUGGESTED_QUESTIONS, answer_questions, conversation, reply_to_questions, train_router
 from voltmart.semantic.model import MODEL, RefusedError
 from voltmart.semantic.registers import StarRegister
 from voltmart.session import build_session
+from voltmart.silver.history import vehicle_versions
 from voltmart.silver.quarantine import dropped_records
+from voltmart.sources.inputs import literal_rows
 from voltmart.sources.landing import list_files
 from voltmart.streaming.landing import follow_landing
 from voltmart.views import create_views
@@ -75,7 +78,7 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
 
     def refresh(loaded_at: datetime) -> None:
         refresh_tables(lake, loaded_at, args.every or "on demand")
-        measure_lake(lake, loaded_at)
+        measure_if_changed(lake, loaded_at, CHECKS, "watch")
 
     follow_landing(lake, args.landing, args.every, after_load=refresh).awaitTermination()
 
@@ -107,11 +110,30 @@ def _alert(spark: SparkSession, args: Arguments) -> DataFrame:
     return post(lake.alerts, alert(lake.audit.read(), args.at))
 
 
+def _measure(spark: SparkSession, args: Arguments) -> DataFrame:
+    """measure the stored tables, with every key and relationship of the star, and log the results"""
+    return readings(measure_lake(Lake(spark, args.lake), args.at, list(dict.fromkeys([*CHECKS, *STAR_CHECKS]))))
+
+
+def _history(spark: SparkSession, args: Arguments) -> DataFrame:
+    """write every version of each vehicle that bronze holds to the history table"""
+    lake = Lake(spark, args.lake)
+    return lake.vehicle_history.replace(vehicle_versions(lake.bronze.read()))
+
+
 def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
-    """replace the open-format copies of the aggregates"""
+    """write new Parquet copies of the aggregates, and show where they lie"""
     lake = Lake(spark, args.lake)
     locations = publish(spark, {aggregate.name: aggregate.table(lake).read() for aggregate in AGGREGATES}, args.to)
-    return published_totals(spark, locations)
+    totals = published_totals({name: read_published(spark, location) for name, location in locations.items()})
+    return totals.join(literal_rows(spark, list(locations.items()), "table_name string, location string"), "table_name")
+
+
+def _release(spark: SparkSession, args: Arguments) -> DataFrame:
+    """create or replace the aggregates as tables of a catalog"""
+    destination = Destination(args.to, args.catalog, args.namespace, args.format)
+    release_aggregates(Lake(spark, args.lake), destination)
+    return published_totals(released_tables(spark, destination))
 
 
 def _share(spark: SparkSession, args: Arguments) -> None:
@@ -131,8 +153,11 @@ def _chat(spark: SparkSession, args: Arguments) -> DataFrame:
     """answer questions in plain English; later ones may follow up on earlier ones"""
     router = train_router(spark, spark.read.parquet(args.labelled) if args.labelled else None)
     questions = conversation(spark, args.questions, utc_now())
-    answers = answer_questions(questions, router, StarRegister.of_lake(Lake(spark, args.lake)))
-    return answers.drop("conversation_id").orderBy("question_id", "group_rank", "group_value")
+    star = StarRegister.of_lake(Lake(spark, args.lake))
+    if args.in_words:
+        return reply_to_questions(questions, router, star).drop("conversation_id").orderBy("question_id")
+    answers = answer_questions(questions, router, star).drop("conversation_id")
+    return answers.orderBy("question_id", "within_value", "group_rank", "group_value")
 
 
 def _panel(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -167,15 +192,20 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = command(_daily, "landing", "lake")
     daily.add_argument("--short", action="store_true", help="only load, refresh silver and fact, and reconcile")
-    for timed in (daily, command(_reconcile, "lake"), command(_alert, "lake")):
+    for timed in (daily, *(command(action, "lake") for action in (_reconcile, _alert, _measure))):
         timed.add_argument("--at", type=utc_time, default=utc_now(), help="ISO time, in UTC if it names no zone")
     command(_files, "landing", "lake")
     command(_preview, "landing")
     command(_quarantine, "lake")
+    command(_history, "lake")
     command(_resume, "lake")
     watch = command(_watch, "landing", "lake")
     watch.add_argument("--every", help='such as "10 minutes"; by default catch up and stop')
     command(_publish, "lake", "to")
+    release = command(_release, "lake", "to")
+    release.add_argument("--catalog", default=Destination.catalog)
+    release.add_argument("--namespace", default=Destination.namespace)
+    release.add_argument("--format", default=Destination.table_format, help="such as orc, or one that the catalog adds")
     command(_share, "lake")
     ask = command(_ask, "lake")
     ask.add_argument("--measure", nargs="+", default=[MODEL.default_measure])
@@ -185,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     chat = command(_chat, "lake")
     chat.add_argument("questions", nargs="*", default=list(SUGGESTED_QUESTIONS.values()))
     chat.add_argument("--labelled", metavar="PARQUET", help="earlier questions with their topic, to learn from")
+    chat.add_argument("--in-words", action="store_true", help="reply in a sentence, with the SQL behind it")
     command(_panel, "lake").add_argument("name", choices=list(PANELS))
     command(_sql, "lake").add_argument("statement")
     query, queries = command(_query, "data"), ready_made_queries()
