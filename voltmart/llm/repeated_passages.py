@@ -6,7 +6,7 @@ passages are equal is always decided on their bytes.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,8 +27,9 @@ from voltmart.sources.scratch import materialize, materialize_measured
 HOT_ANCHORS = 2**20
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_BLOCKS = "group bigint, pieces binary, spans binary"
-_BLOCK_SCHEMA = pa.schema({"group": pa.int64(), "pieces": pa.binary(), "spans": pa.binary()})
+_EDGES = "doc_id bigint, variant int, edges array<int>"
+_BLOCKS = "group int, pieces binary, spans binary"
+_BLOCK_SCHEMA = pa.schema({"group": pa.int32(), "pieces": pa.binary(), "spans": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -80,14 +81,24 @@ def _find_spans(texts: DataFrame, layout: PieceFormat, settings: SuffixSortSetti
     def spans_of(number: int) -> DataFrame:
         blocks = map_texts(texts, partial(sort.start, number), _BLOCKS, settings.bucket_suffixes)
         for hop in range(1, hops):
-            blocks = blocks.groupBy("group").applyInArrow(sort.forwarder(hop), _BLOCKS)
-        spans = blocks.groupBy("group").applyInArrow(sort.finisher(), "doc_id bigint, variant int, edges array<int>")
-        return materialize(spans)
+            blocks = _per_group(blocks, ways**hops, partial(sort.forward, hop), _BLOCKS)
+        blocks = _per_group(blocks, ways**hops, sort.finish, _BLOCKS)
+        return materialize(_per_group(blocks, ways**hops, _per_document, _EDGES))
 
     with changed_setting(spark, FREE_SHUFFLE_FILES, "true"):
         return union_all([spans_of(number) for number in range(settings.passes)])
 
 
+def _per_group(blocks: DataFrame, groups: int, work: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """Groups are of even size, so they are dealt to the tasks in turn rather than by a hash."""
+
+    def task(group: pa.Table) -> pa.Table:
+        return pa.table(work(group))
+
+    tasks = min(groups, int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return blocks.repartitionById(tasks, "group").groupBy("group").applyInArrow(task, schema)
+
+
 def _size_up(texts: DataFrame, layout: PieceFormat, settings: SuffixSortSettings) -> tuple[int, np.ndarray]:
     """About how many suffixes there are, and the anchors with enough of them to crowd a bucket.
 
@@ -133,22 +144,19 @@ class _BucketSort:
             any_group = hash((int(pieces["doc_id"][0]), int(anchors[numbers].sum()))) % self.ways**self.hops
             yield self._deal(*self._spread_hot(pieces, anchors[numbers]), any_group, 0)
 
-    def forwarder(self, hop: int):
-        def forward(blocks: pa.Table) -> pa.Table:
-            return pa.table(self._deal(*self._unpacked(blocks), blocks["group"][0].as_py(), hop))
+    def forward(self, hop: int, blocks: pa.Table) -> pa.RecordBatch:
+        return self._deal(*self._unpacked(blocks), blocks["group"][0].as_py(), hop)
 
-        return forward
+    def finish(self, blocks: pa.Table) -> pa.RecordBatch:
+        """Sort one bucket. A repeated passage comes out as a short span in each of many buckets.
 
-    def finisher(self):
-        def finish(blocks: pa.Table) -> pa.Table:
-            pieces, spans = self._unpacked(blocks)
-            pieces, copies = self.layout.without_copies(pieces)
-            spans = merge_spans(np.concatenate([spans, copies, *self.layout.repeated_spans(pieces)]))
-            firsts, sizes = runs(changes(spans["doc_id"], spans["variant"]))
-            edges = lists_of(np.column_stack([spans["start"], spans["end"]]).reshape(-1), 2 * sizes)
-            return pa.table({"doc_id": spans["doc_id"][firsts], "variant": spans["variant"][firsts], "edges": edges})
-
-        return finish
+        The spans are therefore dealt once more, by document, to be merged while they are still packed.
+        """
+        pieces, spans = self._unpacked(blocks)
+        pieces, copies = self.layout.without_copies(pieces)
+        spans = merge_spans(np.concatenate([spans, copies, *self.layout.repeated_spans(pieces)]))
+        by_document = self._split(spans, scramble(spans["doc_id"].astype(np.uint64)))
+        return self._blocks(blocks["group"][0].as_py(), 0, [pieces[:0]] * self.ways, by_document)
 
     def _addressed(self, pieces: np.ndarray, anchors: np.ndarray) -> np.ndarray:
         pieces["bucket"], pieces["tag"] = (anchors >> 32) % self.ways**self.hops, anchors & 0xFFFFFFFF
@@ -164,18 +172,31 @@ class _BucketSort:
 
     def _deal(self, pieces: np.ndarray, spans: np.ndarray, group: int, hop: int) -> pa.RecordBatch:
         pieces, copies = self.layout.without_copies(pieces)
-        unit = self.ways**hop
-        digits = pieces["bucket"] // unit % self.ways
-        ends = np.cumsum(np.bincount(digits, minlength=self.ways))
-        dealt = np.split(pieces.take(np.argsort(digits, kind="stable")), ends[:-1])
         riding = np.array_split(merge_spans(np.concatenate([spans, copies])), self.ways)
+        return self._blocks(group, hop, self._split(pieces, pieces["bucket"] // self.ways**hop), riding)
+
+    def _split(self, records: np.ndarray, numbers: np.ndarray) -> list[np.ndarray]:
+        digits = (numbers % self.ways).astype(np.int64)
+        ends = np.cumsum(np.bincount(digits, minlength=self.ways))
+        return np.split(records.take(np.argsort(digits, kind="stable")), ends[:-1])
+
+    def _blocks(self, group: int, hop: int, pieces: list[np.ndarray], spans: list[np.ndarray]) -> pa.RecordBatch:
+        """One block for each group that differs from ``group`` in no more than that hop's digit."""
+        unit = self.ways**hop
         groups = group + (np.arange(self.ways) - group // unit % self.ways) * unit
-        return pa.record_batch([groups, list(map(pack, dealt)), list(map(pack, riding))], schema=_BLOCK_SCHEMA)
+        return pa.record_batch([groups, list(map(pack, pieces)), list(map(pack, spans))], schema=_BLOCK_SCHEMA)
 
     def _unpacked(self, blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         return unpack(blocks["pieces"].to_pylist(), self.layout.dtype), unpack(blocks["spans"].to_pylist(), SPAN)
 
 
+def _per_document(blocks: pa.Table) -> pa.RecordBatch:
+    spans = merge_spans(unpack(blocks["spans"].to_pylist(), SPAN))
+    firsts, sizes = runs(changes(spans["doc_id"], spans["variant"]))
+    edges = lists_of(np.column_stack([spans["start"], spans["end"]]).reshape(-1), 2 * sizes)
+    return pa.record_batch({"doc_id": spans["doc_id"][firsts], "variant": spans["variant"][firsts], "edges": edges})
+
+
 def _cut_out(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     (data, offsets), edges = Texts.of(batch["text"]), batch["edges"].flatten().to_numpy()
     spans = np.zeros(len(edges) // 2, SPAN)
