@@ -58,6 +58,7 @@ def test_matches_are_those_of_verifying_every_window():
 @pytest.mark.parametrize("index_bytes", [DecontaminationSettings.index_bytes, 1000])
 def test_odd_documents_against_an_odd_benchmark(spark, index_bytes):
     items = [*ITEMS.items(), (1, ITEMS[1]), (7, ITEMS[1]), (8, None), (9, "?!"), (10, "One"), (None, prose(60, 9))]
+    items += [(2, edited(ITEMS[2], place)) for place in (0, 1, 29)]
     benchmark = literal_rows(spark, items, "item_id bigint, text string")
     planted = {
         (1, f"{LONG_TEXT} {ITEMS[2]}"): (2,),
@@ -81,3 +82,8 @@ def test_odd_documents_against_an_odd_benchmark(spark, index_bytes):
 def test_an_empty_benchmark_matches_nothing(spark):
     benchmark = literal_rows(spark, [], "item_id bigint, text string")
     assert drop_contaminated(documents(spark, ODD_ROWS), benchmark).count() == len(ODD_ROWS)
+
+
+def test_an_empty_table_stays_empty(spark):
+    benchmark = literal_rows(spark, list(ITEMS.items()), "item_id bigint, text string")
+    assert with_benchmark_matches(documents(spark, []), benchmark).collect() == []

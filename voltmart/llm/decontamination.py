@@ -11,7 +11,7 @@ shingles therefore skips windows that provably cannot pass the verification; it
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,6 +26,7 @@ from voltmart.llm.corpus import whole_text
 from voltmart.llm.simhash import HammingIndex, fingerprints, radius_for
 from voltmart.llm.tasks import per_text, supply_executors
 from voltmart.llm.words import Words
+from voltmart.sources.scratch import materialize, materialize_measured
 
 LONGEST_WEIGHED_WORD = 12
 _WINDOWS_AT_ONCE = 2**16
@@ -37,8 +38,8 @@ _MATCH = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_wo
 class DecontaminationSettings:
     """``radius`` defaults to one that suits the threshold.
 
-    A benchmark of more than ``index_bytes`` is indexed in several parts of about that size, each built
-    and broadcast on its own. The corpus is still read once, and the result is the same.
+    No index is built or broadcast for more than about ``index_bytes`` of items. A larger benchmark is
+    matched part by part, in one pass over the corpus each, with the same result.
     """
 
     shingle_words: int = 5
@@ -60,30 +61,47 @@ def with_benchmark_matches(
     matches nothing. Null and empty texts have no matches, nor has any text if the benchmark is empty.
     Every row stays, repeated ones too, and a column named like the result is replaced.
     """
-    return docs.withColumn("benchmark_matches", _matches(benchmark, settings))
+    found = F.col("benchmark_matches")
+
+    def add_part(rows: DataFrame, matches: Column) -> DataFrame:
+        keyed = F.transform(F.concat(found, matches), lambda one: F.struct(-one["similarity"], one.alias("match")))
+        return rows.withColumn("benchmark_matches", F.sort_array(keyed)["match"])
+
+    def is_best_of_its_id(match: Column, place: Column) -> Column:
+        return ~F.exists(F.slice(found, 1, place), lambda better: better["item_id"].eqNullSafe(match["item_id"]))
+
+    matched = _part_by_part(docs.withColumn("benchmark_matches", F.array()), benchmark, settings, add_part)
+    return matched.withColumn("benchmark_matches", F.filter(found, is_best_of_its_id))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: DecontaminationSettings = DecontaminationSettings()
 ) -> DataFrame:
     """The rows, unchanged, in which :func:`with_benchmark_matches` finds nothing."""
-    return docs.where(F.size(_matches(benchmark, settings)) == 0)
+    return _part_by_part(docs, benchmark, settings, lambda rows, matches: rows.where(F.size(matches) == 0))
 
 
-def _matches(benchmark: DataFrame, settings: DecontaminationSettings) -> Column:
+def _part_by_part(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    settings: DecontaminationSettings,
+    apply: Callable[[DataFrame, Column], DataFrame],
+) -> DataFrame:
+    """``apply`` the matches with each part of the benchmark. Rows are written in between, so a task has one index."""
     spark = benchmark.sparkSession
     supply_executors(spark)
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text())
-    parts = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // settings.index_bytes + 1
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
+    items, size = materialize_measured(items, F.sum(F.octet_length("text") + 8))
+    parts = size // settings.index_bytes + 1
 
     def matches_in(part: int) -> Column:
-        chosen = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).toArrow()
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
         index = spark.sparkContext.broadcast(BenchmarkIndex(chosen, settings))
         return per_text(spark, lambda texts: index.value.matches(texts), _MATCHES)
 
-    found = F.concat(*map(matches_in, range(parts)))
-    ranked = F.sort_array(F.transform(found, lambda match: F.struct(-match["similarity"], match.alias("match"))))
-    return ranked["match"]
+    for part in range(parts):
+        docs = apply(materialize(docs) if part else docs, matches_in(part))
+    return docs
 
 
 class Shingles(NamedTuple):
