@@ -43,7 +43,7 @@ RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8, True),
     Rule("access", r"AKIA[A-Z0-9]{12,}", certain=True),
     Rule("hex", r"[0-9a-f]{32,}", certain=True),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/=\r\n]*[A-Za-z0-9+/=])", 64),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([\w+/=]+(?:[\r\n]+[\w+/=]+)*)", 64),
     Rule("url_password", r"://[\w.%+-]{1,64}:([\w.%+!$*=~-]{1,128})@", 8),
     Rule("bearer", r"Bearer ([\w.~+/-]{20,}=*)"),
     Rule("vendor", r"(?:gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[\w-]{20,}"),

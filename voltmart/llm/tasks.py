@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -33,7 +34,7 @@ def supply_executors(spark: SparkSession) -> None:
         for source in package.rglob("*.py"):
             files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     folder = OwnFolder(spark, f"{shared_folder(spark)}/voltmart")
-    target = SharedPath(spark, f"{folder.qualified()}/voltmart-code.zip")
+    target = SharedPath(spark, f"{folder.qualified()}/voltmart-{uuid4().hex}.zip")
     target.create(archive.getvalue())
     folder.remove_at_exit()
     spark.sparkContext.addPyFile(target.uri())
