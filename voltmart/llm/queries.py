@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs on the tables ``documents``, ``labels`` and ``benchmark`` of a data folder."""
+"""Ready-made corpus jobs on a data folder's ``documents``, ``labels``, ``benchmark`` and ``conversations``."""
 
 import warnings
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmart.llm.attention import GatedAttention
+from voltmart.llm.chat_format import format_conversations
 from voltmart.llm.corpus import read_corpus_table
 from voltmart.llm.decontamination import with_benchmark_matches
 from voltmart.llm.exact_duplicates import exact_duplicate_groups
@@ -70,6 +71,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(_documents(spark, data_dir)).drop("row_key")
 
 
+def chat_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as token ids, with a mask over what the assistant says."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> GatedAttention:
     """The classifier, trained on the labelled documents that are not held out."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
