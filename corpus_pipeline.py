@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltmart.llm.cli import job_parser, run_job
 from voltmart.llm.corpus import read_corpus_table
 from voltmart.llm.decontamination import drop_contaminated
 from voltmart.llm.exact_duplicates import drop_exact_duplicates
@@ -60,3 +61,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_built(partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = job_parser("Turn raw documents into a training mix.")
+    run_job(run, parser.parse_args())
+
+
+if __name__ == "__main__":
+    main()
