@@ -150,6 +150,12 @@ SEMANTIC_REQUESTS = [
     )
 ]
 
+QUESTIONS = [None, "", "KING king?", "Pine|X, Alder 98001", "district 7 district 70", "ÉTÉ", "a b one tesla"] * 2
+ANALYST_QUESTIONS = [
+    {"question_id": number, "conversation_id": 1, "asked_at": day(0), "question": text}
+    for number, text in enumerate([*QUESTIONS, f"{BEV} or {UNRESEARCHED} at North-Light"])
+]
+
 TABLES = {
     "stage_files": STAGE_FILES,
     "ev_raw": EV_RAW,
@@ -158,4 +164,5 @@ TABLES = {
     "metric_results": METRIC_RESULTS,
     "refresh_log": REFRESH_LOG,
     "semantic_requests": SEMANTIC_REQUESTS,
+    "analyst_questions": ANALYST_QUESTIONS,
 }
