@@ -17,6 +17,7 @@ from voltmart.functions.timestamps import batch_id_at
 from voltmart.gold.aggregates import BY_COUNTY
 from voltmart.gold.dimensions import DIMENSIONS
 from voltmart.lake import Lake
+from voltmart.operators.joins import union_all
 from voltmart.plans import attempts
 from voltmart.plans.refresh import FACT_STAGE, SILVER_STAGE, refresh_tables
 from voltmart.quality import metrics, notices, reconciliation
@@ -130,18 +131,19 @@ def run_history(lake: Lake) -> DataFrame:
 
 def run_summary(run: Run) -> DataFrame:
     """One row that describes the tables as the latest full run left them."""
-    lake = run.lake
-    sizes = [dim.table(lake).read().agg(F.count("*")).scalar().alias(f"{dim.name}_count") for dim in DIMENSIONS]
-    in_state = BY_COUNTY.table(lake).read().agg(total("registration_count")).scalar()
-    audit_row = run_history(lake).where(F.col("batch_id") == run.batch_id)
-    return audit_row.select(
-        "batch_id",
-        "files_loaded",
-        "bronze_row_count",
-        "silver_row_count",
-        "quarantine_count",
-        "gold_fact_count",
-        *sizes,
-        in_state.alias("wa_registrations"),
-        "overall_status",
+    lake, is_own = run.lake, F.col("batch_id") == run.batch_id
+    layers = ["bronze_row_count", "silver_row_count", "quarantine_count", "gold_fact_count"]
+    figures = union_all(
+        [
+            lake.bronze.read().where(is_own).select(F.lit(1).alias("files_loaded")),
+            reconciliation.newest_runs(lake.audit.read().where(is_own), 1).select(*layers, "overall_status"),
+            *(dim.table(lake).read().select(F.lit(1).alias(f"{dim.name}_count")) for dim in DIMENSIONS),
+            BY_COUNTY.table(lake).read().select(F.col("registration_count").alias("wa_registrations")),
+        ]
+    )
+    counts = [name for name in figures.columns if name != "overall_status"]
+    return figures.agg(
+        F.lit(run.batch_id).alias("batch_id"),
+        *(total(name).alias(name) for name in counts),
+        F.max("overall_status").alias("overall_status"),
     )
