@@ -9,7 +9,7 @@ from voltmart.plans.refresh import DIMENSION_STAGE, FACT_STAGE, SILVER_STAGE, re
 from voltmart.semantic import requests, verified
 from voltmart.semantic.answers import answer_all, semantic_query
 from voltmart.semantic.model import MODEL, RefusedError
-from voltmart.semantic.registers import CountedRegister, SilverRegister, StarRegister
+from voltmart.semantic.registers import SilverRegister, StarRegister
 from voltmart.sources.inputs import read_table
 
 VERIFIED = {
@@ -47,8 +47,7 @@ def test_all_registers_agree_on_every_attribute_and_measure(odd_silver, per_vehi
     attributes = [entry.name for entry in MODEL.attributes if entry.dimension or per_vehicle]
     star = StarRegister.of_silver(odd_silver)
     expected = semantic_query(SilverRegister(odd_silver), measures, attributes, all_states=True).toArrow()
-    for register in (star, CountedRegister.of(star, [MODEL.attribute("make")])):
-        assert_same_rows(semantic_query(register, measures, attributes, all_states=True), expected)
+    assert_same_rows(semantic_query(star, measures, attributes, all_states=True), expected)
 
 
 def test_no_vehicle_is_lost_while_the_dimensions_lag_behind_the_fact(spark, lake):

@@ -8,7 +8,8 @@ which has a row per group rather than per vehicle.
 Every table is marked with the silver edition that it reflects, so a repeated refresh does nothing.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,15 +38,20 @@ class Tallies:
 
     name: str
     summaries: tuple[Summary, ...]
+    _refreshing: Lock = field(default_factory=Lock, compare=False)
 
     @classmethod
     def of(cls, summary: Summary) -> "Tallies":
         return cls(summary.name, (summary,))
 
-    def refresh(self, lake: Lake, silver: KeyedTable | None = None) -> DataFrame:
-        """Bring the table up to date with silver, and return its rows."""
-        silver, table = silver or lake.silver, lake.table(f"gold/tallies/{self.name}")
-        edition = silver.edition()
+    def build(self, summary: Summary, lake: Lake, silver: KeyedTable) -> DataFrame:
+        """The summary's current rows. Of several that are built side by side, the first refreshes the tallies."""
+        with self._refreshing:
+            tally = self._current(lake, silver).where(F.col("summary") == summary.name)
+        return summary.build(tally.select(*summary.silver_columns, ROW_COUNT))
+
+    def _current(self, lake: Lake, silver: KeyedTable) -> DataFrame:
+        table, edition = lake.table(f"gold/tallies/{self.name}"), silver.edition()
         if table.mark(SILVER_EDITION) == edition.rows_edition:
             return table.read()
         columns = list(dict.fromkeys(name for summary in self.summaries for name in summary.silver_columns))
@@ -65,10 +71,6 @@ class Tallies:
         counts = rows.groupBy("summary", *columns).agg(F.sum(ROW_COUNT).alias(ROW_COUNT)).where(F.col(ROW_COUNT) > 0)
         return table.replace(counts, **{SILVER_EDITION: edition.rows_edition})
 
-    def build(self, summary: Summary, lake: Lake, silver: KeyedTable) -> DataFrame:
-        tally = self.refresh(lake, silver).where(F.col("summary") == summary.name)
-        return summary.build(tally.select(*summary.silver_columns, ROW_COUNT))
-
 
 ALL_TALLIES = Tallies("all", (*DIMENSIONS, *AGGREGATES))
 

@@ -24,10 +24,8 @@ from voltmart.sources.tables import Table
 
 @dataclass(frozen=True)
 class Refresh:
-    """``run`` brings ``table`` up to date. Without a table it only prepares later stages, and is not logged."""
-
-    table: Callable[[Lake], Table] | None
-    run: Callable[[Lake], object]
+    table: Callable[[Lake], Table]
+    run: Callable[[Lake], None]
 
 
 @scratch_scope()
@@ -50,11 +48,10 @@ def refresh_silver_and_ids(lake: Lake) -> None:
 
 # The tables of one stage do not depend on each other. A stage starts when the one before has succeeded.
 SILVER_STAGE = [Refresh(attrgetter("silver"), refresh_silver_and_ids)]
-TALLY_STAGE = [Refresh(None, ALL_TALLIES.refresh)]
 DIMENSION_STAGE = [Refresh(d.table, partial(refresh_dimension, dimension=d, tallies=ALL_TALLIES)) for d in DIMENSIONS]
 FACT_STAGE = [Refresh(attrgetter("fact"), refresh_fact)]
 AGGREGATE_STAGE = [Refresh(a.table, partial(refresh_aggregate, aggregate=a, tallies=ALL_TALLIES)) for a in AGGREGATES]
-GOLD_STAGES = (TALLY_STAGE, DIMENSION_STAGE, FACT_STAGE, AGGREGATE_STAGE)
+GOLD_STAGES = (DIMENSION_STAGE, FACT_STAGE, AGGREGATE_STAGE)
 STAGES = (SILVER_STAGE, *GOLD_STAGES)
 
 
@@ -63,9 +60,6 @@ def refresh_tables(lake: Lake, as_of: datetime, target_lag: str, stages: Sequenc
     entries = []
 
     def attempt(refresh: Refresh) -> None:
-        if refresh.table is None:
-            refresh.run(lake)
-            return
         table, data_time = refresh.table(lake), None
         layer, name = table.path.upper().split("/")[-2:]
         mode = "INCREMENTAL" if _can_follow_changes(lake, table) else "FULL"
