@@ -21,6 +21,7 @@ VALUES = {
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
     "+1 (212) 555-0123": "phone",
+    "+1 (152) 055-0123": "phone",
     "212.555.0123": "phone",
     "+44 20 7946 0958": "phone",
     "078-05-1120": "ssn",
@@ -32,6 +33,7 @@ VALUES = {
     "ADA.42@MAIL.EXAMPLE.COM": "email",
 }
 LOOKALIKES = "4111111111111112 2023-02-29 666-05-1120 192.0.2.300 1.2.3.4.5 x4111111111111111 DE88370400440532013000"
+LOOKALIKES += " 123-456-7890"
 TOGETHER = f"{LONG_TEXT} é😀 {' '.join(VALUES)}### 2024-02-29T10:00"
 
 

@@ -55,6 +55,12 @@ def _permuted_digits(digits: Column, permuted: Permutation) -> Column:
     return permuted(digits, F.array_repeat(F.lit(10), F.size(digits)))
 
 
+def _permuted_from(numbers: Column, lowest: Column, radices: Column, permuted: Permutation) -> Column:
+    """Each number stays in its own range, which starts at its ``lowest``."""
+    places = F.zip_with(numbers, lowest, lambda number, low: number - low)
+    return F.zip_with(permuted(places, radices), lowest, lambda place, low: place + low)
+
+
 def _luhn_digit(body: Column) -> Column:
     def term(digit: Column, index: Column) -> Column:
         return F.when(index % 2 == 1, digit).otherwise(2 * digit - 9 * F.floor(digit / 5))
@@ -91,11 +97,22 @@ def _iban(value: Column, permuted: Permutation) -> Column:
 
 
 def _north_american_phone(value: Column, permuted: Permutation) -> Column:
-    """Area code and exchange start with 2 to 9, in the pseudonym too."""
-    lowest = [2, 0, 0, 2, 0, 0, 0, 0, 0, 0]
-    places = F.zip_with(F.slice(_numbers(value), -10, 10), F.lit(lowest), lambda digit, low: digit - low)
-    new = F.zip_with(permuted(places, F.lit([10 - low for low in lowest])), F.lit(lowest), lambda a, b: a + b)
-    return F.when(F.array_min(places) >= 0, _with_last_digits(value, new))
+    """A real area code and exchange start with 2 to 9, and then so do the pseudonym's.
+
+    With a 0 or 1 there, the digits count as a phone number only if ``+1`` or parentheses say that they are one.
+    """
+
+    def pseudonym(digits: Column) -> Column:
+        def of_place(if_real: int, if_unreal: int, elsewhere: int) -> Column:
+            return F.transform(
+                digits, lambda digit, i: F.when(~i.isin(0, 3), elsewhere).when(digit >= 2, if_real).otherwise(if_unreal)
+            )
+
+        lowest = of_place(2, 0, 0)
+        is_valid = (F.least(digits[0], digits[3]) >= 2) | value.rlike(r"^[+(]")
+        return F.when(is_valid, _with_last_digits(value, _permuted_from(digits, lowest, of_place(8, 2, 10), permuted)))
+
+    return let(F.slice(_numbers(value), -10, 10), pseudonym)
 
 
 def _international_phone(value: Column, permuted: Permutation) -> Column:
@@ -122,7 +139,7 @@ def _ip_address(value: Column, permuted: Permutation) -> Column:
     octets = _numbers(value, r"\d+")
     lowest = F.transform(octets, lambda octet: F.when(octet < 10, 0).when(octet < 100, 10).otherwise(100))
     radices = F.transform(octets, lambda octet: F.when(octet < 10, 10).when(octet < 100, 90).otherwise(156))
-    new = F.zip_with(permuted(F.zip_with(octets, lowest, lambda a, b: a - b), radices), lowest, lambda a, b: a + b)
+    new = _permuted_from(octets, lowest, radices, permuted)
     is_valid = (F.array_max(octets) <= 255) & ~value.rlike(r"\b0\d")
     return F.when(is_valid, F.array_join(new.cast("array<string>"), "."))
 
