@@ -53,8 +53,9 @@ def mix_sources(
     rows, and a source misses its budget by half a document at most.
 
     A null source is a source of its own. Documents without tokens, such as null and empty texts, are
-    never drawn. Null ids and repeated rows are documents like any other, and long texts are never
-    cut. An empty table gives no rows, and columns named like the results are replaced.
+    never drawn. Null ids and repeated rows are documents like any other, though rows with one id and
+    one text share a block. Long texts are never cut. An empty table gives no rows, and columns named
+    like the results are replaced.
     """
     count = F.col(tokens) if tokens else F.regexp_count("text", F.lit(r"\S+"))
     rows = docs.select(

@@ -7,6 +7,9 @@ The result is that of verifying every pair of documents that share a band, but n
    settles nearly all of a group of near copies with one comparison per member.
 3. Buckets whose other members are not yet known to belong together are settled exactly, in tiles of
    bounded size that return only the links that join something.
+
+Only the last step can grow faster than the input: with a bucket's size times its number of members
+that neither match the hub nor can be proven to match nobody.
 """
 
 from collections.abc import Iterator
