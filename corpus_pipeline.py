@@ -6,8 +6,6 @@ rows with every column unchanged, extra ones too. Every stage reads whole texts,
 empty, accepts null in any other column, and gives no rows for no rows.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmart.llm.cli import job_parser, run_job
@@ -56,11 +54,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_built(partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``.
+
+    Each result is written to the shared folder as Parquet and reread, and removed once the next is written.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return materialize_built(lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
 
 
 def main() -> None:
