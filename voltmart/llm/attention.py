@@ -59,8 +59,11 @@ class GatedAttention:
             weights.output[:], weights.output_bias[:] = 0, 50 if labels.all() else -50
             return cls(weights, np.zeros(FEATURES, np.float32), np.ones(FEATURES, np.float32))
 
+        features = bags.features
+        centre = features.mean(axis=0, dtype=np.float32)
+        variance = np.einsum("ij,ij->j", features, features, dtype=np.float32) / len(features) - centre**2
         # The floor under the spread keeps a byte that the examples hardly hold from swamping a score.
-        model = cls(weights, bags.features.mean(axis=0), bags.features.std(axis=0) + 0.1)
+        model = cls(weights, centre, np.sqrt(np.maximum(variance, 0)) + 0.1)
         means, squares = ([np.zeros_like(array) for array in weights] for _ in range(2))
         for step in range(1, steps + 1):
             chosen = random.integers(len(labels), size=BAGS_PER_STEP)

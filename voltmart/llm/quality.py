@@ -22,7 +22,7 @@ THRESHOLD = 0.7
 class TrainingSettings:
     """The model is fitted in one process, on a random sample of whole labelled documents.
 
-    The sample holds ``max_documents`` and ``max_passages`` at most; a passage takes 1.6 kB.
+    The sample holds ``max_documents`` and ``max_passages`` at most; a passage takes 0.8 kB.
     """
 
     max_documents: int = 5_000
@@ -36,6 +36,7 @@ def is_held_out(folds: int = 4, fold: int = 2) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+@scratch_scope()
 def train_quality_model(
     docs: DataFrame, labels: DataFrame, label: str = "quality", settings: TrainingSettings = TrainingSettings()
 ) -> GatedAttention:
@@ -45,15 +46,8 @@ def train_quality_model(
     once. Of several texts under one id, one is taken. The model does not depend on the order or the
     partitions of the rows. See :meth:`GatedAttention.fit` for an empty table or a single class.
     """
-    with scratch_scope():
-        encoded = materialize(_encoded(_examples(docs, labels, label, settings)))
-        # At most max_documents rows, without their features.
-        so_far = F.sum("passages").over(Window.orderBy("draw", "doc_id"))
-        fitting = encoded.select("doc_id", so_far.alias("so_far")).where(F.col("so_far") <= settings.max_passages)
-        sample = encoded.join(F.broadcast(fitting), "doc_id", "semi").toArrow().sort_by("doc_id")
-    features = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float16).astype(np.float32)
-    bags = PassageBags(features.reshape(-1, FEATURES), sample["passages"].to_numpy())
-    return GatedAttention.fit(bags, sample["label"].to_numpy(), settings.steps, settings.seed)
+    bags, values = _training_sample(_examples(docs, labels, label, settings), settings.max_passages)
+    return GatedAttention.fit(bags, values, settings.steps, settings.seed)
 
 
 def with_quality_scores(docs: DataFrame, model: GatedAttention) -> DataFrame:
@@ -85,6 +79,18 @@ def _examples(docs: DataFrame, labels: DataFrame, label: str, settings: Training
     return top_per_key(examples, ["doc_id"], [F.xxhash64("text")], 1, "place")
 
 
+def _training_sample(examples: DataFrame, max_passages: int) -> tuple[PassageBags, np.ndarray]:
+    """The passages, in half precision, and the labels of as many examples as fit, by ``doc_id``."""
+    encoded = materialize(_encoded(examples))
+    # At most max_documents rows, without their features.
+    so_far = F.sum("passages").over(Window.orderBy("draw", "doc_id"))
+    fitting = encoded.select("doc_id", so_far.alias("so_far")).where(F.col("so_far") <= max_passages)
+    sample = sorted(encoded.join(F.broadcast(fitting), "doc_id", "semi").collect())
+    features = np.frombuffer(b"".join(row.features for row in sample), np.float16).reshape(-1, FEATURES)
+    counts, values = (np.array([row[name] for row in sample], np.int64) for name in ("passages", "label"))
+    return PassageBags(features, counts), values
+
+
 def _encoded(examples: DataFrame) -> DataFrame:
     def encode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         features, counts = encode_passages(batch["text"])
