@@ -33,27 +33,61 @@ def expected_groups(rows):
     return expected
 
 
-@pytest.mark.parametrize(
+with_any_digest = pytest.mark.parametrize(
     "options",
     [{}, {"digest": lambda text: F.length(text) % 2, "salts": 2}],
     ids=["default", "nearly all digests collide"],
 )
+
+
+@with_any_digest
 def test_groups_are_those_of_equal_normalised_texts(spark, options):
     groups = exact_duplicate_groups(documents(spark, ROWS, partitions=7), **options)
     assert bag_of(groups, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == expected_groups(ROWS)
 
 
-def test_one_unchanged_row_of_each_group_stays(spark):
+@with_any_digest
+def test_one_unchanged_row_of_each_group_stays(spark, options):
     docs = documents(spark, ROWS)
-    kept = drop_exact_duplicates(docs)
+    kept = drop_exact_duplicates(docs, **options)
     assert kept.dtypes == docs.dtypes
     rows = bag_of(kept, "doc_id", "text")
     assert rows.keys() <= set(ROWS)
     assert Counter(doc_id for doc_id, _ in rows.elements()) == Counter(r[0] for r in expected_groups(ROWS) if r[3])
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_of_rows_with_one_id_and_text_the_first_by_its_other_columns_stays(spark, partitions):
+    docs = documents(spark, [(1, "same", source) for source in "dbace"], partitions)
+    assert bag_of(drop_exact_duplicates(docs), "source") == {("a",): 1}
+
+
+def test_the_row_that_stays_keeps_every_byte_and_type(spark):
+    # The text is deliberately not UTF-8.
+    docs = spark.range(2).selectExpr(
+        "id AS doc_id",
+        "cast(X'61FF62' AS string) AS text",
+        "timestamp'2026-11-01 09:30:00Z' AS fetched_at",
+        "timestamp_ntz'2026-03-08 02:30:00' AS written_at",
+        "1.50 AS price",
+        "array(named_struct('a b', X'00')) AS parts",
+        "null AS nothing",
+    )
+    kept, shown = drop_exact_duplicates(docs), ["hex(text)", "to_json(struct(*))"]
+    assert kept.dtypes == docs.dtypes
+    assert kept.selectExpr(shown).collect() == docs.where("doc_id = 0").selectExpr(shown).collect()
+
+
+def test_dropping_merges_and_shuffles_the_documents_once(spark):
+    kept = drop_exact_duplicates(documents(spark, ROWS))
+    kept.collect()
+    final_plan = kept._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final_plan.count("MapInArrow") == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert exact_duplicate_groups(documents(spark, [])).count() == 0
+    assert drop_exact_duplicates(documents(spark, [])).count() == 0
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):

@@ -33,13 +33,17 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY_TYPE).alias("row_key")
 
 
+def other_columns(document: Column | None = None) -> Column:
+    """All but the text of the row, or of a struct ``document``, as one text that orders rows of the same key."""
+    return F.to_json((F.struct("*") if document is None else document).dropFields("text")).alias("others")
+
+
 def documents_of(docs: DataFrame, keyed: DataFrame) -> DataFrame:
     """``keyed`` with a struct ``document`` that holds one row of ``docs`` for its ``row_key``.
 
     Repeated rows are reduced to one before the shuffle, the first by their other columns.
     """
-    others = F.to_json(F.struct("*").dropFields("text")).alias("others")
-    rows = docs.select(row_key(), F.struct("*").alias("document"), others)
+    rows = docs.select(row_key(), F.struct("*").alias("document"), other_columns())
     single = top_per_key(rows, ["row_key"], [F.asc("others")], 1, "place").select("row_key", "document")
     return keyed.join(single, "row_key")
 

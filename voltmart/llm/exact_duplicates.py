@@ -7,14 +7,16 @@ rows meet and a collision cannot merge different texts.
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.llm.arrays import changes, runs
-from voltmart.llm.corpus import ROW_KEY_TYPE, kept_documents, row_key, whole_text
+from voltmart.llm.corpus import ROW_KEY_TYPE, other_columns, row_key, whole_text
 from voltmart.llm.tasks import lists_of, map_texts
+from voltmart.operators.ranking import top_per_key
 from voltmart.sources.scratch import materialize
 
 LOCAL_BYTES = 2**24
@@ -37,9 +39,7 @@ def exact_duplicate_groups(
     with the smallest id, one of them if rows repeat. Null text equals empty text, and a null id comes
     after all others. Other columns are ignored, and an empty table gives no rows.
     """
-    content = docs.select(row_key(), normalise(whole_text()).alias("text")).withColumns(
-        {"digest": digest(F.col("text")).cast("long"), "salt": F.pmod(F.hash("row_key"), F.lit(salts))}
-    )
+    content = _content(docs, normalise, digest, salts)
     schema = f"digest bigint, salt int, text string, members array<{ROW_KEY_TYPE}>"
     local = map_texts(content, _merge_locally, schema, LOCAL_BYTES)
     groups = local.join(_repeated_digests(content), ["digest", "salt"], "left").select(
@@ -64,19 +64,64 @@ def exact_duplicate_groups(
     return _for_every_member(materialize(_merge(salted, "lost_in").drop("text", "lost_in")))
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The row that :func:`exact_duplicate_groups` keeps of each group, with all its columns unchanged."""
-    return kept_documents(docs, exact_duplicate_groups(docs))
+def drop_exact_duplicates(
+    docs: DataFrame,
+    normalise: Callable[[Column], Column] = collapse_white_space,
+    digest: Callable[[Column], Column] = F.xxhash64,
+    salts: int = 256,
+) -> DataFrame:
+    """The row that :func:`exact_duplicate_groups` keeps of each group, with all its columns unchanged.
 
+    The winners carry their whole rows through the stages, so the corpus is shuffled once and not joined again.
+    """
+    content = _content(docs, normalise, digest, salts, other_columns(), F.struct("*").alias("document"))
+    # Declared not null, the keys get no filter from either join, and both joins read the same shuffle.
+    schema = f"digest bigint not null, salt int not null, {content.select('document').schema.toDDL()}"
+    local = map_texts(content, _win_locally, schema, LOCAL_BYTES)
+    # Hashing the few bytes per repeated digest spares the documents a sort.
+    repeated = materialize(_repeated_digests(content)).hint("shuffle_hash")
+
+    compared = {"text": normalise(whole_text("document.text")), "others": other_columns(F.col("document"))}
+    winners = local.join(repeated, ["digest", "salt"], "semi").withColumns(compared)
+    order = [F.asc_nulls_last("document.doc_id"), F.xxhash64("document.text"), F.asc("others")]
+    for stage in (["digest", "salt", "text"], ["digest", "text"]):
+        winners = top_per_key(winners, stage, order, 1, "place")
+    single = local.join(repeated, ["digest", "salt"], "anti")
+    return single.select("document").union(winners.select("document")).select("document.*")
+
+
+def _content(
+    docs: DataFrame,
+    normalise: Callable[[Column], Column],
+    digest: Callable[[Column], Column],
+    salts: int,
+    *carried: Column,
+) -> DataFrame:
+    return docs.select(row_key(), normalise(whole_text()).alias("text"), *carried).withColumns(
+        {"digest": digest(F.col("text")).cast("long"), "salt": F.pmod(F.hash("row_key"), F.lit(salts))}
+    )
 
-def _merge_locally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """One row per distinct text of the batch, with the keys of its rows in order."""
+
+def _equal_texts(batch: pa.RecordBatch, *tie_breaks: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of the rows with equal texts together, winner first, and each such run's start and length."""
     keys, content = batch["row_key"], batch["text"].dictionary_encode().indices
     columns = {"content": content, "doc_id": keys.field("doc_id"), "text_hash": keys.field("text_hash")}
+    columns |= {name: batch[name] for name in tie_breaks}
     order = pc.sort_indices(pa.table(columns), [(name, "ascending") for name in columns]).to_numpy()
-    firsts, sizes = runs(changes(content.to_numpy()[order]))
+    return order, *runs(changes(content.to_numpy()[order]))
+
+
+def _merge_locally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """One row per distinct text of the batch, with the keys of its rows in order."""
+    order, firsts, sizes = _equal_texts(batch)
     winners = batch.select(["digest", "salt", "text"]).take(order[firsts])
-    yield winners.append_column("members", lists_of(keys.take(order), sizes))
+    yield winners.append_column("members", lists_of(batch["row_key"].take(order), sizes))
+
+
+def _win_locally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """One document per distinct text of the batch."""
+    order, firsts, _ = _equal_texts(batch, "others")
+    yield batch.select(["digest", "salt", "document"]).take(order[firsts])
 
 
 def _repeated_digests(content: DataFrame) -> DataFrame:
