@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from voltmart.operators.ranking import top_per_key
 from voltmart.sources.filesystem import as_pattern
 from voltmart.sources.inputs import spread_if_small, table_path
+from voltmart.sources.scratch import materialize_measured
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -14,6 +15,8 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+# As a hash table, the hashes of so many row keys take about 60 MB.
+BROADCAST_KEYS = 1_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,16 +41,39 @@ def other_columns(document: Column | None = None) -> Column:
     return F.to_json((F.struct("*") if document is None else document).dropFields("text")).alias("others")
 
 
-def documents_of(docs: DataFrame, keyed: DataFrame) -> DataFrame:
+def documents_of(docs: DataFrame, keyed: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
     """``keyed`` with a struct ``document`` that holds one row of ``docs`` for its ``row_key``.
 
-    Repeated rows are reduced to one before the shuffle, the first by their other columns.
+    Repeated rows are reduced to one before the shuffle, the first by their other columns. If there are
+    no more than ``broadcast_keys`` keys, the documents that are not asked for are not shuffled at all.
     """
-    rows = docs.select(row_key(), F.struct("*").alias("document"), other_columns())
-    single = top_per_key(rows, ["row_key"], [F.asc("others")], 1, "place").select("row_key", "document")
-    return keyed.join(single, "row_key")
+    keyed, count = materialize_measured(keyed, F.count("*"))
+    rows = _with_keys(docs)
+    return keyed.join(_one_per_key(_sieved(rows, keyed, "semi") if count <= broadcast_keys else rows), "row_key")
 
 
-def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``decisions`` marks as ``kept``."""
-    return documents_of(docs, decisions.where("kept").select("row_key")).select("document.*")
+def kept_documents(docs: DataFrame, decisions: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``decisions``, which has a row for each, marks as ``kept``.
+
+    If no more than ``broadcast_keys`` rows go, only those that may share a key with one of them are shuffled.
+    """
+    rows, kept = _with_keys(docs), decisions.where("kept").select("row_key")
+    dropped, count = materialize_measured(decisions.where("NOT kept").select("row_key"), F.count("*"))
+    if count > broadcast_keys:
+        return kept.join(_one_per_key(rows), "row_key").select("document.*")
+    survivors = _sieved(kept, dropped, "semi").join(_one_per_key(_sieved(rows, dropped, "semi")), "row_key")
+    return _sieved(rows, dropped, "anti").select("document").union(survivors.select("document")).select("document.*")
+
+
+def _with_keys(docs: DataFrame) -> DataFrame:
+    return docs.select(row_key(), F.struct("*").alias("document"), other_columns())
+
+
+def _one_per_key(rows: DataFrame) -> DataFrame:
+    return top_per_key(rows, ["row_key"], [F.asc("others")], 1, "place").select("row_key", "document")
+
+
+def _sieved(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on the hash of the ``row_key``. A collision only sends one more row to the exact join."""
+    hashes = F.broadcast(listed.select(F.xxhash64("row_key").alias("listed_hash")))
+    return rows.join(hashes, F.xxhash64("row_key") == F.col("listed_hash"), how)
