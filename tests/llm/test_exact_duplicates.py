@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, final_plan
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, bag_of, documents
 from voltmart.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups
 from voltmart.llm.queries import exact_duplicates
@@ -46,6 +46,12 @@ def test_groups_are_those_of_equal_normalised_texts(spark, options):
     assert bag_of(groups, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == expected_groups(ROWS)
 
 
+def test_repeats_of_one_row_that_are_spread_over_the_salts_form_one_group(spark):
+    rows = [*[(None, "again")] * 90, *[(7, "and again")] * 90, (3, "and  again"), *[(5, "thrice")] * 3]
+    groups = exact_duplicate_groups(documents(spark, rows, partitions=7), salts=4)
+    assert bag_of(groups, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == expected_groups(rows)
+
+
 @with_any_digest
 def test_one_unchanged_row_of_each_group_stays(spark, options):
     docs = documents(spark, ROWS)
@@ -79,10 +85,7 @@ def test_the_row_that_stays_keeps_every_byte_and_type(spark):
 
 
 def test_dropping_merges_and_shuffles_the_documents_once(spark):
-    kept = drop_exact_duplicates(documents(spark, ROWS))
-    kept.collect()
-    final_plan = kept._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-    assert final_plan.count("MapInArrow") == 1
+    assert final_plan(drop_exact_duplicates(documents(spark, ROWS))).count("MapInArrow") == 1
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -41,8 +41,12 @@ def exact_duplicate_groups(
     """
     content = _content(docs, normalise, digest, salts)
     schema = f"digest bigint, salt int, text string, members array<{ROW_KEY_TYPE}>"
-    local = map_texts(content, _merge_locally, schema, LOCAL_BYTES)
-    groups = local.join(_repeated_digests(content), ["digest", "salt"], "left").select(
+    # Sorted, a task that is run again forms the same groups, in whatever order its rows arrive.
+    local = map_texts(content.sortWithinPartitions("digest", "row_key"), _merge_locally, schema, LOCAL_BYTES)
+    # Repeats of one row have one salt, so large groups are spread by their partition as well.
+    shift = F.when(F.size("members") >= salts, F.spark_partition_id()).otherwise(0)
+    local = local.withColumn("salt", F.pmod(F.col("salt") + shift, F.lit(salts)))
+    groups = local.join(_repeated_digests(content, salts), ["digest", "salt"], "left").select(
         "digest",
         "salt",
         "members",
@@ -79,7 +83,7 @@ def drop_exact_duplicates(
     schema = f"digest bigint not null, salt int not null, {content.select('document').schema.toDDL()}"
     local = map_texts(content, _win_locally, schema, LOCAL_BYTES)
     # Hashing the few bytes per repeated digest spares the documents a sort.
-    repeated = materialize(_repeated_digests(content)).hint("shuffle_hash")
+    repeated = materialize(_repeated_digests(content, salts)).hint("shuffle_hash")
 
     compared = {"text": normalise(whole_text("document.text")), "others": other_columns(F.col("document"))}
     winners = local.join(repeated, ["digest", "salt"], "semi").withColumns(compared)
@@ -124,9 +128,11 @@ def _win_locally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield batch.select(["digest", "salt", "document"]).take(order[firsts])
 
 
-def _repeated_digests(content: DataFrame) -> DataFrame:
+def _repeated_digests(content: DataFrame, salts: int) -> DataFrame:
+    """The digests of several rows, with every salt in which one of those can turn up."""
     counts = content.groupBy("digest").agg(F.count("*").alias("rows"), F.collect_set("salt").alias("salts"))
-    return counts.where("rows > 1").select("digest", F.explode("salts").alias("salt"), F.lit(True).alias("is_repeated"))
+    used = F.when(F.col("rows") >= salts, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.col("salts"))
+    return counts.where("rows > 1").select("digest", F.explode(used).alias("salt"), F.lit(True).alias("is_repeated"))
 
 
 def _merge(groups: DataFrame, within: str) -> DataFrame:
