@@ -1,11 +1,12 @@
 import math
 from collections import Counter
+from itertools import groupby
 
 import pytest
 
 from tests.comparison import final_plan
 from tests.llm.samples import ODD_ROWS, bag_of, documents, prose
-from voltmart.llm.mixing import MixSettings, mix_sources
+from voltmart.llm.mixing import REPEATS_PER_BLOCK, MixSettings, mix_sources
 
 SOURCES = ["web"] * 600 + ["books"] * 150 + [None] * 60 + ["code"] * 20
 ROWS = [(number, prose(number, 5 + number % 20), source) for number, source in enumerate(SOURCES)]
@@ -49,6 +50,16 @@ def test_the_mix_does_not_depend_on_the_partitions(spark):
     assert one == other
 
 
+def test_a_third_of_all_rows_with_one_id_and_text_is_spread_through_the_mix(spark):
+    repeats = REPEATS_PER_BLOCK + 200
+    rows = [*[(None, "the same row")] * repeats, *((number, "any other row") for number in range(2 * repeats))]
+    one, other = (sorted(bag_of(mix_sources(documents(spark, rows, n)), "position", "doc_id")) for n in (1, 5))
+    assert one == other
+    order = [doc_id for _, doc_id in one]
+    assert Counter(order) == Counter(doc_id for doc_id, _ in rows)
+    assert max(len(list(run)) for _, run in groupby(order)) < 20
+
+
 def test_a_single_source_of_odd_rows_is_drawn_once_without_python(spark):
     mixed = mix_sources(documents(spark, ODD_ROWS))
     worded = [(doc_id, text) for doc_id, text in ODD_ROWS if text and text.strip()]

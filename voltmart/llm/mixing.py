@@ -11,11 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from voltmart.llm.corpus import row_key
+from voltmart.llm.corpus import other_columns, row_key
 from voltmart.operators.joins import lookup_join
+from voltmart.operators.sequences import with_total_before
 from voltmart.sources.scratch import materialize, materialize_measured
 
 HALVINGS_PER_JOB, BISECTION_JOBS = 6, 4
+REPEATS_PER_BLOCK = 1000
 
 
 @dataclass(frozen=True)
@@ -53,9 +55,9 @@ def mix_sources(
     rows, and a source misses its budget by half a document at most.
 
     A null source is a source of its own. Documents without tokens, such as null and empty texts, are
-    never drawn. Null ids and repeated rows are documents like any other, though rows with one id and
-    one text share a block. Long texts are never cut. An empty table gives no rows, and columns named
-    like the results are replaced.
+    never drawn. Null ids and repeated rows are documents like any other. Up to ``REPEATS_PER_BLOCK``
+    rows with one id and one text share a block; more are spread over all. Long texts are never cut.
+    An empty table gives no rows, and columns named like the results are replaced.
     """
     count = F.col(tokens) if tokens else F.regexp_count("text", F.lit(r"\S+"))
     rows = docs.select(
@@ -65,7 +67,7 @@ def mix_sources(
         F.greatest(count.cast("long"), F.lit(0)).alias("tokens"),
         F.struct("*").alias("document"),
     )
-    ledger = materialize(rows.drop("document")).where("tokens > 0")
+    rows, ledger = _with_ledger(rows)
     totals = ledger.groupBy("source").agg(
         F.sum("tokens").alias("source_tokens"), F.ceil(F.sqrt(F.count("*"))).alias("blocks")
     )
@@ -92,6 +94,27 @@ def mix_sources(
     return drawn.select(*(column.alias(name) for name, column in (carried | results).items()))
 
 
+def _with_ledger(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with no ``draw`` that would crowd a block, and those that have tokens without their documents."""
+    ledger = materialize(rows.drop("document"))
+    draws = ledger.groupBy("draw").agg((F.count("*") > REPEATS_PER_BLOCK).alias("is_crowded"))
+    crowded, count = materialize_measured(draws.where("is_crowded"), F.count("*"))
+    if count:
+        marked = lookup_join(rows, crowded, ["draw"])
+        repeats = _drawn_apart(marked.where("is_crowded").drop("is_crowded"))
+        rows = marked.where(F.isnull("is_crowded")).drop("is_crowded").unionByName(repeats)
+        ledger = materialize(rows.drop("document"))
+    return rows, ledger.where("tokens > 0")
+
+
+def _drawn_apart(repeats: DataFrame) -> DataFrame:
+    """Number the rows of each ``draw``, in even slices, and give each a draw of its own by that number."""
+    serial = F.monotonically_increasing_id().alias("serial")
+    told_apart = materialize(repeats.select("*", other_columns(F.col("document")), serial, F.lit(1).alias("one")))
+    numbered = with_total_before(told_apart, ["draw"], ["others", "serial"], "one", "number")
+    return numbered.withColumn("draw", F.xxhash64("draw", "number")).select(repeats.columns)
+
+
 def _find_exponent(sources: DataFrame, all_tokens: int, settings: MixSettings) -> tuple[float, float]:
     """The exponent, and the sum of the sources' tokens raised to it.
 
