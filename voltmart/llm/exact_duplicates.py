@@ -79,9 +79,7 @@ def drop_exact_duplicates(
     The winners carry their whole rows through the stages, so the corpus is shuffled once and not joined again.
     """
     content = _content(docs, normalise, digest, salts, other_columns(), F.struct("*").alias("document"))
-    # Declared not null, the keys get no filter from either join, and both joins read the same shuffle.
-    schema = f"digest bigint not null, salt int not null, {content.select('document').schema.toDDL()}"
-    local = map_texts(content, _win_locally, schema, LOCAL_BYTES)
+    local = _local_winners(content)
     # Hashing the few bytes per repeated digest spares the documents a sort.
     repeated = materialize(_repeated_digests(content, salts)).hint("shuffle_hash")
 
@@ -122,10 +120,23 @@ def _merge_locally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield winners.append_column("members", lists_of(batch["row_key"].take(order), sizes))
 
 
-def _win_locally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """One document per distinct text of the batch."""
-    order, firsts, _ = _equal_texts(batch, "others")
-    yield batch.select(["digest", "salt", "document"]).take(order[firsts])
+def _local_winners(content: DataFrame) -> DataFrame:
+    """One ``document`` per distinct text of each batch.
+
+    A batch holds each text once, as it was given. Texts that are equal only when normalised meet in the later stages.
+    """
+
+    def win(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        order, firsts, _ = _equal_texts(batch, "others")
+        yield batch.select(["digest", "salt", "text", "document"]).take(order[firsts])
+
+    document, given = F.col("document"), F.col("document.text")
+    # What stays in the document only tells a null text from an empty one.
+    apart = {"text": F.coalesce(given, F.lit("")), "document": document.withField("text", F.left(given, F.lit(0)))}
+    # Declared not null, the keys get no filter from a join, so that several joins can read the same shuffle.
+    schema = f"digest bigint not null, salt int not null, text string, {content.select(document).schema.toDDL()}"
+    winners = map_texts(content.withColumns(apart), win, schema, LOCAL_BYTES)
+    return winners.select("digest", "salt", document.withField("text", F.concat(given, "text")).alias("document"))
 
 
 def _repeated_digests(content: DataFrame, salts: int) -> DataFrame:
