@@ -30,6 +30,7 @@ class Rule:
     """Finds values by ``pattern``, or by its last group if it has any; shorter values than ``shortest`` are dropped.
 
     The values of a rule that is not ``certain`` are only reported if they turn out live or shared.
+    A secret's span is that of its value, or with ``spans_match`` that of the whole match.
     Patterns must suit both Python and RE2, so they cannot look ahead or behind.
     """
 
@@ -37,10 +38,17 @@ class Rule:
     pattern: str
     shortest: int = 0
     certain: bool = False
+    spans_match: bool = False
 
 
 RULES = (
-    Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8, True),
+    Rule(
+        "assign",
+        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        8,
+        certain=True,
+        spans_match=True,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{12,}", certain=True),
     Rule("hex", r"[0-9a-f]{32,}", certain=True),
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([\w+/=]+(?:[\r\n]+[\w+/=]+)*)", 64),
@@ -51,9 +59,17 @@ RULES = (
 )
 
 _DUMMY = re.compile(r"example|sample|dummy|changeme|placeholder|your[_-]|password|x{5}|0{8}|12345678", re.IGNORECASE)
-_CANDIDATES = "array<struct<start: bigint, rule: int, end: bigint, value_sha256: string, looks_live: boolean>>"
+_CANDIDATES = """array<struct<
+    start: bigint, rule: int, end: bigint, value_start: bigint, value_sha256: string, looks_live: boolean>>"""
 _CANDIDATE = pa.struct(
-    {"start": pa.int64(), "rule": pa.int32(), "end": pa.int64(), "value_sha256": pa.string(), "looks_live": pa.bool_()}
+    {
+        "start": pa.int64(),
+        "rule": pa.int32(),
+        "end": pa.int64(),
+        "value_start": pa.int64(),
+        "value_sha256": pa.string(),
+        "looks_live": pa.bool_(),
+    }
 )
 
 
@@ -68,8 +84,8 @@ def scan_for_secrets(
     """For every row: ``doc_id`` and its ``secrets``, by start and then in the order of the rules.
 
     A secret has its ``kind``, ``start`` and exclusive ``end`` in code points of the whole text, whether its
-    rule is ``certain``, its ``value_sha256``, the distinct ``repositories`` and ``owners`` that hold the value
-    anywhere in ``docs``, and a ``verdict``:
+    rule is ``certain``, its ``value_start`` and ``value_sha256``, the distinct ``repositories`` and ``owners``
+    that hold the value anywhere in ``docs``, and a ``verdict``:
 
     - ``example``: held by ``example_owners`` owners and ``example_repositories`` repositories, or more;
     - ``placeholder``: too regular for a credential;
@@ -116,7 +132,9 @@ def _ownership(candidates: DataFrame) -> DataFrame:
 
 
 def _reported() -> Column:
-    secret = F.struct("kind", "start", "end", "certain", "value_sha256", "repositories", "owners", "verdict")
+    secret = F.struct(
+        "kind", "start", "end", "certain", "value_sha256", "repositories", "owners", "verdict", "value_start"
+    )
     is_reported = F.col("certain") | F.col("verdict").isin(LIVE, SHARED)
     placed = F.when(is_reported, F.struct("start", "rule", secret.alias("secret")))
     return F.sort_array(F.collect_list(placed))["secret"]
@@ -141,7 +159,8 @@ def _find(text: str, rules: tuple[Rule, ...]) -> Iterator[tuple]:
             is_live = _looks_live(value)
             if len(value) >= rule.shortest and (rule.certain or is_live and not claimed[start:end].any()):
                 claimed[start:end] = True
-                yield start, number, end, sha256(value.encode()).hexdigest(), is_live
+                span_start, span_end = match.span() if rule.spans_match else (start, end)
+                yield span_start, number, span_end, start, sha256(value.encode()).hexdigest(), is_live
 
 
 def _looks_live(value: str) -> bool:
