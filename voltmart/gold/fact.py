@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from voltmart.gold.dimensions import DIMENSIONS, Dimension
 from voltmart.lake import Lake
 from voltmart.operators.concurrency import for_each_together
+from voltmart.sources.keyed_tables import select_keyed
 
 FACT_COLUMNS = (
     "registration_key",
@@ -38,7 +39,7 @@ def fact_row() -> Column:
 
 def fact_rows(silver: DataFrame) -> DataFrame:
     """Silver rows keyed to the dimensions. Keys are hashes of the row's own values, so nothing is joined."""
-    return silver.select(*_fact_values())
+    return select_keyed(silver, *_fact_values())
 
 
 def write_star(lake: Lake, silver: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:

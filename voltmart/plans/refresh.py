@@ -40,7 +40,7 @@ def refresh_silver_and_ids(lake: Lake) -> None:
         documents, marks = new
         records, count = materialize_measured(record_texts(documents), F.count("*"))
         writes = (
-            partial(merge_newest, lake.silver, newest_of(records), **marks),
+            partial(merge_newest, lake.silver, newest_of(records, lake.silver), **marks),
             partial(note_bronze_ids, lake, records, count, **marks),
         )
         for_each_together(lake.spark, lambda write: write(), writes)

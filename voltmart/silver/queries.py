@@ -17,7 +17,8 @@ from voltmart.sources.inputs import read_table
 
 def build_silver_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver from all of bronze: one typed, cleaned row per vehicle id, from its newest record."""
-    silver = Lake.fresh(spark, "silver").silver.replace(newest_registrations(read_table(spark, data_dir, "ev_raw")))
+    table = Lake.fresh(spark, "silver").silver
+    silver = table.replace(newest_registrations(read_table(spark, data_dir, "ev_raw"), table))
     return with_plain_coordinates(silver.select(*REGISTRATION_COLUMNS, *FLAG_COLUMNS, "ingested_at"))
 
 

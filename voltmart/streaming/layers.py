@@ -38,8 +38,8 @@ def follow_layers(
             measure_lake(lake, now, checks, **{SILVER_EDITION: edition})
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        now = clock()
-        merge = Refresh(attrgetter("silver"), lambda _: merge_newest(lake.silver, newest_registrations(batch)))
+        now, newest = clock(), newest_registrations(batch, lake.silver)
+        merge = Refresh(attrgetter("silver"), lambda _: merge_newest(lake.silver, newest))
         refresh_tables(lake, now, target_lag, [[merge]])
         catch_up(now)
 

@@ -22,6 +22,7 @@ from voltmart.operators.joins import union_all
 from voltmart.quality.metrics import Check, measure_if_changed
 from voltmart.silver.merge import merge_newest
 from voltmart.silver.registrations import newest_registrations
+from voltmart.sources.keyed_tables import select_keyed
 from voltmart.streaming.batches import append_once, start
 
 
@@ -35,7 +36,7 @@ def follow_silver(
     """Upsert each vehicle's newest record from a stream of bronze documents; measure ``checks`` after each change."""
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        merge_newest(lake.silver, newest_registrations(batch))
+        merge_newest(lake.silver, newest_registrations(batch, lake.silver))
         measure_if_changed(lake, clock(), checks, "silver_stream")
 
     return start(documents, lake, "silver", write_batch, every)
@@ -46,8 +47,8 @@ def follow_county_ranking(documents: DataFrame, lake: Lake, every: str | None =
     homes = lake.keyed_table("silver/vehicle_homes", VEHICLE_ID)
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        newest = newest_registrations(batch)
-        merge_newest(homes, newest.select(*VEHICLE_ID, *COUNTY_RANKING.silver_columns, *VERSION_ORDER))
+        newest = newest_registrations(batch, homes)
+        merge_newest(homes, select_keyed(newest, *VEHICLE_ID, *COUNTY_RANKING.silver_columns, *VERSION_ORDER))
         refresh_aggregate(lake, COUNTY_RANKING, silver=homes)
 
     return start(documents, lake, "county_ranking", write_batch, every)
