@@ -2,6 +2,7 @@
 
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows, final_plan
@@ -70,6 +71,31 @@ def test_a_fact_built_from_a_merged_silver_finds_every_row_in_its_bucket(spark,
     assert reopened.fact.absent(silver).isEmpty()
 
 
+def test_a_merge_fetches_the_rows_that_it_replaces_without_another_shuffle(data_dir, lake, monkeypatch):
+    copy_silver(lake, data_dir)
+    load_moves(lake)
+    plans, write = [], lake.silver._write
+    monkeypatch.setattr(lake.silver, "_write", lambda rows: plans.append(final_plan(rows)) or write(rows))
+    refresh_silver(lake)
+
+    (plan,) = plans
+    assert "Join" in plan and "Exchange" not in plan
+    changes = lake.silver.change_sets(lake.silver.merges_since(1))
+    assert values(changes, "dol_vehicle_id", "change_type", "county", "before.county") == [
+        ("1", "updated", "Pine", "King"),
+        ("new", "inserted", "Pine", None),
+        (None, "updated", "Pine", "King"),
+    ]
+
+
+def test_hashed_keys_take_much_less_disk_than_their_text(spark, lake, tmp_path):
+    count = 4000
+    lake.fact.replace(fact_rows(frame(spark, "ev_registrations", [registration(str(key)) for key in range(count)])))
+    keys = [pq.read_metadata(file).row_group(0).column(0) for file in tmp_path.rglob("*.parquet")]
+    assert {key.path_in_schema for key in keys} == {"registration_key"}
+    assert sum(key.total_compressed_size for key in keys) < 20 * count
+
+
 def test_old_versions_are_dropped_before_the_shuffle_into_buckets(spark, lake):
     newest = lake.silver.newest(frame(spark, "ev_registrations", STORED), ["ingested_at"])
     _, before_shuffle = final_plan(newest).split("Exchange")
