@@ -1,5 +1,7 @@
 """How often rows move on their way into silver and the fact, which decides the disk that a refresh takes."""
 
+from collections import Counter
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -8,11 +10,14 @@ import pytest
 from tests.comparison import assert_same_rows, final_plan
 from tests.samples import day, document, export, frame, record, registration, values, write_table
 from voltmart.gold.fact import fact_rows
+from voltmart.gold.queries import refresh_fact_incrementally
 from voltmart.gold.refresh import refresh_fact
 from voltmart.lake import Lake
+from voltmart.publishing.queries import release_loads_to_catalog
 from voltmart.silver.merge import copy_silver, refresh_silver
 from voltmart.silver.registrations import SILVER_COLUMNS
-from voltmart.sources import inputs
+from voltmart.sources import inputs, keyed_tables
+from voltmart.streaming.queries import stream_layers_with_metrics
 
 STORED = [registration(key, ingested_at=day(load)) for key in (None, "", *map(str, range(40))) for load in (0, 2, 2)]
 
@@ -108,3 +113,38 @@ def test_a_larger_table_is_sorted_in_more_splits(spark, data_dir, setting, monke
     rows = inputs.read_table_for_sorting(spark, data_dir, "ev_registrations", 3)
     assert rows.rdd.getNumPartitions() > 4 * spark.sparkContext.defaultParallelism
     assert rows.count() == len(STORED)
+
+
+def test_a_session_for_larger_tables_keeps_the_callers_catalogs(spark, data_dir, monkeypatch):
+    assert inputs.session_for_sorting(spark, data_dir, ["ev_registrations"]) is spark
+    monkeypatch.setattr(inputs, "SORTED_SPLIT_BYTES", 200)
+    caller = spark.newSession()
+    caller.conf.set("spark.sql.catalog.partner.warehouse", "/partner")
+    session = inputs.session_for_sorting(caller, data_dir, ["ev_registrations"])
+    assert session.conf.get("spark.sql.catalog.partner.warehouse") == "/partner"
+    assert int(session.conf.get("spark.sql.shuffle.partitions")) > int(caller.conf.get("spark.sql.shuffle.partitions"))
+
+
+def assert_more_buckets_give_the_same_rows(query, spark, data_dir, monkeypatch):
+    moves = document(export(record("1", county="Pine"), record(None), record("new")), "newer.json", day(3))
+    write_table(Path(data_dir, "ev_raw.parquet"), "ev_raw", [moves])
+    expected = Counter(query(spark, data_dir).collect())
+    counts, write = [], keyed_tables.write_buckets
+
+    def counting(rows, location, key, count, **options):
+        counts.extend([count] * ("dol_vehicle_id" in rows.columns))
+        write(rows, location, key, count, **options)
+
+    monkeypatch.setattr(keyed_tables, "write_buckets", counting)
+    monkeypatch.setattr(inputs, "SORTED_SPLIT_BYTES", 1000)
+    assert expected and Counter(query(spark, data_dir).collect()) == expected
+    assert min(counts) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_larger_tables_are_streamed_into_more_buckets(spark, data_dir, monkeypatch):
+    assert_more_buckets_give_the_same_rows(stream_layers_with_metrics, spark, data_dir, monkeypatch)
+
+
+@pytest.mark.parametrize("query", [refresh_fact_incrementally, release_loads_to_catalog])
+def test_larger_tables_are_merged_in_more_buckets(spark, data_dir, monkeypatch, query):
+    assert_more_buckets_give_the_same_rows(query, spark, data_dir, monkeypatch)

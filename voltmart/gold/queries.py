@@ -33,7 +33,7 @@ def _write_aggregate(spark: SparkSession, data_dir: str, aggregate: Aggregate) -
 
 def _refresh_around_merge(spark: SparkSession, data_dir: str, refresh: Callable[[Lake], None]) -> Lake:
     """Build a gold table from the stored silver as its edition 1, merge bronze, and refresh the table."""
-    lake = Lake.fresh(spark, "gold-refresh")
+    lake = Lake.sized_for(spark, "gold-refresh", data_dir, "ev_registrations", "ev_raw")
     take_over(lake, data_dir)
     refresh(lake)
     refresh_silver(lake)

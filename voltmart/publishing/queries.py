@@ -37,7 +37,7 @@ def published_type_share(spark: SparkSession, data_dir: str, county: str = FEATU
 
 def release_loads_to_catalog(spark: SparkSession, data_dir: str, **destination: str) -> DataFrame:
     """Merge bronze into a copy of silver, release the three aggregates to a catalog, and read them back by name."""
-    lake = Lake.fresh(spark, "release")
+    lake = Lake.sized_for(spark, "release", data_dir, "ev_registrations", "ev_raw")
     target = releases.Destination(**{"location": f"{lake.root}/released"} | destination)
     take_over(lake, data_dir)
     releases.release_loads(lake, target)

@@ -74,8 +74,8 @@ def utility_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole way: write silver from bronze, the star from silver, and ask the star for yearly growth."""
-    lake = Lake.fresh(spark, "star")
-    silver = lake.silver.replace(newest_registrations(read_table(spark, data_dir, "ev_raw"), lake.silver))
+    lake = Lake.sized_for(spark, "star", data_dir, "ev_raw")
+    silver = lake.silver.replace(newest_registrations(read_table(lake.spark, data_dir, "ev_raw"), lake.silver))
     write_star(lake, silver, [VEHICLE, LOCATION])
     return verified.yearly_growth(StarRegister.of_lake(lake))
 

@@ -17,14 +17,14 @@ from voltmart.sources.inputs import read_table
 
 def build_silver_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver from all of bronze: one typed, cleaned row per vehicle id, from its newest record."""
-    table = Lake.fresh(spark, "silver").silver
-    silver = table.replace(newest_registrations(read_table(spark, data_dir, "ev_raw"), table))
+    table = Lake.sized_for(spark, "silver", data_dir, "ev_raw").silver
+    silver = table.replace(newest_registrations(read_table(table.spark, data_dir, "ev_raw"), table))
     return with_plain_coordinates(silver.select(*REGISTRATION_COLUMNS, *FLAG_COLUMNS, "ingested_at"))
 
 
 def merge_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bronze into a copy of the stored silver, and tell what became of every vehicle."""
-    lake = Lake.fresh(spark, "silver-merge")
+    lake = Lake.sized_for(spark, "silver-merge", data_dir, "ev_registrations", "ev_raw")
     take_over(lake, data_dir)
     stored = lake.silver.edition().number
     refresh_silver(lake)

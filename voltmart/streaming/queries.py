@@ -14,8 +14,8 @@ from voltmart.streaming import layers, quality, register
 
 def stream_silver_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep silver at each vehicle's newest record as bronze documents arrive, in whatever order."""
-    lake = Lake.fresh(spark, "stream-silver")
-    register.follow_silver(stream_table(spark, data_dir, "ev_raw"), lake).awaitTermination()
+    lake = Lake.sized_for(spark, "stream-silver", data_dir, "ev_raw")
+    register.follow_silver(stream_table(lake.spark, data_dir, "ev_raw"), lake).awaitTermination()
     return lake.silver.read().select(
         "dol_vehicle_id", "county", "state", "make", "model", "cafv_eligibility", "ingested_at"
     )
@@ -23,8 +23,8 @@ def stream_silver_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_county_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the county ranking current from bronze documents, following vehicles as they move."""
-    lake = Lake.fresh(spark, "stream-counties")
-    register.follow_county_ranking(stream_table(spark, data_dir, "ev_raw"), lake).awaitTermination()
+    lake = Lake.sized_for(spark, "stream-counties", data_dir, "ev_raw")
+    register.follow_county_ranking(stream_table(lake.spark, data_dir, "ev_raw"), lake).awaitTermination()
     return COUNTY_RANKING.table(lake).read()
 
 
@@ -38,9 +38,9 @@ def stream_gold_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_layers_with_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a copy of silver and all of gold current from bronze documents; gives each check's last measurement."""
-    lake = Lake.fresh(spark, "stream-layers")
+    lake = Lake.sized_for(spark, "stream-layers", data_dir, "ev_registrations", "ev_raw")
     copy_silver(lake, data_dir)
-    layers.follow_layers(stream_table(spark, data_dir, "ev_raw"), lake, clock=lambda: RUN_TIME).awaitTermination()
+    layers.follow_layers(stream_table(lake.spark, data_dir, "ev_raw"), lake, clock=lambda: RUN_TIME).awaitTermination()
     return readings(last_measurement(lake)).drop("measurement_time")
 
 
